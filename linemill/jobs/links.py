@@ -10,18 +10,21 @@ from linemill import files
 from linemill.functions.strings import tab_separated
 from linemill.operators.graph import popularity, walks
 from linemill.sinks.outputs import write_lines, write_report
+from linemill.sources.faults import OnMalformed
 from linemill.sources.links import parse_league, parse_links
 from linemill.sources.text import read_lines
 
 
-def orphan_pages(spark: SparkSession, links: str, output: str, on_malformed: str = "fail") -> None:
+def orphan_pages(
+    spark: SparkSession, links: str, output: str, on_malformed: OnMalformed = "fail"
+) -> None:
     """Write the id of every declared page that nothing links to."""
     orphans = popularity.orphan_pages(_open(spark, links, output, on_malformed))
     write_lines(orphans, F.col("page"), output)
 
 
 def top_linked_pages(
-    spark: SparkSession, links: str, output: str, n: int = 10, on_malformed: str = "fail"
+    spark: SparkSession, links: str, output: str, n: int = 10, on_malformed: OnMalformed = "fail"
 ) -> None:
     """Write the ``n`` most linked pages as ``page TAB in_links``, the most linked last."""
     best = popularity.top_linked_pages(_open(spark, links, output, on_malformed), n)
@@ -29,7 +32,7 @@ def top_linked_pages(
 
 
 def popularity_league(
-    spark: SparkSession, links: str, output: str, league: str, on_malformed: str = "fail"
+    spark: SparkSession, links: str, output: str, league: str, on_malformed: OnMalformed = "fail"
 ) -> None:
     """Write the league's pages as ``page TAB rank``, the least linked first."""
     files.require_apart(spark, output, league)
@@ -46,6 +49,6 @@ def prune_dead_ends(adjacency: DataFrame, output: str) -> DataFrame:
     return removals
 
 
-def _open(spark: SparkSession, links: str, output: str, on_malformed: str) -> DataFrame:
+def _open(spark: SparkSession, links: str, output: str, on_malformed: OnMalformed) -> DataFrame:
     files.require_apart(spark, output, links)
     return parse_links(read_lines(spark, links), on_malformed=on_malformed)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linemill import files
 from linemill.operators import posts as analyses
 from linemill.sinks.outputs import write_report, write_table
+from linemill.sources.faults import OnMalformed
 from linemill.sources.posts import parse_posts
 from linemill.sources.text import read_lines
 
@@ -18,7 +19,7 @@ def tag_answer_stats(
     spark: SparkSession,
     posts: str,
     output: str,
-    on_malformed: str = "fail",
+    on_malformed: OnMalformed = "fail",
     table: str | None = None,
 ) -> None:
     """Write each tag's solved and unsolved questions and mean answers, most solved first.

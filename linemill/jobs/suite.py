@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from linemill.jobs import links as link_jobs
 from linemill.jobs import titles as title_jobs
+from linemill.sources.faults import OnMalformed
 
 _TITLE_INPUTS = ("titles", "stop_words", "delimiters")
 
@@ -30,7 +31,7 @@ def title_and_link_reports(
     league: str | None = None,
     only: Sequence[str] | None = None,
     n: int = 10,
-    on_malformed: str = "fail",
+    on_malformed: OnMalformed = "fail",
 ) -> None:
     """Write all six reports, or ``only`` the named ones, each to ``output/<name>``.
 

@@ -1,11 +1,13 @@
-"""Whether and when visitors arrive, predicted only from what is known at booking."""
+"""Whether and when visitors arrive, predicted only from what is known at booking.
+
+``model`` is the path at which a model is saved, and from which later files are scored.
+"""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.times import minutes_between
-from linemill.learning.linear import fit_classifier, fit_regressor, score
+from linemill.learning.linear import fit_classifier, fit_regressor, save_model, score
 from linemill.operators.visits.selection import booked, timed
 
 _BOOKING = ("line_id", "access_type", "building", "channel", "group_size", "booked_ts")
@@ -26,22 +28,22 @@ _FEATURES = {
 }
 
 
-def fit_no_shows(visits: DataFrame) -> PipelineModel:
+def fit_no_shows(visits: DataFrame, model: str) -> None:
     """Learn which booked visits have no readable arrival."""
-    return fit_classifier(_bookings(visits), "no_show", list(_FEATURES))
+    save_model(fit_classifier(_bookings(visits), "no_show", list(_FEATURES)), model)
 
 
-def score_no_shows(model: PipelineModel, visits: DataFrame) -> DataFrame:
+def score_no_shows(visits: DataFrame, model: str) -> DataFrame:
     """``line_id, no_show, probability`` for each booked visit."""
     return score(model, _bookings(visits), "probability").select("line_id", "no_show", "probability")
 
 
-def fit_minutes_early(visits: DataFrame) -> PipelineModel:
+def fit_minutes_early(visits: DataFrame, model: str) -> None:
     """Learn the minutes early of the visits that arrive within a day of their appointment."""
-    return fit_regressor(_arrivals(visits), "minutes_early", list(_FEATURES))
+    save_model(fit_regressor(_arrivals(visits), "minutes_early", list(_FEATURES)), model)
 
 
-def score_minutes_early(model: PipelineModel, visits: DataFrame) -> DataFrame:
+def score_minutes_early(visits: DataFrame, model: str) -> DataFrame:
     """``line_id, minutes_early, predicted`` for each such visit."""
     scored = score(model, _arrivals(visits), "predicted")
     return scored.select("line_id", "minutes_early", "predicted")

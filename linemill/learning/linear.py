@@ -6,7 +6,7 @@ scored like any other. A saved pipeline adds one column, ``estimate``.
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -50,9 +50,14 @@ def fit_regressor(rows: DataFrame, label: str, features: Sequence[str]) -> Pipel
         return PipelineModel([hasher, learner.setPredictionCol("estimate").fit(clipped)])
 
 
-def score(model: Transformer, rows: DataFrame, name: str) -> DataFrame:
-    """Add the model's estimate, a plain number, as the column ``name``."""
-    scored = model.transform(rows)
+def save_model(model: PipelineModel, path: str) -> None:
+    """Save a fitted model, replacing an earlier one."""
+    model.write().overwrite().save(path)
+
+
+def score(path: str, rows: DataFrame, name: str) -> DataFrame:
+    """Add the estimate of the model saved at ``path``, a plain number, as the column ``name``."""
+    scored = PipelineModel.load(path).transform(rows)
     is_number = dict(scored.dtypes)["estimate"] == "double"
     estimate = F.col("estimate") if is_number else vector_to_array("estimate")[1]
     return scored.select(*rows.columns, estimate.alias(name))

@@ -1,12 +1,11 @@
 """Models of questions. They take the rows of :func:`linemill.operators.posts.threads`."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.learning.linear import fit_classifier, score, signed_log
+from linemill.learning.linear import fit_classifier, save_model, score, signed_log
 from linemill.operators.skew import hot_keys, join_sliced
 from linemill.sinks.outputs import cached, write_table
 from linemill.sinks.workspace import Workspace
@@ -22,12 +21,12 @@ _SOLVED_FEATURES = {
 _KIND = ("score", "answers", "best_score")
 
 
-def fit_solved(threads: DataFrame) -> PipelineModel:
-    """Learn which answered questions get an accepted answer."""
-    return fit_classifier(_answered(threads), "solved", list(_SOLVED_FEATURES))
+def fit_solved(threads: DataFrame, model: str) -> None:
+    """Learn which answered questions get an accepted answer, and save it at the path ``model``."""
+    save_model(fit_classifier(_answered(threads), "solved", list(_SOLVED_FEATURES)), model)
 
 
-def score_solved(model: PipelineModel, threads: DataFrame) -> DataFrame:
+def score_solved(threads: DataFrame, model: str) -> DataFrame:
     """``id, solved, probability`` for each answered question."""
     return score(model, _answered(threads), "probability").select("id", "solved", "probability")
 

@@ -1,38 +1,116 @@
-"""Topics learned from the words of page titles."""
+"""Topics learned from the words of page titles.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+A title has only a few words, too few for a mixture of its own, so each title is taken to come from
+one topic (a mixture of unigrams; Nigam et al., 2000). The model is a words-by-topics matrix of a
+fixed size. It is fitted by expectation-maximisation: in each pass the tasks weigh their titles with
+NumPy, and Spark sums their expected counts.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.operators.titles import page_titles
 from linemill.operators.words import Tokenizer
-from linemill.sinks.outputs import cached
 from linemill.sinks.workspace import Workspace
 
+# Added to every expected count, so that no word is impossible in any topic.
+_SMOOTHING = 0.1
+
 
 def title_topics(
     titles: DataFrame,
     tokenizer: Tokenizer,
-    topics: int = 10,
+    topics: int = 24,
     leading_words: int = 8,
-    vocabulary_size: int = 20_000,
+    vocabulary_size: int = 50_000,
+    passes: int = 12,
     seed: int = 1,
 ) -> DataFrame:
-    """Each titled page's main ``topic``, its ``weight`` in the title, and its ``topic_words``."""
+    """``page, topic, probability, topic_words`` for every page with a title.
+
+    The model knows the ``vocabulary_size`` words found in most titles. A title without any of them
+    gets the most common topic, with that topic's share of all titles as its probability.
+    """
     spark = titles.sparkSession
     work = Workspace(spark, "topics")
-    pages = work.save(page_titles(titles).select("page", tokenizer.tokens("title").alias("words")))
-    counts = pages.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    shared = tokenizer.drop_stop_words(counts).where("count > 1 AND word != ''")
+    pages = work.save(page_titles(titles).toDF("page", "line"))
+    words = pages.select("page", F.explode(F.array_distinct(tokenizer.tokens("line"))).alias("word"))
+    shared = tokenizer.drop_stop_words(words.groupBy("word").count()).where("count > 1 AND word != ''")
     vocabulary = [row.word for row in shared.orderBy(F.desc("count"), "word").take(vocabulary_size)]
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(pages)
-    with cached(vectors.select("features")) as corpus:
-        model = LDA(k=topics, maxIter=20, seed=seed).fit(corpus)
-    described = model.describeTopics(leading_words).orderBy("topic").collect()
-    words = F.array(*(F.lit([vocabulary[at] for at in row.termIndices]) for row in described))
-    mixes = model.transform(vectors).select("page", vector_to_array("topicDistribution").alias("mix"))
-    return mixes.selectExpr(
-        "page", "int(array_position(mix, array_max(mix)) - 1) AS topic", "array_max(mix) AS weight"
-    ).withColumn("topic_words", F.get(words, "topic"))
+
+    # Term 0 is in every title. Its row of the model holds the topics' shares of the titles.
+    terms = spark.createDataFrame(
+        pa.table({"word": pa.array(vocabulary, pa.string()), "term": np.arange(len(vocabulary)) + 1})
+    )
+    corpus = work.save(
+        words.join(F.broadcast(terms), "word")
+        .select("page", "term")
+        .union(pages.selectExpr("page", "0L AS term"))
+        .groupBy("page")
+        .agg(F.collect_list("term").alias("terms"))
+    )
+
+    counts = np.random.default_rng(seed).gamma(2.0, size=(len(vocabulary) + 1, topics))
+    for _ in range(passes):
+        counts = _expected_counts(corpus, counts)
+
+    leaders = [_leading_words(counts, topic, vocabulary, leading_words) for topic in range(topics)]
+    topic_words = F.array(*(F.lit(leading).cast("array<string>") for leading in leaders))
+    model = spark.sparkContext.broadcast(_log_probabilities(counts))
+    assigned = corpus.mapInArrow(_task(model, assign=True), "page long, topic int, probability double")
+    work.discard(pages)
+    return assigned.withColumn("topic_words", F.get(topic_words, "topic"))
+
+
+def _expected_counts(corpus: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """One pass: how often each term is expected in each topic, given the present counts."""
+    model = corpus.sparkSession.sparkContext.broadcast(_log_probabilities(counts))
+    partial = corpus.select("terms").mapInArrow(_task(model, assign=False), "cell long, count double")
+    cells = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    model.destroy()
+    summed = np.zeros(counts.size)
+    summed[cells["cell"].to_numpy()] = cells["count"].to_numpy()
+    return summed.reshape(counts.shape)
+
+
+def _task(model: Broadcast, assign: bool):
+    """The function that tasks run. It is a closure, so executors need not import this package."""
+
+    def weigh(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        terms = batch["terms"].flatten().to_numpy()
+        lengths = batch["terms"].value_lengths().to_numpy()
+        scores = np.add.reduceat(model.value[terms], np.cumsum(lengths) - lengths)
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return terms, lengths, odds / odds.sum(axis=1, keepdims=True)
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros_like(model.value)
+        for terms, lengths, weights in map(weigh, batches):
+            np.add.at(counts, terms, np.repeat(weights, lengths, axis=0))
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
+
+    def pick_topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *_, weights = weigh(batch)
+            best = {"topic": weights.argmax(axis=1).astype("int32"), "probability": weights.max(axis=1)}
+            yield pa.record_batch({"page": batch["page"], **best})
+
+    return pick_topics if assign else count_terms
+
+
+def _log_probabilities(counts: np.ndarray) -> np.ndarray:
+    titles, words = counts[:1] + _SMOOTHING, counts[1:] + _SMOOTHING
+    return np.log(np.vstack([titles / titles.sum(), words / words.sum(axis=0)]))
+
+
+def _leading_words(counts: np.ndarray, topic: int, vocabulary: list[str], n: int) -> list[str]:
+    """The words that set a topic apart: frequent in it, and more so than in all titles."""
+    words = counts[1:] + _SMOOTHING
+    inside, overall = words[:, topic] / words[:, topic].sum(), words.sum(axis=1) / words.sum()
+    return [vocabulary[at] for at in np.argsort(-inside * np.log(inside / overall), kind="stable")[:n]]

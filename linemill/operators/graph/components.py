@@ -24,36 +24,42 @@ def connected_groups(pairs: DataFrame, work: Workspace) -> DataFrame:
     around it with the least hash, which shrinks the graph by a constant factor, so the number of
     passes is logarithmic even for a long chain. The merges are then followed back down.
     """
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, int]] = []
     while True:
-        merges.append(work.save(_least_neighbours(pairs, seed=len(merges))))
-        merged = pairs
-        for end, far_end in (("src", "dst"), ("dst", "src")):
-            into = merges[-1].toDF(end, f"new_{end}", "degree")
-            hot = hot_keys(into, [end], "degree")
-            merged = join_sliced(merged, into.drop("degree"), [end], spread_by=far_end, hot=hot)
-        remaining, totals = work.save_measured(
-            merged.where("new_src != new_dst")
-            .selectExpr("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst")
-            .distinct(),
-            pairs=F.count("*"),
+        merge, totals = work.save_measured(
+            _least_neighbours(pairs, seed=len(merges)), degree=F.max("degree")
         )
+        merges.append((merge, totals["degree"] or 0))
+        remaining, totals = work.save_measured(_contracted(pairs, *merges[-1]), pairs=F.count("*"))
         if len(merges) > 1:
             work.discard(pairs)
         pairs = remaining
         if not totals["pairs"]:
             break
 
-    groups = merges[-1].select("node", "group")
-    for merge in reversed(merges[:-1]):
+    groups = merge.select("node", "group")
+    for merge, max_degree in reversed(merges[:-1]):
         later = groups.toDF("group", "final")
-        followed = join_sliced(merge, later, ["group"], spread_by="node", how="left")
+        followed = join_sliced(merge, later, ["group"], "node", how="left", largest=max_degree)
         groups = followed.selectExpr("node", "coalesce(final, group) AS group")
     groups = work.save(groups)
-    work.discard(pairs, *merges)
+    work.discard(pairs, *(merge for merge, _ in merges))
     return groups
 
 
+def _contracted(pairs: DataFrame, merge: DataFrame, max_degree: int) -> DataFrame:
+    """The distinct pairs of different groups that the pairs of nodes become."""
+    for end, far_end in (("src", "dst"), ("dst", "src")):
+        into = merge.toDF(end, f"new_{end}", "degree")
+        hot = hot_keys(into, [end], "degree")
+        pairs = join_sliced(pairs, into.drop("degree"), [end], far_end, hot=hot, largest=max_degree)
+    return (
+        pairs.where("new_src != new_dst")
+        .selectExpr("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst")
+        .distinct()
+    )
+
+
 def _least_neighbours(pairs: DataFrame, seed: int) -> DataFrame:
     lesser = F.expr(f"if(xxhash64({seed}, src) <= xxhash64({seed}, dst), src, dst)")
     return (

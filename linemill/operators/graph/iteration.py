@@ -56,8 +56,13 @@ def pinned(
     if heaviest > per_slice:
         hot, columns = work.save(hot_keys(loads, [key], "count", per_slice)), [key, SLICE]
         rows = scatter(rows, hot, [key], spread_by)
-    fixed_layout = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": False}
-    with overridden(spark, fixed_layout), cached(rows.repartition(partitions, *columns)) as kept:
+    settings = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.enabled": False,
+        # All steps then share one compiled class.
+        "spark.sql.codegen.useIdInClassName": False,
+    }
+    with overridden(spark, settings), cached(rows.repartition(partitions, *columns)) as kept:
         yield PinnedRows(kept, key, hot)
 
 

@@ -5,7 +5,8 @@ groups into consecutive blocks: a group with a third of the rows gets a third of
 small group almost never gets one. Windows run per block, and what they need from earlier blocks
 is carried over. The results are exact wherever the cuts fall.
 
-The order is ascending, and must tell all rows of a group apart.
+The order is ascending, and must tell all rows of a group apart. A caller that has measured the
+``largest`` group saves the cutting where none is needed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,15 +14,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linemill.operators.skew import fits_one_task
 from linemill.settings import shuffle_partitions
 
 _CUTS_PER_PARTITION = 4
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    largest: int | None = None,
 ) -> DataFrame:
     """Add, under each name, the sum of that amount over the group up to and including the row."""
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if fits_one_task(rows, largest):
+        group = so_far.partitionBy(*keys)
+        return rows.withColumns({name: F.sum(value).over(group) for name, value in amounts.items()})
+
     blocks = _with_blocks(rows, keys, order).drop("_is_cut")
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     # Only groups with a cut take part, so this has at most two rows per cut.
@@ -32,28 +43,38 @@ def running_totals(
         .select(*keys, "_block", F.struct(*(F.sum(n).over(earlier).alias(n) for n in amounts)))
         .toDF(*keys, "_block", "_carried")
     )
-    so_far = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    block = so_far.partitionBy(*keys, "_block")
     totals = (
-        (F.sum(amount).over(so_far) + F.coalesce(F.col("_carried")[name], F.lit(0))).alias(name)
+        (F.sum(amount).over(block) + F.coalesce(F.col("_carried")[name], F.lit(0))).alias(name)
         for name, amount in amounts.items()
     )
     joined = blocks.join(F.broadcast(carried), [*keys, "_block"], "left")
     return joined.select(*rows.columns, *totals)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    largest: int | None = None,
+) -> DataFrame:
     """Number each group's rows from 1."""
-    return running_totals(rows, keys, order, {name: F.lit(1)})
+    return running_totals(rows, keys, order, {name: F.lit(1)}, largest)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    name: str,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add the ``value`` of the group's previous row, or null for its first."""
+    if fits_one_task(rows, largest):
+        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+
     # A cut row opens a block, and is copied to the end of the block before to meet its predecessor.
     copies = F.expr("explode(if(_is_cut, array(0, 1), array(0)))")
     block = Window.partitionBy(*keys, F.col("_block") - F.col("_copy")).orderBy(*order)

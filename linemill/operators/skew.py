@@ -16,6 +16,9 @@ MAX_HOT_KEYS = 20_000
 
 SLICE = "_slice"
 
+# Enough to size a key at the threshold to within about 5%.
+_SAMPLED_ROWS_PER_SLICE = 400
+
 
 def hot_keys(
     loads: DataFrame, keys: Sequence[str], load: str | Column, per_slice: int | None = None
@@ -45,6 +48,17 @@ def replicate(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(hot), list(keys), "left").withColumn(SLICE, every).drop("_slices")
 
 
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """Count the rows of the most frequent key."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return counts.agg(F.max("_rows")).first()[0] or 0
+
+
+def fits_one_task(rows: DataFrame, largest: int | None) -> bool:
+    """Whether ``largest``, a bound on the rows per key if one is known, rules out hot keys."""
+    return largest is not None and largest <= slice_rows(rows.sparkSession)
+
+
 def join_sliced(
     many: DataFrame,
     few: DataFrame,
@@ -52,15 +66,21 @@ def join_sliced(
     spread_by: str,
     how: str = "inner",
     hot: DataFrame | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """An inner or left join whose left side may have any number of rows per key.
 
     ``spread_by`` is a column of ``many`` that tells the rows of one key apart. The hot keys are
-    found by counting ``many``, unless the caller has the counts and passes :func:`hot_keys`.
+    estimated from a sample of ``many``, unless the caller has counts and passes :func:`hot_keys`.
+    A caller that has measured the ``largest`` key saves the salting where none is needed.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    if fits_one_task(many, largest):
+        return many.join(few, list(keys), how)
     if hot is None:
-        hot = hot_keys(many.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+        one_in = max(1, slice_rows(many.sparkSession) // _SAMPLED_ROWS_PER_SLICE)
+        sample = many.where(F.xxhash64(*keys, spread_by) % one_in == 0)
+        hot = hot_keys(sample.groupBy(*keys).agg(F.sum(F.lit(one_in)).alias("_rows")), keys, "_rows")
     left, right = scatter(many, hot, keys, spread_by), replicate(few, hot, keys)
     return left.join(right, [*keys, SLICE], how).drop(SLICE)

@@ -39,18 +39,24 @@ def queries() -> dict[str, Query]:
 
 
 def sql_definitions() -> dict[str, str]:
-    """A self-contained DuckDB statement over the data folder's tables, for each query with one.
+    """A self-contained DuckDB statement over the data folder's tables, for each query with one."""
+    files = {name: _SQL / f"{name}.sql" for name in queries()}
+    return {
+        name: expand_sql(file.read_text(encoding="utf-8"))
+        for name, file in files.items()
+        if file.is_file()
+    }
+
+
+def expand_sql(text: str) -> str:
+    """Put the common table expressions that a statement needs in front of it.
 
-    A file's ``-- uses:`` line names the shared common table expressions in ``sql/parts`` that it
-    needs. A statement that has further ones of its own starts with a comma.
+    Its ``-- uses:`` line names them by their files in ``sql/parts``. A statement with further ones
+    of its own starts with a comma.
     """
-    statements = {}
-    for name in queries():
-        if (file := _SQL / f"{name}.sql").is_file():
-            parts: dict[str, str] = {}
-            body = _gather_parts(file.read_text(encoding="utf-8"), parts)
-            statements[name] = "WITH RECURSIVE\n" + ",\n".join(parts.values()) + "\n" + body
-    return statements
+    parts: dict[str, str] = {}
+    body = _gather_parts(text, parts)
+    return "WITH RECURSIVE\n" + ",\n".join(parts.values()) + "\n" + body
 
 
 def _gather_parts(text: str, parts: dict[str, str]) -> str:

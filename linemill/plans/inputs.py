@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from linemill.functions.strings import tab_separated
 from linemill.operators.posts import current_posts
 from linemill.operators.words import Tokenizer
+from linemill.settings import overridden, shuffle_partitions
 from linemill.sinks.outputs import write_lines
 from linemill.sinks.workspace import Workspace
 from linemill.sources.links import parse_league, parse_links
 from linemill.sources.posts import parse_posts
-from linemill.sources.tables import read_table, watch_table
+from linemill.sources.tables import read_table, table_bytes, watch_table
 from linemill.sources.visits import parse_visits
 from linemill.streaming.runtime import RESULT, StreamingJob
 
@@ -106,13 +107,18 @@ class DataFolder:
         lines, day = self.table(name), F.col("file_date")
         first, last = (bound or HISTORY_END for bound in lines.agg(F.min(day), F.max(day)).first())
         span = timedelta((last - first).days // batches + 1)
+        # Streams do not merge small partitions, and each one is a state store to open and commit.
+        megabytes = table_bytes(self.spark, self.data_dir, name) // 2**20
+        partitions = min(shuffle_partitions(self.spark), 2 + megabytes)
         work = Workspace(self.spark, "stream")
         inbox, folder = work.new_path("inbox"), work.new_path("job")
         try:
             for start in (first + number * span for number in range(batches)):
                 delivery = lines.where((day >= start) & (day < start + span))
                 delivery.write.mode("append").parquet(inbox)
-                tables = start_job(watch_table(self.spark, inbox, name), folder).wait()
+                with overridden(self.spark, {"spark.sql.shuffle.partitions": partitions}):
+                    job = start_job(watch_table(self.spark, inbox, name), folder)
+                tables = job.wait()
         finally:
             work.release(inbox)
         return tables.read(RESULT)

@@ -15,6 +15,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column costs more than planning a small job.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Loops and restarted streams run the same generated code again; compile it only once.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("linemill").config(map={**defaults, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()

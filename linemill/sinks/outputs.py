@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.settings import lines_per_file
+from linemill.settings import lines_per_file, overridden
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -17,8 +17,12 @@ _BYTE_ORDER_MARK = chr(0xFEFF)
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block."""
+    # Lets adaptive execution size the cached partitions, as it does for any other result.
+    resizable = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}
+    with overridden(rows.sparkSession, resizable):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -1,12 +1,16 @@
 """What happens to lines that a parser has given a ``reason`` for rejecting."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EMPTY = "empty"
 
+OnMalformed = Literal["fail", "skip"]
+
 
-def accepted(classified: DataFrame, on_malformed: str = "skip") -> DataFrame:
+def accepted(classified: DataFrame, on_malformed: OnMalformed = "skip") -> DataFrame:
     """The rows without a reason.
 
     With ``on_malformed="fail"``, reading a rejected line fails the job, unless the line is empty.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.frames import computed_once
 from linemill.functions.strings import as_integer
-from linemill.sources.faults import EMPTY, accepted
+from linemill.sources.faults import EMPTY, OnMalformed, accepted
 
 _PIECES = "array_remove(split(replace(line, ':', ' '), ' '), '')"
 
@@ -31,7 +31,9 @@ def classify_links(lines: DataFrame, named: bool = False) -> DataFrame:
     )
 
 
-def parse_links(lines: DataFrame, named: bool = False, on_malformed: str = "skip") -> DataFrame:
+def parse_links(
+    lines: DataFrame, named: bool = False, on_malformed: OnMalformed = "skip"
+) -> DataFrame:
     """The adjacency frame of the well-formed lines; columns other than ``line`` are kept."""
     return accepted(classify_links(lines, named), on_malformed).drop("line")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.frames import computed_once, with_fields
 from linemill.functions.strings import as_integer
-from linemill.sources.faults import EMPTY, accepted
+from linemill.sources.faults import EMPTY, OnMalformed, accepted
 
 # Values of post_type.
 QUESTION = 1
@@ -30,6 +30,6 @@ def classify_posts(lines: DataFrame) -> DataFrame:
     return computed_once(typed, *FIELDS).withColumn("reason", F.expr(reason))
 
 
-def parse_posts(lines: DataFrame, on_malformed: str = "skip") -> DataFrame:
+def parse_posts(lines: DataFrame, on_malformed: OnMalformed = "skip") -> DataFrame:
     """One typed row per well-formed line; columns other than ``line`` are kept."""
     return accepted(classify_posts(lines), on_malformed).drop("line")

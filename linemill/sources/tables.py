@@ -24,10 +24,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a table on disk."""
+    return files.total_bytes(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_table_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_table`, but spreads a table that is too small for the scan to split."""
     table = read_table(spark, data_dir, name)
-    if files.total_bytes(spark, f"{data_dir}/{name}.parquet") > 2 * _ROW_GROUP_BYTES:
+    if table_bytes(spark, data_dir, name) > 2 * _ROW_GROUP_BYTES:
         return table
     return table.repartition(spark.sparkContext.defaultParallelism)
 
