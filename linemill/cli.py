@@ -70,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
-    """Parameters without a default are positional, and the others are options."""
+    """The output and all parameters without a default are positional; the others are options."""
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         kind = parameter.annotation
@@ -89,6 +89,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
 
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, **how)
+        elif parameter.name == "output":
+            command.add_argument(parameter.name, nargs="?", **how)
         else:
             how["help"] = f"{how.get('help', '')} (default: {parameter.default})"
             flag = "--" + parameter.name.replace("_", "-")

@@ -27,10 +27,10 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        names = [name for name in files.list_names(spark, f"{path}/log") if name.endswith(".json")]
+        names = [name for name in files.list_names(spark, f"{path}/_manifests") if name.endswith(".json")]
         self._manifest = {"number": 0, "applied": {}, "tables": {}}
         if names:
-            self._manifest = json.loads(files.read_note(spark, f"{path}/log/{names[-1]}"))
+            self._manifest = json.loads(files.read_note(spark, f"{path}/_manifests/{names[-1]}"))
 
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
@@ -91,7 +91,7 @@ class Update(Store):
         self, name: str, rows: DataFrame, keys: Sequence[str], delete: Column | None = None
     ) -> DataFrame:
         """Insert or replace one row per key, and remove the keys of rows where ``delete`` holds."""
-        rows = rows.withColumn("_deleted", F.lit(False) if delete is None else delete)
+        rows = rows.withColumn("_deleted", F.lit(delete).eqNullSafe(True))
         written = self._write(name, rows, list(keys), keep_earlier=True)
         if len(self._manifest["tables"][name]["folders"]) >= COMPACT_AT:
             whole = self.read(name).withColumn("_deleted", F.lit(False))
@@ -130,5 +130,5 @@ class Update(Store):
         self._manifest["number"] += 1
         if source is not None:
             self._manifest["applied"][source] = batch
-        manifest = f"{self.path}/log/{self._manifest['number']:012d}.json"
+        manifest = f"{self.path}/_manifests/{self._manifest['number']:012d}.json"
         files.publish_note(self.spark, manifest, json.dumps(self._manifest))

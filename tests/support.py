@@ -36,11 +36,6 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """A frame's rows as plain tuples, in a fixed order."""
-    return in_order(frame.collect())
-
-
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows sorted by their exact values first, so that rounding cannot change the order."""
 
