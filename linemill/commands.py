@@ -134,7 +134,8 @@ def count_quarters(
     spark: SparkSession, lines: str, saved: str, stop_words: str, delimiters: str
 ) -> None:
     """Save the word counts of each delivery quarter in the titles, leaving other quarters alone."""
-    titles.count_quarters(spark.read.parquet(lines), _tokenizer(spark, stop_words, delimiters), saved)
+    tokenizer = _tokenizer(spark, stop_words, delimiters)
+    titles.count_quarters(spark.read.parquet(lines), tokenizer, saved)
 
 
 def merge_quarters(spark: SparkSession, saved: str, output: str | None = None) -> None:

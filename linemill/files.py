@@ -55,6 +55,14 @@ def publish_note(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another writer has already created {path}")
 
 
+def require_replaceable(spark: SparkSession, output: str) -> None:
+    """Refuse to write over anything but an empty folder or the output of an earlier Spark job."""
+    system, location = locate(spark, output)
+    if system.exists(location) and len(system.listStatus(location)) > 0:
+        if not system.globStatus(location.suffix("/{_SUCCESS,_temporary,part-*,metadata/part-*}")):
+            raise FileExistsError(f"{output} exists and is not the output of an earlier job")
+
+
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     """Refuse an output folder whose replacement would take an input with it."""
     folder = locate(spark, output)[1].toString().rstrip("/") + "/"

@@ -24,7 +24,13 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def with_fields(lines: DataFrame, positions: Mapping[str, int]) -> DataFrame:
-    """Add named fields of the comma-separated ``line``. Quotes mean nothing; missing is ``''``."""
-    fields = F.split("line", ",", max(positions.values()) + 2)
-    picks = [f"coalesce(get(_fields, {at}), '') AS `{name}`" for name, at in positions.items()]
-    return lines.withColumn("_fields", fields).selectExpr("*", *picks).drop("_fields")
+    """Add named fields of the comma-separated ``line``. Quotes mean nothing; missing is ``''``.
+
+    Each field is cut out on its own, so one that a query does not use costs nothing.
+    """
+    padded = F.concat("line", F.lit("," * max(positions.values())))
+    picks = (
+        f"coalesce(substring_index(substring_index(_padded, ',', {at + 1}), ',', -1), '') AS {name}"
+        for name, at in positions.items()
+    )
+    return lines.withColumn("_padded", padded).selectExpr("*", *picks).drop("_padded")

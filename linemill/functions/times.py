@@ -4,6 +4,8 @@ Spark's ``date_format``, ``date_trunc`` and ``timestampdiff`` pass through the s
 and so move times that daylight saving skips. Nothing here does.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ MINUTES_PER_DAY = 1440
 # month/day/year hour:minute at the start of a field.
 _WRITTEN_TIME = r"^[ \t]*([0-9]{1,4}/[0-9]{1,4}/[0-9]{1,4} +[0-9]{1,4}:[0-9]{1,4})"
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_LAST_MINUTE = date.max.toordinal() * MINUTES_PER_DAY - 1
 
 
 def wall_clock(name: str, noon_as_midnight: bool = False) -> Column:
@@ -33,9 +36,12 @@ def wall_clock(name: str, noon_as_midnight: bool = False) -> Column:
     hour, minute = number((":", 1), (" ", -1)), number((":", -1))
     if noon_as_midnight:
         hour = f"if({hour} = 12, 0, {hour})"
-    month_start = f"cast(add_months(make_date({year}, 1, 1), {month} - 1) AS timestamp_ntz)"
-    time = f"timestampadd(MINUTE, (({day} - 1) * 24 + {hour}) * 60 + {minute}, {month_start})"
-    return F.expr(f"if(abs(year({time}) - 5000) < 5000, {time}, null)")
+    month_start = f"add_months(make_date({year}, 1, 1), {month} - 1)"
+    days = f"bigint(datediff({month_start}, DATE '0001-01-01') + {day} - 1)"
+    minutes = f"(({days} * 24 + {hour}) * 60 + {minute})"
+    # Both uses of the minutes here are unconditional, so Spark computes them once for all three.
+    in_range = f"least({minutes}, {_LAST_MINUTE} - {minutes}) >= 0"
+    return F.expr(f"{_ORIGIN} + cast(if({in_range}, {minutes}, null) AS INTERVAL MINUTE)")
 
 
 def minute_number(name: str) -> Column:

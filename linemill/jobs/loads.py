@@ -11,14 +11,16 @@ from linemill.sinks.outputs import write_table
 from linemill.sources.faults import EMPTY, accepted, rejected
 from linemill.sources.links import classify_links
 from linemill.sources.posts import classify_posts
-from linemill.sources.visits import IS_VISIT, with_visit_fields
+from linemill.sources.visits import classify_visits
 
 
 class MalformedInput(ValueError):
     """A strict load met a line that it cannot type."""
 
 
-def load_links(lines: DataFrame, output: str, named: bool = False, strict: bool = False) -> DataFrame:
+def load_links(
+    lines: DataFrame, output: str, named: bool = False, strict: bool = False
+) -> DataFrame:
     """Load adjacency lines as ``page, links``, with integer ids or, if ``named``, string ids."""
     return _load(lines, classify_links(lines, named), output, strict)
 
@@ -30,12 +32,7 @@ def load_posts(lines: DataFrame, output: str, strict: bool = False) -> DataFrame
 
 def load_visits(lines: DataFrame, output: str) -> DataFrame:
     """Load the visitor log with its raw lines. Only empty lines are set aside."""
-    classified = with_visit_fields(lines).withColumns(
-        {
-            "arrived": F.col("arrival_ts").isNotNull(),
-            "reason": F.when(~F.expr(IS_VISIT), EMPTY),
-        }
-    )
+    classified = classify_visits(lines).withColumn("arrived", F.col("arrival_ts").isNotNull())
     return _load(lines, classified, output, strict=False, keep_line=True)
 
 

@@ -10,15 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.frames import computed_once
 from linemill.operators.graph.edges import current_lines
 from linemill.operators.posts import CONTENT, post_versions
 from linemill.operators.skew import join_sliced
 from linemill.sinks.store import Store, Update
-from linemill.sources.faults import EMPTY, accepted, rejected
+from linemill.sources.faults import accepted, rejected
 from linemill.sources.links import parse_links
 from linemill.sources.posts import parse_posts
-from linemill.sources.visits import IS_VISIT, with_visit_fields
+from linemill.sources.visits import classify_visits
 
 
 def merge_delivery(
@@ -86,18 +85,15 @@ def visit_corrections(lines: DataFrame, update: Update) -> None:
     """
     key = ["booking", "visitor"]
     values = ["line_id", "visitee", "appt_ts", "minutes_early", "cancelled"]
-    parsed = [name for name in (*key, *values) if name not in lines.columns]
-    typed = with_visit_fields(lines).withColumn("cancelled", F.col("cancelled_ts").isNotNull())
-    reason = f"""CASE WHEN NOT ({IS_VISIT}) THEN '{EMPTY}' WHEN booking = '' THEN 'no_booking'
-                      WHEN appt_ts IS NULL THEN 'no_appointment' END AS reason"""
-    classified = computed_once(typed.select(*lines.columns, *parsed), *parsed).selectExpr("*", reason)
+    classified = classify_visits(lines, ["no_booking", "no_appointment"])
     update.append("quarantine", rejected(classified, lines.columns))
 
     def latest(rows: DataFrame) -> DataFrame:
         winner = F.max_by(F.struct(*values), "line_id").alias("winner")
         return rows.groupBy(*key).agg(winner).select(*key, "winner.*")
 
-    update.merge("bookings", latest(accepted(classified)), key, latest)
+    usable = accepted(classified).withColumn("cancelled", F.col("cancelled_ts").isNotNull())
+    update.merge("bookings", latest(usable), key, latest)
 
 
 def booked_visits(store: Store) -> DataFrame:

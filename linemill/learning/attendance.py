@@ -35,7 +35,8 @@ def fit_no_shows(visits: DataFrame, model: str) -> None:
 
 def score_no_shows(visits: DataFrame, model: str) -> DataFrame:
     """``line_id, no_show, probability`` for each booked visit."""
-    return score(model, _bookings(visits), "probability").select("line_id", "no_show", "probability")
+    scored = score(model, _bookings(visits), "probability")
+    return scored.select("line_id", "no_show", "probability")
 
 
 def fit_minutes_early(visits: DataFrame, model: str) -> None:

@@ -24,7 +24,7 @@ def daily_bookings(visits: DataFrame) -> DataFrame:
 
 
 def forecast_bookings(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
-    """Forecast ``days`` from ``start`` for each building with an earlier booking, beside ``actual``.
+    """Forecast ``days`` from ``start`` for each building booked before, beside ``actual``.
 
     The forecast is the building's recent bookings per week times the weekday's share of them.
     Only days before ``start`` are learned from.

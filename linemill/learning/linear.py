@@ -11,9 +11,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill import files
 from linemill.sinks.outputs import cached
 
 _HASH_BUCKETS = 2**14
@@ -36,14 +37,17 @@ def fit_classifier(rows: DataFrame, label: str, features: Sequence[str]) -> Pipe
 
 
 def fit_regressor(rows: DataFrame, label: str, features: Sequence[str]) -> PipelineModel:
-    """Estimate a number; 0 without any rows. Labels are clipped so that outliers do not steer."""
+    """Estimate a whole number from a limited range; 0 without any rows.
+
+    Labels are clipped to their 2nd and 98th percentile, so that outliers do not steer the fit.
+    """
     hasher = _hasher(features)
     with cached(_examples(rows, label, hasher)) as examples:
-        count, bounds = examples.agg(F.count("*"), F.percentile_approx("label", [0.02, 0.98])).first()
+        count, bounds = examples.agg(F.count("*"), F.percentile("label", [0.02, 0.98])).first()
         low, high = bounds or (0.0, 0.0)
         if low == high:
             return _constant(low)
-        clipped = examples.withColumn("label", F.least(F.greatest("label", F.lit(low)), F.lit(high)))
+        clipped = examples.withColumn("label", F.expr(f"least(greatest(label, {low}D), {high}D)"))
         learner = LinearRegression(
             regParam=_PRIOR_ROWS / count, standardization=False, maxIter=40, tol=1e-4
         )
@@ -52,6 +56,7 @@ def fit_regressor(rows: DataFrame, label: str, features: Sequence[str]) -> Pipel
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Save a fitted model, replacing an earlier one."""
+    files.require_replaceable(SparkSession.active(), path)
     model.write().overwrite().save(path)
 
 

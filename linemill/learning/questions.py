@@ -47,7 +47,7 @@ def cluster_questions(threads: DataFrame, centres: str, k: int = 8, seed: int =
             vectors = points.withColumn("features", array_to_vector("point"))
             learner = KMeans(k=k, seed=seed, weightCol="count", predictionCol="cluster", tol=0.01)
             assigned = work.save(learner.fit(vectors).transform(vectors).drop("features"))
-    means = (F.sum(F.col("point")[at] * F.col("count")) / F.sum("count") for at in range(len(_KIND)))
+    means = (F.expr(f"sum(point[{at}] * count) / sum(count)") for at in range(len(_KIND)))
     summary = assigned.groupBy("cluster").agg(
         F.sum("count").alias("size"), F.array(*means).alias("centre")
     )

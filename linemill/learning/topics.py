@@ -6,7 +6,7 @@ fixed size. It is fitted by expectation-maximisation: in each pass the tasks wei
 NumPy, and Spark sums their expected counts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,49 +37,66 @@ def title_topics(
     gets the most common topic, with that topic's share of all titles as its probability.
     """
     spark = titles.sparkSession
-    work = Workspace(spark, "topics")
-    pages = work.save(page_titles(titles).toDF("page", "line"))
-    words = pages.select("page", F.explode(F.array_distinct(tokenizer.tokens("line"))).alias("word"))
-    shared = tokenizer.drop_stop_words(words.groupBy("word").count()).where("count > 1 AND word != ''")
-    vocabulary = [row.word for row in shared.orderBy(F.desc("count"), "word").take(vocabulary_size)]
-
-    # Term 0 is in every title. Its row of the model holds the topics' shares of the titles.
-    terms = spark.createDataFrame(
-        pa.table({"word": pa.array(vocabulary, pa.string()), "term": np.arange(len(vocabulary)) + 1})
-    )
+    corpus, vocabulary = _corpus(titles, tokenizer, vocabulary_size)
+    counts = np.random.default_rng(seed).gamma(2.0, size=(len(vocabulary) + 1, topics))
+    for _ in range(passes):
+        counts = _expected_counts(corpus, counts)
+
+    leaders = (_leading_words(counts, topic, vocabulary, leading_words) for topic in range(topics))
+    topic_words = F.array(*(F.lit(words).cast("array<string>") for words in leaders))
+    _, pick_topics = _tasks(spark.sparkContext.broadcast(_log_probabilities(counts)))
+    assigned = corpus.mapInArrow(pick_topics, "page long, topic int, probability double")
+    return assigned.withColumn("topic_words", F.get(topic_words, "topic"))
+
+
+def _corpus(titles: DataFrame, tokenizer: Tokenizer, size: int) -> tuple[DataFrame, list[str]]:
+    """Each page's ``terms``, and the vocabulary that they number from 1.
+
+    Term 0 is in every title, so its row of the model holds the topics' shares of the titles.
+    """
+    work = Workspace(titles.sparkSession, "topics")
+    distinct_words = F.array_distinct(tokenizer.tokens("title")).alias("words")
+    pages = work.save(page_titles(titles).select("page", distinct_words))
+    words = pages.select("page", F.explode("words").alias("word")).where("word != ''")
+    shared = tokenizer.drop_stop_words(words.groupBy("word").count()).where("count > 1")
+    known = shared.orderBy(F.desc("count"), "word").limit(size).select("word").toArrow()
+    terms = known.append_column("term", pa.array(np.arange(len(known)) + 1))
     corpus = work.save(
-        words.join(F.broadcast(terms), "word")
+        words.join(F.broadcast(work.spark.createDataFrame(terms)), "word")
         .select("page", "term")
         .union(pages.selectExpr("page", "0L AS term"))
         .groupBy("page")
-        .agg(F.collect_list("term").alias("terms"))
+        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
     )
-
-    counts = np.random.default_rng(seed).gamma(2.0, size=(len(vocabulary) + 1, topics))
-    for _ in range(passes):
-        counts = _expected_counts(corpus, counts)
-
-    leaders = [_leading_words(counts, topic, vocabulary, leading_words) for topic in range(topics)]
-    topic_words = F.array(*(F.lit(leading).cast("array<string>") for leading in leaders))
-    model = spark.sparkContext.broadcast(_log_probabilities(counts))
-    assigned = corpus.mapInArrow(_task(model, assign=True), "page long, topic int, probability double")
     work.discard(pages)
-    return assigned.withColumn("topic_words", F.get(topic_words, "topic"))
+    return corpus, known["word"].to_pylist()
 
 
 def _expected_counts(corpus: DataFrame, counts: np.ndarray) -> np.ndarray:
-    """One pass: how often each term is expected in each topic, given the present counts."""
+    """One pass: how often each term is expected in each topic, given the present counts.
+
+    Each task hands over a whole matrix, so there is only one task per core.
+    """
     model = corpus.sparkSession.sparkContext.broadcast(_log_probabilities(counts))
-    partial = corpus.select("terms").mapInArrow(_task(model, assign=False), "cell long, count double")
-    cells = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    count_terms, _ = _tasks(model)
+    sums = ", ".join(f"sum(counts[{topic}])" for topic in range(counts.shape[1]))
+    totals = (
+        corpus.select("terms")
+        .coalesce(corpus.sparkSession.sparkContext.defaultParallelism)
+        .mapInArrow(count_terms, "term long, counts array<double>")
+        .groupBy("term")
+        .agg(F.expr(f"array({sums}) AS counts"))
+        .toArrow()
+    )
     model.destroy()
-    summed = np.zeros(counts.size)
-    summed[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    return summed.reshape(counts.shape)
+    values = totals["counts"].combine_chunks().flatten().to_numpy()
+    summed = np.zeros_like(counts)
+    summed[totals["term"].to_numpy()] = values.reshape(-1, counts.shape[1])
+    return summed
 
 
-def _task(model: Broadcast, assign: bool):
-    """The function that tasks run. It is a closure, so executors need not import this package."""
+def _tasks(model: Broadcast) -> tuple[Callable, Callable]:
+    """The two functions that tasks run. As closures, they need no copy of this package there."""
 
     def weigh(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         terms = batch["terms"].flatten().to_numpy()
@@ -92,16 +109,18 @@ def _task(model: Broadcast, assign: bool):
         counts = np.zeros_like(model.value)
         for terms, lengths, weights in map(weigh, batches):
             np.add.at(counts, terms, np.repeat(weights, lengths, axis=0))
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
+        seen = np.flatnonzero(counts.any(axis=1))
+        offsets = np.arange(len(seen) + 1, dtype="int32") * counts.shape[1]
+        rows = pa.ListArray.from_arrays(offsets, counts[seen].ravel())
+        yield pa.record_batch({"term": seen, "counts": rows})
 
     def pick_topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *_, weights = weigh(batch)
-            best = {"topic": weights.argmax(axis=1).astype("int32"), "probability": weights.max(axis=1)}
-            yield pa.record_batch({"page": batch["page"], **best})
+            topic, best = weights.argmax(axis=1).astype("int32"), weights.max(axis=1)
+            yield pa.record_batch({"page": batch["page"], "topic": topic, "probability": best})
 
-    return pick_topics if assign else count_terms
+    return count_terms, pick_topics
 
 
 def _log_probabilities(counts: np.ndarray) -> np.ndarray:
@@ -113,4 +132,5 @@ def _leading_words(counts: np.ndarray, topic: int, vocabulary: list[str], n: int
     """The words that set a topic apart: frequent in it, and more so than in all titles."""
     words = counts[1:] + _SMOOTHING
     inside, overall = words[:, topic] / words[:, topic].sum(), words.sum(axis=1) / words.sum()
-    return [vocabulary[at] for at in np.argsort(-inside * np.log(inside / overall), kind="stable")[:n]]
+    best_first = np.argsort(-inside * np.log(inside / overall), kind="stable")
+    return [vocabulary[at] for at in best_first[:n]]

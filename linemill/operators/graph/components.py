@@ -18,7 +18,7 @@ def link_components(adjacency: DataFrame) -> DataFrame:
 
 
 def connected_groups(pairs: DataFrame, work: Workspace) -> DataFrame:
-    """``node, group`` for every end of a ``src, dst`` pair; connected nodes get the same group.
+    """``node, group`` for each end of the saved ``src, dst`` pairs; connected nodes share a group.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the one
     around it with the least hash, which shrinks the graph by a constant factor, so the number of

@@ -79,7 +79,8 @@ def strong_components(graph: DataFrame, work: Workspace) -> tuple[DataFrame, Dat
             seeds, ends = through, _link_ends(links.union(through.select("page", "page")))
         with pinned(ends, "page", "other", work) as kept:
             floods.append(_flood(kept, seeds, work, seeds_only=number > 0))
-            open_pages = through.join(floods[-1], "page", "left").where("(above = below) IS NOT TRUE")
+            labelled = through.join(floods[-1], "page", "left")
+            open_pages = labelled.where("(above = below) IS NOT TRUE")
             remaining, totals = work.save_measured(
                 _links_between_alike(kept, open_pages), links=F.count("*")
             )

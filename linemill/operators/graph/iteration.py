@@ -13,9 +13,10 @@ from linemill.settings import overridden, slice_rows
 from linemill.sinks.outputs import cached
 from linemill.sinks.workspace import Workspace
 
-# A partition of a loop gets between these numbers of links.
-MIN_PARTITION_LOAD = 25_000
+# A partition of a loop gets between these numbers of links, as long as partitions last.
+MIN_PARTITION_LOAD = 50_000
 MAX_PARTITION_LOAD = 4_000_000
+MAX_PARTITIONS = 100_000
 
 
 @dataclass(frozen=True)
@@ -25,13 +26,14 @@ class PinnedRows:
     rows: DataFrame
     key: str
     hot: DataFrame | None
+    strategy: str
 
     def join(self, values: DataFrame) -> DataFrame:
         """Inner join with at most one row per key. Only the values move."""
         if self.hot is None:
-            return self.rows.join(values.hint("shuffle_hash"), self.key)
+            return self.rows.join(values.hint(self.strategy), self.key)
         copies = replicate(values, self.hot, [self.key])
-        return self.rows.join(copies.hint("shuffle_hash"), [self.key, SLICE])
+        return self.rows.join(copies.hint(self.strategy), [self.key, SLICE])
 
 
 @contextmanager
@@ -49,7 +51,10 @@ def pinned(
     loads = rows.groupBy(key).count() if loads is None else loads
     total, heaviest = (value or 0 for value in loads.agg(F.sum("count"), F.max("count")).first())
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(total / MIN_PARTITION_LOAD))
-    partitions = max(2, busy_cores, math.ceil(total / MAX_PARTITION_LOAD))
+    wanted = max(2, busy_cores, math.ceil(total / MAX_PARTITION_LOAD))
+    partitions = min(wanted, MAX_PARTITIONS)
+    # A hash join must hold a partition's values in memory, whereas a merge join can spill.
+    strategy = "shuffle_hash" if partitions == wanted else "merge"
 
     per_slice = max(slice_rows(spark), total // (2 * partitions))
     hot, columns = None, [key]
@@ -63,7 +68,7 @@ def pinned(
         "spark.sql.codegen.useIdInClassName": False,
     }
     with overridden(spark, settings), cached(rows.repartition(partitions, *columns)) as kept:
-        yield PinnedRows(kept, key, hot)
+        yield PinnedRows(kept, key, hot, strategy)
 
 
 def until_settled(

@@ -83,7 +83,7 @@ def page_triangles(adjacency: DataFrame) -> DataFrame:
     """
     work = Workspace(adjacency.sparkSession, "triangles")
     pairs = work.save(edges_and_loops(adjacency, directed=False))
-    degrees = work.save(both_ways(pairs).groupBy("page").agg((F.count("*") - 1).alias("neighbours")))
+    degrees = work.save(both_ways(pairs).groupBy("page").agg(F.expr("count(*) - 1 AS neighbours")))
     hubs = hot_keys(degrees, ["page"], "neighbours")
 
     def join_at(rows: DataFrame, end: str, far_end: str, values: DataFrame) -> DataFrame:

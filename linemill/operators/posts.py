@@ -12,7 +12,7 @@ from linemill.functions.frames import rows_of
 from linemill.functions.strings import as_integer
 from linemill.operators.ordered import number_rows, with_previous
 from linemill.operators.ranking import cumulated, percentile, top_per_group
-from linemill.operators.skew import hot_keys, join_sliced, largest_group
+from linemill.operators.skew import fits_one_task, hot_keys, join_sliced, largest_group
 from linemill.sinks.workspace import Workspace
 from linemill.sources.posts import ANSWER, QUESTION
 
@@ -119,10 +119,13 @@ def post_versions(lines: DataFrame) -> DataFrame:
     A line opens a version if it differs from the one before, and thereby closes the last.
     ``closed_by`` is the id of the closing line.
     """
-    lines = Workspace(lines.sparkSession, "post-versions").save(lines)
+    work = Workspace(lines.sparkSession, "post-versions")
+    lines = work.save(lines)
     most_edits = largest_group(lines, ["id"])
     compared = with_previous(lines, ["id"], ["line_id"], "content", "earlier", most_edits)
     openers = compared.where("NOT content <=> earlier").drop("earlier")
+    if not fits_one_task(lines, most_edits):
+        openers = work.save(openers)
     roles = rows_of(
         {"version": F.col("number"), "opens": F.lit(True)},
         {"version": F.col("number") - 1, "opens": F.lit(False)},

@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.frames import computed_once
 from linemill.settings import shuffle_partitions, slice_rows
 
-# Bounds the broadcast of hot keys. A key beyond it has under 1/20,000 of the rows and needs no salt.
+# Bounds the broadcast of hot keys. Any further key has under 1/20,000 of the rows, and is joined
+# without salt.
 MAX_HOT_KEYS = 20_000
 
 SLICE = "_slice"
@@ -48,6 +50,13 @@ def replicate(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(hot), list(keys), "left").withColumn(SLICE, every).drop("_slices")
 
 
+def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    one_in = max(1, slice_rows(rows.sparkSession) // _SAMPLED_ROWS_PER_SLICE)
+    # Sampling after the rows' last shuffle reuses it; sampling before it would repeat the scan.
+    sample = computed_once(rows, spread_by).where(F.xxhash64(*keys, spread_by) % one_in == 0)
+    return hot_keys(sample.groupBy(*keys).agg(F.sum(F.lit(one_in)).alias("_rows")), keys, "_rows")
+
+
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """Count the rows of the most frequent key."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
@@ -79,8 +88,6 @@ def join_sliced(
     if fits_one_task(many, largest):
         return many.join(few, list(keys), how)
     if hot is None:
-        one_in = max(1, slice_rows(many.sparkSession) // _SAMPLED_ROWS_PER_SLICE)
-        sample = many.where(F.xxhash64(*keys, spread_by) % one_in == 0)
-        hot = hot_keys(sample.groupBy(*keys).agg(F.sum(F.lit(one_in)).alias("_rows")), keys, "_rows")
+        hot = _sampled_hot_keys(many, keys, spread_by)
     left, right = scatter(many, hot, keys, spread_by), replicate(few, hot, keys)
     return left.join(right, [*keys, SLICE], how).drop(SLICE)

@@ -27,12 +27,13 @@ def visitor_identities(visits: DataFrame) -> DataFrame:
     ).withColumn("node", F.concat_ws(",", *name))
     spellings = sightings.groupBy("node", *name).agg(F.sum("count").alias("visits"))
 
-    matched = work.save(spellings.join(connected_groups(_matches(sightings), work), "node"))
+    groups = connected_groups(work.save(_matches(sightings)), work)
+    matched, totals = work.save_measured(spellings.join(groups, "node"), rows=F.count("*"))
     identities = matched.groupBy("group").agg(
         F.min_by("name_last", F.struct(-F.col("visits"), "name_last")).alias("identity_last"),
         F.sum("visits").alias("identity_visits"),
     )
-    resolved = join_sliced(matched.select("node", "group"), identities, ["group"], spread_by="node")
+    resolved = join_sliced(groups, identities, ["group"], spread_by="node", largest=totals["rows"])
     return spellings.join(resolved, "node", "left").select(
         *name,
         "visits",
@@ -51,14 +52,13 @@ def _matches(sightings: DataFrame) -> DataFrame:
     block = ["name_first", "visitee"]
     contested = sightings.groupBy(*block).agg(F.count("*").alias("names")).where("names > 1")
     hot = hot_keys(contested, block, "names")
-    # Shuffling a digest keeps the cost of a very long name linear in its length.
-    pattern = """unhex(md5(concat_ws(',', name_first, visitee,
-                           left(name_last, cut div 2), substr(name_last, (cut + 1) div 2 + 1))))"""
+    # Shuffling 128 bits of hash for a pattern keeps a very long name's cost linear in its length.
+    pattern = "name_first, visitee, left(name_last, cut div 2), substr(name_last, (cut + 3) div 2)"
     return (
         join_sliced(sightings, contested, block, spread_by="name_last", hot=hot)
         .withColumn("cut", F.expr("explode(sequence(0, 2 * length(name_last)))"))
-        .selectExpr("node AS src", f"{pattern} AS pattern")
-        .select("src", F.min("src").over(Window.partitionBy("pattern")).alias("dst"))
+        .selectExpr("node AS src", f"xxhash64(1, {pattern}) AS a", f"xxhash64(2, {pattern}) AS b")
+        .select("src", F.min("src").over(Window.partitionBy("a", "b")).alias("dst"))
         .where("src != dst")
         .distinct()
     )

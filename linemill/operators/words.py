@@ -41,8 +41,9 @@ class Tokenizer:
 
     def explode(self, rows: DataFrame, *keep: str | Column) -> DataFrame:
         """One ``word`` row per token of ``line``, stop words included."""
-        pieces = rows.select(*keep, F.explode(trimmed_pieces("line", self.delimiters)).alias("word"))
-        return pieces.withColumn("word", F.lower(F.coalesce("word", F.lit(""))))
+        piece = F.explode(trimmed_pieces("line", self.delimiters)).alias("word")
+        # A column that cannot be null draws no inferred filters, which would hinder shuffle reuse.
+        return rows.select(*keep, piece).withColumn("word", F.lower(F.coalesce("word", F.lit(""))))
 
     def drop_stop_words(self, rows: DataFrame) -> DataFrame:
         """Remove rows by their ``word``. Spark broadcasts the list if its size allows."""
@@ -133,9 +134,9 @@ def _consecutive_words(titles: DataFrame, tokenizer: Tokenizer, work: Workspace)
         )
     else:
         numbered = work.save(titles.select("line", F.monotonically_increasing_id().alias("title")))
-        tokens = numbered.select("title", F.posexplode(tokenizer.tokens("line")).alias("at", "word"))
+        token = F.posexplode(tokenizer.tokens("line")).alias("at", "word")
         following = F.lead("word").over(Window.partitionBy("title").orderBy("at"))
-        pairs = tokenizer.drop_stop_words(tokens).select("word", following)
+        pairs = tokenizer.drop_stop_words(numbered.select("title", token)).select("word", following)
     return pairs.toDF("first_word", "second_word").where(F.col("second_word").isNotNull())
 
 

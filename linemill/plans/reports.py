@@ -109,7 +109,9 @@ def _run(job: Callable, spark: SparkSession, data_dir: str, *tables: str, **opti
     return output
 
 
-def _run_typed(job: Callable, spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+def _run_typed(
+    job: Callable, spark: SparkSession, data_dir: str, name: str, **options
+) -> DataFrame:
     """Run a job whose report rounds its values, and return the exact rows that it keeps too."""
     table = DataFolder(spark, data_dir).new_path(f"{job.__name__}-rows")
     _run(job, spark, data_dir, name, table=table, **options)

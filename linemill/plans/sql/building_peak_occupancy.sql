@@ -6,7 +6,7 @@
 ),
 covered AS (
     SELECT *, minute::DATE AS day
-    FROM (SELECT stay, building, unnest(range(arrival_ts, exit_ts, to_minutes(1))) AS minute FROM stays)
+    FROM (SELECT *, unnest(range(arrival_ts, exit_ts, to_minutes(1))) AS minute FROM stays)
 ),
 present AS (SELECT building, day, minute, count(*) AS peak FROM covered GROUP BY ALL),
 days AS (SELECT building, day, count(DISTINCT stay) AS stays FROM covered GROUP BY ALL)

@@ -1,6 +1,7 @@
 -- uses: word_rules
 , words AS (
-    SELECT doc_id, lang, lower(regexp_replace(piece, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS word
+    SELECT doc_id, lang,
+        lower(regexp_replace(piece, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS word
     FROM (
         SELECT doc_id, lang, unnest(regexp_split_to_array(text, cuts)) AS piece
         FROM documents, word_rules

@@ -4,7 +4,8 @@
     WHERE declared AND word != ''
 ),
 hosts AS (
-    SELECT word, page AS host, in_links AS host_in_links, count(*) OVER (PARTITION BY word) AS rivals
+    SELECT word, page AS host, in_links AS host_in_links,
+        count(*) OVER (PARTITION BY word) AS rivals
     FROM held WHERE in_links > 0
     QUALIFY row_number() OVER (PARTITION BY word ORDER BY in_links DESC, page DESC) = 1
 )

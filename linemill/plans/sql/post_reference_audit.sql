@@ -7,4 +7,5 @@ SELECT q.id,
 FROM questions q LEFT JOIN answers a ON a.id = q.accepted_id
 WHERE q.accepted AND a.parent_id IS DISTINCT FROM q.id
 UNION ALL
-SELECT id, 'parent_missing', parent_id FROM answers WHERE parent_id NOT IN (SELECT id FROM questions)
+SELECT id, 'parent_missing', parent_id FROM answers
+WHERE parent_id NOT IN (SELECT id FROM questions)

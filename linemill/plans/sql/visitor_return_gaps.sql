@@ -1,6 +1,7 @@
 -- uses: visits
 , runs AS (
-    SELECT visitor, (day - lag(day) OVER days)::INT AS gap, day - (row_number() OVER days)::INT AS run
+    SELECT visitor, (day - lag(day) OVER days)::INT AS gap,
+        day - (row_number() OVER days)::INT AS run
     FROM (SELECT DISTINCT visitor, day FROM booked)
     WINDOW days AS (PARTITION BY visitor ORDER BY day)
 )

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linemill.operators.visits import buildings, identities, meetings, punctuality, samples, visitors
+from linemill.operators.visits import (
+    buildings,
+    identities,
+    meetings,
+    punctuality,
+    samples,
+    visitors,
+)
 from linemill.plans.inputs import SEED, DataFolder
 from linemill.sinks.outputs import write_table
 from linemill.sources.visits import parse_visits

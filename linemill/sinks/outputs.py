@@ -1,16 +1,20 @@
-"""Writers for job results. A rerun replaces a result through Spark's overwrite save mode."""
+"""Writers for job results.
+
+A rerun replaces its earlier result through Spark's overwrite save mode. A path that holds anything
+other than the output of a Spark job is refused.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from linemill import files
 from linemill.settings import lines_per_file, overridden
 
-MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _BYTE_ORDER_MARK = chr(0xFEFF)
 
 
@@ -27,9 +31,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def replacing(rows: DataFrame, path: str, mark_success: bool = True) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, and leaves ``_SUCCESS`` when done."""
+    files.require_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite").option(_MARK_SUCCESS, mark_success)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -39,7 +49,7 @@ def write_lines(rows: DataFrame, line: Column, path: str) -> None:
     opens_file = F.monotonically_increasing_id() % 2**33 == 0
     guard = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
     lines = rows.select(line.cast("string").alias("line")).select(F.concat_ws("", guard, "line"))
-    lines.write.mode("overwrite").option(MARK_SUCCESS, True).text(path)
+    replacing(lines, path).text(path)
 
 
 def write_report(

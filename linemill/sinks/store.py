@@ -27,10 +27,11 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        names = [name for name in files.list_names(spark, f"{path}/_manifests") if name.endswith(".json")]
+        names = files.list_names(spark, f"{path}/_manifests")
+        latest = max((name for name in names if name.endswith(".json")), default=None)
         self._manifest = {"number": 0, "applied": {}, "tables": {}}
-        if names:
-            self._manifest = json.loads(files.read_note(spark, f"{path}/_manifests/{names[-1]}"))
+        if latest:
+            self._manifest = json.loads(files.read_note(spark, f"{path}/_manifests/{latest}"))
 
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]

@@ -6,7 +6,6 @@ executor, and gives the planner its true size.
 
 import tempfile
 from functools import cache
-from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -51,7 +50,7 @@ class Workspace:
         self._saved.append((saved, path))
         return saved
 
-    def save_measured(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def save_measured(self, rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
         """Like :meth:`save`, and also evaluate named aggregates during the same pass."""
         observation = Observation()
         named = (total.alias(name) for name, total in totals.items())

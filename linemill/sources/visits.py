@@ -1,11 +1,14 @@
 """Comma-separated visitor log lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.frames import with_fields
+from linemill.functions.frames import computed_once, with_fields
 from linemill.functions.strings import as_integer
 from linemill.functions.times import minutes_between, wall_clock
+from linemill.sources.faults import EMPTY
 
 # Position of each field in a line. Names ending in _ts are times.
 FIELDS = {
@@ -27,7 +30,10 @@ FIELDS = {
     "building": 21,
 }
 
-IS_VISIT = "line IS NOT NULL AND line != ''"
+_IS_EMPTY = "line IS NULL OR line = ''"
+
+# Further reasons for which a job may choose to reject a line.
+FAULTS = {"no_booking": "booking = ''", "no_appointment": "appt_ts IS NULL"}
 
 
 def with_visit_fields(lines: DataFrame, noon_as_midnight: bool = False) -> DataFrame:
@@ -48,6 +54,16 @@ def with_visit_fields(lines: DataFrame, noon_as_midnight: bool = False) -> DataF
     )
 
 
+def classify_visits(lines: DataFrame, faults: Sequence[str] = ()) -> DataFrame:
+    """Add the typed fields, and a ``reason`` if the line is empty or has one of the ``faults``."""
+    checks = {EMPTY: _IS_EMPTY} | {fault: FAULTS[fault] for fault in faults}
+    cases = " ".join(f"WHEN {check} THEN '{reason}'" for reason, check in checks.items())
+    typed = with_visit_fields(lines)
+    if "no_appointment" in faults:
+        typed = computed_once(typed, "appt_ts")
+    return typed.withColumn("reason", F.expr(f"CASE {cases} END"))
+
+
 def parse_visits(lines: DataFrame, noon_as_midnight: bool = False) -> DataFrame:
     """One typed row per line that is not empty; headers and short lines are visits too."""
-    return with_visit_fields(lines.where(IS_VISIT), noon_as_midnight)
+    return with_visit_fields(lines.where(~F.expr(_IS_EMPTY)), noon_as_midnight)

@@ -8,8 +8,8 @@ from linemill.operators.visits import punctuality, visitors
 from linemill.operators.visits.selection import booked
 from linemill.sinks.outputs import cached
 from linemill.sinks.store import Update
-from linemill.sources.faults import EMPTY, accepted, rejected
-from linemill.sources.visits import IS_VISIT, parse_visits, with_visit_fields
+from linemill.sources.faults import accepted, rejected
+from linemill.sources.visits import classify_visits, parse_visits
 from linemill.streaming.runtime import RESULT, StreamingJob
 
 _SECONDS_PER_DAY = 86_400
@@ -21,15 +21,12 @@ def ingest(lines: DataFrame, folder: str, every: str | None = None) -> Streaming
     Copies may be any time apart, so the stored table itself is the memory of what was seen. A copy
     has the same appointment as its original, so only the batch's ``appt_month`` values are read.
     """
-    reason = f"""CASE WHEN NOT ({IS_VISIT}) THEN '{EMPTY}'
-                      WHEN appt_ts IS NULL THEN 'no_appointment' END"""
-    classified = with_visit_fields(lines).select(
-        *lines.columns,
-        *("visitor", "visitee", "appt_ts", "minutes_early"),
-        month_of("appt_ts").alias("appt_month"),
-        F.expr(reason).alias("reason"),
+    typed = ("visitor", "visitee", "appt_ts", "minutes_early", "appt_month")
+    classified = (
+        classify_visits(lines, ["no_appointment"])
+        .withColumn("appt_month", month_of("appt_ts"))
+        .select(*lines.columns, *typed, "reason")
     )
-    typed = [name for name in classified.columns if name not in (*lines.columns, "reason")]
 
     def apply(batch: DataFrame, update: Update) -> None:
         with cached(batch):
@@ -42,7 +39,8 @@ def ingest(lines: DataFrame, folder: str, every: str | None = None) -> Streaming
                 new = new.join(update.read(RESULT).where(in_batch), "line", "anti")
             update.append(RESULT, new.select("line", "file_date", *typed))
 
-    return StreamingJob(lines.sparkSession, folder, every).update_tables(classified, "append", apply)
+    job = StreamingJob(lines.sparkSession, folder, every)
+    return job.update_tables(classified, "append", apply)
 
 
 def hourly_punctuality(lines: DataFrame, folder: str, every: str | None = None) -> StreamingJob:

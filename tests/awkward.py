@@ -14,7 +14,7 @@ from linemill.sources.tables import SCHEMAS
 from tests.support import visit_line
 
 _TYPES = {"string": pa.string(), "bigint": pa.int64(), "date": pa.date32()}
-_JUNK = [None, "", " ", ":", ",,,", "\t", "# note", "1,2", "x: 1", "9" * 20, "1\t2: 3", "7: ٣", "+-1"]
+_JUNK = [None, "", " ", ":", ",,,", "\t", "#", "1,2", "x: 1", "9" * 20, "1\t2: 3", "7: ٣", "+-1"]
 _WORDS = [
     *["Hot"] * 9,
     *"war WAR Peace the The of zen Él él 🌲 � 007 a'b \"q\" \\E".split(" "),
@@ -68,7 +68,8 @@ def _delivered(rng: Random, lines: list[str | None]) -> list[tuple]:
 
 def _link_lines(rng: Random) -> list[str | None]:
     def page(count: int) -> str:
-        return rng.choice(["7", "007", "+7"]) if rng.random() < 1 / 3 else str(rng.randrange(-1, count))
+        is_hub = rng.random() < 1 / 3
+        return rng.choice(["7", "007", "+7"]) if is_hub else str(rng.randrange(-1, count))
 
     tangle = [
         f"{page(50)}{rng.choice([':', ' : ', '::'])}{'  '.join(page(35) for _ in range(size))}"

@@ -216,7 +216,8 @@ def approx_frequent_words(rows, sql):
 
 def approx_distinct_visitors(rows, sql):
     statement = """SELECT feed, date_trunc('month', day)::DATE AS month, count(*),
-                   count(DISTINCT visitor) FROM booked GROUP BY CUBE (feed, month) HAVING count(*) > 0"""
+                   count(DISTINCT visitor) FROM booked
+                   GROUP BY CUBE (feed, month) HAVING count(*) > 0"""
     exact = {row[:3]: row[3] for row in sql("visits", statement)}
     assert_same_rows([row[:3] for row in rows], exact)
     sizes = [(row.visitors, exact[row[:3]]) for row in rows]
@@ -255,7 +256,8 @@ def punctuality_from_sample(rows, sql):
 
 
 def predict_solved_questions(rows, sql):
-    later = "SELECT id, accepted FROM questions WHERE answer_count > 0 AND first_date >= '2023-07-01'"
+    later = """SELECT id, accepted FROM questions
+               WHERE answer_count > 0 AND first_date >= '2023-07-01'"""
     assert_same_rows([row[:2] for row in rows], sql("current_posts", later))
     assert all(0 <= row.probability <= 1 for row in rows)
 

@@ -24,14 +24,16 @@ def rows(spark, hot_at_five_rows):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_sliced_join_equals_a_plain_one(spark, rows, how):
-    few = spark.createDataFrame([("hot", 1), ("hot", 2), ("1", 3), ("none", 4)], "key string, n int")
-    assert_rows(skew.join_sliced(rows, few, ["key"], "id", how), rows.join(few, "key", how).collect())
+    few = spark.createDataFrame([("hot", 1), ("hot", 2), ("1", 3), ("x", 4)], "key string, n int")
+    expected = rows.join(few, "key", how).collect()
+    assert_rows(skew.join_sliced(rows, few, ["key"], "id", how), expected)
 
 
 def test_a_hot_key_is_spread_evenly(rows):
     hot = skew.hot_keys(rows.groupBy("key").count(), ["key"], "count")
     assert skew.largest_group(rows, ["key"]) == ROWS / 3
-    assert skew.largest_group(skew.scatter(rows, hot, ["key"], "id"), ["key", skew.SLICE]) < ROWS / 20
+    scattered = skew.scatter(rows, hot, ["key"], "id")
+    assert skew.largest_group(scattered, ["key", skew.SLICE]) < ROWS / 20
 
 
 def test_pinned_rows_spread_a_hot_key_and_restore_the_session(spark, rows):
@@ -54,7 +56,8 @@ def test_running_totals_and_previous_rows_equal_a_window(rows, largest):
 
 
 def test_a_hot_group_is_numbered_in_many_tasks(spark, rows):
-    with overridden(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 12}):
+    twelve_tasks = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 12}
+    with overridden(spark, twelve_tasks):
         numbered = ordered.number_rows(rows, ["key"], ["id"], "n")
         placed = numbered.withColumn("task", F.spark_partition_id()).collect()
     hot = [row for row in placed if row.key == "hot"]
@@ -82,5 +85,5 @@ def test_medians_from_a_histogram_are_exact(rows):
     groups = rows.groupBy("key").agg(F.collect_list("amount")).collect()
     assert_rows(
         histogram.groupBy("key").agg(ranking.median("amount"), ranking.percentile("amount", 50)),
-        [(key, float(statistics.median(all_)), statistics.median_low(all_)) for key, all_ in groups],
+        [(key, float(statistics.median(xs)), statistics.median_low(xs)) for key, xs in groups],
     )

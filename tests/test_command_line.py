@@ -30,7 +30,7 @@ FILES = {
     "league": ["0", "1", "2", "3", "4", "7", "3"],
     "posts": """1,1,11,,5,Java 2,11,,1,3, 2,12,,1,0, 1,2,,,1,Java 2,13,,2,0, 1,3,99,,0,Java
                 1,4,,,0,Go 1,5,14,,2,C 2,14,,5,1, 2,15,,77,0, 2,16,,77,0, 3,20,,,0,""".split(),
-    "visits": [visit_line(who, whom, arrival_ts=came, appt_ts=due) for who, whom, came, due in VISITS],
+    "visits": [visit_line(*names, arrival_ts=came, appt_ts=due) for *names, came, due in VISITS],
 }
 
 REPORTS = {
@@ -104,10 +104,11 @@ def test_a_malformed_line_stops_a_job_unless_it_is_to_be_skipped(run, out):
 
 
 def test_the_suite_stops_at_its_first_failure(run, out):
-    inputs = "--titles {titles} --stop-words {stop_words} --delimiters {delimiters} --links {bad_links}"
-    assert run(f"title_and_link_reports {{out}} {inputs}") == 1
+    command = """title_and_link_reports {out} --titles {titles} --stop-words {stop_words}
+                 --delimiters {delimiters} --links {bad_links}"""
+    assert run(command) == 1
     assert not out.exists()
-    assert run(f"title_and_link_reports {{out}} {inputs} --only word_count orphan_pages top_words") == 1
+    assert run(f"{command} --only word_count orphan_pages top_words") == 1
     assert [path.parent.name for path in out.glob("*/_SUCCESS")] == ["word_count"]
 
 
@@ -116,6 +117,14 @@ def test_an_output_folder_may_not_hold_the_input(run, tmp_path):
     assert (tmp_path / "links").exists()
 
 
+def test_only_an_earlier_output_is_replaced(run, out, tmp_path):
+    out.mkdir()
+    text_file(out / "notes.txt", ["not a report"])
+    assert run("orphan_pages {links} {out}") == 1
+    assert run("orphan_pages {links} {league}") == 1
+    assert (out / "notes.txt").exists() and (tmp_path / "league").is_file()
+
+
 def test_query(spark, run, out):
     assert run("query mutual_links {data} {out}") == 0
     assert spark.read.parquet(str(out)).where("page_a = 310 AND page_b = 311").count() == 1

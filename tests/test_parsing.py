@@ -24,9 +24,9 @@ def test_an_integer_is_a_sign_and_ascii_digits_within_64_bits(spark):
 
 
 def test_times_are_read_leniently(spark):
-    same_morning = ["3/2/2010 8:30", " \t03/02/2010   08:30", "3/2/2010 8:30:00 PM", "2/30/2010 8:30"]
-    unreadable = [None, "", "APPT", "3/2/2010", "3/2/2010\t8:30", "3/2/20100 8:30", "-3/2/2010 8:30"]
-    cases = dict.fromkeys(same_morning, datetime(2010, 3, 2, 8, 30)) | dict.fromkeys(unreadable)
+    morning = ["3/2/2010 8:30", " \t03/02/2010   08:30", "3/2/2010 8:30:00 PM", "2/30/2010 8:30"]
+    no_time = [None, "", "APPT", "3/2/2010", "3/2/2010\t8:30", "3/2/20100 8:30", "-3/2/2010 8:30"]
+    cases = dict.fromkeys(morning, datetime(2010, 3, 2, 8, 30)) | dict.fromkeys(no_time)
     cases |= {
         "3/2/2010 24:00": datetime(2010, 3, 3),
         "0/0/2010 0:61": datetime(2009, 11, 30, 1, 1),
@@ -79,7 +79,8 @@ def test_folding_keeps_accents(spark):
 def test_link_lines(spark):
     lines = [" 07 : 2  -1:2", "6:", "1: x", "1: 2\t", f"1: 0 {2**63}", "1: +", " : ", None]
     classified = classify_links(lines_frame(spark, lines)).orderBy("line_id")
-    assert [row.reason for row in classified.collect()] == [None] * 2 + ["bad_id"] * 4 + ["empty"] * 2
+    reasons = [row.reason for row in classified.collect()]
+    assert reasons == [None] * 2 + ["bad_id"] * 4 + ["empty"] * 2
     parsed = parse_links(lines_frame(spark, lines)).select("page", "links")
     assert_rows(parsed, [(7, [2, -1, 2]), (6, [])])
 

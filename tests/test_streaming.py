@@ -100,7 +100,8 @@ def test_a_late_visit_joins_two_sessions(spark, tmp_path):
 def test_a_crash_around_a_commit_counts_nothing_twice(
     spark, tmp_path, monkeypatch, job, column, committed
 ):
-    feed, line, commit = Feed(spark, tmp_path, job), visit_line(appt_ts="1/1/2023 9:00"), Update.commit
+    feed, line = Feed(spark, tmp_path, job), visit_line(appt_ts="1/1/2023 9:00")
+    commit = Update.commit
 
     def crash(update, *args):
         if committed:

@@ -33,12 +33,13 @@ def test_word_count(spark, tokenizer):
 )
 def test_statistics_round_down_and_divide_by_n(spark, counts, n, expected):
     frame = spark.createDataFrame([(count,) for count in counts], "count long")
-    assert_rows(words.top_count_statistics(frame, n).drop("position"), zip(words.STATISTICS, expected))
+    statistics = words.top_count_statistics(frame, n).drop("position")
+    assert_rows(statistics, zip(words.STATISTICS, expected))
 
 
-@pytest.mark.parametrize("inline_limit", [100, 1])
-def test_pairs_skip_stop_words_whether_inlined_or_joined(spark, tokenizer, monkeypatch, inline_limit):
-    monkeypatch.setattr(words, "MAX_INLINE_STOP_WORDS", inline_limit)
+@pytest.mark.parametrize("limit", [100, 1])
+def test_pairs_skip_stop_words_whether_inlined_or_joined(spark, tokenizer, monkeypatch, limit):
+    monkeypatch.setattr(words, "MAX_INLINE_STOP_WORDS", limit)
     titles = lines_frame(spark, ["Art of War", "art war zen", "zen art", "war", None])
     assert_rows(words.word_pairs(titles, tokenizer, min_count=2), [("art", "war", 2, 2.0)])
 
