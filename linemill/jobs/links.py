@@ -24,10 +24,16 @@ def orphan_pages(
 
 
 def top_linked_pages(
-    spark: SparkSession, links: str, output: str, n: int = 10, on_malformed: OnMalformed = "fail"
+    spark: SparkSession,
+    links: str,
+    output: str,
+    n: int = 10,
+    on_malformed: OnMalformed = "fail",
+    positive_targets_only: bool = True,
 ) -> None:
     """Write the ``n`` most linked pages as ``page TAB in_links``, the most linked last."""
-    best = popularity.top_linked_pages(_open(spark, links, output, on_malformed), n)
+    adjacency = _open(spark, links, output, on_malformed)
+    best = popularity.top_linked_pages(adjacency, n, positive_targets_only)
     write_report(best, tab_separated("page", "in_links"), output, ["position"], at_most=n)
 
 

@@ -20,6 +20,8 @@ def tag_answer_stats(
     posts: str,
     output: str,
     on_malformed: OnMalformed = "fail",
+    keep_orphan_answers: bool = True,
+    require_answer: bool = True,
     table: str | None = None,
 ) -> None:
     """Write each tag's solved and unsolved questions and mean answers, most solved first.
@@ -27,7 +29,8 @@ def tag_answer_stats(
     If ``table`` is given, the typed rows are also kept there as Parquet.
     """
     files.require_apart(spark, output, posts)
-    stats = analyses.tag_answer_stats(parse_posts(read_lines(spark, posts), on_malformed))
+    parsed = parse_posts(read_lines(spark, posts), on_malformed)
+    stats = analyses.tag_answer_stats(parsed, keep_orphan_answers, require_answer)
     line = F.format_string(
         _LINE,
         "tag",

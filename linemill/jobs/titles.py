@@ -56,7 +56,8 @@ def count_quarters(titles: DataFrame, tokenizer: words.Tokenizer, output: str) -
 
 def merge_quarters(spark: SparkSession, saved: str) -> DataFrame:
     """Each word's total over the saved quarters, in how many it occurs, and the first of them."""
-    lines = spark.read.schema("line string, quarter date").text(saved)
+    quarter = F.regexp_extract("_metadata.file_path", "quarter=([0-9-]+)/[^/]*$", 1).cast("date")
+    lines = spark.read.text(saved).select(F.col("value").alias("line"), quarter.alias("quarter"))
     return (
         split_key_value(lines, "word string", "count bigint")
         .groupBy("word")

@@ -1,5 +1,6 @@
 """Loops that join new values to the same links in every step."""
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,6 +19,12 @@ MIN_PARTITION_LOAD = 50_000
 MAX_PARTITION_LOAD = 4_000_000
 MAX_PARTITIONS = 100_000
 
+logger = logging.getLogger(__name__)
+
+
+class NotConverged(RuntimeError):
+    """A loop did not settle within the allowed number of steps."""
+
 
 @dataclass(frozen=True)
 class PinnedRows:
@@ -72,19 +79,25 @@ def pinned(
 
 
 def until_settled(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], work: Workspace, stride: int = 4
+    state: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    work: Workspace,
+    stride: int = 4,
+    max_steps: float = math.inf,
 ) -> DataFrame:
-    """Apply ``step`` until no row of the state is ``fresh``, however long that takes.
+    """Apply ``step`` until no row of the state is ``fresh``, by default however long that takes.
 
     ``stride`` steps run as one job, whose result is saved. A step must use the state only once,
     and must leave a settled state as it is.
     """
-    earlier = None
-    while True:
+    earlier, steps = None, 0
+    while steps < max_steps:
         for _ in range(stride):
             state = step(state)
         state, totals = work.save_measured(state, fresh=F.count_if("fresh"))
         work.discard(earlier)
+        earlier, steps = state, steps + stride
+        logger.info("%d pages are still changing after %d steps", totals["fresh"], steps)
         if not totals["fresh"]:
             return state
-        earlier = state
+    raise NotConverged(f"pages are still changing after {steps} steps")

@@ -18,8 +18,8 @@ def top_linked_pages(
 ) -> DataFrame:
     """The ``n`` pages with the most in-links: ``page, in_links, position``.
 
-    Crawls write 0 or a negative id for a target they could not resolve. Such links are ignored
-    unless ``positive_targets_only`` is off, as it must be for named pages.
+    Links to ids of 0 or below are ignored unless ``positive_targets_only`` is off, as it must be
+    for named pages.
     """
     seen = mentions(adjacency)
     if positive_targets_only:
@@ -91,6 +91,27 @@ def degree_distribution(adjacency: DataFrame) -> DataFrame:
     )
 
 
+def crawl_progress(adjacency: DataFrame) -> DataFrame:
+    """Per month, the pages first ``discovered`` and first ``crawled``, and the backlog left over.
+
+    A page is discovered when any line names it, and crawled when it has a line of its own.
+    """
+    firsts = (
+        mentions(adjacency.withColumn("month", F.trunc("file_date", "month")), "month")
+        .groupBy("page")
+        .agg(F.expr("array(min(month), min(if(linked, null, month))) AS months"))
+    )
+    # The window sees one row per calendar month.
+    so_far = Window.orderBy("month")
+    return (
+        firsts.selectExpr("posexplode(months) AS (kind, month)")
+        .where("month IS NOT NULL")
+        .groupBy("month")
+        .agg(F.expr("count_if(kind = 0) AS discovered"), F.expr("count_if(kind = 1) AS crawled"))
+        .withColumn("backlog", F.sum(F.col("discovered") - F.col("crawled")).over(so_far))
+    )
+
+
 def wanted_pages(adjacency: DataFrame) -> DataFrame:
     """Targets above 0 that are never declared, with their links and the day they first appear."""
     targets = (

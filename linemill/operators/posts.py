@@ -19,6 +19,7 @@ from linemill.sources.posts import ANSWER, QUESTION
 # The columns that an edit may change.
 CONTENT = ("post_type", "accepted_answer", "parent_id", "score", "tag")
 
+_TALLIES = ("solved", "solved_answers", "unsolved", "unsolved_answers")
 _IS_QUESTION = f"post_type = {QUESTION}"
 _IS_ANSWER = f"post_type = {ANSWER}"
 
@@ -72,9 +73,9 @@ def tag_tallies(questions: DataFrame, require_answer: bool = True, sign: int = 1
 
 
 def sum_tag_tallies(tallies: DataFrame) -> DataFrame:
-    """One row of totals per tag that has any question."""
-    totals = (F.sum(name).alias(name) for name in tallies.columns if name != "tag")
-    return tallies.groupBy("tag").agg(*totals).where("solved + unsolved > 0")
+    """One row of totals per tag."""
+    totals = (F.sum(name).alias(name) for name in _TALLIES)
+    return tallies.groupBy("tag").agg(*totals)
 
 
 def tag_report(totals: DataFrame) -> DataFrame:

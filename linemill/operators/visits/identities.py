@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from linemill.functions.frames import computed_once
 from linemill.functions.strings import folded
 from linemill.operators.graph.components import connected_groups
+from linemill.operators.ranking import top_n
 from linemill.operators.skew import hot_keys, join_sliced
 from linemill.sinks.workspace import Workspace
 
+_NAME = ("name_last", "name_first")
+
 
 def visitor_identities(visits: DataFrame) -> DataFrame:
     """Each spelling of a name with the most used last name, and the visits, of its identity.
@@ -17,16 +20,32 @@ def visitor_identities(visits: DataFrame) -> DataFrame:
     are one edit apart. An identity is a set of spellings joined by chains of matches.
     """
     work = Workspace(visits.sparkSession, "identities")
-    name = ("name_last", "name_first")
-    cleaned = visits.select(*(folded(part).alias(part) for part in name), "visitee")
-    sightings = work.save(
-        computed_once(cleaned, *name)
-        .where("name_last != '' AND name_first != ''")
-        .groupBy(*name, "visitee")
-        .count()
-    ).withColumn("node", F.concat_ws(",", *name))
-    spellings = sightings.groupBy("node", *name).agg(F.sum("count").alias("visits"))
+    return _resolve(_sightings(visits, work), work)
+
+
+def top_meetings_by_identity(visits: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent pairs of identity and visitee, with the spellings behind each."""
+    work = Workspace(visits.sparkSession, "identities")
+    sightings = _sightings(visits, work)
+    pair = F.format_string("%s %s; %s", "identity_last", "name_first", "visitee").alias("pair")
+    pairs = (
+        join_sliced(sightings, _resolve(sightings, work), _NAME, spread_by="visitee")
+        .groupBy(pair)
+        .agg(F.sum("count").alias("count"), F.count("*").alias("spellings"))
+    )
+    return top_n(pairs, "count", "pair", n)
+
+
+def _sightings(visits: DataFrame, work: Workspace) -> DataFrame:
+    """The ``count`` of visits per spelling and visitee; ``node`` is the spelling as one value."""
+    cleaned = visits.select(*(folded(part).alias(part) for part in _NAME), "visitee")
+    named = computed_once(cleaned, *_NAME).where("name_last != '' AND name_first != ''")
+    counts = work.save(named.groupBy(*_NAME, "visitee").count())
+    return counts.withColumn("node", F.concat_ws(",", *_NAME))
+
 
+def _resolve(sightings: DataFrame, work: Workspace) -> DataFrame:
+    spellings = sightings.groupBy("node", *_NAME).agg(F.sum("count").alias("visits"))
     groups = connected_groups(work.save(_matches(sightings)), work)
     matched, totals = work.save_measured(spellings.join(groups, "node"), rows=F.count("*"))
     identities = matched.groupBy("group").agg(
@@ -35,7 +54,7 @@ def visitor_identities(visits: DataFrame) -> DataFrame:
     )
     resolved = join_sliced(groups, identities, ["group"], spread_by="node", largest=totals["rows"])
     return spellings.join(resolved, "node", "left").select(
-        *name,
+        *_NAME,
         "visits",
         F.coalesce("identity_last", "name_last").alias("identity_last"),
         F.coalesce("identity_visits", "visits").alias("identity_visits"),

@@ -107,6 +107,31 @@ def word_coverage(counts: DataFrame) -> DataFrame:
     )
 
 
+def rising_words(titles: DataFrame, tokenizer: Tokenizer, n: int = 10) -> DataFrame:
+    """Each delivery quarter's ``n`` words that most exceed what the quarter before led to expect.
+
+    ``expected`` is the word's earlier count scaled to this quarter's amount of text. ``surprise``
+    is the excess in standard deviations of a Poisson count, which keeps rare words from leading.
+    """
+    dated = titles.withColumn("quarter", F.trunc("file_date", "quarter"))
+    counts = word_count(dated, tokenizer, "quarter")
+    by_quarter = Window.orderBy(F.year("quarter") * 4 + F.quarter("quarter")).rangeBetween(-1, -1)
+    # One row per calendar quarter.
+    growth = (
+        counts.groupBy("quarter")
+        .agg(F.sum("count").alias("words"))
+        .select("quarter", (F.col("words") / F.sum("words").over(by_quarter)).alias("growth"))
+    )
+    earlier = F.coalesce(F.sum("count").over(by_quarter.partitionBy("word")), F.lit(0))
+    risen = (
+        counts.join(F.broadcast(growth), "quarter")
+        .select("quarter", "word", "count", (earlier * F.col("growth")).alias("expected"))
+        .where("count > expected")
+        .withColumn("surprise", F.expr("(count - expected) / sqrt(expected + 1)"))
+    )
+    return top_per_group(risen, ["quarter"], [F.desc("surprise"), F.desc("word")], n)
+
+
 def word_pairs(titles: DataFrame, tokenizer: Tokenizer, min_count: int = 5) -> DataFrame:
     """Pairs of consecutive words, with their ``lift``: how much more often than by chance."""
     work = Workspace(titles.sparkSession, "word-pairs")

@@ -33,6 +33,11 @@ def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_titles(popularity.wanted_pages(data.links()), data.titles())
 
 
+def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, the pages discovered and crawled, and how many still wait for a crawl."""
+    return popularity.crawl_progress(DataFolder(spark, data_dir).links())
+
+
 def backlink_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reversed graph: each page's sources, a thousand to a row."""
     return neighbours.backlink_lists(DataFolder(spark, data_dir).links())

@@ -23,6 +23,12 @@ def word_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_coverage(words.word_count(data.titles(), data.tokenizer()))
 
 
+def rising_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's ten title words that gained most on the quarter before."""
+    data = DataFolder(spark, data_dir)
+    return words.rising_words(data.titles(), data.tokenizer())
+
+
 def title_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that often follow each other in titles, and how much more often than by chance."""
     data = DataFolder(spark, data_dir)

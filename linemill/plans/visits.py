@@ -79,6 +79,16 @@ def visitor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.visitor_identities(DataFolder(spark, data_dir).visits())
 
 
+def top_meetings_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent pairs of visitor and visitee, once misspelt names are joined."""
+    return identities.top_meetings_by_identity(DataFolder(spark, data_dir).visits())
+
+
+def booking_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How no-shows and cancellations rise with the time between booking and appointment."""
+    return punctuality.outcomes_by_lead_time(DataFolder(spark, data_dir).visits())
+
+
 def daily_visit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's daily visits, with a seven-day mean and the same day a week before."""
     return buildings.daily_trend(DataFolder(spark, data_dir).visits())

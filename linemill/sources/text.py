@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a file, folder or glob, in the column ``line``."""
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def read_key_values(spark: SparkSession, path: str) -> DataFrame:
+    """Lines cut at their first tab into ``key`` and ``value``, which without a tab is ``''``."""
+    return read_lines(spark, path).selectExpr(
+        r"substring_index(line, '\t', 1) AS key", r"nvl(get(split(line, '\t', 2), 1), '') AS value"
+    )
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines written as ``line_id TAB line``."""
-    halves = F.split("line", "\t", 2)
-    return read_lines(spark, path).select(
-        F.get(halves, 0).cast("bigint").alias("line_id"), F.get(halves, 1).alias("line")
-    )
+    return read_key_values(spark, path).selectExpr("bigint(key) AS line_id", "value AS line")
 
 
 def read_ordered_report(spark: SparkSession, path: str) -> DataFrame:

@@ -21,9 +21,10 @@ def tag_answer_stats(lines: DataFrame, folder: str, every: str | None = None) ->
         before = Store(update.spark, update.path)
         new = update.merge("cases", posts.cases(batch), ["id"], posts.merge_cases)
         old = before.read_matching("cases", new, ["id"])
-        moves = posts.tag_tallies(new).union(posts.tag_tallies(old, sign=-1))
-        totals = posts.sum_tag_tallies(update.read("totals", like=moves).union(moves))
-        update.replace(RESULT, posts.tag_report(update.replace("totals", totals)))
+        moves = posts.sum_tag_tallies(posts.tag_tallies(new).union(posts.tag_tallies(old, sign=-1)))
+        emptied = F.expr("solved + unsolved = 0")
+        totals = update.merge("totals", moves, ["tag"], posts.sum_tag_tallies, delete=emptied)
+        update.upsert(RESULT, posts.tag_report(totals), ["tag"], delete=emptied)
 
     job = StreamingJob(lines.sparkSession, folder, every)
     return job.update_tables(parse_posts(lines), "append", apply)
@@ -35,7 +36,8 @@ def unanswered_questions(
     """Append an alert for each question without an answer ``days`` after it was first delivered.
 
     Files must arrive in order of ``file_date``; the latest date seen is the job's clock. Questions
-    wait in the table ``open`` until an answer comes or the clock passes their deadline.
+    wait in the table ``open`` until an answer comes or the clock passes their deadline. Spark's
+    state remembers every id, because an edit must not make an old question look new.
     """
     dated = posts.case_lines(parse_posts(lines)).withColumn("age", -F.unix_date("file_date"))
     cases = dated.groupBy("id").agg(

@@ -46,6 +46,17 @@ class Graph:
                 homes.update(dict.fromkeys(group, frozenset(group)))
         return set(homes.values())
 
+    def dead_ends(self):
+        removed, number = {}, 0
+        while gone := [
+            page
+            for page in self.pages
+            if page not in removed and all(target in removed for target in self.out[page])
+        ]:
+            number += 1
+            removed.update(dict.fromkeys(gone, number))
+        return removed
+
     def limit_ranks(self, spread_dead_ends):
         at = {page: number for number, page in enumerate(self.pages)}
         pairs = [(at[page], at[target]) for page in self.pages for target in self.out[page]]
@@ -103,17 +114,23 @@ def spider_traps(rows, sql):
 
 
 def dead_end_pruning(rows, sql):
-    graph, removed, number = Graph.read(sql, "named"), {}, 0
-    while gone := [
-        page
-        for page in graph.pages
-        if page not in removed and all(target in removed for target in graph.out[page])
-    ]:
-        number += 1
-        removed.update(dict.fromkeys(gone, number))
+    graph = Graph.read(sql, "named")
+    removed = graph.dead_ends()
     assert_same_rows(rows, [(page, removed.get(page)) for page in graph.pages])
 
 
+def pagerank_without_dead_ends(rows, sql):
+    graph = Graph.read(sql, "named")
+    staying = set(graph.pages) - set(graph.dead_ends())
+    degrees = {page: sum(target in staying for target in graph.out[page]) for page in staying}
+    ranks = {page: 1 / len(staying) for page in staying}
+    for _ in range(10):
+        received = {page: sum(ranks[s] / degrees[s] for s in graph.into[page]) for page in staying}
+        ranks = {page: 0.85 * received[page] + 0.15 / len(staying) for page in staying}
+    assert_same_rows(rows, ranks.items())
+    assert not rows or math.isclose(sum(row.rank for row in rows), 1)
+
+
 def link_components(rows, sql):
     graph, expected = Graph.read(sql), {}
     for page in graph.pages:
@@ -180,7 +197,7 @@ def recommend_links(rows, sql):
     assert all(sorted(taken) == list(range(1, 11))[: len(taken)] for taken in places.values())
 
 
-def visitor_identities(rows, sql):
+def _identities(sql):
     def clean(name):
         return name.strip("".join(map(chr, range(33)))).lower()
 
@@ -190,11 +207,11 @@ def visitor_identities(rows, sql):
         short, long = sorted((a, b), key=len)
         return any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
 
-    visits, blocks = Counter(), defaultdict(set)
+    visits, blocks = Counter(), defaultdict(Counter)
     for last, first, visitee in sql("visits", "SELECT f[1], f[2], visitee FROM visits"):
         if clean(last) and clean(first):
             visits[clean(last), clean(first)] += 1
-            blocks[clean(first), visitee].add((clean(last), clean(first)))
+            blocks[clean(first), visitee][clean(last), clean(first)] += 1
     pairs = (pair for block in blocks.values() for pair in combinations(block, 2))
     graph = Graph([(a, [b]) for a, b in pairs if one_edit_apart(a[0], b[0])])
     expected = []
@@ -202,7 +219,21 @@ def visitor_identities(rows, sql):
         identity = graph.reachable(spelling, graph.out, graph.into)
         usual = min(identity, key=lambda other: (-visits[other], other))
         expected.append((*spelling, count, usual[0], sum(visits[other] for other in identity)))
-    assert_same_rows(rows, expected)
+    return expected, blocks
+
+
+def visitor_identities(rows, sql):
+    assert_same_rows(rows, _identities(sql)[0])
+
+
+def top_meetings_by_identity(rows, sql):
+    identities, blocks = _identities(sql)
+    usual, pairs = {row[:2]: row[3] for row in identities}, defaultdict(list)
+    for (first, visitee), spellings in blocks.items():
+        for spelling, count in spellings.items():
+            pairs[f"{usual[spelling]} {first}; {visitee}"].append(count)
+    best = sorted(pairs, key=lambda pair: (sum(pairs[pair]), pair))[-10:]
+    assert_same_rows(rows, [(p, sum(pairs[p]), len(pairs[p]), at) for at, p in enumerate(best, 1)])
 
 
 def approx_frequent_words(rows, sql):

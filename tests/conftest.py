@@ -13,9 +13,11 @@ def spark():
         "local[4]",
         {
             "spark.driver.memory": "4g",
-            # Test queries are too short to repay the optimising compiler.
+            # Test queries are too short to repay the optimising compiler, and Hadoop's local file
+            # system starts a process for every file that it creates.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+                "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
+                "-Djdk.lang.Process.launchMechanism=vfork"
             ),
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "America/New_York",
