@@ -68,6 +68,7 @@ def post_history(lines: DataFrame, update: Update) -> None:
     )
     earlier = update.read("lines", like=delivered)
     delivered = update.append("lines", delivered)
+    earlier = update.sift("lines", earlier, delivered, ["id"])
     touched = join_sliced(earlier, delivered.select("id").distinct(), ["id"], spread_by="line_id")
     # A version that was closed before the delivery's first line cannot have changed.
     first_line = delivered.agg(F.min("line_id")).scalar()

@@ -14,6 +14,7 @@ def link_components(adjacency: DataFrame) -> DataFrame:
     work = Workspace(adjacency.sparkSession, "components")
     pairs = work.save(edges_and_loops(adjacency, directed=False))
     groups = connected_groups(pairs, work)
+    work.discard(pairs)
     return name_groups(groups.toDF("page", "group"), "component")
 
 

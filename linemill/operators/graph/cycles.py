@@ -26,6 +26,7 @@ def bow_tie(adjacency: DataFrame) -> DataFrame:
     if core.join(around.where("above = below"), "page").isEmpty():
         with pinned(_link_ends(graph), "page", "other", work) as ends:
             around = _flood(ends, core.selectExpr("page", "0L AS label"), work)
+    work.discard(graph)
     region = """CASE WHEN above = below THEN 'core' WHEN below IS NOT NULL THEN 'in'
                      WHEN above IS NOT NULL THEN 'out' ELSE 'other' END AS region"""
     return components.join(around, "page", "left").selectExpr(*components.columns, region)
@@ -38,13 +39,14 @@ def spider_traps(adjacency: DataFrame) -> DataFrame:
     """
     work = Workspace(adjacency.sparkSession, "spider-traps")
     graph = work.save(edges_and_loops(adjacency))
-    components, _ = strong_components(graph, work)
+    components, labels = strong_components(graph, work)
 
     crossing = graph.where("src != dst")
     for end, far_end in (("src", "dst"), ("dst", "src")):
         home = components.selectExpr(f"page AS {end}", f"component AS {end}_component")
         crossing = join_sliced(crossing, home, [end], spread_by=far_end)
     crossing = work.save(crossing.where("src_component != dst_component"))
+    work.discard(graph, labels)
     # Every page of a component of several has links, so it is enough to look at the least one.
     linking = adjacency.where("size(links) > 0").selectExpr("page AS component").distinct()
     leaking = crossing.selectExpr("src_component AS component").distinct()
@@ -99,7 +101,9 @@ def strong_components(graph: DataFrame, work: Workspace) -> tuple[DataFrame, Dat
     components = pages.join(name_groups(members, "component"), "page", "left").selectExpr(
         "page", "nvl(component, page) AS component", "nvl(component_size, 1) AS component_size"
     )
-    return work.save(components), floods[0]
+    components = work.save(components)
+    work.discard(links, *floods[1:])
+    return components, floods[0]
 
 
 def _pages_passed_through(links: DataFrame, seed: int) -> DataFrame:

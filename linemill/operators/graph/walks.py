@@ -89,7 +89,9 @@ def estimated_reach(adjacency: DataFrame, hops: int = 3, precision_bits: int = 7
         for _ in range(hops - 1):
             beyond = inward.join(within.toDF("dst", "pages"))
             within = beyond.groupBy("src").agg(F.hll_union_agg("pages").alias("pages"))
-        return work.save(within.selectExpr("src AS page", "hll_sketch_estimate(pages) AS reach"))
+        reach = work.save(within.selectExpr("src AS page", "hll_sketch_estimate(pages) AS reach"))
+    work.discard(graph)
+    return reach
 
 
 def dead_ends(adjacency: DataFrame) -> DataFrame:
@@ -123,6 +125,7 @@ def dead_ends(adjacency: DataFrame) -> DataFrame:
             "page AS dst", "out_links AS remaining", "1 AS round", "out_links = 0 AS fresh"
         )
         settled = until_settled(start, step, work)
+    work.discard(links, pages)
     return settled.selectExpr("dst AS page", "if(remaining = 0, round, null) AS removed_in")
 
 

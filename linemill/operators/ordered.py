@@ -1,6 +1,6 @@
 """Running totals and previous rows in groups of any size.
 
-A window sorts each group in one task. Here a fixed number of rows, picked by hash, cut their
+A window sorts each group in one task. Here a bounded number of rows, picked by hash, cut their
 groups into consecutive blocks: a group with a third of the rows gets a third of the cuts, and a
 small group almost never gets one. Windows run per block, and what they need from earlier blocks
 is carried over. The results are exact wherever the cuts fall.
@@ -14,8 +14,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linemill.functions.frames import computed_once
 from linemill.operators.skew import fits_one_task
-from linemill.settings import shuffle_partitions
+from linemill.settings import shuffle_partitions, slice_rows
 
 _CUTS_PER_PARTITION = 4
 
@@ -88,11 +89,16 @@ def with_previous(
 
 
 def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_block``, the number of the group's cuts at or before the row."""
+    """Add ``_block``, the number of the group's cuts at or before the row.
+
+    There is about one cut per slice of rows, up to a few for each shuffle partition.
+    """
     wanted = _CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     points = rows.withColumn("_point", F.struct(*order))
+    draws = points.select(F.xxhash64(*keys, "_point").alias("_draw"), *keys, "_point")
     cuts = (
-        points.select(F.xxhash64(*keys, "_point").alias("_draw"), *keys, "_point")
+        computed_once(draws, "_draw")
+        .where(F.col("_draw") % slice_rows(rows.sparkSession) == 0)
         .orderBy("_draw", *keys, "_point")
         .limit(wanted)
         .groupBy(*keys)

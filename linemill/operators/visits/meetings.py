@@ -9,6 +9,9 @@ from linemill.operators.skew import hot_keys, join_sliced
 from linemill.operators.visits.selection import NAMELESS, booked, having
 from linemill.sinks.workspace import Workspace
 
+# A task can make this many pairs for the cost of one shuffled row.
+_PAIRS_PER_ROW = 10
+
 
 def co_visitors(visits: DataFrame) -> DataFrame:
     """The pairs of visitors who share at least two meetings (a booking number and its time).
@@ -27,7 +30,7 @@ def co_visitors(visits: DataFrame) -> DataFrame:
             seats.toDF("visitor_b", "meeting", "largest_b"),
             ["meeting"],
             spread_by="visitor_a",
-            hot=hot_keys(sizes, ["meeting"], F.pow("count", 2)),
+            hot=hot_keys(sizes, ["meeting"], F.pow("count", 2) / _PAIRS_PER_ROW),
         )
         .where("visitor_a < visitor_b")
         .groupBy("visitor_a", "visitor_b", "largest_a", "largest_b")

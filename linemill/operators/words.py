@@ -10,6 +10,7 @@ from linemill.functions.strings import trimmed_pieces
 from linemill.operators.ordered import number_rows
 from linemill.operators.ranking import top_n, top_per_group, with_standing
 from linemill.operators.skew import join_sliced
+from linemill.settings import shuffle_partitions
 from linemill.sinks.workspace import Workspace
 
 # The statistics of the top counts, in the order of the report.
@@ -114,7 +115,7 @@ def rising_words(titles: DataFrame, tokenizer: Tokenizer, n: int = 10) -> DataFr
     is the excess in standard deviations of a Poisson count, which keeps rare words from leading.
     """
     dated = titles.withColumn("quarter", F.trunc("file_date", "quarter"))
-    counts = word_count(dated, tokenizer, "quarter")
+    counts = word_count(dated.where("quarter IS NOT NULL"), tokenizer, "quarter")
     by_quarter = Window.orderBy(F.year("quarter") * 4 + F.quarter("quarter")).rangeBetween(-1, -1)
     # One row per calendar quarter.
     growth = (
@@ -192,10 +193,16 @@ def frequent_words(titles: DataFrame, tokenizer: Tokenizer, share: float = 0.002
     """
     if not 0.0001 <= share <= 1:
         raise ValueError(f"share must lie between 0.0001 and 1, but is {share}")
-    sketch = F.expr(f"approx_top_k(word, {int(2 / share) + 1}, {int(20 / share)})")
+    reported, size = int(2 / share) + 1, int(20 / share)
+    # The sketches of the scan's tasks are merged in two steps, so no task has to merge them all.
+    merger = F.spark_partition_id() % shuffle_partitions(titles.sparkSession)
     return (
         tokenizer.words(titles)
-        .agg(sketch.alias("top"), F.count("*").alias("total"))
+        .groupBy(merger)
+        .agg(F.expr(f"approx_top_k_accumulate(word, {size}) AS sketch"), F.count("*").alias("n"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"), F.sum("n").alias("total"))
+        .where("total > 0")
+        .selectExpr(f"approx_top_k_estimate(sketch, {reported}) AS top", "total")
         .select(F.inline("top").alias("word", "estimate"), "total")
         .where(F.col("estimate") >= F.col("total") * (0.75 * share))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.linemill.sliceRows"
 LINES_PER_FILE = "spark.linemill.linesPerFile"
+SIFT_ABOVE_BYTES = "spark.linemill.siftAboveBytes"
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,6 +40,11 @@ def lines_per_file(spark: SparkSession) -> int:
     return int(spark.conf.get(LINES_PER_FILE, "5000000"))
 
 
+def sift_above_bytes(spark: SparkSession) -> int:
+    """A stored table larger than this is worth sifting before a merge shuffles it."""
+    return int(spark.conf.get(SIFT_ABOVE_BYTES, str(2**28)))
+
+
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and put the earlier ones back after it."""

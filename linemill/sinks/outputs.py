@@ -73,5 +73,5 @@ def write_report(
     if order:
         rows = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     else:
-        rows = rows.repartition(parts)
+        rows = rows.coalesce(parts)
     write_lines(rows, line, path)

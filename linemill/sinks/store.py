@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linemill import files
+from linemill.settings import sift_above_bytes
 from linemill.sinks.outputs import cached
 
 # A keyed table is rewritten as one folder once it has this many, to keep reads cheap.
 COMPACT_AT = 8
 
+# Bounds the broadcast with which a table is sifted to 80 MB of hashes.
+MAX_SIFT_KEYS = 10_000_000
+
 
 class Store:
     """The tables under one folder, as of the moment it is opened."""
@@ -40,13 +44,31 @@ class Store:
         """The current rows of a table. A missing table is empty if ``like`` gives its columns."""
         if like is not None and name not in self:
             return like.limit(0)
-        return self._current(name, lambda rows: rows)
+        keys, (first, *changes) = self._layers(name)
+        if changes:
+            changed = _newest(reduce(DataFrame.union, changes), keys)
+            first = first.join(changed, keys, "anti").unionByName(changed)
+        return self._visible(name, first)
 
     def read_matching(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that agree on the columns ``on`` with any of ``rows``."""
+        """The current rows that agree on the columns ``on`` with any of the cached ``rows``."""
         if name not in self:
             return rows.limit(0)
-        return self._current(name, lambda stored: stored.join(rows.select(*on), list(on), "semi"))
+        keys, layers = self._layers(name)
+        stored = self.sift(name, reduce(DataFrame.union, layers), rows, on)
+        stored = stored.join(rows.select(*on), list(on), "semi")
+        return self._visible(name, _newest(stored, keys) if len(layers) > 1 else stored)
+
+    def sift(self, name: str, stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Spare a large table the shuffle of ``stored`` rows that none of ``rows`` can match.
+
+        An exact join must follow: hashes may collide, and a large update is not sifted by at all.
+        """
+        size = files.total_bytes(self.spark, f"{self.path}/{name}") if name in self else 0
+        if size <= sift_above_bytes(self.spark) or rows.count() > MAX_SIFT_KEYS:
+            return stored
+        hashes = F.broadcast(rows.select(F.xxhash64(*on).alias("_hash")).distinct())
+        return stored.join(hashes, F.xxhash64(*on) == F.col("_hash"), "semi")
 
     def superseded(self) -> list[str]:
         """Folders that the current state does not use, for a retention policy to expire."""
@@ -57,24 +79,27 @@ class Store:
             if folder not in table["folders"]
         ]
 
-    def _current(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _layers(self, name: str) -> tuple[list[str], list[DataFrame]]:
+        """A table's keys and its folders, oldest first. Without keys all folders are one layer."""
         if name not in self:
             raise LookupError(f"{self.path} holds no table {name!r}")
         table = self._manifest["tables"][name]
-        schema = StructType.fromJson(table["schema"])
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
         paths = [f"{self.path}/{name}/{folder}" for folder in table["folders"]]
         if not table["keys"]:
-            return narrow(self.spark.read.schema(schema).parquet(*paths))
-        layers = (
-            self.spark.read.schema(schema).parquet(path).withColumn("_layer", F.lit(layer))
-            for layer, path in enumerate(paths)
-        )
-        rows = narrow(reduce(DataFrame.union, layers))
-        if len(paths) > 1:
-            values = [column for column in schema.names if column not in table["keys"]]
-            newest = (F.max_by(column, "_layer").alias(column) for column in values)
-            rows = rows.groupBy(*table["keys"]).agg(*newest)
-        return rows.where(~F.col("_deleted")).select(*schema.names).drop("_deleted")
+            return [], [reader.parquet(*paths)]
+        layers = enumerate(map(reader.parquet, paths))
+        return table["keys"], [rows.withColumn("_layer", F.lit(n)) for n, rows in layers]
+
+    def _visible(self, name: str, rows: DataFrame) -> DataFrame:
+        columns = [field["name"] for field in self._manifest["tables"][name]["schema"]["fields"]]
+        rows = rows.select(*columns)
+        return rows.where("NOT _deleted").drop("_deleted") if "_deleted" in columns else rows
+
+
+def _newest(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = (F.max_by(name, "_layer").alias(name) for name in layers.columns if name not in keys)
+    return layers.groupBy(*keys).agg(*values)
 
 
 class Update(Store):

@@ -36,7 +36,8 @@ def ingest(lines: DataFrame, folder: str, every: str | None = None) -> Streaming
             if RESULT in update:
                 months = usable.agg(F.collect_set(F.col("appt_month").cast("string"))).first()[0]
                 in_batch = F.col("appt_month").isin([F.lit(day).cast("date") for day in months])
-                new = new.join(update.read(RESULT).where(in_batch), "line", "anti")
+                seen = update.sift(RESULT, update.read(RESULT).where(in_batch), usable, ["line"])
+                new = new.join(seen, "line", "anti")
             update.append(RESULT, new.select("line", "file_date", *typed))
 
     job = StreamingJob(lines.sparkSession, folder, every)

@@ -2,17 +2,19 @@
 
 import pytest
 
-from linemill.settings import SLICE_ROWS, build_session, overridden
+from linemill.settings import build_session, overridden
 from tests import awkward
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.default.parallelism": "4",
+            "spark.driver.memory": "6g",
             # Test queries are too short to repay the optimising compiler, and Hadoop's local file
             # system starts a process for every file that it creates.
             "spark.driver.extraJavaOptions": (
@@ -30,9 +32,9 @@ def spark():
 
 
 @pytest.fixture
-def hot_at_five_rows(spark):
-    """Make tiny keys count as hot, so that small tables take the paths meant for large ones."""
-    with overridden(spark, {SLICE_ROWS: 5, "spark.sql.autoBroadcastJoinThreshold": -1}):
+def as_if_large(spark):
+    """Make small tables take the paths that are meant for large ones."""
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 

@@ -9,10 +9,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from linemill.settings import SIFT_ABOVE_BYTES, SLICE_ROWS
 from linemill.sources.links import parse_links
 from linemill.sources.tables import SCHEMAS
 from linemill.sources.visits import FIELDS as VISIT_FIELDS
 
+# Settings under which six rows make a hot key and no table counts as small.
+AS_IF_LARGE = {SLICE_ROWS: 5, SIFT_ABOVE_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -40,8 +44,7 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows sorted by their exact values first, so that rounding cannot change the order."""
 
     def key(row: tuple) -> tuple:
-        exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-        return [str(value) for value in exact], str(row)
+        return [repr(value) for value in row if not isinstance(value, float)], repr(row)
 
     return sorted(map(tuple, rows), key=key)
 
@@ -59,12 +62,12 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert_same_rows(frame.collect(), expected)
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
-    """The frame has the columns, types and rows of a SQL statement over a data folder."""
+def assert_matches_sql(rows: list, dtypes: list, statement: str, folder: str) -> None:
+    """A result has the columns, types and rows of a SQL statement over a data folder."""
     result = connect(folder).sql(statement)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
-    assert frame.dtypes == list(zip(result.columns, types))
-    assert_rows(frame, result.fetchall())
+    assert dtypes == list(zip(result.columns, types))
+    assert_same_rows(rows, result.fetchall())
 
 
 def lines_frame(spark: SparkSession, lines: Iterable[str | None], first_id: int = 1) -> DataFrame:

@@ -16,7 +16,7 @@ ROWS = 900
 
 
 @pytest.fixture
-def rows(spark, hot_at_five_rows):
+def rows(spark, as_if_large):
     """A third of the rows share one key, and some have none."""
     key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 > 0 THEN string(id % 200) END AS key"
     return spark.range(ROWS).selectExpr(key, "id", "id * 7919 % 101 - 50 AS amount")

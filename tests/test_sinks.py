@@ -68,6 +68,16 @@ def test_the_latest_upsert_wins(spark, tmp_path, monkeypatch, compact_at):
     assert len(tables.superseded()) == (3 if compact_at == 3 else 0)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("max_keys, left", [(2, 2), (1, 100)])
+def test_a_large_table_is_sifted_only_by_few_keys(spark, tmp_path, monkeypatch, max_keys, left):
+    monkeypatch.setattr(store, "MAX_SIFT_KEYS", max_keys)
+    update, wanted = Update(spark, str(tmp_path)), spark.range(2)
+    stored = update.append("t", spark.range(100))
+    assert update.sift("t", stored, wanted, ["id"]).count() == left
+    assert_rows(update.read_matching("t", wanted, ["id"]), [(0,), (1,)])
+
+
 def test_changes_appear_together_or_not_at_all(spark, tmp_path):
     stopped, finished = Update(spark, str(tmp_path)), Update(spark, str(tmp_path))
     stopped.append("log", pairs(spark, ("lost", 1)))
