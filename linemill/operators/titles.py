@@ -28,6 +28,11 @@ def with_titles(pages: DataFrame, titles: DataFrame) -> DataFrame:
     return pages.join(page_titles(titles), "page", "left")
 
 
+def with_titles_of_few(pages: DataFrame, titles: DataFrame) -> DataFrame:
+    """:func:`with_titles` for a saved table. If it is small, only its titles are shuffled."""
+    return pages.join(page_titles(titles).join(pages, "page", "semi"), "page", "left")
+
+
 def page_words(titles: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """The distinct ``page, word`` pairs over all title rows."""
     return tokenizer.drop_stop_words(tokenizer.explode(titled_rows(titles), "page").distinct())

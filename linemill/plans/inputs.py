@@ -85,8 +85,7 @@ class DataFolder:
                 write_lines(rows, line, path)
             yield paths
         finally:
-            for path in paths:
-                work.release(path)
+            work.clear()
 
     def deliveries(self, name: str) -> list[DataFrame]:
         """A table cut into its history and then each later calendar quarter that has lines."""

@@ -51,7 +51,10 @@ class Store:
         return self._visible(name, first)
 
     def read_matching(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that agree on the columns ``on`` with any of the cached ``rows``."""
+        """The current rows that agree on the columns ``on`` with any of ``rows``.
+
+        ``rows`` should be cached or saved, since they may be read more than once.
+        """
         if name not in self:
             return rows.limit(0)
         keys, layers = self._layers(name)
@@ -62,7 +65,7 @@ class Store:
     def sift(self, name: str, stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Spare a large table the shuffle of ``stored`` rows that none of ``rows`` can match.
 
-        An exact join must follow: hashes may collide, and a large update is not sifted by at all.
+        A real join must follow: hashes may collide, and with too many ``rows`` nothing is sifted.
         """
         size = files.total_bytes(self.spark, f"{self.path}/{name}") if name in self else 0
         if size <= sift_above_bytes(self.spark) or rows.count() > MAX_SIFT_KEYS:
@@ -71,12 +74,12 @@ class Store:
         return stored.join(hashes, F.xxhash64(*on) == F.col("_hash"), "semi")
 
     def superseded(self) -> list[str]:
-        """Folders that the current state does not use, for a retention policy to expire."""
+        """Folders of past updates that are no longer in use, for a retention policy to expire."""
         return [
             f"{self.path}/{name}/{folder}"
             for name, table in self._manifest["tables"].items()
             for folder in files.list_names(self.spark, f"{self.path}/{name}")
-            if folder not in table["folders"]
+            if folder not in table["folders"] and int(folder[:8]) <= self._manifest["number"]
         ]
 
     def _layers(self, name: str) -> tuple[list[str], list[DataFrame]]:

@@ -66,5 +66,12 @@ class Workspace:
         """Free a folder handed out by :meth:`new_path`."""
         if path not in self._made:
             raise ValueError(f"{path} was not made by this workspace")
+        self._delete(path)
+
+    def clear(self) -> None:
+        """Free the whole workspace."""
+        self._delete(self._root)
+
+    def _delete(self, path: str) -> None:
         system, location = files.locate(self.spark, path)
         system.delete(location, True)

@@ -39,12 +39,17 @@ class Graph:
         return set().union(*self.layers([page], *directions))
 
     def strong_components(self):
-        homes = {}
-        for page in self.pages:
-            if page not in homes:
-                group = self.reachable(page, self.out) & self.reachable(page, self.into)
-                homes.update(dict.fromkeys(group, frozenset(group)))
-        return set(homes.values())
+        """What a page both reaches and is reached from. No such path crosses another component."""
+        out = {page: set(self.out[page]) for page in self.pages}
+        into = {page: set(self.into[page]) for page in self.pages}
+        groups, placed = [], set()
+        for page in sorted(self.pages, key=lambda page: -len(out[page]) * len(into[page])):
+            if page not in placed:
+                groups.append(self.reachable(page, out) & self.reachable(page, into) - placed)
+                placed |= groups[-1]
+                for member in groups[-1]:
+                    out[member] = into[member] = ()
+        return groups
 
     def dead_ends(self):
         removed, number = {}, 0
