@@ -18,7 +18,9 @@ from linemill.functions.frames import computed_once
 from linemill.operators.skew import fits_one_task
 from linemill.settings import shuffle_partitions, slice_rows
 
-_CUTS_PER_PARTITION = 4
+# The most cuts that are made for each shuffle partition, and for each slice of rows.
+_CUTS_PER_PARTITION = 8
+_CUTS_PER_SLICE = 10
 
 
 def running_totals(
@@ -89,21 +91,10 @@ def with_previous(
 
 
 def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_block``, the number of the group's cuts at or before the row.
-
-    There is about one cut per slice of rows, up to a few for each shuffle partition.
-    """
+    """Add ``_block``, the number of the group's cuts at or before the row."""
     wanted = _CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     points = rows.withColumn("_point", F.struct(*order))
-    draws = points.select(F.xxhash64(*keys, "_point").alias("_draw"), *keys, "_point")
-    cuts = (
-        computed_once(draws, "_draw")
-        .where(F.col("_draw") % slice_rows(rows.sparkSession) == 0)
-        .orderBy("_draw", *keys, "_point")
-        .limit(wanted)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_point")).alias("_cuts"))
-    )
+    cuts = _draw_cuts(points, keys, wanted)
     found = points.join(F.broadcast(cuts), list(keys), "left").withColumn("_block", F.lit(0))
     # A binary search, unrolled so that it stays in generated code.
     for step in (2**bit for bit in reversed(range(wanted.bit_length()))):
@@ -115,3 +106,18 @@ def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         F.expr("_cuts IS NOT NULL AS _has_cuts"),
         F.expr("get(_cuts, _block - 1) <=> _point AS _is_cut"),
     )
+
+
+def _draw_cuts(points: DataFrame, keys: Sequence[str], wanted: int) -> DataFrame:
+    """Each group's sorted ``_cuts``: one point from each of at most ``wanted`` hash buckets."""
+    one_in = max(1, slice_rows(points.sparkSession) // _CUTS_PER_SLICE)
+    draws = points.select(F.xxhash64(*keys, "_point").alias("_draw"), *keys, "_point")
+    return (
+        computed_once(draws, "_draw")
+        .where(f"_draw % {one_in} = 0")
+        .groupBy(F.expr(f"pmod(_draw div {one_in}, {wanted})"))
+        .agg(F.min(F.struct(*draws.columns)).alias("_drawn"))
+        .select("_drawn.*")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_point")).alias("_cuts"))
+    )

@@ -18,7 +18,7 @@ from linemill import files
 from linemill.settings import sift_above_bytes
 from linemill.sinks.outputs import cached
 
-# A keyed table is rewritten as one folder once it has this many, to keep reads cheap.
+# The folders of a keyed table are merged once it has this many, to keep reads cheap.
 COMPACT_AT = 8
 
 # Bounds the broadcast with which a table is sifted to 80 MB of hashes.
@@ -110,21 +110,20 @@ class Update(Store):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(name, rows, [], keep_earlier=False)
+        return self._write(name, rows, [], on_top_of=[])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key."""
-        return self._write(name, rows, [], keep_earlier=True)
+        return self._write(name, rows, [], on_top_of=self._folders(name))
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], delete: Column | None = None
     ) -> DataFrame:
         """Insert or replace one row per key, and remove the keys of rows where ``delete`` holds."""
         rows = rows.withColumn("_deleted", F.lit(delete).eqNullSafe(True))
-        written = self._write(name, rows, list(keys), keep_earlier=True)
-        if len(self._manifest["tables"][name]["folders"]) >= COMPACT_AT:
-            whole = self.read(name).withColumn("_deleted", F.lit(False))
-            self._write(name, whole, list(keys), keep_earlier=False)
+        written = self._write(name, rows, list(keys), on_top_of=self._folders(name))
+        if len(self._folders(name)) >= COMPACT_AT:
+            self._compact(name)
         return written.drop("_deleted")
 
     def merge(
@@ -142,14 +141,6 @@ class Update(Store):
             stored = self.read_matching(name, rows, keys)
             return self.upsert(name, combine(stored.unionByName(rows)), keys, delete)
 
-    def _write(self, name: str, rows: DataFrame, keys: list[str], keep_earlier: bool) -> DataFrame:
-        tables = self._manifest["tables"]
-        folder = f"{self._manifest['number'] + 1:08d}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{name}/{folder}")
-        folders = [*tables[name]["folders"], folder] if keep_earlier and name in self else [folder]
-        tables[name] = {"keys": keys, "schema": rows.schema.jsonValue(), "folders": folders}
-        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}/{folder}")
-
     def is_applied(self, source: str, batch: int = 0) -> bool:
         """Whether this batch of the source, or a later one, has been committed."""
         return self._manifest["applied"].get(source, -1) >= batch
@@ -161,3 +152,23 @@ class Update(Store):
             self._manifest["applied"][source] = batch
         manifest = f"{self.path}/_manifests/{self._manifest['number']:012d}.json"
         files.publish_note(self.spark, manifest, json.dumps(self._manifest))
+
+    def _compact(self, name: str) -> None:
+        """Merge the changes with each other and, once they are half its size, with the base."""
+        folders = self._folders(name)
+        base, *later = (files.total_bytes(self.spark, f"{self.path}/{name}/{f}") for f in folders)
+        kept = 1 if 2 * sum(later) < base else 0
+        keys, layers = self._layers(name)
+        merged = _newest(reduce(DataFrame.union, layers[kept:]), keys).select(*layers[0].columns)
+        merged = merged if kept else merged.where("NOT _deleted")
+        self._write(name, merged.drop("_layer"), keys, on_top_of=folders[:kept])
+
+    def _write(self, name: str, rows: DataFrame, keys: list[str], on_top_of: list) -> DataFrame:
+        folder = f"{self._manifest['number'] + 1:08d}-{uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.path}/{name}/{folder}")
+        table = {"keys": keys, "schema": rows.schema.jsonValue(), "folders": [*on_top_of, folder]}
+        self._manifest["tables"][name] = table
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}/{folder}")
+
+    def _folders(self, name: str) -> list[str]:
+        return self._manifest["tables"][name]["folders"] if name in self else []

@@ -142,6 +142,19 @@ def test_merge_and_export(spark, run, out):
     assert_rows(spark.read.parquet(str(out)).where("page = 311").select("links"), [([310, 200],)])
 
 
+def test_quarterly_counts(spark, run, out):
+    assert run("count_quarters {data}/title_lines.parquet {tmp}/q {stop_words} {delimiters}") == 0
+    assert run("merge_quarters {tmp}/q {out}") == 0
+    assert_rows(spark.read.parquet(str(out)).where("word = 'hot'").select("quarters"), [(3,)])
+
+
+def test_a_pruned_graph_leaks_no_rank(spark, run, out):
+    assert run("prune_dead_ends {links} {tmp}/pruned") == 0
+    assert run("pagerank {tmp}/pruned {tmp}/run") == 0
+    assert run("pagerank_summary {tmp}/run {out}") == 0
+    assert_rows(spark.read.parquet(str(out)).select("round", "total_rank"), [(0, 1.0), (1, 1.0)])
+
+
 def test_stream(spark, run, out):
     assert run("stream popularity_league {data}/link_lines.* {tmp}/job") == 1
     assert run("stream popularity_league {data}/link_lines.* {tmp}/job --league {league}") == 0

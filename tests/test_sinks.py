@@ -68,6 +68,16 @@ def test_the_latest_upsert_wins(spark, tmp_path, monkeypatch, compact_at):
     assert len(tables.superseded()) == (3 if compact_at == 3 else 0)
 
 
+def test_small_changes_are_compacted_without_rewriting_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AT", 3)
+    update = Update(spark, str(tmp_path))
+    base = update.upsert("t", spark.range(50_000), ["id"]).inputFiles()
+    for gone in (1, 2):
+        update.upsert("t", spark.range(gone, gone + 1), ["id"], delete=F.lit(True))
+    assert set(base) < set(update.read("t").inputFiles())
+    assert_rows(update.read("t").where("id < 4"), [(0,), (3,)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("max_keys, left", [(2, 2), (1, 100)])
 def test_a_large_table_is_sifted_only_by_few_keys(spark, tmp_path, monkeypatch, max_keys, left):
