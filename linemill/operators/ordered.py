@@ -100,12 +100,14 @@ def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     for step in (2**bit for bit in reversed(range(wanted.bit_length()))):
         further = f"if(get(_cuts, _block + {step - 1}) <= _point, _block + {step}, _block)"
         found = found.withColumn("_block", F.expr(further))
-    return found.select(
+    found = found.select(
         *rows.columns,
         "_block",
         F.expr("_cuts IS NOT NULL AS _has_cuts"),
         F.expr("get(_cuts, _block - 1) <=> _point AS _is_cut"),
     )
+    # Tracing a join key back through the steps would triple its expression at each of them.
+    return computed_once(found, "_block")
 
 
 def _draw_cuts(points: DataFrame, keys: Sequence[str], wanted: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """The physical plans that the analyses rely on to scale."""
 
 import re
+import time
 
 import pytest
 
@@ -53,6 +54,13 @@ def test_times_that_a_query_does_not_use_are_not_parsed(plan):
     assert "regexp_extract" not in text and "ReadSchema: struct<line:string>" in text
 
 
+def test_planning_stays_quick_with_the_partitions_of_a_cluster(spark):
+    started = time.monotonic()
+    with overridden(spark, {"spark.sql.shuffle.partitions": 4000}):
+        explained(QUERIES["backlink_lists"](spark, data_dir("sf0.001")))
+    assert time.monotonic() - started < 60
+
+
 def test_a_delivery_is_selected_in_the_scan(spark):
     history = DataFolder(spark, data_dir("sf0.001")).links().where("file_date < '2023-07-01'")
     assert "LessThan(file_date,2023-07-01)" in explained(history)
