@@ -19,7 +19,7 @@ def spark():
             # system starts a process for every file that it creates.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
-                "-Djdk.lang.Process.launchMechanism=vfork"
+                "-Xms3g -XX:MetaspaceSize=512m -Djdk.lang.Process.launchMechanism=vfork"
             ),
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "America/New_York",
