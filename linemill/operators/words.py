@@ -195,13 +195,14 @@ def frequent_words(titles: DataFrame, tokenizer: Tokenizer, share: float = 0.002
         raise ValueError(f"share must lie between 0.0001 and 1, but is {share}")
     reported, size = int(2 / share) + 1, int(20 / share)
     # The sketches of the scan's tasks are merged in two steps, so no task has to merge them all.
+    # The second step has a constant key, because Spark cannot combine no sketches at all.
     merger = F.spark_partition_id() % shuffle_partitions(titles.sparkSession)
     return (
         tokenizer.words(titles)
         .groupBy(merger)
         .agg(F.expr(f"approx_top_k_accumulate(word, {size}) AS sketch"), F.count("*").alias("n"))
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"), F.sum("n").alias("total"))
-        .where("total > 0")
         .selectExpr(f"approx_top_k_estimate(sketch, {reported}) AS top", "total")
         .select(F.inline("top").alias("word", "estimate"), "total")
         .where(F.col("estimate") >= F.col("total") * (0.75 * share))

@@ -51,6 +51,10 @@ def test_frequent_words_survive_a_vocabulary_larger_than_the_sketch(spark, token
     assert (found, total) == ("common", 100_000) and abs(estimate - 2000) <= 500
 
 
+def test_without_words_none_is_frequent(spark, tokenizer):
+    assert_rows(words.frequent_words(lines_frame(spark, ["the", None]), tokenizer), [])
+
+
 def test_recounting_a_quarter_leaves_the_others_alone(spark, tokenizer, tmp_path):
     def count(*titles):
         frame = spark.createDataFrame(titles, "file_date date, line string")
