@@ -99,6 +99,7 @@ def stream(
     inbox: str,
     folder: str,
     every: str | None = None,
+    files_per_batch: int | None = None,
     stop_words: str | None = None,
     delimiters: str | None = None,
     league: str | None = None,
@@ -114,7 +115,8 @@ def stream(
         if not league:
             raise ValueError("popularity_league needs --league")
         side_inputs["league"] = parse_league(read_lines(spark, league))
-    start(watch_table(spark, inbox, table), folder, every=every, **side_inputs).wait()
+    lines = watch_table(spark, inbox, table, files_per_batch)
+    start(lines, folder, every=every, **side_inputs).wait()
 
 
 def fit(spark: SparkSession, name: ModelName, lines: str, model: str) -> None:

@@ -32,7 +32,7 @@ class Tokenizer:
 
     @classmethod
     def from_side_files(cls, delimiter_lines: DataFrame, stop_words: DataFrame) -> "Tokenizer":
-        """Every character of every delimiter ``line`` is a delimiter."""
+        """Every character of every delimiter ``line`` is a delimiter; each is fetched once."""
         characters = delimiter_lines.select(F.explode(F.split("line", ""))).coalesce(1).distinct()
         return cls("".join(sorted(row[0] for row in characters.collect())), stop_words.toDF("word"))
 
@@ -116,14 +116,14 @@ def rising_words(titles: DataFrame, tokenizer: Tokenizer, n: int = 10) -> DataFr
     """
     dated = titles.withColumn("quarter", F.trunc("file_date", "quarter"))
     counts = word_count(dated.where("quarter IS NOT NULL"), tokenizer, "quarter")
-    by_quarter = Window.orderBy(F.year("quarter") * 4 + F.quarter("quarter")).rangeBetween(-1, -1)
-    # One row per calendar quarter.
+    previous = Window.orderBy(F.year("quarter") * 4 + F.quarter("quarter")).rangeBetween(-1, -1)
+    # One row per calendar quarter, so it is safe to sort in one task and to broadcast.
     growth = (
         counts.groupBy("quarter")
         .agg(F.sum("count").alias("words"))
-        .select("quarter", (F.col("words") / F.sum("words").over(by_quarter)).alias("growth"))
+        .select("quarter", (F.col("words") / F.sum("words").over(previous)).alias("growth"))
     )
-    earlier = F.coalesce(F.sum("count").over(by_quarter.partitionBy("word")), F.lit(0))
+    earlier = F.coalesce(F.sum("count").over(previous.partitionBy("word")), F.lit(0))
     risen = (
         counts.join(F.broadcast(growth), "quarter")
         .select("quarter", "word", "count", (earlier * F.col("growth")).alias("expected"))

@@ -1,7 +1,7 @@
 """Writers for job results.
 
-A rerun replaces its earlier result through Spark's overwrite save mode. A path that holds anything
-other than the output of a Spark job is refused.
+A rerun replaces its earlier result through Spark's overwrite save mode. A path that is neither
+empty nor the output folder of a Spark job is refused.
 """
 
 import math

@@ -37,6 +37,12 @@ def read_table_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> Da
     return table.repartition(spark.sparkContext.defaultParallelism)
 
 
-def watch_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """A stream of the Parquet files that arrive in ``inbox`` with the columns of table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(inbox)
+def watch_table(
+    spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files that arrive in ``inbox`` with the columns of table ``name``.
+
+    With ``files_per_batch``, a backlog is worked off in several batches, oldest files first.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(inbox)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from linemill.sinks import store
 from linemill.sinks.store import Update
 from linemill.sources.tables import watch_table
 from linemill.streaming import links, posts, visits
@@ -27,8 +28,8 @@ class Feed:
         rows = lines_frame(self.spark, lines, next(self.ids)).withColumn("file_date", delivered)
         rows.coalesce(1).write.mode("append").parquet(self.inbox)
 
-    def start(self, **options):
-        stream = watch_table(self.spark, self.inbox, "visit_lines")
+    def start(self, files_per_batch=None, **options):
+        stream = watch_table(self.spark, self.inbox, "visit_lines", files_per_batch)
         self.job = self.start_job(stream, self.folder, **options)
         return self.job
 
@@ -114,6 +115,16 @@ def test_a_crash_around_a_commit_counts_nothing_twice(
     assert_rows(feed.deliver(2, line).select(column), [(3,)])
 
 
+def test_a_backlog_is_worked_off_in_batches_through_a_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AT", 3)
+    feed = Feed(spark, tmp_path, visits.visitor_history)
+    for day, names in enumerate(["AB", "A", "C", "AC"], 1):
+        feed.put(day, *(visit_line(f"{name},,", appt_ts="1/1/2023 9:00") for name in names))
+    history = feed.start(files_per_batch=1).wait().read(RESULT)
+    assert feed.job.queries[0].lastProgress.batchId == 3
+    assert_rows(history.select(F.trim("visitor"), "appointments"), [("A", 3), ("B", 1), ("C", 2)])
+
+
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     feed = Feed(spark, tmp_path, visits.hourly_punctuality)
     late = visit_line(appt_ts="1/1/2023 9:00", arrival_ts="1/1/2023 9:10")
