@@ -6,7 +6,7 @@ scored like any other. A saved pipeline adds one column, ``estimate``.
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill import files
+from linemill.errors import NotConverged
 from linemill.sinks.outputs import cached
 
+MAX_ITERATIONS = 2000
+
 _HASH_BUCKETS = 2**14
 
 # The penalty weighs as much as this many rows, which keeps rare categories near the average.
@@ -30,10 +33,8 @@ def fit_classifier(rows: DataFrame, label: str, features: Sequence[str]) -> Pipe
         count, share = examples.agg(F.count("*"), F.avg("label")).first()
         if share in (None, 0.0, 1.0):
             return _constant(0.5)
-        learner = LogisticRegression(
-            regParam=_PRIOR_ROWS / count, standardization=False, maxIter=40, tol=1e-4
-        )
-        return PipelineModel([hasher, learner.setProbabilityCol("estimate").fit(examples)])
+        learner = LogisticRegression(probabilityCol="estimate")
+        return PipelineModel([hasher, fit_to_convergence(learner, examples, _PRIOR_ROWS / count)])
 
 
 def fit_regressor(rows: DataFrame, label: str, features: Sequence[str]) -> PipelineModel:
@@ -48,10 +49,22 @@ def fit_regressor(rows: DataFrame, label: str, features: Sequence[str]) -> Pipel
         if low == high:
             return _constant(low)
         clipped = examples.withColumn("label", F.expr(f"least(greatest(label, {low}D), {high}D)"))
-        learner = LinearRegression(
-            regParam=_PRIOR_ROWS / count, standardization=False, maxIter=40, tol=1e-4
-        )
-        return PipelineModel([hasher, learner.setPredictionCol("estimate").fit(clipped)])
+        learner = LinearRegression(predictionCol="estimate")
+        return PipelineModel([hasher, fit_to_convergence(learner, clipped, _PRIOR_ROWS / count)])
+
+
+def fit_to_convergence(
+    learner: LogisticRegression | LinearRegression, examples: DataFrame, penalty: float
+) -> Model:
+    """Fit until the loss settles, and fail if it has not within ``MAX_ITERATIONS``.
+
+    Spark's optimiser works on features scaled to unit variance; the penalty is on the original scale.
+    """
+    learner.setParams(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
+    model = learner.fit(examples)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConverged(f"the loss is still falling after {MAX_ITERATIONS} iterations")
+    return model
 
 
 def save_model(model: PipelineModel, path: str) -> None:
