@@ -17,16 +17,15 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.learning.linear import fit_to_convergence
 from linemill.llm.arrays import offsets_of, owners, run_offsets
 from linemill.llm.tasks import BATCH_BYTES, map_partitions, map_texts, share, text_batches
-from linemill.operators.graph.iteration import NotConverged
 from linemill.sinks.workspace import Workspace
 
 GRAM_SIZES = (3, 4, 5)
 
 _SLOT_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_MAX_ITERATIONS = 2000
 
 
 @dataclass(frozen=True)
@@ -60,15 +59,15 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 500_000,
     max_features: int = 50_000,
-    min_evidence: float = 10.83,
-    penalty: float = 10.0,
+    min_evidence: float = 15.14,
+    penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id, toxic``) marks with 0 or 1.
 
     At most ``max_examples`` labelled ids are used, chosen by hash. An id or text that is labelled
     both ways is toxic, other labels are ignored, and equal texts count once. An n-gram becomes a
     feature if toxic texts favour it with a G statistic of ``min_evidence`` (by default, one chance
-    in a thousand); the strongest ``max_features`` are kept. ``penalty`` is the weight of the squared
+    in 10,000); the strongest ``max_features`` are kept. ``penalty`` is the weight of the squared
     coefficients against the summed loss. Without any feature, every text gets the base rate.
     """
     spark = docs.sparkSession
@@ -87,11 +86,7 @@ def fit_toxicity(
 
     slots, ratios, _ = map(np.array, zip(*sorted(chosen)))
     vectors = work.save(_scaled_vectors(examples, ToxicityModel(slots, ratios, 0.0)))
-    fitted = LogisticRegression(
-        regParam=penalty / totals["count"], standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
-    ).fit(vectors)
-    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
-        raise NotConverged(f"the classifier still improves after {_MAX_ITERATIONS} iterations")
+    fitted = fit_to_convergence(LogisticRegression(), vectors, penalty / totals["count"])
     work.clear()
     return ToxicityModel(slots, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
