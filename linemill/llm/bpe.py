@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from linemill.llm.arrays import merge_intervals, offsets_of, ranges
 from linemill.llm.corpus import save_and_weigh, save_for_join
 from linemill.llm.parcels import per_repeated_hash
-from linemill.llm.tasks import columns, map_texts, share, unnested
+from linemill.llm.tasks import columns, map_texts, prefer_small_batches, share, unnested
 from linemill.llm.texts import Texts
 from linemill.llm.vocabulary import NO_TOKEN, Vocabulary, word_breaks
 from linemill.operators.skew import hot_keys, join_sliced
@@ -83,6 +83,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     Null ids give an empty text, unknown ids give nothing, and broken characters give U+FFFD.
     """
+    prefer_small_batches(encoded.sparkSession)
     vocabulary = share(encoded.sparkSession, Vocabulary.read(tokenizer))
 
     @F.arrow_udf("string")

@@ -19,6 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 BATCH_BYTES = 2**19
 
 _ROW_OVERHEAD = 32
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -36,14 +37,25 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 4 MB at a time instead of 64, unless the session has its own setting.
+
+    Each batch is held several times over outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 2**22)
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.Table]], schema
 ) -> DataFrame:
     """Turn each partition's stream of batches into a stream of tables."""
+    prefer_small_batches(rows.sparkSession)
 
     def run(batches):
         for table in work(batches):
             yield from table.to_batches()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

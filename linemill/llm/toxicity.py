@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from linemill.learning.linear import fit_to_convergence
 from linemill.llm.arrays import offsets_of, owners, run_offsets
-from linemill.llm.tasks import BATCH_BYTES, map_partitions, map_texts, share, text_batches
+from linemill.llm.tasks import (
+    BATCH_BYTES,
+    map_partitions,
+    map_texts,
+    prefer_small_batches,
+    share,
+    text_batches,
+)
 from linemill.sinks.workspace import Workspace
 
 GRAM_SIZES = (3, 4, 5)
@@ -106,6 +113,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _scorer(docs: DataFrame, model: ToxicityModel):
+    prefer_small_batches(docs.sparkSession)
     shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")
