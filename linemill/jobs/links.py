@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from linemill import files
 from linemill.functions.strings import tab_separated
 from linemill.operators.graph import popularity, walks
+from linemill.operators.graph.edges import page_totals
 from linemill.sinks.outputs import write_lines, write_report
 from linemill.sources.faults import OnMalformed
-from linemill.sources.links import parse_league, parse_links
+from linemill.sources.links import adjacency_line, parse_league, parse_links
 from linemill.sources.text import read_lines
 
 
@@ -19,8 +20,7 @@ def orphan_pages(
     spark: SparkSession, links: str, output: str, on_malformed: OnMalformed = "fail"
 ) -> None:
     """Write the id of every declared page that nothing links to."""
-    orphans = popularity.orphan_pages(_open(spark, links, output, on_malformed))
-    write_lines(orphans, F.col("page"), output)
+    write_orphans(count_links(spark, links, output, on_malformed), output)
 
 
 def top_linked_pages(
@@ -32,29 +32,48 @@ def top_linked_pages(
     positive_targets_only: bool = True,
 ) -> None:
     """Write the ``n`` most linked pages as ``page TAB in_links``, the most linked last."""
-    adjacency = _open(spark, links, output, on_malformed)
-    best = popularity.top_linked_pages(adjacency, n, positive_targets_only)
-    write_report(best, tab_separated("page", "in_links"), output, ["position"], at_most=n)
+    totals = count_links(spark, links, output, on_malformed)
+    write_top_pages(totals, output, n, positive_targets_only)
 
 
 def popularity_league(
     spark: SparkSession, links: str, output: str, league: str, on_malformed: OnMalformed = "fail"
 ) -> None:
     """Write the league's pages as ``page TAB rank``, the least linked first."""
-    files.require_apart(spark, output, league)
-    members = parse_league(read_lines(spark, league))
-    ranks = popularity.popularity_league(_open(spark, links, output, on_malformed), members)
+    write_league(count_links(spark, links, output, on_malformed), output, league)
+
+
+def count_links(
+    spark: SparkSession, links: str, output: str, on_malformed: OnMalformed
+) -> DataFrame:
+    """Each page's totals from text files, which may not lie in the folder ``output``."""
+    files.require_apart(spark, output, links)
+    return page_totals(parse_links(read_lines(spark, links), on_malformed=on_malformed))
+
+
+def write_orphans(totals: DataFrame, output: str) -> None:
+    """Write the pages without in-links."""
+    write_lines(popularity.orphan_pages(totals), F.col("page"), output)
+
+
+def write_top_pages(
+    totals: DataFrame, output: str, n: int, positive_targets_only: bool = True
+) -> None:
+    """Write the ``n`` pages with the most in-links."""
+    best = popularity.top_linked_pages(totals, n, positive_targets_only)
+    write_report(best, tab_separated("page", "in_links"), output, ["position"])
+
+
+def write_league(totals: DataFrame, output: str, league: str) -> None:
+    """Write the ranks of the pages listed in the text file ``league``."""
+    files.require_apart(totals.sparkSession, output, league)
+    members = parse_league(read_lines(totals.sparkSession, league))
+    ranks = popularity.popularity_league(totals, members)
     write_report(ranks, tab_separated("page", "rank"), output, ["rank", "page"])
 
 
 def prune_dead_ends(adjacency: DataFrame, output: str) -> DataFrame:
     """Write the graph without its dead ends as adjacency lines, and return when each page went."""
     removals = walks.dead_ends(adjacency)
-    line = F.expr("concat(page, ': ', array_join(cast(links AS array<string>), ' '))")
-    write_lines(walks.without_dead_ends(adjacency, removals), line, output)
+    write_lines(walks.without_dead_ends(adjacency, removals), adjacency_line(), output)
     return removals
-
-
-def _open(spark: SparkSession, links: str, output: str, on_malformed: OnMalformed) -> DataFrame:
-    files.require_apart(spark, output, links)
-    return parse_links(read_lines(spark, links), on_malformed=on_malformed)

@@ -4,20 +4,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from linemill import files
 from linemill.jobs import links as link_jobs
 from linemill.jobs import titles as title_jobs
+from linemill.sinks.workspace import Workspace
 from linemill.sources.faults import OnMalformed
 
-_TITLE_INPUTS = ("titles", "stop_words", "delimiters")
+# Each table of counts that reports share, and the arguments that it is counted from.
+_WORDS = (title_jobs.count_words, ("titles", "stop_words", "delimiters"))
+_PAGES = (link_jobs.count_links, ("links", "on_malformed"))
 
-# Each report's job, and the arguments that it takes besides its output folder.
+# Each report's table of counts, its writer, and the writer's further arguments.
 REPORTS = {
-    "word_count": (title_jobs.word_count, _TITLE_INPUTS),
-    "top_words": (title_jobs.top_words, (*_TITLE_INPUTS, "n")),
-    "top_word_stats": (title_jobs.top_word_stats, (*_TITLE_INPUTS, "n")),
-    "orphan_pages": (link_jobs.orphan_pages, ("links", "on_malformed")),
-    "top_linked_pages": (link_jobs.top_linked_pages, ("links", "on_malformed", "n")),
-    "popularity_league": (link_jobs.popularity_league, ("links", "on_malformed", "league")),
+    "word_count": (*_WORDS, title_jobs.write_counts, ()),
+    "top_words": (*_WORDS, title_jobs.write_top_words, ("n",)),
+    "top_word_stats": (*_WORDS, title_jobs.write_top_stats, ("n",)),
+    "orphan_pages": (*_PAGES, link_jobs.write_orphans, ()),
+    "top_linked_pages": (*_PAGES, link_jobs.write_top_pages, ("n",)),
+    "popularity_league": (*_PAGES, link_jobs.write_league, ("league",)),
 }
 
 
@@ -35,7 +39,8 @@ def title_and_link_reports(
 ) -> None:
     """Write all six reports, or ``only`` the named ones, each to ``output/<name>``.
 
-    The arguments are checked before anything runs, and the first job to fail ends the run.
+    The titles and the links are each read once. The arguments are checked before anything runs,
+    and the first report to fail ends the run.
     """
     given = {
         "titles": titles,
@@ -50,8 +55,20 @@ def title_and_link_reports(
     for name in names:
         if name not in REPORTS:
             raise ValueError(f"unknown report {name!r}; choose from {', '.join(REPORTS)}")
-        if missing := [argument for argument in REPORTS[name][1] if given[argument] is None]:
+        _, inputs, _, options = REPORTS[name]
+        if missing := [argument for argument in inputs + options if given[argument] is None]:
             raise ValueError(f"{name} needs {', '.join(missing)}")
-    for name in names:
-        job, arguments = REPORTS[name]
-        job(spark, output=f"{output}/{name}", **{key: given[key] for key in arguments})
+        paths = filter(None, (titles, stop_words, delimiters, links, league))
+        files.require_apart(spark, f"{output}/{name}", *paths)
+
+    work, counted = Workspace(spark, "reports"), {}
+    try:
+        for name in names:
+            count, inputs, write, options = REPORTS[name]
+            folder = f"{output}/{name}"
+            if count not in counted:
+                arguments = {key: given[key] for key in inputs}
+                counted[count] = work.save(count(spark, output=folder, **arguments))
+            write(counted[count], folder, **{key: given[key] for key in options})
+    finally:
+        work.clear()

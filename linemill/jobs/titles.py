@@ -7,6 +7,7 @@ from linemill import files
 from linemill.functions.strings import tab_separated
 from linemill.operators import words
 from linemill.sinks.outputs import write_lines, write_report
+from linemill.sinks.workspace import Workspace
 from linemill.sources.text import read_lines, split_key_value
 
 
@@ -14,44 +15,61 @@ def word_count(
     spark: SparkSession, titles: str, output: str, stop_words: str, delimiters: str
 ) -> None:
     """Write a ``word TAB count`` line for every word in the titles."""
-    counts = words.word_count(*_open(spark, titles, output, stop_words, delimiters))
-    write_lines(counts, tab_separated("word", "count"), output)
+    write_counts(count_words(spark, titles, output, stop_words, delimiters), output)
 
 
 def top_words(
     spark: SparkSession, titles: str, output: str, stop_words: str, delimiters: str, n: int = 10
 ) -> None:
     """Write the ``n`` most frequent words as ``word TAB count``, the most frequent last."""
-    best = words.top_words(*_open(spark, titles, output, stop_words, delimiters), n)
-    write_report(best, tab_separated("word", "count"), output, ["position"], at_most=n)
+    write_top_words(count_words(spark, titles, output, stop_words, delimiters), output, n)
 
 
 def top_word_stats(
     spark: SparkSession, titles: str, output: str, stop_words: str, delimiters: str, n: int = 10
 ) -> None:
     """Write the mean, sum, minimum, maximum and variance of the ``n`` greatest word counts."""
-    counts = words.word_count(*_open(spark, titles, output, stop_words, delimiters))
+    write_top_stats(count_words(spark, titles, output, stop_words, delimiters), output, n)
+
+
+def count_words(
+    spark: SparkSession, titles: str, output: str, stop_words: str, delimiters: str
+) -> DataFrame:
+    """``word, count`` from text files, none of which may lie in the folder ``output``."""
+    files.require_apart(spark, output, titles, stop_words, delimiters)
+    side_files = read_lines(spark, delimiters), read_lines(spark, stop_words)
+    return words.word_count(read_lines(spark, titles), words.Tokenizer.from_side_files(*side_files))
+
+
+def write_counts(counts: DataFrame, output: str) -> None:
+    """Write all word counts."""
+    write_lines(counts, tab_separated("word", "count"), output)
+
+
+def write_top_words(counts: DataFrame, output: str, n: int) -> None:
+    """Write the ``n`` greatest word counts."""
+    write_report(words.top_words(counts, n), tab_separated("word", "count"), output, ["position"])
+
+
+def write_top_stats(counts: DataFrame, output: str, n: int) -> None:
+    """Write the statistics of the ``n`` greatest word counts."""
     stats = words.top_count_statistics(counts, n)
-    line = tab_separated("stat", "value")
-    write_report(stats, line, output, ["position"], at_most=len(words.STATISTICS))
+    write_report(stats, tab_separated("stat", "value"), output, ["position"])
 
 
 def count_quarters(titles: DataFrame, tokenizer: words.Tokenizer, output: str) -> None:
     """Save the word counts of each ``file_date`` quarter in ``output/quarter=<first day>``.
 
-    Only the quarters that occur in ``titles`` are replaced, so one quarter can be recounted alone.
+    Exactly the quarters that occur in ``titles`` are replaced, even if they have no words, so one
+    quarter can be recounted alone.
     """
-    dated = titles.withColumn("quarter", F.trunc("file_date", "quarter"))
-    counts = words.word_count(dated, tokenizer, "quarter")
-    lines = counts.select("quarter", tab_separated("word", "count").alias("line"))
-    (
-        lines.hint("rebalance", "quarter")
-        .sortWithinPartitions("quarter", "line")
-        .write.partitionBy("quarter")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .text(output)
-    )
+    work = Workspace(titles.sparkSession, "quarters")
+    dated = titles.withColumn("quarter", F.trunc("file_date", "quarter").cast("string"))
+    counts = words.word_count(dated, tokenizer, "quarter").hint("rebalance", "quarter")
+    counts = work.save(counts.sortWithinPartitions("quarter", "word"))
+    for quarter in dated.agg(F.collect_set("quarter")).first()[0]:
+        write_counts(counts.where(F.col("quarter") == quarter), f"{output}/quarter={quarter}")
+    work.clear()
 
 
 def merge_quarters(spark: SparkSession, saved: str) -> DataFrame:
@@ -67,11 +85,3 @@ def merge_quarters(spark: SparkSession, saved: str) -> DataFrame:
             F.min("quarter").alias("first_quarter"),
         )
     )
-
-
-def _open(
-    spark: SparkSession, titles: str, output: str, stop_words: str, delimiters: str
-) -> tuple[DataFrame, words.Tokenizer]:
-    files.require_apart(spark, output, titles, stop_words, delimiters)
-    side_files = read_lines(spark, delimiters), read_lines(spark, stop_words)
-    return read_lines(spark, titles), words.Tokenizer.from_side_files(*side_files)

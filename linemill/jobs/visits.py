@@ -29,15 +29,17 @@ def sample_visits(
     fraction: float,
     seed: int | None = None,
     numbered: bool = False,
+    parts: int = 1,
 ) -> None:
     """Write a random share of the visits whose arrival and appointment are both readable.
 
-    If ``numbered``, each line starts with its id and a tab, in the input and in the output.
+    If ``numbered``, each line starts with its id and a tab, in the input and in the output. The
+    sample is one file, unless more ``parts`` are asked for.
     """
     files.require_apart(spark, output, visits)
     lines = read_numbered_lines(spark, visits) if numbered else read_lines(spark, visits)
     kept = samples.sample_lines(lines, fraction, seed)
-    write_report(kept, tab_separated(*kept.columns), output)
+    write_report(kept, tab_separated(*kept.columns), output, parts=parts)
 
 
 def hourly_punctuality(
@@ -47,7 +49,7 @@ def hourly_punctuality(
     hours = punctuality.hourly_punctuality(_open(spark, visits, output, table))
     values = (F.coalesce(name, F.lit(0)) for name in hours.columns)
     hours = _with_report_line(hours, F.format_string(_HOUR_LINE, *values), table)
-    write_report(hours, F.col("report_line"), output, ["hour"], at_most=24)
+    write_report(hours, F.col("report_line"), output, ["hour"])
 
 
 def visitor_history(
@@ -76,7 +78,7 @@ def visitor_history(
 def top_meetings(spark: SparkSession, visits: str, output: str, n: int = 10) -> None:
     """Write the ``n`` most frequent visitor and visitee pairs, the most frequent last."""
     best = visitors.top_meetings(_open(spark, visits, output), n)
-    write_report(best, tab_separated("pair", "count"), output, ["position"], at_most=n)
+    write_report(best, tab_separated("pair", "count"), output, ["position"])
 
 
 def _open(

@@ -4,28 +4,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.frames import rows_of
-from linemill.operators.graph.edges import in_links, mentions, page_totals
+from linemill.operators.graph.edges import mentions, page_totals
 from linemill.operators.ranking import top_n, with_standing
 
 
-def orphan_pages(adjacency: DataFrame) -> DataFrame:
-    """The declared pages that nothing links to. A self-link counts as a link."""
-    return in_links(adjacency).where("in_links = 0").select("page")
+def orphan_pages(totals: DataFrame) -> DataFrame:
+    """From :func:`page_totals`, the declared pages that nothing links to, not even themselves."""
+    return totals.where("in_links = 0").select("page")
 
 
 def top_linked_pages(
-    adjacency: DataFrame, n: int = 10, positive_targets_only: bool = True
+    totals: DataFrame, n: int = 10, positive_targets_only: bool = True
 ) -> DataFrame:
-    """The ``n`` pages with the most in-links: ``page, in_links, position``.
+    """From :func:`page_totals`, the ``n`` most linked pages: ``page, in_links, position``.
 
     Links to ids of 0 or below are ignored unless ``positive_targets_only`` is off, as it must be
     for named pages.
     """
-    seen = mentions(adjacency)
     if positive_targets_only:
-        seen = seen.where("page > 0 OR NOT linked")
-    counts = seen.groupBy("page").agg(F.count_if("linked").alias("in_links"))
-    return top_n(counts, "in_links", "page", n)
+        counted = F.expr("if(page > 0, in_links, 0)")
+        totals = totals.where("page > 0 OR declared").withColumn("in_links", counted)
+    return top_n(totals.select("page", "in_links"), "in_links", "page", n)
 
 
 def rank_by_in_links(counts: DataFrame) -> DataFrame:
@@ -39,12 +38,12 @@ def rank_by_in_links(counts: DataFrame) -> DataFrame:
     )
 
 
-def popularity_league(adjacency: DataFrame, league: DataFrame) -> DataFrame:
-    """Rank the league's pages among themselves by in-links from the whole graph: ``page, rank``.
+def popularity_league(totals: DataFrame, league: DataFrame) -> DataFrame:
+    """From :func:`page_totals`, the league's pages ranked among themselves: ``page, rank``.
 
     Spark filters by the league before counting if it is small enough to broadcast, else after.
     """
-    members = in_links(adjacency).join(league, "page", "semi")
+    members = totals.select("page", "in_links").join(league, "page", "semi")
     return rank_by_in_links(members).select("page", "rank")
 
 

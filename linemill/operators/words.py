@@ -60,9 +60,9 @@ def word_count(titles: DataFrame, tokenizer: Tokenizer, *by: str) -> DataFrame:
     return tokenizer.drop_stop_words(tokenizer.explode(titles, *by).groupBy("word", *by).count())
 
 
-def top_words(titles: DataFrame, tokenizer: Tokenizer, n: int = 10) -> DataFrame:
+def top_words(counts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most frequent words: ``word, count, position``."""
-    return top_n(word_count(titles, tokenizer), "count", "word", n)
+    return top_n(counts, "count", "word", n)
 
 
 def top_count_statistics(counts: DataFrame, n: int = 10) -> DataFrame:

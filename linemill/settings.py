@@ -2,12 +2,12 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SLICE_ROWS = "spark.linemill.sliceRows"
-LINES_PER_FILE = "spark.linemill.linesPerFile"
-SIFT_ABOVE_BYTES = "spark.linemill.siftAboveBytes"
+LAY_OUT_ABOVE_BYTES = "spark.linemill.layOutAboveBytes"
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,14 +35,23 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, "25000"))
 
 
-def lines_per_file(spark: SparkSession) -> int:
-    """A report of up to this many lines is one file; a longer one is written in parallel parts."""
-    return int(spark.conf.get(LINES_PER_FILE, "5000000"))
+def lay_out_above_bytes(spark: SparkSession) -> int:
+    """A folder of a stored table larger than this is laid out by key, so that it never moves."""
+    return int(spark.conf.get(LAY_OUT_ABOVE_BYTES, str(2**26)))
 
 
-def sift_above_bytes(spark: SparkSession) -> int:
-    """A stored table larger than this is worth sifting before a merge shuffles it."""
-    return int(spark.conf.get(SIFT_ABOVE_BYTES, str(2**28)))
+def in_own_session(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """The rows in a copy of their session with other settings. Frames built on them run there."""
+    spark, view = rows.sparkSession, f"linemill_{uuid4().hex}"
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**inherited, **values}.items():
+        session.conf.set(key, str(value))
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 @contextmanager

@@ -4,7 +4,6 @@ A rerun replaces its earlier result through Spark's overwrite save mode. A path
 empty nor the output folder of a Spark job is refused.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from linemill import files
-from linemill.settings import lines_per_file, overridden
+from linemill.settings import overridden
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _BYTE_ORDER_MARK = chr(0xFEFF)
@@ -53,25 +52,17 @@ def write_lines(rows: DataFrame, line: Column, path: str) -> None:
 
 
 def write_report(
-    rows: DataFrame,
-    line: Column,
-    path: str,
-    order: Sequence[str | Column] = (),
-    at_most: int | None = None,
+    rows: DataFrame, line: Column, path: str, order: Sequence[str | Column] = (), parts: int = 1
 ) -> None:
-    """Write a report as one file, in the given order.
+    """Write a report as one file, in the given order. All work before the write stays parallel.
 
-    A report longer than ``spark.linemill.linesPerFile`` is too much for one task. It is written
-    in parallel, as part files that make up the report when read in the order of their names.
-    ``at_most`` is a known bound on the number of rows; without it they are counted first.
+    One task writes that file, however long it is. A caller who expects too much for that can ask
+    for several ``parts``, which make up the report when read in the order of their names.
     """
-    if at_most is None:
-        with cached(rows):
-            write_report(rows, line, path, order, rows.count())
-        return
-    parts = max(1, math.ceil(at_most / lines_per_file(rows.sparkSession)))
+    if parts < 1:
+        raise ValueError(f"parts must be positive, but is {parts}")
     if order:
         rows = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     else:
-        rows = rows.coalesce(parts)
+        rows = rows.repartition(parts)
     write_lines(rows, line, path)

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill import files
+from linemill.operators.ordered import number_rows
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a file, folder or glob, in the column ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path).selectExpr("value AS line")
 
 
 def read_key_values(spark: SparkSession, path: str) -> DataFrame:
@@ -22,17 +25,14 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ordered_report(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of an ordered report, each with its ``position`` in its file, from 1.
-
-    A file is read whole, which is safe because report files are written with a bounded length.
-    """
-    lines = F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n"))
-    return (
-        spark.read.text(path, wholetext=True)
-        .where(F.col("value") != "")
-        .select(lines.alias("index", "line"))
-        .select("line", (F.col("index") + 1).alias("position"))
+    """The lines of an ordered report, each with its ``position`` from 1, across all its parts."""
+    place = ["file_name", "file_block_start", "row"]
+    lines = spark.read.text(path).selectExpr(
+        "value AS line", "_metadata.*", "monotonically_increasing_id() AS row", "0 AS report"
     )
+    # A report has no more lines than bytes.
+    numbered = number_rows(lines, ["report"], place, "position", files.total_bytes(spark, path))
+    return numbered.selectExpr("line", "int(position) AS position")
 
 
 def split_key_value(lines: DataFrame, key: str, value: str) -> DataFrame:

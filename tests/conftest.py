@@ -8,7 +8,7 @@ from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     session = build_session(
         "local[*]",
@@ -24,6 +24,7 @@ def spark():
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "3",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -9,13 +9,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from linemill.settings import SIFT_ABOVE_BYTES, SLICE_ROWS
+from linemill.settings import LAY_OUT_ABOVE_BYTES, SLICE_ROWS
 from linemill.sources.links import parse_links
 from linemill.sources.tables import SCHEMAS
 from linemill.sources.visits import FIELDS as VISIT_FIELDS
 
 # Settings under which six rows make a hot key and no table counts as small.
-AS_IF_LARGE = {SLICE_ROWS: 5, SIFT_ABOVE_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+AS_IF_LARGE = {SLICE_ROWS: 5, LAY_OUT_ABOVE_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -27,6 +27,8 @@ _SPARK_TYPES = {
 
 def data_dir(name: str) -> str:
     """One of the supplied data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -70,6 +72,11 @@ def assert_matches_sql(rows: list, dtypes: list, statement: str, folder: str) ->
     assert_same_rows(rows, result.fetchall())
 
 
+def explained(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def lines_frame(spark: SparkSession, lines: Iterable[str | None], first_id: int = 1) -> DataFrame:
     """Raw lines as a table, numbered in order and delivered on one day by one feed."""
     rows = [(at, date(2023, 1, 1), "front", line) for at, line in enumerate(lines, first_id)]

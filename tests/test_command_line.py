@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 
 from linemill import cli
+from linemill.jobs import links, loads, titles
+from linemill.sources.text import read_lines
 from tests.support import assert_rows, part_files, report_lines, text_file, visit_line
 
 VISITS = [
@@ -112,6 +114,18 @@ def test_the_suite_stops_at_its_first_failure(run, out):
     assert [path.parent.name for path in out.glob("*/_SUCCESS")] == ["word_count"]
 
 
+def test_the_suite_opens_each_input_once(run, monkeypatch):
+    opened = []
+    for module in (titles, links):
+        monkeypatch.setattr(
+            module, "read_lines", lambda spark, path: opened.append(path) or read_lines(spark, path)
+        )
+    command = """title_and_link_reports {out} --titles {titles} --stop-words {stop_words}
+                 --delimiters {delimiters} --links {links} --league {league}"""
+    assert run(command) == 0
+    assert len(opened) == len(set(opened)) == 5
+
+
 def test_an_output_folder_may_not_hold_the_input(run, tmp_path):
     assert run("orphan_pages {links} {tmp}") == 1
     assert (tmp_path / "links").exists()
@@ -133,7 +147,7 @@ def test_query(spark, run, out):
 def test_load_from_text(spark, run, out):
     assert run("load links {bad_links} {out} --text --strict") == 1
     assert run("load named_links {bad_links} {out} --text --strict") == 0
-    assert_rows(spark.read.parquet(str(out / "table")), [("1", ["2"]), ("2", ["one"])])
+    assert_rows(loads.read_loaded(spark, str(out)), [("1", ["2"]), ("2", ["one"])])
 
 
 def test_merge_and_export(spark, run, out):

@@ -69,3 +69,6 @@ def test_recounting_a_quarter_leaves_the_others_alone(spark, tokenizer, tmp_path
         merge_quarters(spark, str(tmp_path)),
         [("a\tb", 3, 2, winter), ("", 1, 1, winter), ('"é"', 1, 1, winter), ("new", 1, 1, spring)],
     )
+
+    count((spring, "the of"), (winter, "\ufeffalpha"))
+    assert_rows(merge_quarters(spark, str(tmp_path)), [("\ufeffalpha", 1, 1, winter)])
