@@ -28,6 +28,7 @@ from linemill.streaming import visits as visit_streams
 MERGES = {
     "links": merges.recrawled_links,
     "in_links": merges.in_link_counts,
+    "numbered_pages": merges.numbered_pages,
     "post_history": merges.post_history,
     "visits": merges.visit_corrections,
 }

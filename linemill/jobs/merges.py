@@ -1,8 +1,8 @@
 """Tables kept current by merging deliveries of raw lines (``line_id, file_date, line``).
 
 A merge reads the delivery and the stored rows that it touches, and writes only what changes. It
-takes effect at once or not at all, and deliveries may come in any order. A delivery is recognised
-by its line ids, so merging it again does nothing; different deliveries must not share lines.
+takes effect at once or not at all, and deliveries may come in any order. A store remembers the ids
+of the lines that it has merged and ignores them when they come again, whole or in part.
 """
 
 from collections.abc import Callable
@@ -11,31 +11,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.operators.graph.edges import current_lines
+from linemill.operators.ordered import number_rows
 from linemill.operators.posts import CONTENT, post_versions
-from linemill.operators.skew import join_sliced
+from linemill.operators.skew import hot_keys, join_sliced
+from linemill.sinks.outputs import write_lines
 from linemill.sinks.store import Store, Update
+from linemill.sinks.workspace import Workspace
 from linemill.sources.faults import accepted, rejected
-from linemill.sources.links import parse_links
+from linemill.sources.links import adjacency_line, parse_links
 from linemill.sources.posts import parse_posts
 from linemill.sources.visits import classify_visits
 
+_MERGED = "merged_lines"
+
 
 def merge_delivery(
     lines: DataFrame, store: str, merge: Callable[[DataFrame, Update], object]
 ) -> Store:
     """Apply one of this module's merges to the store at a path, and return the store."""
     update = Update(lines.sparkSession, store)
-    count, checksum = lines.agg(F.count("*"), F.bit_xor(F.xxhash64("line_id"))).first()
-    delivery = f"delivery-{count}-{(checksum or 0) % 2**64:016x}"
-    if not update.is_applied(delivery):
-        merge(lines, update)
-        update.commit(delivery)
+    first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    # Lines beyond the highest id so far are new without a look at the stored ids.
+    if first is not None and update.is_applied(_MERGED, first):
+        known = update.read(_MERGED).where(F.col("line_id").between(first, last))
+        lines = lines.join(known, "line_id", "anti").select(*lines.columns)
+        if lines.isEmpty():
+            return update
+    merge(lines, update)
+    update.append(_MERGED, lines.select("line_id"))
+    update.commit(None if last is None else _MERGED, last)
     return update
 
 
-def recrawled_links(lines: DataFrame, update: Update) -> DataFrame:
-    """Keep ``links``: each page's latest line and its number of crawls. Returns the new rows."""
-    return update.merge("links", current_lines(parse_links(lines)), ["page"], current_lines)
+def recrawled_links(lines: DataFrame, update: Update) -> None:
+    """Keep ``links``: each page's latest line and its number of crawls."""
+    update.merge("links", current_lines(parse_links(lines)), ["page"], current_lines)
 
 
 def in_link_counts(lines: DataFrame, update: Update) -> None:
@@ -43,17 +53,59 @@ def in_link_counts(lines: DataFrame, update: Update) -> None:
 
     A crawl takes the page's old links off the counts and adds its new ones.
     """
-    before = Store(update.spark, update.path)
-    new = recrawled_links(lines, update)
-    old = before.read_matching("links", new, ["page"])
-    added = new.selectExpr("explode(links) AS page", "1L AS in_links")
-    withdrawn = old.selectExpr("explode(links) AS page", "-1L AS in_links")
 
     def total(rows: DataFrame) -> DataFrame:
         return rows.groupBy("page").agg(F.sum("in_links").alias("in_links"))
 
-    changes = total(added.union(withdrawn)).where("in_links != 0")
-    update.merge("in_links", changes, ["page"], total, delete=F.col("in_links") == 0)
+    crawled = current_lines(parse_links(lines))
+    with update.merging("links", crawled, ["page"], current_lines) as (old, new):
+        added = new.selectExpr("explode(links) AS page", "1L AS in_links")
+        withdrawn = old.selectExpr("explode(links) AS page", "-1L AS in_links")
+        changes = total(added.union(withdrawn)).where("in_links != 0")
+        update.merge("in_links", changes, ["page"], total, delete=F.col("in_links") == 0)
+
+
+def numbered_pages(lines: DataFrame, update: Update) -> None:
+    """Keep ``names``, a lasting integer ``id`` for each named page, and the ``links`` by those ids.
+
+    New names continue the numbers in order of their first ``file_date``, then by name. Each
+    delivery's translated lines are also written as adjacency text under ``text/`` in the store.
+    """
+    work = Workspace(update.spark, "numbering")
+    pieces = parse_links(lines, named=True).selectExpr(
+        "line_id", "file_date", "posexplode(array_prepend(links, page)) AS (at, name)"
+    )
+    seen, totals = work.save_measured(
+        pieces.groupBy("name").agg(
+            F.min("file_date").alias("day"), F.min("line_id").alias("line_id"), F.count("*").alias("uses")
+        ),
+        names=F.count("*"),
+        uses=F.max("uses"),
+        first_line=F.min("line_id"),
+    )
+    known = update.read_matching("names", seen.selectExpr("name", "0L AS id"), ["name"])
+    taken = update.read("name_count").first()[0] if "name_count" in update else 0
+    looked_up = work.save(seen.join(known, "name", "left"))
+    unknown = looked_up.where("id IS NULL").withColumn("whole", F.lit(0))
+    new = number_rows(unknown, ["whole"], ["day", "name"], "number", totals["names"])
+    new = update.append("names", new.selectExpr("name", f"number + {taken} AS id"), by=["name"])
+    update.replace("name_count", new.selectExpr(f"count(*) + {taken} AS names"))
+
+    ids = looked_up.where("id IS NOT NULL").select("name", "id").union(new)
+    hot = hot_keys(seen, ["name"], "uses")
+    translated = update.append(
+        "links",
+        join_sliced(pieces, ids, ["name"], "line_id", hot=hot, largest=totals["uses"] or 0)
+        .groupBy("line_id")
+        .agg(
+            F.expr("max(if(at = 0, name, null)) AS name"),
+            F.expr("sort_array(collect_list(struct(at, id))).id AS ids"),
+        )
+        .selectExpr("line_id", "name", "ids[0] AS page", "slice(ids, 2, size(ids)) AS links"),
+    )
+    if totals["names"]:
+        write_lines(translated, adjacency_line(), f"{update.path}/text/from={totals['first_line']}")
+    work.clear()
 
 
 def post_history(lines: DataFrame, update: Update) -> None:
@@ -66,10 +118,9 @@ def post_history(lines: DataFrame, update: Update) -> None:
         .where("id IS NOT NULL")
         .select("id", "line_id", "file_date", F.struct(*CONTENT).alias("content"))
     )
-    earlier = update.read("lines", like=delivered)
-    delivered = update.append("lines", delivered)
-    earlier = update.sift("lines", earlier, delivered, ["id"])
-    touched = join_sliced(earlier, delivered.select("id").distinct(), ["id"], spread_by="line_id")
+    before = Store(update.spark, update.path)
+    delivered = update.append("lines", delivered, by=["id"])
+    touched = before.read_matching("lines", delivered, ["id"])
     # A version that was closed before the delivery's first line cannot have changed.
     first_line = delivered.agg(F.min("line_id")).scalar()
     changed = post_versions(touched.unionByName(delivered)).where(

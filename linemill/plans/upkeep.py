@@ -59,6 +59,13 @@ def refresh_in_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.in_link_gains(before.read("in_links"), after.read("in_links"))
 
 
+def number_named_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named graph rewritten with lasting integer ids, which each delivery adds to."""
+    data = DataFolder(spark, data_dir)
+    deliveries = data.deliveries("named_link_lines")
+    return _merge(deliveries, data.new_path("numbering"), merges.numbered_pages).read("links")
+
+
 def merge_post_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every post and the period in which it held, kept by merging edits."""
     data = DataFolder(spark, data_dir)

@@ -3,10 +3,16 @@
 An update writes only the rows that change, into new folders, and then publishes a numbered
 manifest naming the folders that make up each table. Until then readers see the previous state, so
 a stop does no harm, and tables changed by one update always agree. There is one writer at a time.
+
+A table has few folders, and the large ones are Spark bucketed tables on the columns that it is
+looked up by. A lookup reads only the buckets of its own keys, and those keys are all that it moves.
 """
 
 import json
-from collections.abc import Callable, Sequence
+import math
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from uuid import uuid4
 
@@ -15,14 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linemill import files
-from linemill.settings import sift_above_bytes
+from linemill.settings import lay_out_above_bytes
+from linemill.sinks.buckets import MAX_BUCKETS, Buckets
 from linemill.sinks.outputs import cached
 
-# The folders of a keyed table are merged once it has this many, to keep reads cheap.
+# The latest folders of a table are merged once it has this many, to keep reads cheap.
 COMPACT_AT = 8
 
-# Bounds the broadcast with which a table is sifted to 80 MB of hashes.
-MAX_SIFT_KEYS = 10_000_000
+BUCKET_BYTES = 2**27
 
 
 class Store:
@@ -31,11 +37,9 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        names = files.list_names(spark, f"{path}/_manifests")
-        latest = max((name for name in names if name.endswith(".json")), default=None)
         self._manifest = {"number": 0, "applied": {}, "tables": {}}
-        if latest:
-            self._manifest = json.loads(files.read_note(spark, f"{path}/_manifests/{latest}"))
+        if latest := self._latest_number():
+            self._manifest = json.loads(files.read_note(spark, self._manifest_path(latest)))
 
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
@@ -44,11 +48,11 @@ class Store:
         """The current rows of a table. A missing table is empty if ``like`` gives its columns."""
         if like is not None and name not in self:
             return like.limit(0)
-        keys, (first, *changes) = self._layers(name)
-        if changes:
-            changed = _newest(reduce(DataFrame.union, changes), keys)
-            first = first.join(changed, keys, "anti").unionByName(changed)
-        return self._visible(name, first)
+        keys, (first, *changes) = self._table(name)["keys"], self._layers(name)
+        if keys and changes:
+            changes = [_newest(reduce(DataFrame.union, changes), keys)]
+            first = first.join(changes[0], keys, "anti")
+        return self._visible(name, reduce(DataFrame.unionByName, changes, first))
 
     def read_matching(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that agree on the columns ``on`` with any of ``rows``.
@@ -57,21 +61,18 @@ class Store:
         """
         if name not in self:
             return rows.limit(0)
-        keys, layers = self._layers(name)
-        stored = self.sift(name, reduce(DataFrame.union, layers), rows, on)
-        stored = stored.join(rows.select(*on), list(on), "semi")
-        return self._visible(name, _newest(stored, keys) if len(layers) > 1 else stored)
-
-    def sift(self, name: str, stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Spare a large table the shuffle of ``stored`` rows that none of ``rows`` can match.
-
-        A real join must follow: hashes may collide, and with too many ``rows`` nothing is sifted.
-        """
-        size = files.total_bytes(self.spark, f"{self.path}/{name}") if name in self else 0
-        if size <= sift_above_bytes(self.spark) or rows.count() > MAX_SIFT_KEYS:
-            return stored
-        hashes = F.broadcast(rows.select(F.xxhash64(*on).alias("_hash")).distinct())
-        return stored.join(hashes, F.xxhash64(*on) == F.col("_hash"), "semi")
+        table, wanted = self._table(name), rows.select(*on)
+        matches, loose = [], []
+        for folder, layer in zip(table["folders"], self._layers(name)):
+            if (buckets := self._buckets(name, folder)) and buckets.by == list(on):
+                matches.append(buckets.matching(layer, wanted))
+            else:
+                loose.append(layer)
+        if loose:
+            matches.append(reduce(DataFrame.union, loose).join(wanted, list(on), "semi"))
+        stored = reduce(DataFrame.unionByName, matches)
+        has_versions = table["keys"] and len(table["folders"]) > 1
+        return self._visible(name, _newest(stored, table["keys"]) if has_versions else stored)
 
     def superseded(self) -> list[str]:
         """Folders of past updates that are no longer in use, for a retention policy to expire."""
@@ -82,20 +83,45 @@ class Store:
             if folder not in table["folders"] and int(folder[:8]) <= self._manifest["number"]
         ]
 
-    def _layers(self, name: str) -> tuple[list[str], list[DataFrame]]:
-        """A table's keys and its folders, oldest first. Without keys all folders are one layer."""
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number:012d}.json"
+
+    def _latest_number(self) -> int:
+        """Manifests are numbered from 1 without gaps, so the last is found without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def _table(self, name: str) -> dict:
         if name not in self:
             raise LookupError(f"{self.path} holds no table {name!r}")
-        table = self._manifest["tables"][name]
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        paths = [f"{self.path}/{name}/{folder}" for folder in table["folders"]]
-        if not table["keys"]:
-            return [], [reader.parquet(*paths)]
-        layers = enumerate(map(reader.parquet, paths))
-        return table["keys"], [rows.withColumn("_layer", F.lit(n)) for n, rows in layers]
+        return self._manifest["tables"][name]
+
+    def _buckets(self, name: str, folder: str) -> Buckets | None:
+        """A bucketed folder's name ends in its number of buckets."""
+        table, count = self._table(name), folder.partition("-in-")[2]
+        return Buckets(table["by"], table["within"], int(count)) if count else None
+
+    def _read_folder(self, name: str, folder: str) -> DataFrame:
+        schema, path = StructType.fromJson(self._table(name)["schema"]), f"{self.path}/{name}/{folder}"
+        if buckets := self._buckets(name, folder):
+            return buckets.read(self.spark, path, schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _layers(self, name: str) -> list[DataFrame]:
+        """A table's folders, oldest first."""
+        return [
+            self._read_folder(name, folder).withColumn("_layer", F.lit(number))
+            for number, folder in enumerate(self._table(name)["folders"])
+        ]
 
     def _visible(self, name: str, rows: DataFrame) -> DataFrame:
-        columns = [field["name"] for field in self._manifest["tables"][name]["schema"]["fields"]]
+        columns = [field["name"] for field in self._table(name)["schema"]["fields"]]
         rows = rows.select(*columns)
         return rows.where("NOT _deleted").drop("_deleted") if "_deleted" in columns else rows
 
@@ -106,25 +132,33 @@ def _newest(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class Update(Store):
-    """A store with pending changes. Each writer method returns the rows as written."""
+    """A store with pending changes. Each writer method returns the rows as written.
+
+    ``by`` names the columns that a table is looked up by, and must be the same in every update.
+    """
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(name, rows, [], on_top_of=[])
+        self._manifest["tables"].pop(name, None)
+        return self.append(name, rows)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without a key."""
-        return self._write(name, rows, [], on_top_of=self._folders(name))
+    def append(
+        self, name: str, rows: DataFrame, by: Sequence[str] = (), within: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add rows to a table without a key. Large folders are partitioned on ``within``."""
+        return self._add(name, rows, keys=[], by=list(by), within=list(within))
 
     def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], delete: Column | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        delete: Column | None = None,
+        by: Sequence[str] = (),
     ) -> DataFrame:
         """Insert or replace one row per key, and remove the keys of rows where ``delete`` holds."""
         rows = rows.withColumn("_deleted", F.lit(delete).eqNullSafe(True))
-        written = self._write(name, rows, list(keys), on_top_of=self._folders(name))
-        if len(self._folders(name)) >= COMPACT_AT:
-            self._compact(name)
-        return written.drop("_deleted")
+        return self._add(name, rows, keys=list(keys), by=list(by or keys), within=[]).drop("_deleted")
 
     def merge(
         self,
@@ -141,34 +175,69 @@ class Update(Store):
             stored = self.read_matching(name, rows, keys)
             return self.upsert(name, combine(stored.unionByName(rows)), keys, delete)
 
+    @contextmanager
+    def merging(
+        self, name: str, rows: DataFrame, keys: Sequence[str], combine: Callable
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Like :meth:`merge`, but gives the touched rows both as they were and as they are now."""
+        if name not in self:
+            yield rows.limit(0), self.upsert(name, rows, keys)
+            return
+        with cached(rows), cached(self.read_matching(name, rows, keys)) as stored:
+            yield stored, self.upsert(name, combine(stored.unionByName(rows)), keys)
+
     def is_applied(self, source: str, batch: int = 0) -> bool:
         """Whether this batch of the source, or a later one, has been committed."""
-        return self._manifest["applied"].get(source, -1) >= batch
+        return self._manifest["applied"].get(source, -math.inf) >= batch
 
     def commit(self, source: str | None = None, batch: int = 0) -> None:
         """Make all changes visible at once, and record which batch of which source they are."""
         self._manifest["number"] += 1
-        if source is not None:
+        if source is not None and not self.is_applied(source, batch):
             self._manifest["applied"][source] = batch
-        manifest = f"{self.path}/_manifests/{self._manifest['number']:012d}.json"
+        manifest = self._manifest_path(self._manifest["number"])
         files.publish_note(self.spark, manifest, json.dumps(self._manifest))
 
+    def _add(self, name: str, rows: DataFrame, **layout: list[str]) -> DataFrame:
+        folders = self._table(name)["folders"] if name in self else []
+        self._manifest["tables"][name] = {**layout, "schema": rows.schema.jsonValue(), "folders": folders}
+        folders.append(self._write_folder(name, rows))
+        written = self._read_folder(name, folders[-1])
+        if len(folders) >= COMPACT_AT:
+            self._compact(name)
+        return written
+
     def _compact(self, name: str) -> None:
-        """Merge the changes with each other and, once they are half its size, with the base."""
-        folders = self._folders(name)
-        base, *later = (files.total_bytes(self.spark, f"{self.path}/{name}/{f}") for f in folders)
-        kept = 1 if 2 * sum(later) < base else 0
-        keys, layers = self._layers(name)
-        merged = _newest(reduce(DataFrame.union, layers[kept:]), keys).select(*layers[0].columns)
-        merged = merged if kept else merged.where("NOT _deleted")
-        self._write(name, merged.drop("_layer"), keys, on_top_of=folders[:kept])
-
-    def _write(self, name: str, rows: DataFrame, keys: list[str], on_top_of: list) -> DataFrame:
-        folder = f"{self._manifest['number'] + 1:08d}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{name}/{folder}")
-        table = {"keys": keys, "schema": rows.schema.jsonValue(), "folders": [*on_top_of, folder]}
-        self._manifest["tables"][name] = table
-        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}/{folder}")
-
-    def _folders(self, name: str) -> list[str]:
-        return self._manifest["tables"][name]["folders"] if name in self else []
+        """Merge the latest folders, leaving each older one that has twice the size of all after it."""
+        keys, folders = self._table(name)["keys"], self._table(name)["folders"]
+        sizes = [files.total_bytes(self.spark, f"{self.path}/{name}/{each}") for each in folders]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > 2 * sum(sizes[kept + 1 :]):
+            kept += 1
+        layers = self._layers(name)[kept:]
+        merged = reduce(DataFrame.union, layers)
+        if keys:
+            merged = _newest(merged, keys).select(*layers[0].columns)
+            merged = merged if kept else merged.where("NOT _deleted")
+        else:
+            merged = merged.hint("rebalance")
+        folders[kept:] = [self._write_folder(name, merged.drop("_layer"))]
+
+    def _write_folder(self, name: str, rows: DataFrame) -> str:
+        """Write rows to a new folder and, if they prove large, once more in buckets."""
+        table, folder = self._table(name), f"{self._manifest['number'] + 1:08d}-{uuid4().hex[:12]}"
+        draft = f"{self.path}/{name}/{folder}"
+        rows.write.parquet(draft)
+        size = files.total_bytes(self.spark, draft) if table["by"] else 0
+        if size <= lay_out_above_bytes(self.spark):
+            return folder
+        rows = self._read_folder(name, folder)
+        if table["within"]:
+            largest = rows.groupBy(*table["within"]).count().selectExpr("max(count) / sum(count)")
+            size *= largest.first()[0] or 0
+        folder += f"-in-{min(MAX_BUCKETS, 1 + math.ceil(size / BUCKET_BYTES))}"
+        self._buckets(name, folder).write(rows, f"{self.path}/{name}/{folder}")
+        # The first copy was made just above, and no manifest has ever named it.
+        system, location = files.locate(self.spark, draft)
+        system.delete(location, True)
+        return folder

@@ -1,6 +1,6 @@
 """Adjacency lines (``page: target target ...``) and league lists."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.frames import computed_once
@@ -20,7 +20,7 @@ def classify_links(lines: DataFrame, named: bool = False) -> DataFrame:
     Lines are cut at colons and spaces. Ids are 64-bit integers, or any text if ``named``.
     """
     ids = _PIECES if named else f"try_cast({_PIECES} AS array<bigint>)"
-    reason = F.when(F.expr("ids IS NULL OR size(ids) = 0"), EMPTY)
+    reason = F.when(F.expr("line IS NULL OR line = ''"), EMPTY).when(F.size("ids") == 0, "no_page")
     if not named:
         reason = reason.when(F.expr(_HAS_BAD_ID), "bad_id")
     return computed_once(lines.withColumn("ids", F.expr(ids)), "ids").select(
@@ -38,6 +38,11 @@ def parse_links(
     return accepted(classify_links(lines, named), on_malformed).drop("line")
 
 
+def adjacency_line() -> Column:
+    """``page`` and ``links`` as a line that :func:`parse_links` reads."""
+    return F.expr("concat(page, ': ', array_join(cast(links AS array<string>), ' '))")
+
+
 def parse_league(lines: DataFrame) -> DataFrame:
     """The ``page`` of each line that is an integer. Repeats stay, and have no effect anywhere."""
     return lines.select(as_integer("line").alias("page")).where(F.col("page").isNotNull())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linemill.operators import posts
 from linemill.sinks.outputs import cached
-from linemill.sinks.store import Store, Update
+from linemill.sinks.store import Update
 from linemill.sources.posts import parse_posts
 from linemill.streaming.runtime import RESULT, StreamingJob
 
@@ -18,12 +18,11 @@ def tag_answer_stats(lines: DataFrame, folder: str, every: str | None = None) ->
     """
 
     def apply(batch: DataFrame, update: Update) -> None:
-        before = Store(update.spark, update.path)
-        new = update.merge("cases", posts.cases(batch), ["id"], posts.merge_cases)
-        old = before.read_matching("cases", new, ["id"])
-        moves = posts.sum_tag_tallies(posts.tag_tallies(new).union(posts.tag_tallies(old, sign=-1)))
         emptied = F.expr("solved + unsolved = 0")
-        totals = update.merge("totals", moves, ["tag"], posts.sum_tag_tallies, delete=emptied)
+        with update.merging("cases", posts.cases(batch), ["id"], posts.merge_cases) as (old, new):
+            moves = posts.tag_tallies(new).union(posts.tag_tallies(old, sign=-1))
+            moves = posts.sum_tag_tallies(moves)
+            totals = update.merge("totals", moves, ["tag"], posts.sum_tag_tallies, delete=emptied)
         update.upsert(RESULT, posts.tag_report(totals), ["tag"], delete=emptied)
 
     job = StreamingJob(lines.sparkSession, folder, every)
@@ -60,7 +59,7 @@ def unanswered_questions(
             alerted = update.read_matching(RESULT, unanswered, ["id"])
             untouched = update.read("open", like=unanswered).join(changed, "id", "anti")
             with cached(untouched.union(unanswered.join(alerted, "id", "anti"))) as waiting:
-                update.append(RESULT, waiting.where(deadline < today))
+                update.append(RESULT, waiting.where(deadline < today), by=["id"])
                 update.replace("open", waiting.where(deadline >= today))
 
     return StreamingJob(lines.sparkSession, folder, every).update_tables(cases, "update", apply)

@@ -36,9 +36,10 @@ def ingest(lines: DataFrame, folder: str, every: str | None = None) -> Streaming
             if RESULT in update:
                 months = usable.agg(F.collect_set(F.col("appt_month").cast("string"))).first()[0]
                 in_batch = F.col("appt_month").isin([F.lit(day).cast("date") for day in months])
-                seen = update.sift(RESULT, update.read(RESULT).where(in_batch), usable, ["line"])
+                seen = update.read_matching(RESULT, usable, ["line"]).where(in_batch)
                 new = new.join(seen, "line", "anti")
-            update.append(RESULT, new.select("line", "file_date", *typed))
+            new = new.select("line", "file_date", *typed)
+            update.append(RESULT, new, by=["line"], within=["appt_month"])
 
     job = StreamingJob(lines.sparkSession, folder, every)
     return job.update_tables(classified, "append", apply)
@@ -106,7 +107,7 @@ def visitor_sessions(lines: DataFrame, folder: str, every: str | None = None) ->
             # Any change to a session adds visits to it, or leaves no session with its start.
             changes = new.join(old.select(*key, F.col("visits").alias("had")), key, "full")
             changes = changes.where("NOT visits <=> had").drop("had")
-            update.upsert(RESULT, changes, key, delete=F.col("visits").isNull())
+            update.upsert(RESULT, changes, key, delete=F.col("visits").isNull(), by=["visitor"])
 
     appointments = parse_visits(lines).select("visitor", "appt_ts")
     job = StreamingJob(lines.sparkSession, folder, every)

@@ -80,7 +80,7 @@ def test_link_lines(spark):
     lines = [" 07 : 2  -1:2", "6:", "1: x", "1: 2\t", f"1: 0 {2**63}", "1: +", " : ", None]
     classified = classify_links(lines_frame(spark, lines)).orderBy("line_id")
     reasons = [row.reason for row in classified.collect()]
-    assert reasons == [None] * 2 + ["bad_id"] * 4 + ["empty"] * 2
+    assert reasons == [None] * 2 + ["bad_id"] * 4 + ["no_page", "empty"]
     parsed = parse_links(lines_frame(spark, lines)).select("page", "links")
     assert_rows(parsed, [(7, [2, -1, 2]), (6, [])])
 
@@ -94,6 +94,8 @@ def test_failing_on_malformed_lines_still_skips_empty_ones(spark):
     assert parse_links(lines_frame(spark, ["1: 2", "", None]), on_malformed="fail").count() == 1
     with pytest.raises(SparkRuntimeException, match="1: two"):
         parse_links(lines_frame(spark, ["1: 2", "1: two"]), on_malformed="fail").count()
+    with pytest.raises(SparkRuntimeException, match="no_page"):
+        parse_links(lines_frame(spark, [":"]), on_malformed="fail").count()
 
 
 def test_league_keeps_integers_only(spark):

@@ -1,25 +1,48 @@
 """Reports, scratch tables and stores."""
 
+import re
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.settings import LINES_PER_FILE, overridden
+from linemill.plans import reports
+from linemill.settings import overridden
 from linemill.sinks import store
 from linemill.sinks.outputs import write_lines, write_report
 from linemill.sinks.store import Store, Update
 from linemill.sinks.workspace import Workspace, shared_folder
-from linemill.sources.text import read_lines
-from tests.support import assert_rows, lines_frame, part_files, report_lines
+from linemill.sources.text import read_lines, read_ordered_report
+from tests import awkward
+from tests.support import AS_IF_LARGE, assert_rows, explained, lines_frame, part_files, report_lines
 
 
-def test_a_long_report_is_ordered_across_part_files(spark, tmp_path):
-    with overridden(spark, {LINES_PER_FILE: 40}):
-        write_report(spark.range(100), F.col("id"), str(tmp_path), [F.desc("id")])
+@pytest.mark.parametrize("order", [[], ["id"]])
+def test_a_report_is_one_file_however_long(spark, tmp_path, order):
+    write_report(spark.range(5_000_001), F.lit(""), str(tmp_path), order)
+    assert [part.stat().st_size for part in part_files(tmp_path)] == [5_000_001]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_positions_run_across_the_parts_that_a_caller_asks_for(spark, tmp_path, settings):
+    with overridden(spark, settings):
+        write_report(spark.range(100), F.col("id"), str(tmp_path), [F.desc("id")], parts=3)
+        expected = [(str(100 - position), position) for position in range(1, 101)]
+        assert_rows(read_ordered_report(spark, str(tmp_path)), expected)
     assert len(part_files(tmp_path)) == 3
-    assert report_lines(tmp_path) == [str(n) for n in reversed(range(100))]
+    assert report_lines(tmp_path) == [line for line, _ in expected]
+
+
+def test_a_top_report_may_start_with_a_byte_order_mark(spark, tmp_path):
+    day, word = date(2023, 1, 1), "\ufeffalpha"
+    tables = {"title_lines": [("1", day, word)], "visit_lines": [(1, day, "front", word)]}
+    folder = awkward.write_folder(tmp_path, tables)
+    assert_rows(reports.top_words(spark, folder), [(word, 1, 1)])
+    assert_rows(reports.top_meetings(spark, folder), [(f"{word}  ;  ", 1, 1)])
+    suite = reports.title_and_link_reports(spark, folder).where("report != 'top_word_stats'")
+    assert_rows(suite.select("line"), [(f"{word}\t1",)] * 2)
 
 
 def test_a_line_may_start_with_a_byte_order_mark(spark, tmp_path):
@@ -54,6 +77,7 @@ def pairs(spark, *rows):
     return spark.createDataFrame(rows, "key string, value int")
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("compact_at", [8, 3])
 def test_the_latest_upsert_wins(spark, tmp_path, monkeypatch, compact_at):
     monkeypatch.setattr(store, "COMPACT_AT", compact_at)
@@ -79,13 +103,32 @@ def test_small_changes_are_compacted_without_rewriting_the_base(spark, tmp_path,
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("max_keys, left", [(2, 2), (1, 100)])
-def test_a_large_table_is_sifted_only_by_few_keys(spark, tmp_path, monkeypatch, max_keys, left):
-    monkeypatch.setattr(store, "MAX_SIFT_KEYS", max_keys)
-    update, wanted = Update(spark, str(tmp_path)), spark.range(2)
-    stored = update.append("t", spark.range(100))
-    assert update.sift("t", stored, wanted, ["id"]).count() == left
-    assert_rows(update.read_matching("t", wanted, ["id"]), [(0,), (1,)])
+def test_a_lookup_reads_only_its_buckets_and_moves_only_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "BUCKET_BYTES", 10_000)
+    update = Update(spark, str(tmp_path))
+    stored = update.upsert("t", spark.range(10_000).withColumn("value", -F.col("id")), ["id"])
+    [(needed,)] = stored.where("id = 7").select(F.input_file_name()).collect()
+    others = set(stored.inputFiles()) - {needed}
+    assert len(others) > 3
+    for other in others:
+        # Damage made up for the test: reading this file would now fail.
+        Path(other.removeprefix("file://")).write_bytes(b"damaged")
+
+    matching = update.read_matching("t", spark.range(7, 8), ["id"])
+    assert_rows(matching, [(7, -7)])
+    final_plan = explained(matching).partition("== Initial Plan ==")[0]
+    assert "Exchange" not in re.search(r"Join.*?FileScan", final_plan, re.DOTALL)[0]
+
+
+def test_an_append_only_table_keeps_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AT", 3)
+    for number in range(6):
+        update = Update(spark, str(tmp_path))
+        update.append("log", spark.range(number, number + 1))
+        update.commit()
+    log = Store(spark, str(tmp_path)).read("log")
+    assert_rows(log, zip(range(6)))
+    assert len({Path(file).parent for file in log.inputFiles()}) < 3
 
 
 def test_changes_appear_together_or_not_at_all(spark, tmp_path):

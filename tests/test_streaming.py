@@ -74,6 +74,19 @@ def test_a_line_is_ingested_once_however_late_its_copy(spark, tmp_path):
     assert_rows(quarantine.select("reason"), [("no_appointment",)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_ingest_does_not_read_the_months_that_a_batch_lacks(spark, tmp_path):
+    feed = Feed(spark, tmp_path, visits.ingest)
+    january, may = ([visit_line(appt_ts=f"{m}/{d}/2023 9:00") for d in range(1, 9)] for m in (1, 5))
+    feed.deliver(1, *january, *may[:6])
+    untouched = list(tmp_path.rglob("appt_month=2023-01-01/*.parquet"))
+    assert untouched
+    for file in untouched:
+        # Damage made up for the test: reading this file would now fail.
+        file.write_bytes(b"damaged")
+    assert_rows(feed.deliver(2, *may).where("appt_month = '2023-05-01'").select("line"), zip(may))
+
+
 def test_closed_days_keep_their_counts_but_no_state(spark, tmp_path):
     feed = Feed(spark, tmp_path, visits.daily_visits)
     first, mistyped = visit_line(appt_ts="1/1/2023 9:00"), visit_line(appt_ts="1/1/2033 9:00")

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from linemill.jobs import loads, merges
 from linemill.sinks.store import Store, Update
+from linemill.sources.links import parse_links
+from linemill.sources.text import read_lines
 from tests.support import assert_rows, lines_frame, visit_line
 
 
 @pytest.mark.parametrize(
     "load, good, bad",
     [
-        (loads.load_links, ["1: 2", "1: 2"], {"1: x": "bad_id", " ": "empty", None: "empty"}),
+        (loads.load_links, ["1: 2", "1: 2"], {"1: x": "bad_id", " ": "no_page", None: "empty"}),
         (loads.load_posts, ["1,1,,,0,Go", "5"], {"type,id": "bad_type", "": "empty"}),
         (loads.load_visits, [visit_line(), "short"], {"": "empty", None: "empty"}),
     ],
@@ -22,8 +24,9 @@ def test_table_and_quarantine_add_up_to_the_input(spark, tmp_path, load, good, b
     load(lines_frame(spark, [*bad, *good], first_id=100), str(tmp_path))
     table = load(lines_frame(spark, [*good, *bad]), str(tmp_path))
     assert_rows(table.select("line_id"), [(1,), (2,)])
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantine = loads.read_quarantine(spark, str(tmp_path))
     assert_rows(quarantine.select("line", "reason"), bad.items())
+    assert [path.parent for path in tmp_path.rglob("_SUCCESS")] == [tmp_path]
 
 
 @pytest.mark.parametrize("load, line", [(loads.load_links, "1: x"), (loads.load_posts, "1,x,,,0,")])
@@ -62,6 +65,22 @@ def test_links_and_counts_agree_through_repeats_stops_and_late_lines(
     assert_rows(tables.read("in_links"), [(3, 1)])
 
 
+def test_lines_that_come_again_in_another_delivery_count_once(deliver):
+    deliver(merges.recrawled_links, 10, "1: 2", "3: 4")
+    deliver(merges.recrawled_links, 11, "3: 4")
+    tables = deliver(merges.recrawled_links, 11, "3: 4", "1: 5")
+    assert_rows(tables.read("links").select("page", "links", "crawls"), [(1, [5], 2), (3, [4], 1)])
+
+
+def test_page_numbers_last_and_the_link_jobs_can_read_them(spark, tmp_path, deliver):
+    deliver(merges.numbered_pages, 1, "b: a a B", "c:")
+    deliver(merges.numbered_pages, 5, "A: c z")
+    names = deliver(merges.numbered_pages, 5, "A: c z").read("names")
+    assert_rows(names, zip("BabcAz", range(1, 7)))
+    translated = parse_links(read_lines(spark, str(tmp_path / "text")), on_malformed="fail")
+    assert_rows(translated, [(3, [2, 2, 1]), (4, []), (5, [4, 6])])
+
+
 def test_a_late_edit_splits_a_version(deliver):
     deliver(merges.post_history, 1, "1,5,,,0,Go")
     assert deliver(merges.post_history, 9, "1,5,,,00,Go").read("history").count() == 1
