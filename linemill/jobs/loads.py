@@ -1,14 +1,15 @@
 """Raw lines loaded into a typed table, with every other line set aside in a quarantine.
 
-Each load writes ``output/table`` and ``output/quarantine``, which together hold every input row,
-and returns the table as read back. A ``strict`` load that meets a malformed line writes nothing.
+A load is one pass and one write, so its two parts, ``output/part=table`` and
+``output/part=quarantine``, appear together and always add up to the input. It returns the table as
+read back. A ``strict`` load first looks for a malformed line, and writes nothing if there is one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.sinks.outputs import write_table
-from linemill.sources.faults import EMPTY, accepted, rejected
+from linemill.sinks.outputs import replacing
+from linemill.sources.faults import EMPTY
 from linemill.sources.links import classify_links
 from linemill.sources.posts import classify_posts
 from linemill.sources.visits import classify_visits
@@ -36,12 +37,32 @@ def load_visits(lines: DataFrame, output: str) -> DataFrame:
     return _load(lines, classified, output, strict=False, keep_line=True)
 
 
+def read_loaded(spark: SparkSession, output: str) -> DataFrame:
+    """The typed table of a load."""
+    return _table_of(spark.read.parquet(output))
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that a load set aside, as they came in, with their ``reason``."""
+    return spark.read.parquet(output).where("part = 'quarantine'").select("rejected.*")
+
+
+def _table_of(load: DataFrame) -> DataFrame:
+    return load.where("part = 'table'").drop("part", "rejected")
+
+
 def _load(
     lines: DataFrame, classified: DataFrame, output: str, strict: bool, keep_line: bool = False
 ) -> DataFrame:
-    set_aside = rejected(classified, lines.columns)
-    if strict and (bad := set_aside.where(F.col("reason") != EMPTY).first()):
+    malformed = classified.where(F.col("reason") != EMPTY).select("reason", "line")
+    if strict and (bad := malformed.first()):
         raise MalformedInput(f"malformed line ({bad.reason}): {bad.line}")
-    write_table(set_aside, f"{output}/quarantine")
-    typed = accepted(classified)
-    return write_table(typed if keep_line else typed.drop("line"), f"{output}/table")
+    is_typed = F.col("reason").isNull()
+    left_out = {"reason"} if keep_line else {"reason", "line"}
+    both = classified.select(
+        *(name for name in classified.columns if name not in left_out),
+        F.when(~is_typed, F.struct(*lines.columns, "reason")).alias("rejected"),
+        F.when(is_typed, "table").otherwise("quarantine").alias("part"),
+    )
+    replacing(both, output).partitionBy("part").parquet(output)
+    return _table_of(lines.sparkSession.read.schema(both.schema).parquet(output))

@@ -11,6 +11,8 @@ from linemill.sources.links import classify_links
 from linemill.sources.posts import classify_posts
 from linemill.sources.visits import FIELDS, with_visit_fields
 
+_DIGEST_BYTES = 16
+
 _EMPTY = "WHEN line IS NULL OR line = '' THEN 'empty'"
 _PARSED_STATUS = f"CASE {_EMPTY} WHEN reason IS NOT NULL THEN 'malformed' ELSE 'ok' END"
 _VISIT_STATUS = f"""
@@ -46,15 +48,15 @@ def audit_lines(
 ) -> DataFrame:
     """Per delivery month and status, the ``lines`` and how many of them repeat an earlier text.
 
-    Copies of a text are counted before the shuffle, and parsed once per month.
+    Lines are rated in the scan and only their digests are shuffled, with copies already counted.
     """
-    monthly = lines.groupBy("line", month_of("file_date").alias("month")).agg(
-        F.count("*").alias("lines"), F.min("line_id").alias("first_line_id")
-    )
-    # A text has one row per month here, and its digest stands in for it in the second shuffle.
-    rated = with_status(monthly).select(
-        "month", "status", "lines", "first_line_id", F.unhex(F.sha2("line", 256)).alias("text")
+    digest = F.unhex(F.sha2("line", 256)).substr(1, _DIGEST_BYTES).alias("text")
+    rated = (
+        with_status(lines)
+        .groupBy(digest, month_of("file_date").alias("month"), "status")
+        .agg(F.count("*").alias("lines"), F.min("line_id").alias("first_line_id"))
     )
+    # A text has at most one row per month here.
     is_original = F.col("first_line_id") == F.min("first_line_id").over(Window.partitionBy("text"))
     repeats = F.when(F.col("text").isNull(), 0).otherwise(F.col("lines") - is_original.cast("int"))
     return (
