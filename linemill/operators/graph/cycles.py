@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linemill.operators.graph.components import name_groups
 from linemill.operators.graph.edges import edges_and_loops
-from linemill.operators.graph.iteration import PinnedRows, pinned, until_settled
+from linemill.operators.graph.iteration import advance_frontier
 from linemill.operators.skew import join_sliced
 from linemill.sinks.workspace import Workspace
 
@@ -24,8 +24,7 @@ def bow_tie(adjacency: DataFrame) -> DataFrame:
 
     core = components.orderBy(F.desc("component_size"), "component", "page").limit(1)
     if core.join(around.where("above = below"), "page").isEmpty():
-        with pinned(_link_ends(graph), "page", "other", work) as ends:
-            around = _flood(ends, core.selectExpr("page", "0L AS label"), work)
+        around = _flood_from_one(graph, core.selectExpr("page", "0L AS label"), work)
     work.discard(graph)
     region = """CASE WHEN above = below THEN 'core' WHEN below IS NOT NULL THEN 'in'
                      WHEN above IS NOT NULL THEN 'out' ELSE 'other' END AS region"""
@@ -74,19 +73,19 @@ def strong_components(graph: DataFrame, work: Workspace) -> tuple[DataFrame, Dat
     links = graph.where("src != dst")
     floods = []
     for number in count():
-        through = work.save(_pages_passed_through(links, seed=number))
+        ends, degrees = work.save_measured(_labelled_pages(links, number), most=F.max("degree"))
+        # Only a page with links both in and out can lie on a cycle.
+        through = ends.where("paths > 0")
         if number == 0:
-            seeds, ends = through.orderBy(F.desc("paths"), "page").limit(1), _link_ends(graph)
+            seed = through.orderBy(F.desc("paths"), "page").limit(1)
+            floods.append(_flood_from_one(graph, seed, work))
         else:
-            seeds, ends = through, _link_ends(links.union(through.select("page", "page")))
-        with pinned(ends, "page", "other", work) as kept:
-            floods.append(_flood(kept, seeds, work, seeds_only=number > 0))
-            labelled = through.join(floods[-1], "page", "left")
-            open_pages = labelled.where("(above = below) IS NOT TRUE")
-            remaining, totals = work.save_measured(
-                _links_between_alike(kept, open_pages), links=F.count("*")
-            )
-        work.discard(links, through)
+            floods.append(_flood(links, through, "true", work))
+        labelled = through.join(floods[-1], "page").where("(above = below) IS NOT TRUE")
+        remaining, totals = work.save_measured(
+            _links_between_alike(links, labelled, degrees["most"] or 0), links=F.count("*")
+        )
+        work.discard(links, ends)
         links = remaining
         if totals["links"] < 2:
             break
@@ -106,46 +105,45 @@ def strong_components(graph: DataFrame, work: Workspace) -> tuple[DataFrame, Dat
     return components, floods[0]
 
 
-def _pages_passed_through(links: DataFrame, seed: int) -> DataFrame:
-    """The pages with links both in and out, which alone can lie on a cycle, each with a label.
+def _labelled_pages(links: DataFrame, seed: int) -> DataFrame:
+    """Each linked page's ``degree``, its number of two-link ``paths`` through it, and a ``label``.
 
     The hash maps distinct numbers to distinct labels, in an order unrelated to the graph.
     """
     return (
         links.selectExpr("posexplode(array(src, dst)) AS (is_target, page)")
         .groupBy("page")
-        .agg(F.expr("double(sum(is_target)) * sum(1 - is_target) AS paths"))
-        .where("paths > 0")
+        .agg(
+            F.count("*").alias("degree"),
+            F.expr("double(sum(is_target)) * sum(1 - is_target) AS paths"),
+        )
         .withColumn("label", F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
     )
 
 
-def _link_ends(graph: DataFrame) -> DataFrame:
-    """Each link from either end: ``way`` is 1 along it, -1 against it and 0 for a loop."""
-    ways = graph.selectExpr("*", "explode(if(src = dst, array(0), array(1, -1))) AS way")
-    return ways.selectExpr("if(way < 0, dst, src) AS page", "if(way < 0, src, dst) AS other", "way")
+def _flood_from_one(graph: DataFrame, seed: DataFrame, work: Workspace) -> DataFrame:
+    """Flood all pages with a single label. A page that has it from both sides is settled."""
+    pages = graph.where("src = dst").selectExpr("src AS page").join(seed, "page", "left")
+    return _flood(graph.where("src != dst"), pages, "above IS NULL OR below IS NULL", work)
 
 
-def _flood(
-    ends: PinnedRows, seeds: DataFrame, work: Workspace, seeds_only: bool = False
-) -> DataFrame:
-    """The least seed label that reaches each page (``above``) and that it reaches (``below``).
+def _flood(links: DataFrame, pages: DataFrame, is_open: str, work: Workspace) -> DataFrame:
+    """The least ``label`` that reaches each page (``above``) and that it reaches (``below``).
 
-    With ``seeds_only``, labels do not pass through other pages.
+    Labels pass only through ``pages``.
     """
 
-    def step(state: DataFrame) -> DataFrame:
+    def hop(news: DataFrame) -> DataFrame:
         return (
-            ends.join(state)
-            .where("fresh OR way = 0")
-            .groupBy("other")
+            news.groupBy("other")
             .agg(
-                F.expr("min(if(way >= 0, above, null)) AS above"),
-                F.expr("min(if(way <= 0, below, null)) AS below"),
-                F.expr("min(if(way = 0, above, null)) AS old_above"),
-                F.expr("min(if(way = 0, below, null)) AS old_below"),
+                F.expr("min(if(along IS NOT FALSE, above, null)) AS above"),
+                F.expr("min(if(along IS NOT TRUE, below, null)) AS below"),
+                F.expr("min(if(page = other, above, null)) AS old_above"),
+                F.expr("min(if(page = other, below, null)) AS old_below"),
+                F.expr("max(page = other) AS takes_part"),
             )
-            .where("old_above IS NOT NULL" if seeds_only else "nvl(above, below) IS NOT NULL")
+            .where("takes_part")
             .selectExpr(
                 "other AS page",
                 "above",
@@ -154,20 +152,14 @@ def _flood(
             )
         )
 
-    start = seeds.selectExpr("page", "label AS above", "label AS below", "true AS fresh")
-    return until_settled(start, step, work, stride=6)
+    ends = links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (page, other, along)")
+    start = pages.selectExpr("page", "label AS above", "label AS below", "isnotnull(label) AS fresh")
+    return advance_frontier(start, ends, hop, is_open, work)
 
 
-def _links_between_alike(ends: PinnedRows, pages: DataFrame) -> DataFrame:
+def _links_between_alike(links: DataFrame, pages: DataFrame, max_degree: int) -> DataFrame:
     """The links whose two ends are both among ``pages`` and have the same labels."""
-    return (
-        ends.join(pages.select("page", "above", "below"))
-        .where("way != 0")
-        .selectExpr(
-            "if(way > 0, page, other) AS src", "if(way > 0, other, page) AS dst", "above", "below"
-        )
-        .groupBy("src", "dst", "above", "below")
-        .count()
-        .where("count = 2")
-        .select("src", "dst")
-    )
+    for end, far_end in (("src", "dst"), ("dst", "src")):
+        labels = pages.selectExpr(f"page AS {end}", f"struct(above, below) AS {end}_labels")
+        links = join_sliced(links, labels, [end], spread_by=far_end, largest=max_degree)
+    return links.where("src_labels <=> dst_labels").select("src", "dst")

@@ -5,12 +5,14 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.skew import SLICE, hot_keys, replicate, scatter
-from linemill.settings import overridden, slice_rows
+from linemill.errors import NotConverged
+from linemill.operators.skew import SLICE, hot_keys, join_sliced, replicate, scatter
+from linemill.settings import in_own_session, slice_rows
 from linemill.sinks.outputs import cached
 from linemill.sinks.workspace import Workspace
 
@@ -19,11 +21,13 @@ MIN_PARTITION_LOAD = 50_000
 MAX_PARTITION_LOAD = 4_000_000
 MAX_PARTITIONS = 100_000
 
-logger = logging.getLogger(__name__)
+# A frontier loop sheds its settled pages once only this share of its pages is still active.
+SHED_AT = 0.6
 
+# A frontier loop runs between these numbers of hops as one job; more as it goes on.
+MIN_STRIDE, MAX_STRIDE = 4, 16
 
-class NotConverged(RuntimeError):
-    """A loop did not settle within the allowed number of steps."""
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,7 @@ class PinnedRows:
     key: str
     hot: DataFrame | None
     strategy: str
+    load: int
 
     def join(self, values: DataFrame) -> DataFrame:
         """Inner join with at most one row per key. Only the values move."""
@@ -49,10 +54,10 @@ def pinned(
 ) -> Iterator[PinnedRows]:
     """Shuffle ``rows`` once and keep them in place for a loop.
 
-    Inside the block, shuffles have the same number of partitions as the rows, so values summed by
-    page already lie where the next step needs them and a step costs one shuffle. ``loads`` gives
-    each key's amount of work as ``count``, where that is not just its number of rows. Whatever is
-    wanted after the block must be saved inside it.
+    Whatever is joined to them runs in a session of the loop's own, whose shuffles have the same
+    number of partitions as the rows. So values summed by page already lie where the next step needs
+    them, and a step costs one shuffle. ``loads`` gives each key's amount of work as ``count``, where
+    that is not just its number of rows. Whatever is wanted after the block must be saved inside it.
     """
     spark = rows.sparkSession
     loads = rows.groupBy(key).count() if loads is None else loads
@@ -74,8 +79,8 @@ def pinned(
         # All steps then share one compiled class.
         "spark.sql.codegen.useIdInClassName": False,
     }
-    with overridden(spark, settings), cached(rows.repartition(partitions, *columns)) as kept:
-        yield PinnedRows(kept, key, hot, strategy)
+    with cached(in_own_session(rows, settings).repartition(partitions, *columns)) as kept:
+        yield PinnedRows(kept, key, hot, strategy, total)
 
 
 def until_settled(
@@ -101,3 +106,54 @@ def until_settled(
         if not totals["fresh"]:
             return state
     raise NotConverged(f"pages are still changing after {steps} steps")
+
+
+def advance_frontier(
+    state: DataFrame,
+    links: DataFrame,
+    hop: Callable[[DataFrame], DataFrame],
+    is_open: str,
+    work: Workspace,
+    goes_on: str = "fresh",
+) -> DataFrame:
+    """Pass news along ``links`` from ``page`` to ``other`` until no page ``goes_on``, without limit.
+
+    The state has a row for each ``page``, and those that are ``fresh`` are the frontier. ``hop``
+    gets a row per link of the frontier, and one from each page to itself, and returns the next
+    state. A page is settled once it is not fresh and the condition ``is_open`` is false for it.
+    Settled pages and their links leave the loop, so a hop costs what is still undecided.
+    """
+    state, totals = work.save_measured(state, active=F.count("*"))
+    settled, shrunk, stride = [], None, MIN_STRIDE
+    while True:
+        pages = totals["active"]
+        loops = state.selectExpr("page", "page AS other")
+        rows = links.unionByName(loops, allowMissingColumns=True)
+        with pinned(rows, "page", "other", work) as kept:
+            first, worth_shedding = state, False
+            while not worth_shedding:
+                logger.info("%d hops over %d pages and links", stride, kept.load)
+                earlier = state
+                for _ in range(stride):
+                    state = hop(kept.join(state).where("fresh OR page = other"))
+                state, totals = work.save_measured(
+                    state,
+                    going=F.count_if(F.expr(goes_on)),
+                    active=F.count_if(F.expr(f"fresh OR {is_open}")),
+                )
+                # The pinned rows may have to be computed again from the first state.
+                work.discard(None if earlier is first else earlier)
+                if not totals["going"]:
+                    work.discard(first, shrunk)
+                    return reduce(DataFrame.unionByName, settled, state)
+                stride = min(stride + 2, MAX_STRIDE)
+                is_large = kept.load > slice_rows(work.spark)
+                worth_shedding = is_large and totals["active"] <= SHED_AT * pages
+
+            settled.append(state.where(f"NOT (fresh OR {is_open})"))
+            state = state.where(f"fresh OR {is_open}")
+            sent = kept.join(state.select("page")).where("page != other")
+            receivers = state.where(is_open).selectExpr("page AS other")
+            links = work.save(join_sliced(sent, receivers, ["other"], spread_by="page"))
+        work.discard(first, shrunk)
+        shrunk = links

@@ -62,8 +62,12 @@ def related_pages(adjacency: DataFrame, league: DataFrame, n: int = 10) -> DataF
 
     candidates = links.toDF("src", "related")
     their_sources = candidates.groupBy("related").agg(F.count("*").alias("their_sources"))
+    # A source's work is its links times its links into the league.
+    into_league = links.toDF("src", "page").join(league, "page", "semi").groupBy("src").count()
+    pairs = links.groupBy("src").count().join(into_league.toDF("src", "watched"), "src")
+    busy = hot_keys(pairs, ["src"], F.expr("count * watched"))
     scored = (
-        join_sliced(candidates, watched, ["src"], spread_by="related")
+        join_sliced(candidates, watched, ["src"], spread_by="related", hot=busy)
         .where("page != related")
         .groupBy("page", "own_sources", "related")
         .agg(F.count("*").alias("shared"))
@@ -97,6 +101,7 @@ def page_triangles(adjacency: DataFrame) -> DataFrame:
             F.expr("collect_list(if(src_degree <= dst_degree, dst, src)) AS above_low")
         )
     )
+    work.discard(pairs)
     closed = join_at(
         kept.withColumn("middle", F.explode("above_low")),
         "middle",

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.graph.edges import edges, edges_and_loops, page_totals
-from linemill.operators.graph.iteration import pinned, until_settled
+from linemill.operators.graph.edges import edges, edges_and_loops
+from linemill.operators.graph.iteration import advance_frontier, pinned
 from linemill.operators.ordered import running_totals
 from linemill.operators.skew import join_sliced
 from linemill.sinks.workspace import Workspace
@@ -12,6 +12,8 @@ from linemill.sinks.workspace import Workspace
 # Rounds of hubs and authorities between two rescalings; few enough that no sum overflows.
 _ROUNDS_PER_RESCALE = 5
 
+_MAY_GO = "(remaining > 0 AND NOT stays)"
+
 
 def hubs_and_authorities(adjacency: DataFrame, rounds: int = 10) -> DataFrame:
     """``page, hub, authority`` by the HITS method, over distinct links other than self-links.
@@ -23,9 +25,12 @@ def hubs_and_authorities(adjacency: DataFrame, rounds: int = 10) -> DataFrame:
     work = Workspace(adjacency.sparkSession, "hubs")
     graph = work.save(edges_and_loops(adjacency))
     pages, links = graph.where("src = dst").select("src"), graph.where("src != dst")
+    tables = []
 
     def scaled(scores: DataFrame) -> DataFrame:
         saved, totals = work.save_measured(scores, total=F.sum("score"))
+        tables.append(saved)
+        work.discard(*tables[:-2])
         return saved.withColumn("score", F.col("score") / (totals["total"] or 1.0))
 
     with pinned(links, "src", "dst", work) as outward, pinned(links, "dst", "src", work) as inward:
@@ -51,27 +56,29 @@ def distance_from(adjacency: DataFrame, league: DataFrame) -> DataFrame:
     """
     work = Workspace(adjacency.sparkSession, "distances")
     graph = work.save(edges_and_loops(adjacency))
-    pages = graph.where("src = dst").select("src")
-    members = pages.join(league.selectExpr("page AS src"), "src", "semi")
-
-    with pinned(graph, "src", "dst", work) as outward:
-
-        def step(reached: DataFrame) -> DataFrame:
-            return (
-                outward.join(reached)
-                .where("fresh OR src = dst")
-                .groupBy("dst")
-                .agg(
-                    F.expr("min(distance + int(src != dst)) AS distance"),
-                    F.expr("coalesce(min(if(src = dst, nearest, null)), min(nearest)) AS nearest"),
-                    F.expr("min(src != dst) AS fresh"),
-                )
-                .withColumnRenamed("dst", "src")
+    members = league.selectExpr("page", "page AS nearest").distinct()
+    start = (
+        graph.where("src = dst")
+        .selectExpr("src AS page")
+        .join(members, "page", "left")
+        .withColumns({"fresh": F.isnotnull("nearest"), "distance": F.when(F.isnotnull("nearest"), 0)})
+    )
+
+    def hop(news: DataFrame) -> DataFrame:
+        return (
+            news.groupBy("other")
+            .agg(
+                F.expr("min(distance + int(page != other)) AS distance"),
+                F.expr("coalesce(min(if(page = other, nearest, null)), min(nearest)) AS nearest"),
+                F.expr("max(distance IS NULL) AND max(page != other) AS fresh"),
             )
+            .withColumnRenamed("other", "page")
+        )
 
-        start = members.selectExpr("src", "0 AS distance", "src AS nearest", "true AS fresh")
-        reached = until_settled(start, step, work)
-    return pages.join(reached, "src", "left").selectExpr("src AS page", "distance", "nearest")
+    links = graph.where("src != dst").toDF("page", "other")
+    reached = advance_frontier(start, links, hop, "distance IS NULL", work)
+    work.discard(graph)
+    return reached.select("page", "distance", "nearest")
 
 
 def estimated_reach(adjacency: DataFrame, hops: int = 3, precision_bits: int = 7) -> DataFrame:
@@ -97,36 +104,47 @@ def estimated_reach(adjacency: DataFrame, hops: int = 3, precision_bits: int = 7
 def dead_ends(adjacency: DataFrame) -> DataFrame:
     """``page, removed_in``: the round in which a page runs out of targets, or null if it stays.
 
-    Each page counts its remaining targets, and a removed page tells its sources once.
+    Each page counts its remaining targets, and a removed page tells its sources once. A page that
+    links to itself, or to one that links back, is sure to stay, and so is any page that leads to it.
+    That news travels at the same time, so that the bulk of a graph soon leaves the loop.
     """
     work = Workspace(adjacency.sparkSession, "dead-ends")
-    links = work.save(edges(adjacency).groupBy("src", "dst").agg(F.count("*").alias("weight")))
-    pages = work.save(page_totals(adjacency))
-    loops = pages.selectExpr("page AS src", "page AS dst", "0L AS weight")
-
-    with pinned(links.where("src != dst").union(loops), "dst", "src", work) as inward:
-
-        def step(state: DataFrame) -> DataFrame:
-            return (
-                inward.join(state)
-                .where("fresh OR src = dst")
-                .groupBy("src")
-                .agg(
-                    F.expr("sum(if(src = dst, remaining, -weight)) AS remaining"),
-                    F.expr("max(round + int(src != dst)) AS round"),
-                    F.expr("max(src != dst) AS lost_target"),
-                )
-                .selectExpr(
-                    "src AS dst", "remaining", "round", "lost_target AND remaining = 0 AS fresh"
-                )
-            )
+    pairs = work.save(
+        adjacency.selectExpr("page", "explode_outer(links) AS target")
+        .groupBy(F.least("page", "target").alias("low"), F.greatest("page", "target").alias("high"))
+        .agg(
+            F.expr("nvl(max(page <= target), false) AS up"),
+            F.expr("nvl(max(page >= target), false) AS down"),
+        )
+    )
+    ends = "stack(2, low, up, high, down) AS (page, links_out)"
+    start = (
+        pairs.selectExpr(ends, "up AND down AS both_ways")
+        .groupBy("page")
+        .agg(F.count_if("links_out").alias("remaining"), F.max("both_ways").alias("stays"))
+        .selectExpr("*", "1 AS round", "stays OR remaining = 0 AS fresh")
+    )
 
-        start = pages.selectExpr(
-            "page AS dst", "out_links AS remaining", "1 AS round", "out_links = 0 AS fresh"
+    def hop(news: DataFrame) -> DataFrame:
+        return (
+            news.groupBy("other")
+            .agg(
+                F.expr("sum(if(page = other, remaining, -int(NOT stays))) AS remaining"),
+                F.expr("max(stays) AS stays"),
+                F.expr("max(round + int(page != other)) AS round"),
+                F.expr(f"max(page = other AND {_MAY_GO}) AS was_open"),
+            )
+            .selectExpr(
+                "other AS page", "remaining", "stays", "round", f"was_open AND NOT {_MAY_GO} AS fresh"
+            )
         )
-        settled = until_settled(start, step, work)
-    work.discard(links, pages)
-    return settled.selectExpr("dst AS page", "if(remaining = 0, round, null) AS removed_in")
+
+    inward = pairs.where("up != down").selectExpr(
+        "if(up, high, low) AS page", "if(up, low, high) AS other"
+    )
+    settled = advance_frontier(start, inward, hop, _MAY_GO, work, goes_on="fresh AND NOT stays")
+    work.discard(pairs)
+    return settled.selectExpr("page", "if(remaining = 0, round, null) AS removed_in")
 
 
 def without_dead_ends(

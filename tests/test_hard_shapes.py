@@ -1,7 +1,9 @@
 """Inputs on which the obvious method would be wrong, or would never finish."""
 
+import logging
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from linemill.jobs.links import prune_dead_ends
@@ -18,6 +20,33 @@ def test_a_chain_of_thousands_is_one_component(spark):
     assert_rows(islands, [(0, 3001, 3001)])
 
 
+def distances(graph):
+    return walks.distance_from(graph, graph.sparkSession.range(1).toDF("page"))
+
+
+@pytest.mark.parametrize(
+    "walk, column, expected",
+    [
+        (distances, "distance", lambda step: step),
+        (walks.dead_ends, "removed_in", lambda step: 41 - step),
+        (cycles.bow_tie, "region", lambda step: "out"),
+    ],
+    ids=["distances", "dead_ends", "bow_tie"],
+)
+def test_a_large_graph_leaves_the_loop_while_its_long_tail_goes_on(
+    spark, caplog, walk, column, expected
+):
+    size = 20_000
+    targets = f"transform(sequence(0, 7), n -> (8 * id + n) % {size}) AS links"
+    core = spark.range(size).selectExpr("id AS page", targets)
+    tail = spark.range(40).selectExpr("-id AS page", "array(-id - 1) AS links")
+    with caplog.at_level(logging.INFO, "linemill.operators.graph.iteration"):
+        found = walk(core.union(tail)).where("page < 0").select("page", column)
+    assert_rows(found, [(-step, expected(step)) for step in range(1, 41)])
+    loads = [record.args[1] for record in caplog.records if "hops" in record.msg]
+    assert loads[0] > 8 * size and min(loads) < 200
+
+
 def test_the_core_need_not_hold_the_best_connected_page(spark):
     lines = ["1: 2", "2: 3", "3: 1 9", "8: 1 9", "6: 9", "9: 10 11", "4: 5", "5: 4"]
     core = [(page, 1, 3, "core") for page in (1, 2, 3)]

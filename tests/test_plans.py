@@ -9,7 +9,7 @@ from linemill.operators.graph.pagerank import rank_graph
 from linemill.plans import catalog
 from linemill.plans.inputs import DataFolder
 from linemill.settings import overridden
-from tests.support import data_dir
+from tests.support import data_dir, explained
 
 QUERIES = catalog.queries()
 
@@ -31,10 +31,6 @@ def plan(spark):
         yield lambda name: explained(QUERIES[name](spark, data_dir("sf0.001")))
 
 
-def explained(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("name", SINGLE_SCAN)
 def test_lines_are_read_once_and_stay_in_the_jvm(plan, name):
     text = plan(name)
@@ -72,3 +68,15 @@ def test_a_pagerank_round_is_one_shuffle(spark):
         for _ in range(3):
             ranks = graph.step(ranks, beta=0.85)
         assert explained(ranks).count("ENSURE_REQUIREMENTS") == 1 + 3
+
+
+def test_a_loop_leaves_the_settings_of_its_caller_s_session_alone(spark):
+    settings = spark.conf.getAll
+    with rank_graph(DataFolder(spark, data_dir("sf0.001")).links()) as graph:
+        assert spark.conf.getAll == settings
+        assert graph.lines.rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "False"
+
+
+def test_the_audit_shuffles_no_text(plan):
+    shuffles = re.findall(r"hashpartitioning\(.*", plan("input_audit"))
+    assert shuffles and not any("line#" in shuffle for shuffle in shuffles)
