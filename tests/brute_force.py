@@ -51,6 +51,24 @@ class Graph:
                     out[member] = into[member] = ()
         return groups
 
+    def traps(self):
+        return [
+            group
+            for group in self.strong_components()
+            if all(self.out[page] and group.issuperset(self.out[page]) for page in group)
+        ]
+
+    def ten_rounds(self, beta, favoured):
+        even = {page: (page in favoured) / len(self.pages) for page in self.pages}
+        ranks = {page: even[page] * (page in self.declared) for page in self.pages}
+        for _ in range(10):
+            ranks = {
+                page: beta * sum(ranks[source] / len(self.out[source]) for source in self.into[page])
+                + (1 - beta) * even[page]
+                for page in self.pages
+            }
+        return ranks
+
     def dead_ends(self):
         removed, number = {}, 0
         while gone := [
@@ -111,10 +129,34 @@ def hubs_and_authorities(rows, sql):
 
 def spider_traps(rows, sql):
     graph, expected = Graph.read(sql, "named"), []
-    for group in graph.strong_components():
-        if all(graph.out[page] and group.issuperset(graph.out[page]) for page in group):
-            entries = {source for page in group for source in graph.into[page]} - group
-            expected += [(page, min(group), len(group), len(entries)) for page in group]
+    for trap in graph.traps():
+        entries = {source for page in trap for source in graph.into[page]} - trap
+        expected += [(page, min(trap), len(trap), len(entries)) for page in trap]
+    assert_same_rows(rows, expected)
+
+
+def link_spam_mass(rows, sql):
+    graph, league = Graph.read(sql), {page for (page,) in sql("league", "FROM league")}
+    ranks, own = graph.ten_rounds(0.85, set(graph.pages)), graph.ten_rounds(0.85, league)
+    assert_same_rows([row[:4] for row in rows], [(p, p in league, ranks[p], own[p]) for p in ranks])
+    assert all(abs(row.spam_mass - 1 + own[row.page] / ranks[row.page]) < 1e-9 for row in rows)
+
+
+def trap_rank_share(rows, sql):
+    graph, expected = Graph.read(sql, "named"), []
+    runs = [graph.ten_rounds(beta, set(graph.pages)) for beta in (1, 0.85)]
+    totals = [sum(ranks.values()) for ranks in runs]
+    for trap in graph.traps():
+        plain, taxed = (sum(ranks[page] for page in trap) for ranks in runs)
+        expected.append((min(trap), len(trap), plain, plain / totals[0], taxed, taxed / totals[1]))
+    assert_same_rows(rows, expected)
+
+
+def number_named_pages(rows, sql):
+    lines, ids = sql("named_adjacency", "SELECT line_id, file_date, page, links FROM adjacency"), {}
+    for _, name in sorted((day, name) for _, day, page, links in lines for name in (page, *links)):
+        ids.setdefault(name, len(ids) + 1)
+    expected = [(at, page, ids[page], list(map(ids.get, links))) for at, _, page, links in lines]
     assert_same_rows(rows, expected)
 
 
