@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from linemill.functions.times import day_of
 from linemill.operators.visits.selection import booked
 
-# The level follows recent weeks; the weekly pattern is steadier and is learned from a year.
-_LEVEL_WEEKS = 8
-_PATTERN_WEEKS = 52
-
 
 def daily_bookings(visits: DataFrame) -> DataFrame:
     """``building, day, actual``: the distinct booking numbers of each day that has any."""
@@ -23,29 +19,40 @@ def daily_bookings(visits: DataFrame) -> DataFrame:
     )
 
 
-def forecast_bookings(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
+def forecast_bookings(
+    daily: DataFrame,
+    start: date,
+    days: int = 28,
+    level_half_life: float = 4.0,
+    pattern_half_life: float = 26.0,
+) -> DataFrame:
     """Forecast ``days`` from ``start`` for each building booked before, beside ``actual``.
 
-    The forecast is the building's recent bookings per week times the weekday's share of them.
-    Only days before ``start`` are learned from.
+    The forecast is the building's bookings per week times the weekday's share of them. All days
+    before ``start`` are learned from, with weights that halve every so many weeks: the level
+    follows recent weeks, while the weekly pattern is steadier.
     """
+    if min(level_half_life, pattern_half_life) <= 0:
+        raise ValueError("half-lives must be positive")
     age = F.datediff(F.lit(start), "day")
+    weeks_ago = F.floor((age - 1) / 7)
 
-    def bookings_within(weeks: int) -> Column:
-        return F.sum(F.when(age <= 7 * weeks, F.col("actual")).otherwise(0))
+    def faded(half_life: float) -> Column:
+        return F.col("actual") * F.pow(0.5, weeks_ago / half_life)
 
     on_weekday = (
-        F.sum(F.when((age <= 7 * _PATTERN_WEEKS) & (F.weekday("day") == weekday), F.col("actual")))
-        for weekday in range(7)
+        F.sum(F.when(F.weekday("day") == weekday, faded(pattern_half_life))) for weekday in range(7)
     )
-    weeks_known = F.least(F.ceil(F.max(age) / 7), F.lit(_LEVEL_WEEKS))
+    # The weights of all weeks since the first booking, those without any included.
+    decay = 0.5 ** (1 / level_half_life)
+    weeks_known = (1 - F.pow(decay, F.max(weeks_ago) + 1)) / (1 - decay)
     models = (
         daily.where(age > 0)
         .groupBy("building")
         .agg(
-            (bookings_within(_LEVEL_WEEKS) / weeks_known).alias("per_week"),
+            (F.sum(faded(level_half_life)) / weeks_known).alias("per_week"),
             F.array(*on_weekday).alias("pattern"),
-            bookings_within(_PATTERN_WEEKS).alias("pattern_total"),
+            F.sum(faded(pattern_half_life)).alias("pattern_total"),
         )
     )
     # One booking spread over the week keeps the shares defined where the history is thin.

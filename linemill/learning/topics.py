@@ -1,19 +1,21 @@
 """Topics learned from the words of page titles.
 
 A title has only a few words, too few for a mixture of its own, so each title is taken to come from
-one topic (a mixture of unigrams; Nigam et al., 2000). The model is a words-by-topics matrix of a
-fixed size. It is fitted by expectation-maximisation: in each pass the tasks weigh their titles with
-NumPy, and Spark sums their expected counts.
+one topic (a mixture of unigrams; Nigam et al., 2000). The model is a table with a row for every
+word and a column of expected counts for each topic, fitted by expectation-maximisation. A pass
+joins it to the titles' words and sums the titles' topic shares back by word; only the totals per
+topic leave the cluster.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.errors import NotConverged
+from linemill.operators.graph.iteration import PinnedRows, pinned
+from linemill.operators.ranking import top_per_group
 from linemill.operators.titles import page_titles
 from linemill.operators.words import Tokenizer
 from linemill.sinks.workspace import Workspace
@@ -21,116 +23,117 @@ from linemill.sinks.workspace import Workspace
 # Added to every expected count, so that no word is impossible in any topic.
 _SMOOTHING = 0.1
 
+# No word holds a line end. This term stands in every title, so its row counts the titles.
+_TITLE = "\n"
+_IS_TITLE = r"word = '\n'"
+
 
 def title_topics(
     titles: DataFrame,
     tokenizer: Tokenizer,
     topics: int = 24,
     leading_words: int = 8,
-    vocabulary_size: int = 50_000,
-    passes: int = 12,
+    tolerance: float = 0.001,
+    max_passes: int = 1000,
     seed: int = 1,
 ) -> DataFrame:
     """``page, topic, probability, topic_words`` for every page with a title.
 
-    The model knows the ``vocabulary_size`` words found in most titles. A title without any of them
+    Every word counts, however rare. Passes end once the log-likelihood changes by less than the
+    share ``tolerance``; it is an error if that takes more than ``max_passes``. A title without words
     gets the most common topic, with that topic's share of all titles as its probability.
     """
-    spark = titles.sparkSession
-    corpus, vocabulary = _corpus(titles, tokenizer, vocabulary_size)
-    counts = np.random.default_rng(seed).gamma(2.0, size=(len(vocabulary) + 1, topics))
-    for _ in range(passes):
-        counts = _expected_counts(corpus, counts)
+    if topics < 2:
+        raise ValueError(f"topics must be at least 2, but is {topics}")
+    work = Workspace(titles.sparkSession, "topics")
+    names = [f"topic_{topic}" for topic in range(topics)]
+    words = F.array_append(F.array_remove(F.array_distinct(tokenizer.tokens("title")), ""), _TITLE)
+    terms = page_titles(titles).select("page", F.explode(words).alias("word"))
+    terms = work.save(tokenizer.drop_stop_words(terms))
+
+    with pinned(terms, "word", "page", work) as by_word, pinned(terms, "page", "word", work) as by_page:
+        counts, totals = _save_model(_random_counts(terms, names, seed), names, work)
+        likelihood = -math.inf
+        for _ in range(max_passes):
+            expected = by_page.join(_shares(by_word, counts, totals, names)).groupBy("word")
+            sums = (F.expr(f"sum({name}) AS {name}") for name in (*names, "likelihood"))
+            earlier, (counts, totals) = counts, _save_model(expected.agg(*sums), names, work)
+            work.discard(earlier)
+            change, likelihood = abs(totals["likelihood"] - likelihood), totals["likelihood"]
+            if change <= tolerance * max(1, abs(likelihood)):
+                break
+        else:
+            raise NotConverged(f"the likelihood is still changing after {max_passes} passes")
+        assigned = work.save(
+            _shares(by_word, counts, totals, names)
+            .select("page", F.array(*names).alias("shares"))
+            .withColumn("probability", F.array_max("shares"))
+            .selectExpr("page", "int(array_position(shares, probability) - 1) AS topic", "probability")
+        )
+    work.discard(terms)
+    leaders = F.broadcast(_leading_words(counts, totals, names, leading_words))
+    return assigned.join(leaders, "topic", "left").selectExpr(
+        *assigned.columns, "coalesce(topic_words, array()) AS topic_words"
+    )
 
-    leaders = (_leading_words(counts, topic, vocabulary, leading_words) for topic in range(topics))
-    topic_words = F.array(*(F.lit(words).cast("array<string>") for words in leaders))
-    _, pick_topics = _tasks(spark.sparkContext.broadcast(_log_probabilities(counts)))
-    assigned = corpus.mapInArrow(pick_topics, "page long, topic int, probability double")
-    return assigned.withColumn("topic_words", F.get(topic_words, "topic"))
 
+def _random_counts(terms: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
+    """A start in which each count is the sum of two exponential draws, made by hash."""
 
-def _corpus(titles: DataFrame, tokenizer: Tokenizer, size: int) -> tuple[DataFrame, list[str]]:
-    """Each page's ``terms``, and the vocabulary that they number from 1.
+    def draw(name: str, number: int) -> str:
+        return f"ln(shiftrightunsigned(xxhash64(word, {seed}, '{name}', {number}), 11) + 1)"
 
-    Term 0 is in every title, so its row of the model holds the topics' shares of the titles.
-    """
-    work = Workspace(titles.sparkSession, "topics")
-    distinct_words = F.array_distinct(tokenizer.tokens("title")).alias("words")
-    pages = work.save(page_titles(titles).select("page", distinct_words))
-    words = pages.select("page", F.explode("words").alias("word")).where("word != ''")
-    shared = tokenizer.drop_stop_words(words.groupBy("word").count()).where("count > 1")
-    known = shared.orderBy(F.desc("count"), "word").limit(size).select("word").toArrow()
-    terms = known.append_column("term", pa.array(np.arange(len(known)) + 1))
-    corpus = work.save(
-        words.join(F.broadcast(work.spark.createDataFrame(terms)), "word")
-        .select("page", "term")
-        .union(pages.selectExpr("page", "0L AS term"))
-        .groupBy("page")
-        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    counts = (f"{106 * math.log(2)}D - {draw(n, 0)} - {draw(n, 1)} AS {n}" for n in names)
+    return terms.select("word").distinct().selectExpr("word", *counts, "0D AS likelihood")
+
+
+def _save_model(counts: DataFrame, names: Sequence[str], work: Workspace) -> tuple[DataFrame, dict]:
+    """The saved counts, with each topic's smoothed total of ``titles`` and of ``words``."""
+
+    def per_topic(condition: str) -> str:
+        sums = (f"nvl(sum(if({condition}, {name} + {_SMOOTHING}D, null)), 1D)" for name in names)
+        return f"array({', '.join(sums)})"
+
+    saved = work.save(counts)
+    totals = saved.selectExpr(
+        f"{per_topic(_IS_TITLE)} AS titles",
+        f"{per_topic(f'NOT {_IS_TITLE}')} AS words",
+        f"nvl(sum(if({_IS_TITLE}, likelihood, null)), 0D) AS likelihood",
     )
-    work.discard(pages)
-    return corpus, known["word"].to_pylist()
+    return saved, totals.first().asDict()
 
 
-def _expected_counts(corpus: DataFrame, counts: np.ndarray) -> np.ndarray:
-    """One pass: how often each term is expected in each topic, given the present counts.
+def _shares(by_word: PinnedRows, counts: DataFrame, totals: dict, names: Sequence[str]) -> DataFrame:
+    """Each page's probability of each topic, and the log-``likelihood`` of its title."""
+    logs = (
+        f"ln(({name} + {_SMOOTHING}D) / if({_IS_TITLE}, {titles}D, {words}D)) AS {name}"
+        for name, titles, words in zip(names, totals["titles"], totals["words"])
+    )
+    return (
+        by_word.join(counts.selectExpr("word", *logs))
+        .groupBy("page")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
+        .selectExpr("*", f"greatest({', '.join(names)}) AS best")
+        .selectExpr("page", "best", *(f"exp({name} - best) AS {name}" for name in names))
+        .selectExpr("*", f"{' + '.join(names)} AS total")
+        .selectExpr(
+            "page", *(f"{name} / total AS {name}" for name in names), "best + ln(total) AS likelihood"
+        )
+    )
+
 
-    Each task hands over a whole matrix, so there is only one task per core.
-    """
-    model = corpus.sparkSession.sparkContext.broadcast(_log_probabilities(counts))
-    count_terms, _ = _tasks(model)
-    sums = ", ".join(f"sum(counts[{topic}])" for topic in range(counts.shape[1]))
-    totals = (
-        corpus.select("terms")
-        .coalesce(corpus.sparkSession.sparkContext.defaultParallelism)
-        .mapInArrow(count_terms, "term long, counts array<double>")
-        .groupBy("term")
-        .agg(F.expr(f"array({sums}) AS counts"))
-        .toArrow()
+def _leading_words(counts: DataFrame, totals: dict, names: Sequence[str], n: int) -> DataFrame:
+    """One row per topic with the words that set it apart: frequent in it, and more so than in all."""
+    inside = (f"({name} + {_SMOOTHING}D) / {words}D" for name, words in zip(names, totals["words"]))
+    overall = f"({' + '.join(names)} + {_SMOOTHING * len(names)}D) / {sum(totals['words'])}D"
+    scored = (
+        counts.where(f"NOT {_IS_TITLE}")
+        .selectExpr("word", f"{overall} AS overall", f"array({', '.join(inside)}) AS shares")
+        .selectExpr("word", "overall", "posexplode(shares) AS (topic, inside)")
+        .selectExpr("topic", "word", "inside * ln(overall / inside) AS dullness")
+    )
+    return (
+        top_per_group(scored, ["topic"], ["dullness", "word"], n)
+        .groupBy("topic")
+        .agg(F.expr("sort_array(collect_list(struct(place, word))).word AS topic_words"))
     )
-    model.destroy()
-    values = totals["counts"].combine_chunks().flatten().to_numpy()
-    summed = np.zeros_like(counts)
-    summed[totals["term"].to_numpy()] = values.reshape(-1, counts.shape[1])
-    return summed
-
-
-def _tasks(model: Broadcast) -> tuple[Callable, Callable]:
-    """The two functions that tasks run. As closures, they need no copy of this package there."""
-
-    def weigh(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        terms = batch["terms"].flatten().to_numpy()
-        lengths = batch["terms"].value_lengths().to_numpy()
-        scores = np.add.reduceat(model.value[terms], np.cumsum(lengths) - lengths)
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return terms, lengths, odds / odds.sum(axis=1, keepdims=True)
-
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros_like(model.value)
-        for terms, lengths, weights in map(weigh, batches):
-            np.add.at(counts, terms, np.repeat(weights, lengths, axis=0))
-        seen = np.flatnonzero(counts.any(axis=1))
-        offsets = np.arange(len(seen) + 1, dtype="int32") * counts.shape[1]
-        rows = pa.ListArray.from_arrays(offsets, counts[seen].ravel())
-        yield pa.record_batch({"term": seen, "counts": rows})
-
-    def pick_topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *_, weights = weigh(batch)
-            topic, best = weights.argmax(axis=1).astype("int32"), weights.max(axis=1)
-            yield pa.record_batch({"page": batch["page"], "topic": topic, "probability": best})
-
-    return count_terms, pick_topics
-
-
-def _log_probabilities(counts: np.ndarray) -> np.ndarray:
-    titles, words = counts[:1] + _SMOOTHING, counts[1:] + _SMOOTHING
-    return np.log(np.vstack([titles / titles.sum(), words / words.sum(axis=0)]))
-
-
-def _leading_words(counts: np.ndarray, topic: int, vocabulary: list[str], n: int) -> list[str]:
-    """The words that set a topic apart: frequent in it, and more so than in all titles."""
-    words = counts[1:] + _SMOOTHING
-    inside, overall = words[:, topic] / words[:, topic].sum(), words.sum(axis=1) / words.sum()
-    best_first = np.argsort(-inside * np.log(inside / overall), kind="stable")
-    return [vocabulary[at] for at in best_first[:n]]
