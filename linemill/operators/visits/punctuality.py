@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.times import MINUTES_PER_DAY, day_of, minutes_between
 from linemill.operators.ranking import cumulated, median, percentile
-from linemill.operators.visits.selection import IS_TIMED, booked, having, timed
+from linemill.operators.visits.selection import IS_TIMED, booked, timed
 
 _MEASURES = {
     "visits": "count(*)",
@@ -81,19 +81,21 @@ def estimate_late_share(sample: DataFrame, fraction: float) -> DataFrame:
 def outcomes_by_lead_time(visits: DataFrame) -> DataFrame:
     """No-shows and cancellations by access type and by how long ahead the visit was booked.
 
-    ``lead_days`` is the lower end of a band of whole days: 0, 1, 2 to 3, 4 to 7, and so on.
+    ``lead_days`` is the lower end of a band of whole days: 0, 1, 2 to 3, 4 to 7, and so on. It is
+    null where the time of booking is unreadable or after the appointment, so the ``visits`` add up
+    to all booked ones. Each is either ``cancelled``, or else has ``arrived``, or is a no-show.
     """
     days = minutes_between("booked_ts", "appt_ts") / MINUTES_PER_DAY
     band = F.expr("if(days = 0, 0L, shiftleft(1L, length(bin(days)) - 1)) AS lead_days")
     return (
-        having(visits, ["appt_ts", "booked_ts"], "access_type", "arrival_ts", "cancelled_ts")
-        .withColumn("days", F.floor(days))
-        .where("days >= 0")
+        booked(visits, "booked_ts", "access_type", "arrival_ts", "cancelled_ts")
+        .withColumn("days", F.when(days >= 0, F.floor(days)))
         .groupBy("access_type", band)
         .agg(
             F.count("*").alias("visits"),
             F.count("cancelled_ts").alias("cancelled"),
-            F.count_if(F.col("arrival_ts").isNull()).alias("no_shows"),
+            F.expr("count_if(cancelled_ts IS NULL AND arrival_ts IS NOT NULL) AS arrived"),
+            F.expr("count_if(cancelled_ts IS NULL AND arrival_ts IS NULL) AS no_shows"),
         )
         .withColumn("no_show_share", F.expr("no_shows / visits"))
     )

@@ -7,6 +7,7 @@ from linemill.operators.visits import (
     identities,
     meetings,
     punctuality,
+    reconciliation,
     samples,
     visitors,
 )
@@ -99,6 +100,11 @@ def building_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return buildings.peak_occupancy(DataFolder(spark, data_dir).visits())
 
 
+def booking_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booking's stated size beside its visitors who were listed, cancelled, came or did not."""
+    return reconciliation.reconcile_bookings(DataFolder(spark, data_dir).visits())
+
+
 def co_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of visitors who were booked into the same meeting more than once."""
     return meetings.co_visitors(DataFolder(spark, data_dir).visits())

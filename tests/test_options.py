@@ -6,7 +6,8 @@ import pytest
 
 from linemill.operators import posts
 from linemill.operators.graph import popularity
-from linemill.operators.visits import samples, visitors
+from linemill.operators.graph.edges import page_totals
+from linemill.operators.visits import punctuality, samples, visitors
 from linemill.sources.posts import parse_posts
 from linemill.sources.visits import parse_visits
 from tests.support import assert_rows, graph_of, lines_frame, visit_line
@@ -15,7 +16,7 @@ TIMES = {"arrival_ts": "1/1/2020 9:00", "appt_ts": "3/7/2010 12:30"}
 
 
 def test_targets_of_zero_or_below_count_only_on_request(spark):
-    graph = graph_of(spark, ["1: 0 0 2", "-1: -1 0"])
+    graph = page_totals(graph_of(spark, ["1: 0 0 2", "-1: -1 0"]))
     assert_rows(popularity.top_linked_pages(graph), [(-1, 0, 1), (1, 0, 2), (2, 1, 3)])
     assert_rows(popularity.top_linked_pages(graph, 1, positive_targets_only=False), [(0, 3, 1)])
 
@@ -47,3 +48,12 @@ def test_a_greater_share_of_visitors_is_a_superset(spark):
     few, more = (set(samples.sample_by_visitor(visits, share, 7).collect()) for share in (0.2, 0.6))
     assert set() < few < more
     assert len(more) == 2 * len({row.visitor for row in more})
+
+
+def test_every_booked_visit_has_one_lead_time_and_one_outcome(spark):
+    due, ahead = {"appt_ts": "1/9/2023 9:00"}, {"booked_ts": "1/4/2023 9:00"}
+    came, cancelled = {"arrival_ts": "1/9/2023 9:00"}, {"cancelled_ts": "1/5/2023 9:00"}
+    cases = [ahead, ahead | came, ahead | cancelled, {}, {"booked_ts": "1/9/2023 9:01"} | came]
+    visits = parse_visits(lines_frame(spark, [visit_line(**due, **case) for case in cases]))
+    outcomes = punctuality.outcomes_by_lead_time(visits).drop("access_type", "no_show_share")
+    assert_rows(outcomes, [(4, 3, 1, 1, 1), (None, 2, 0, 1, 1)])
