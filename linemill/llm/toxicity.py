@@ -66,6 +66,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 500_000,
     max_features: int = 50_000,
+    min_lift: float = 3.0,
     min_evidence: float = 15.14,
     penalty: float = 3.0,
 ) -> ToxicityModel:
@@ -73,9 +74,10 @@ def fit_toxicity(
 
     At most ``max_examples`` labelled ids are used, chosen by hash. An id or text that is labelled
     both ways is toxic, other labels are ignored, and equal texts count once. An n-gram becomes a
-    feature if toxic texts favour it with a G statistic of ``min_evidence`` (by default, one chance
-    in 10,000); the strongest ``max_features`` are kept. ``penalty`` is the weight of the squared
-    coefficients against the summed loss. Without any feature, every text gets the base rate.
+    feature if toxic texts hold it ``min_lift`` times as often as others, with a G statistic of
+    ``min_evidence`` (by default, one chance in 10,000); the strongest ``max_features`` are kept.
+    ``penalty`` is the weight of the squared coefficients against the summed loss. Without any
+    feature, every text gets the base rate.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "toxicity")
@@ -85,8 +87,9 @@ def fit_toxicity(
     toxic, harmless = totals["toxic"], totals["count"] - totals["toxic"]
     chosen = []
     if toxic and harmless:
-        ranked = _gram_evidence(examples, toxic, harmless).orderBy(F.desc("evidence"), "slot")
-        chosen = ranked.where(F.col("evidence") >= min_evidence).limit(max_features).collect()
+        telling = (F.col("evidence") >= min_evidence) & (F.col("ratio") >= math.log(min_lift))
+        grams = _gram_evidence(examples, toxic, harmless).where(telling)
+        chosen = grams.orderBy(F.desc("evidence"), "slot").limit(max_features).collect()
     if not chosen:
         work.clear()
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log((toxic + 1) / (harmless + 2)))
@@ -214,4 +217,5 @@ def _scaled_vectors(examples: DataFrame, bayes: ToxicityModel) -> DataFrame:
         scalingVec=Vectors.dense(bayes.weights), inputCol="present", outputCol="features"
     )
     listed = map_texts(examples, terms, "label double, terms array<string>")
-    return scaling.transform(presence.transform(listed)).select("label", "features")
+    vectors = scaling.transform(presence.transform(listed))
+    return vectors.select("label", "features").hint("rebalance")
