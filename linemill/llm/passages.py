@@ -8,6 +8,8 @@ window, stands for all those passages (Peng, Wang and Deng, 2023).
 2. Windows with the same min-hash are matched with the earliest of them, never with each other.
 3. Matched windows are joined on their intervals; where enough hashes overlap lies a candidate.
 4. Each candidate is verified, shingle by shingle, against every document that it was matched with.
+5. The earliest holder of a passage's min-hashes may be a mere look-alike. So the passages that have
+   all their hashes matched and are still standing are compared with each other, exactly.
 """
 
 import math
@@ -28,13 +30,20 @@ from linemill.llm.arrays import (
     portions,
     ranges,
     run_offsets,
-    window_minima,
 )
 from linemill.llm.corpus import Corpus, save_for_join
 from linemill.llm.parcels import per_document, per_repeated_hash
-from linemill.llm.spans import SPAN_BYTES, SPANS_TYPE, or_no_spans, span_lists, without_spans
-from linemill.llm.tasks import columns, map_partitions, map_texts, text_batches, unnested
+from linemill.llm.spans import (
+    SPAN_BYTES,
+    SPANS_TYPE,
+    or_no_spans,
+    span_lists,
+    united,
+    without_spans,
+)
+from linemill.llm.tasks import columns, map_partitions, map_texts, nested, text_batches, unnested
 from linemill.llm.texts import Texts, Words
+from linemill.llm.windows import compact_windows, covered_often, similar_stretches
 from linemill.operators.skew import SLICE, hot_keys, join_sliced, replicate, scatter
 from linemill.sinks.workspace import Workspace
 
@@ -53,8 +62,8 @@ class PassageRules:
 
     A passage has ``min_words`` words, and repeats another if their bags of shingles have a Jaccard
     similarity of at least ``similarity``. It is examined if at least ``votes`` of its ``hashes``
-    min-hashes occur in earlier documents. An exact repeat always has them all; with the defaults,
-    one of similarity 0.75 has enough 97 times in 100.
+    min-hashes occur earlier. With the defaults, a repeat of similarity 0.75 has enough 97 times in
+    100. An exact repeat has them all, and never stays intact in two documents.
     """
 
     min_words: int = 50
@@ -114,39 +123,6 @@ def _cut(docs: DataFrame, rules: PassageRules) -> DataFrame:
     )
 
 
-def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """The nodes of each text's Cartesian tree whose subtree has at least ``width`` tokens.
-
-    Returns each node's text, the first token of its subtree, its own position, the position of its
-    last repeat, and the last token of its subtree. Those nodes are exactly the minima of sliding
-    windows, and their ancestors are among them, so the rest of the tree is never built. Equal
-    hashes that follow each other, as in a periodic text, make one node.
-    """
-    row, first, count, at = window_minima(hashes, offsets[:-1], np.diff(offsets) - width + 1, width)
-    runs = run_offsets(hashes[at], row)
-    heads, tails = runs[:-1], runs[1:] - 1
-    reach = (first + count)[tails] + width - 2
-    row, first, at, last = row[heads], first[heads], at[heads], at[tails]
-
-    values = hashes[at] >> 32
-    before = _nearest_ancestor(values, row)
-    after = _nearest_ancestor(values[::-1], row[::-1])[::-1]
-    left = np.where(before < 0, offsets[row], last[before] + 1)
-    right = np.where(after < 0, offsets[row + 1], at[::-1][after]) - 1
-    return row, np.minimum(left, first), at, last, np.maximum(right, reach)
-
-
-def _nearest_ancestor(values: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """For each node, the nearest earlier one of its text that is not greater, or else -1."""
-    nearest = np.arange(len(values)) - 1
-    nearest[run_offsets(row)[:-1]] = -1
-    rising = np.arange(len(values))
-    while len(rising):
-        rising = rising[(nearest[rising] >= 0) & (values[nearest[rising]] > values[rising])]
-        nearest[rising] = nearest[nearest[rising]]
-    return nearest
-
-
 def _windows(batch: pa.RecordBatch, rules: PassageRules) -> pa.Table:
     shingles, offsets = Words.of(Texts.of(batch["text"])).shingles(rules.shingle_words)
     tables = []
@@ -169,11 +145,15 @@ def _with_earliest(windows: pa.Table, offsets: np.ndarray, crowded: np.ndarray)
     matched = windows.drop_columns("hash")
     matched = matched.append_column("source", pa.StructArray.from_arrays(source, _PLACE))
     matched = matched.append_column("crowd", pa.array(hashes.view(np.int64), mask=~crowded))
-    return matched.filter(crowded | (keys != keys[earliest]))
+    shared = keys[earliest] != keys[offsets[group + 1] - 1]
+    return matched.filter(crowded | shared & (np.arange(len(keys)) > earliest))
 
 
 def _candidates(corpus: Corpus, rules: PassageRules, work: Workspace) -> DataFrame:
-    """``key, begin, end, source, shift``: shingles that may stand ``shift`` later in ``source``."""
+    """``key, begin, end, source, shift``: shingles that may stand ``shift`` later in ``source``.
+
+    A row without a source gives the starts of passages that have all their hashes matched.
+    """
     windows_per_word = 2 * rules.hashes / (rules.width + 1)
     place = "key: long, at: int, before: int, after: int"
     repeated = per_repeated_hash(
@@ -195,7 +175,7 @@ def _candidates(corpus: Corpus, rules: PassageRules, work: Workspace) -> DataFra
     matches = (
         repeated.where("crowd IS NULL")
         .unionByName(settled)
-        .where("key != source.key")
+        .where("key != source.key OR at != source.at")
         .selectExpr(
             "key",
             f"at - least(before, {reach}) AS first_start",
@@ -206,31 +186,32 @@ def _candidates(corpus: Corpus, rules: PassageRules, work: Workspace) -> DataFra
             "source.key AS source",
         )
     )
-    schema = "key long, begin long, end long, source long, shift int"
-    joined = partial(_join_intervals, votes=rules.votes)
+    schema = "key long, source long, shift int, begin long, end long"
+    joined = partial(_join_intervals, rules=rules)
     candidates = work.save(per_document(matches, joined, schema, totals["windows"] * _MATCH_BYTES))
     work.discard(repeated, earliest)
     return candidates
 
 
-def _join_intervals(matches: pa.Table, votes: int) -> pa.Table:
+def _join_intervals(matches: pa.Table, rules: PassageRules) -> pa.Table:
     """Keep the windows that hold a passage with enough votes, and unite those that line up."""
-    keys, first, last = columns(matches, "key", "first_start", "last_start")
-    base = np.unique(keys, return_inverse=True)[1] << 32
-    first, last = base + first, base + last
-    opened, closed = np.sort(first), np.sort(last)
-    depth = np.arange(1, len(opened) + 1) - np.searchsorted(closed, opened)
-    elected = opened[depth >= votes]
-    matches = matches.filter(np.searchsorted(elected, last, "right") > np.searchsorted(elected, first))
-
-    matches = matches.take(np.lexsort(columns(matches, "shift", "source", "key")))
-    keys, source, shift, begin, end = columns(matches, "key", "source", "shift", "begin", "end")
-    alignments = run_offsets(keys, source, shift)
-    alignment, begin, end = merge_intervals(owners(alignments), begin, end)
-    row = alignments[alignment]
-    return pa.table(
-        {"key": keys[row], "begin": begin, "end": end, "source": source[row], "shift": shift[row]}
-    )
+    keys, source, first, last = columns(matches, "key", "source", "first_start", "last_start")
+    documents, row = np.unique(keys, return_inverse=True)
+    first, last = (row << 32) + first, (row << 32) + last
+    elected = covered_often(first, last, rules.votes)[0]
+    holds_one = np.searchsorted(elected, last, "right") > np.searchsorted(elected, first)
+    seeds = matches.filter(holds_one & (source != keys))
+
+    seeds = seeds.take(np.lexsort(columns(seeds, "shift", "source", "key")))
+    alignments = run_offsets(*columns(seeds, "key", "source", "shift"))
+    alignment, begin, end = merge_intervals(owners(alignments), *columns(seeds, "begin", "end"))
+    aligned = seeds.select(["key", "source", "shift"]).take(alignments[alignment])
+    aligned = aligned.append_column("begin", [begin]).append_column("end", [end])
+
+    first, last = covered_often(first, last, rules.hashes)
+    row, begin, end = merge_intervals(first >> 32, first % 2**32, last % 2**32 + 1)
+    unanimous = pa.table({"key": documents[row], "begin": begin, "end": end})
+    return pa.concat_tables([aligned, unanimous], promote_options="default")
 
 
 def _verified(
@@ -242,9 +223,10 @@ def _verified(
         wanted = save_for_join(candidates.select(F.col(column).alias("key")).distinct(), work)
         return corpus.texts.join(wanted, "key", "left_semi").withColumnRenamed("key", column)
 
-    hot = work.save(hot_keys(candidates.groupBy("source").count(), ["source"], "count"))
+    aligned = candidates.where("source IS NOT NULL")
+    hot = work.save(hot_keys(aligned.groupBy("source").count(), ["source"], "count"))
     requests = (
-        scatter(candidates, hot, ["source"], "key")
+        scatter(aligned, hot, ["source"], "key")
         .groupBy("source", SLICE)
         .agg(F.expr("collect_list(struct(key, begin, end, shift)) AS requests"))
         .join(replicate(texts_of("source"), hot, ["source"]), ["source", SLICE])
@@ -254,16 +236,49 @@ def _verified(
         lambda batches: (part for batch in text_batches(batches) for part in _excerpts(batch, rules)),
         "key long, source_id long, begin long, shingles binary",
     )
-    claims = excerpts.groupBy("key").agg(
-        F.expr("collect_list(struct(source_id, begin, shingles)) AS excerpts")
+    unanimous = candidates.where("source IS NULL").select("key", "begin", "end")
+    claims = (
+        excerpts.unionByName(unanimous, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(
+            F.expr("collect_list(struct(source_id, begin, shingles)) FILTER (WHERE isnull(end))"),
+            F.expr("collect_list(struct(begin, end)) FILTER (WHERE isnotnull(end))"),
+        )
+        .toDF("key", "excerpts", "unanimous")
     )
     checked = map_texts(
         claims.join(texts_of("key"), "key"),
         partial(_verify, rules=rules),
-        f"key long, spans {SPANS_TYPE}, source_ids array<long>",
+        f"key long, doc_id long, spans {SPANS_TYPE}, source_ids array<long>, "
+        "standing array<struct<bag: long, start: int, end: int>>",
+    )
+    return _with_exact_repeats(work.save(checked), work)
+
+
+def _with_exact_repeats(checked: DataFrame, work: Workspace) -> DataFrame:
+    """Add to the verified spans the passages that also still stand in an earlier document."""
+    standing = checked.select("key", "doc_id", F.inline("standing"))
+    bags = standing.groupBy("bag").agg(
+        F.min("key").alias("source"), F.min("doc_id").alias("source_id"), F.count("*").alias("places")
+    )
+    bags, totals = work.save_measured(bags.where("places > 1"), most=F.max("places"))
+    hot = hot_keys(bags, ["bag"], "places")
+    repeats = (
+        join_sliced(standing, bags, ["bag"], "key", hot=hot, largest=totals["most"] or 0)
+        .where("key != source")
+        .selectExpr("key", "array(struct(start, end))", "array(source_id)")
+    )
+    return (
+        checked.where("size(spans) > 0")
+        .select("key", "spans", "source_ids")
+        .union(repeats)
+        .groupBy("key")
+        .agg(
+            F.expr("sort_array(flatten(collect_list(spans))) AS spans"),
+            F.expr("array_sort(array_distinct(flatten(collect_list(source_ids)))) AS source_ids"),
+        )
+        .withColumn("spans", united(F.col("spans")))
     )
-    sources = F.array_sort(F.array_distinct("source_ids"))
-    return checked.where("size(spans) > 0").withColumn("source_ids", sources)
 
 
 def _excerpts(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.Table]:
@@ -298,48 +313,41 @@ def _verify(batch: pa.RecordBatch, rules: PassageRules) -> pa.Table:
     own = shingles[ranges(offsets[row] + begin, lengths)]
     theirs = received.data.view(np.uint64)[ranges(received.offsets[:-1] // 8, lengths)]
 
-    excerpt, first, last = _similar_stretches(own, theirs, offsets_of(lengths), rules)
+    aligned = offsets_of(lengths)
+    excerpt, first, last = similar_stretches(own, theirs, aligned, rules.width, rules.overlap)
     row, word = row[excerpt], (words.offsets[row] + begin)[excerpt]
-    starts = words.starts[word + first] - texts.offsets[row]
-    ends = words.ends[word + last + rules.shingle_words - 1] - texts.offsets[row]
-    per_row = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
+    starts, ends = words.starts[word + first], words.ends[word + last + rules.shingle_words - 1]
     sources = excerpts["source_id"].combine_chunks().take(excerpt)
+    origin = texts.offsets[row]
     return pa.table(
         {
             "key": batch["key"],
-            "spans": span_lists(row, starts, ends, len(batch)),
-            "source_ids": pa.ListArray.from_arrays(per_row, sources),
+            "doc_id": batch["doc_id"],
+            "spans": span_lists(row, starts - origin, ends - origin, len(batch)),
+            "source_ids": nested(row, sources, len(batch)),
+            "standing": _standing(batch, texts, words, (shingles, offsets), (starts, ends), rules),
         }
     )
 
 
-def _similar_stretches(
-    own: np.ndarray, theirs: np.ndarray, offsets: np.ndarray, rules: PassageRules
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """In aligned pieces of shingles: the piece, first and last shingle of each repeated stretch.
-
-    Equal shingles are paired off, those opposite each other first and then those that an inserted
-    or deleted word has displaced. Passages with enough pairs are united and trimmed to their pairs.
-    """
-    width, size = rules.width, len(own)
-    paired = own == theirs
-    taken, single = paired.copy(), np.flatnonzero(~paired)
-    opens, closes = paired.astype(np.int8), paired.astype(np.int8)
-    for distance in range(1, width - rules.overlap + 1):
-        for shift in (distance, -distance):
-            here = single[(single + shift >= 0) & (single + shift < size)]
-            here = here[(own[here] == theirs[here + shift]) & ~paired[here] & ~taken[here + shift]]
-            paired[here] = taken[here + shift] = True
-            opens[here + min(shift, 0)] += 1
-            closes[here + max(shift, 0)] += 1
-
-    # Pairs that end before a passage does, less those that begin before it, lie inside it.
-    counts = np.maximum(np.diff(offsets) - width + 1, 0)
-    starts = ranges(offsets[:-1], counts)
-    similar = offsets_of(closes)[starts + width] - offsets_of(opens)[starts] >= rules.overlap
-    piece, starts = owners(offsets_of(counts))[similar], starts[similar]
-    piece, starts, ends = merge_intervals(piece, starts, starts + width)
-    pairs = np.flatnonzero(paired)
-    first, last = pairs[np.searchsorted(pairs, starts)], pairs[np.searchsorted(pairs, ends) - 1]
-    long = last - first + 1 >= width
-    return piece[long], (first - offsets[piece])[long], (last - offsets[piece])[long]
+def _standing(
+    batch: pa.RecordBatch,
+    texts: Texts,
+    words: Words,
+    shingles: tuple[np.ndarray, np.ndarray],
+    cuts: tuple[np.ndarray, np.ndarray],
+    rules: PassageRules,
+) -> pa.Array:
+    """The unanimous passages that no cut touches, each with a hash of its ``bag`` of shingles."""
+    unanimous, bounds = unnested(batch["unanimous"])
+    begin, end = columns(unanimous, "begin", "end")
+    row, at = np.repeat(owners(bounds), end - begin), ranges(begin, end - begin)
+    starts = words.starts[words.offsets[row] + at]
+    ends = words.ends[words.offsets[row] + at + rules.min_words - 1]
+    intact = np.searchsorted(np.sort(cuts[0]), ends) == np.searchsorted(np.sort(cuts[1]), starts)
+
+    running, at = offsets_of(shingles[0].view(np.int64)), shingles[1][row] + at
+    places = [(edge - texts.offsets[row]).astype(np.int32) for edge in (starts, ends)]
+    fields = [running[at + rules.width] - running[at], *places]
+    passages = pa.StructArray.from_arrays(fields, ["bag", "start", "end"])
+    return nested(row[intact], passages.filter(intact), len(batch))

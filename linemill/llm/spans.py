@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linemill.llm.arrays import merge_intervals
+from linemill.llm.tasks import nested
 
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
@@ -17,8 +18,15 @@ def span_lists(row: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: int)
     """For each of ``rows`` rows, the union of the ranges that name it."""
     row, starts, ends = merge_intervals(row, starts, ends)
     bounds = [starts.astype(np.int32), ends.astype(np.int32)]
-    offsets = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(bounds, ["start", "end"]))
+    return nested(row, pa.StructArray.from_arrays(bounds, ["start", "end"]), rows)
+
+
+def united(spans: Column) -> Column:
+    """The union of ascending ranges that may overlap, but of which none lies inside another."""
+    starts = F.filter(spans, lambda span, at: (at == 0) | (F.get(spans, at - 1)["end"] < span["start"]))
+    last = F.size(spans) - 1
+    ends = F.filter(spans, lambda span, at: (at == last) | (F.get(spans, at + 1)["start"] > span["end"]))
+    return F.arrays_zip(starts["start"], ends["end"]).cast(SPANS_TYPE)
 
 
 def or_no_spans(spans: Column) -> Column:

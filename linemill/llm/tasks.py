@@ -95,6 +95,11 @@ def columns(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [table[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def nested(row: np.ndarray, values: pa.Array, rows: int) -> pa.Array:
+    """One list for each of ``rows`` rows, from values in the order of their ``row``."""
+    return pa.ListArray.from_arrays(np.searchsorted(row, range(rows + 1)).astype(np.int32), values)
+
+
 def unnested(lists: pa.Array | pa.ChunkedArray) -> tuple[pa.Table, np.ndarray]:
     """A column of lists of structs as one table, and each row's offset in it. Null is empty."""
     if isinstance(lists, pa.ChunkedArray):

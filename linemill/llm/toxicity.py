@@ -23,6 +23,7 @@ from linemill.llm.tasks import (
     BATCH_BYTES,
     map_partitions,
     map_texts,
+    nested,
     prefer_small_batches,
     share,
     text_batches,
@@ -207,8 +208,7 @@ def _scaled_vectors(examples: DataFrame, bayes: ToxicityModel) -> DataFrame:
 
     def terms(batch):
         row, feature = shared.value.features(batch["text"])
-        offsets = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, pa.array(feature).cast(pa.string()))
+        lists = nested(row, pa.array(feature).cast(pa.string()), len(batch))
         return pa.table({"label": batch["toxic"].cast(pa.float64()), "terms": lists})
 
     vocabulary = list(map(str, range(len(bayes.slots))))

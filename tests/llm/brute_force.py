@@ -48,16 +48,9 @@ def remove_repeats(docs, length=200):
     return results
 
 
-def words_in_exact_repeats(docs, length=50):
-    """Per document, the places of its words in runs of ``length`` that an earlier document has."""
-    seen, covered = set(), {}
-    for doc_id, text in sorted(docs):
-        words = words_of(text)
-        runs = [b" ".join(words[at : at + length]) for at in range(len(words) - length + 1)]
-        starts = [at for at, run in enumerate(runs) if run in seen]
-        covered[doc_id] = {at + step for at in starts for step in range(length)}
-        seen.update(runs)
-    return covered
+def passages_of(text, length=50):
+    words = words_of(text)
+    return [b" ".join(words[at : at + length]) for at in range(len(words) - length + 1)]
 
 
 def compact_windows(values, width, left=0, right=None):

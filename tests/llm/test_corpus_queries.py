@@ -102,8 +102,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     assert set(distinct) < set(harmless)
     assert not any(links for *_, links in brute_force.similar_documents(distinct))
     assert {row[2] for row in brute_force.similar_documents(harmless)} == dict(distinct).keys()
-    repeats = brute_force.words_in_exact_repeats(list(enumerate(row.text for row in cut)))
-    assert set(cut) != set(distinct) and not any(repeats.values())
+    passages = [passage for row in cut for passage in set(brute_force.passages_of(row.text))]
+    assert set(cut) != set(distinct) and len(passages) == len(set(passages))
     assert set(mixed) <= set(cut) and len(mixed) > len(cut)
     assert docs.where(~F.length("text").eqNullSafe(F.col("n_chars"))).isEmpty()
 

@@ -29,7 +29,7 @@ def test_the_threshold_is_met_exactly_and_alike_rows_need_not_link(spark):
 
 
 def test_a_hundred_million_links_are_counted_without_pairs(spark):
-    text = f"concat('{prose(1, 24)} ', if(id % 2 = 0, 'same', id)) AS text"
+    text = f"concat('{prose(1, 24)} ', if(id % 2 = 0, 'same', string(id))) AS text"
     groups = similar_documents(spark.range(15_000).selectExpr("id AS doc_id", text))
     assert_rows(groups.groupBy("component_id", "n_links").count(), [(0, 14_999, 15_000)])
 

@@ -16,19 +16,23 @@ def removed_words(text, spans):
 
 
 @pytest.mark.usefixtures("any_size")
-def test_exact_repeats_go_and_only_words_near_earlier_shingles_do(spark):
+def test_no_passage_stays_twice_and_only_words_near_earlier_shingles_go(spark):
     docs = [(at, text) for at, (_, text) in enumerate(awkward_documents())]
     docs += [(1000, "la " * 60), (1001, f"{prose(11, 60)} " * 9), (1002, f"{prose(11, 60)} " * 9)]
     found = {row.doc_id: row for row in repeated_passages(frame(spark, docs)).collect()}
-    exact, earlier = brute_force.words_in_exact_repeats(docs), set()
+    standing, earlier = set(), set()
     for doc_id, text in docs:
         gone = removed_words(text, found[doc_id].spans)
         shingles = brute_force.shingles_of(brute_force.words_of(text))
         shared = [at for at, shingle in enumerate(shingles) if shingle in earlier]
-        assert exact[doc_id] <= gone <= {at + step for at in shared for step in range(7)}
+        passages = enumerate(brute_force.passages_of(text))
+        intact = {passage for at, passage in passages if gone.isdisjoint(range(at, at + 50))}
+        assert not intact & standing
+        assert gone <= {at + step for at in shared for step in range(7)}
         assert all(source < doc_id for source in found[doc_id].source_ids)
         assert bool(gone) == bool(found[doc_id].source_ids) == (found[doc_id].text != text)
         earlier.update(shingles)
+        standing.update(intact)
 
 
 def test_edited_passages_are_found_and_short_or_rewritten_ones_are_not(spark):
@@ -55,6 +59,17 @@ def test_edited_passages_are_found_and_short_or_rewritten_ones_are_not(spark):
     assert caught.count("fifty") == 20 and len(caught) >= 78
 
 
+def test_an_earlier_look_alike_does_not_hide_an_exact_repeat(spark):
+    docs, expected = [], []
+    for seed in range(20):
+        passage = prose(seed, 52)
+        docs += [(seed, edited(passage, 0, 1, 50, 51)), (seed + 100, passage), (seed + 200, passage)]
+        expected.append((seed + 200, [seed + 100]))
+    cut = repeated_passages(frame(spark, docs)).where("size(spans) > 0").collect()
+    assert sorted((row.doc_id, row.source_ids) for row in cut) == expected
+    assert all(len(row.text.split()) <= 52 - 50 for row in cut)
+
+
 def test_the_least_id_keeps_its_passage_and_emptied_rows_go(spark):
     passage, twice = prose(1, 55), prose(2, 55)
     rows = [(None, f"é {passage}"), (5, f"a\n{passage}\nb"), (2, passage)]
