@@ -10,7 +10,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +51,7 @@ _MAX_STRETCH_SUFFIXES = 1024
 # Hot anchors are found in a sample that holds about this much of each. They only steer the plan.
 _SAMPLED_BYTES_PER_HOT_ANCHOR = 2**14
 
+_REFINED_AT_ONCE = 2**14
 _SORTED_BYTES_AT_ONCE = 2**21
 
 
@@ -127,18 +127,20 @@ def _stretches(
             "start": (starts[row] + first - texts.offsets[row]).astype(np.int32),
             "suffixes": count.astype(np.int32),
             "periodic": np.diff(runs) > 1,
+            "copied": np.zeros(len(row), bool),
             "text": pa.array(texts.pieces(first, first + count + length - 1), pa.binary()),
         }
     )
     crowded = positions_among(hashes, hot)
     if len(widths) == 1 or not len(crowded):
         return stretches
-    finer = _stretches(stretches.take(crowded), length, widths[1:], hot)
-    return pa.concat_tables([stretches.take(np.delete(np.arange(len(row)), crowded)), finer])
+    parts = (stretches.take(crowded[part]) for part in portions(count[crowded], _REFINED_AT_ONCE))
+    finer = (_combined(_stretches(part, length, widths[1:], hot)) for part in parts)
+    return pa.concat_tables([stretches.take(np.delete(np.arange(len(row)), crowded)), *finer])
 
 
 def _hot_anchors(segments: DataFrame, length: int) -> np.ndarray:
-    """The ascending hashes of the anchors whose stretches would fill a good part of a shard."""
+    """The ascending hashes of the anchors whose different stretches would crowd a shard."""
     limit = bucket_bytes(segments.sparkSession) // 8
     one_in = max(1, limit // _SAMPLED_BYTES_PER_HOT_ANCHOR)
     nothing = np.empty(0, np.uint64)
@@ -146,11 +148,14 @@ def _hot_anchors(segments: DataFrame, length: int) -> np.ndarray:
     def loads(batch):
         widths = _anchor_widths(length)[:-1]
         found = pa.concat_tables(_stretches(batch, length, (width,), nothing) for width in widths)
-        return pa.table({"anchor": found["anchor"], "bytes": pc.binary_length(found["text"])})
+        texts = Texts.of(found["text"])
+        content = texts.hashes(texts.offsets[:-1], texts.lengths).view(np.int64)
+        return pa.table({"anchor": found["anchor"], "content": content, "bytes": texts.lengths})
 
     sample = segments.where(F.xxhash64("key", "start") % one_in == 0)
     heaviest = (
-        map_texts(sample, loads, "anchor long, bytes int")
+        map_texts(sample, loads, "anchor long, content long, bytes long")
+        .distinct()
         .groupBy("anchor")
         .agg((F.sum("bytes") * one_in).alias("bytes"))
         .where(F.col("bytes") > limit)
@@ -160,37 +165,43 @@ def _hot_anchors(segments: DataFrame, length: int) -> np.ndarray:
     return np.sort(np.array([row.anchor for row in heaviest.collect()], np.int64).view(np.uint64))
 
 
-def _distinct(stretches: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number the different texts: each stretch's number, and each number's first row and count."""
+def _combined(stretches: pa.Table) -> pa.Table:
+    """Keep one of equal stretches, marked as ``copied``.
+
+    The others are repeats by now. They lose their text, and join up within each document.
+    """
+    emptied, stretches = stretches.filter(stretches["text"].is_null()), stretches.drop_null()
     number = stretches["text"].combine_chunks().dictionary_encode().indices.to_numpy()
     _, first, copies = np.unique(number, return_index=True, return_counts=True)
-    return number, first, copies
+    copied = columns(stretches, "copied")[0][first] | (copies > 1)
+    kept = stretches.take(first).set_column(stretches.column_names.index("copied"), "copied", [copied])
+
+    others = pa.concat_tables([emptied, stretches.take(np.delete(np.arange(len(number)), first))])
+    keys, starts, suffixes = columns(others, "key", "start", "suffixes")
+    keys, row = np.unique(keys, return_inverse=True)
+    row, starts, ends = merge_intervals(row, starts, starts + suffixes)
+    marked = np.ones(len(row), bool)
+    joined = [keys[row] + starts, keys[row], starts, ends - starts, marked, marked, pa.nulls(len(row))]
+    return pa.concat_tables([kept, pa.table(joined, schema=kept.schema)])
 
 
 def _send_once(stretches: pa.Table) -> Addressed:
-    """Of equal stretches, one goes to its shard. The others, repeats by now, go anywhere, empty."""
-    number, first, copies = _distinct(stretches)
-    anchors, keys = columns(stretches, "anchor", "key")
-    sent = first[number] == np.arange(len(number))
-    text = pc.if_else(pa.array(sent), stretches["text"], pa.scalar(None, pa.binary()))
-    stretches = stretches.drop_columns("text").append_column("text", text)
-    address = mix(np.where(sent, anchors, anchors + keys))
-    return address, stretches.append_column("copied", pa.array(copies[number] > 1))
+    stretches = _combined(stretches)
+    return mix(*columns(stretches, "anchor")), stretches
 
 
 def _repeats(shard: pa.Table, length: int) -> pa.Table:
     """``key, start, end`` of the byte ranges that a shard's repeated suffixes cover."""
-    emptied, shard = shard.filter(shard["text"].is_null()), shard.drop_null()
-    number, first, copies = _distinct(shard)
-    anchors, periodic, copied = columns(shard, "anchor", "periodic", "copied")
-    whole = pa.concat_tables([emptied, shard.filter(copied | (copies[number] > 1))])
-    keys, starts, suffixes = columns(whole, "key", "start", "suffixes")
+    shard = _combined(shard)
+    keys, starts, suffixes = columns(shard.filter(shard["copied"]), "key", "start", "suffixes")
     found = [(keys, starts, starts + suffixes + length - 1)]
 
     # An anchor that occurs at one place only leaves nothing to compare.
-    first = first[np.argsort(anchors[first])]
-    sizes = np.diff(run_offsets(anchors[first]))
-    rivals = shard.take(first[np.repeat(sizes > 1, sizes) | periodic[first]])
+    shard = shard.drop_null()
+    anchors, periodic = columns(shard, "anchor", "periodic")
+    order = np.argsort(anchors)
+    sizes = np.diff(run_offsets(anchors[order]))
+    rivals = shard.take(order[np.repeat(sizes > 1, sizes) | periodic[order]])
     groups = run_offsets(*columns(rivals, "anchor"))
     loads = sums(columns(rivals, "suffixes")[0].astype(np.int64) + length - 1, groups)
     for part in portions(loads, _SORTED_BYTES_AT_ONCE):
