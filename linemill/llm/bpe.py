@@ -162,7 +162,8 @@ def _encode_shared(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.Table:
     chosen = sorted({digest: at for at, digest in enumerate(digests) if digest in duties}.values())
     wanted = np.zeros(len(digests), bool)
     wanted[chosen] = True
-    tokens = vocabulary.split(vocabulary.encode_chunks(texts, bounds, wanted), np.diff(bounds)[wanted])
+    ids = vocabulary.encode_chunks(texts, bounds, wanted)
+    tokens = vocabulary.split(ids, np.diff(bounds)[wanted])
     binary = partial(pa.array, type=pa.binary())
     return pa.table({"digest": binary([digests[at] for at in chosen]), "tokens": binary(tokens)})
 

@@ -15,7 +15,7 @@ _HASHED_ROW_BYTES = 96
 
 @dataclass(frozen=True)
 class Corpus:
-    """``rows`` has a unique ``key`` that ascends with ``doc_id``, and the input as struct ``row``."""
+    """``rows`` has the input as struct ``row``, and a unique ``key`` that ascends with its id."""
 
     rows: DataFrame
     text_bytes: int
@@ -47,8 +47,10 @@ def keyed_rows(
     if not unfit:
         return rows.select(identifier.cast("long").alias("key"), "row"), total or 0
     whole_row = F.xxhash64(F.col("row").cast("string"))
-    ordered = rows.orderBy(identifier.asc_nulls_last(), F.xxhash64(F.col("row")[content]), whole_row)
-    return work.save(ordered.select(F.monotonically_increasing_id().alias("key"), "row")), total or 0
+    content_hash = F.xxhash64(F.col("row")[content])
+    ordered = rows.orderBy(identifier.asc_nulls_last(), content_hash, whole_row)
+    numbered = ordered.select(F.monotonically_increasing_id().alias("key"), "row")
+    return work.save(numbered), total or 0
 
 
 def save_and_weigh(

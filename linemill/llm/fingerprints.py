@@ -36,7 +36,9 @@ def fingerprint(text: Column) -> Column:
     paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
     digests = F.transform(
         paragraphs,
-        lambda line: F.struct(F.xxhash64(line).alias("low"), F.xxhash64(F.lit(1), line).alias("high")),
+        lambda line: F.struct(
+            F.xxhash64(line).alias("low"), F.xxhash64(F.lit(1), line).alias("high")
+        ),
     )
 
     def lane_total(known: Column, lane: Column) -> Column:
@@ -68,7 +70,7 @@ def likeness(first: Column, second: Column) -> Column:
 
     def cosine(pairs: Column) -> Column:
         def dot(left: str, right: str) -> Column:
-            return F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + pair[left] * pair[right])
+            return F.aggregate(pairs, F.lit(0.0), lambda total, one: total + one[left] * one[right])
 
         return F.try_divide(dot("a", "b"), F.sqrt(dot("a", "a") * dot("b", "b")))
 
@@ -87,7 +89,9 @@ def _per_lane(value: Callable[[Column], Column]) -> Column:
 
 
 def _written(lanes: Column) -> Column:
-    digits = F.transform(lanes, lambda lane: F.hex(F.pmod(lane, F.lit(_MODULUS)) + _MODULUS).substr(2, _LANE_DIGITS))
+    # Adding the modulus gives every lane a leading 1, and so its zeros in front.
+    padded = F.transform(lanes, lambda lane: F.hex(F.pmod(lane, F.lit(_MODULUS)) + _MODULUS))
+    digits = F.transform(padded, lambda lane: lane.substr(2, _LANE_DIGITS))
     return F.lower(F.array_join(digits, ""))
 
 

@@ -31,7 +31,7 @@ from linemill.sinks.workspace import Workspace
 # A posting takes 16 bytes, and prose has a word about every six bytes.
 _POSTING_BYTES_PER_TEXT_BYTE = 3
 
-# In a shard, a list entry takes about this many bytes, and a class counts as this many entries more.
+# In a shard, a list entry takes about this many bytes, and a class weighs this many entries more.
 _ENTRY_BYTES = 96
 _CLASS_ENTRIES = 128
 
@@ -269,5 +269,6 @@ def _class_outcomes(
         F.min("doc_id").alias("component_id"),
         F.count("*").alias("classes"),
     )
-    named = join_sliced(linked, groups, ["group"], "node", hot=hot_keys(groups, ["group"], "classes"))
+    hot = hot_keys(groups, ["group"], "classes")
+    named = join_sliced(linked, groups, ["group"], "node", hot=hot)
     return named.select("signature", "n_links", "first_key", "component_id")

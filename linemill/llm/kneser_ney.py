@@ -38,7 +38,7 @@ _BLOCKS_PER_COPY = 64
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``grams`` has ``size`` rows ``n, gram, share, backoff``, for n-grams of up to ``order`` bytes.
+    """``grams`` has ``size`` rows ``n, gram, share, backoff``, with ``n`` up to ``order``.
 
     The probability of an n-gram's last byte is its ``share`` plus ``backoff`` times the probability
     under the next shorter context. All n-grams of one context have the same ``backoff``.
@@ -100,7 +100,8 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text is empty, and is judged by its end alone.
     """
     spark, order = docs.sparkSession, model.order
-    rows = docs.selectExpr("xxhash64(doc_id, text) AS key", "bigint(doc_id) AS doc_id", "lang", "text")
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "lang", "text")
+    rows = rows.withColumn("key", F.xxhash64("doc_id", "lang", "text"))
     total = rows.agg(F.expr("sum(coalesce(octet_length(text), 0) + 32)")).first()[0] or 0
     blocks = max(spark.sparkContext.defaultParallelism, math.ceil(total / bucket_bytes(spark)))
     shards = max(_MIN_SHARDS, math.ceil(model.size * _MODEL_ROW_BYTES / bucket_bytes(spark)))
@@ -113,7 +114,7 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     # The two lowest orders have at most 65,792 rows, and every shard needs them.
     own = _shard_of(F.shiftright("gram", 8), shards)
-    needed_in = F.when(F.col("n") > 2, F.array(own)).otherwise(F.sequence(F.lit(0), F.lit(shards - 1)))
+    needed_in = F.when(F.col("n") > 2, F.array(own)).otherwise(F.expr(f"sequence(0, {shards - 1})"))
     sharded = model.grams.withColumn("shard", F.explode(needed_in)).withColumn(
         "copy", F.expr(f"explode(sequence(0L, {copies - 1}L))")
     )
@@ -164,9 +165,12 @@ def _grams(batch: pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, np.n
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int, limit: int) -> Iterator[pa.Table]:
-    pieces = (grams for batch in text_batches(batches, _GRAMS_AT_ONCE) for grams, _ in _grams(batch, order))
-    counted = (pa.table(pa.array(grams).value_counts().flatten(), ["gram", "n"]) for grams in pieces)
-    for counts in gathered(counted, limit):
+    def counted():
+        for batch in text_batches(batches, _GRAMS_AT_ONCE):
+            for grams, _ in _grams(batch, order):
+                yield pa.table(pa.array(grams).value_counts().flatten(), ["gram", "n"])
+
+    for counts in gathered(counted(), limit):
         merged = counts.group_by("gram", use_threads=False).aggregate([("n", "sum")])
         yield merged.rename_columns({"n_sum": "count"})
 

@@ -53,13 +53,13 @@ _MATCH = pa.schema(
 
 
 def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
-    """Per row: ``doc_id, n_words`` and its ``matches`` in order, each ``label, phrase, word, score``.
+    """Per row: ``doc_id, n_words`` and its ordered ``matches`` of ``label, phrase, word, score``.
 
     Words are runs of ASCII letters and digits and of all other than ASCII characters, with A to Z
     lower-cased. A notice matches wherever its first mandatory ``phrase`` starts, at ``word``
     counted from 0, provided its other mandatory phrases follow. ``score`` is the share of the
-    notice's words that stand in their places, weighted by their rarity in all of ``docs``. A null or
-    empty text has no words and no matches.
+    notice's words that stand in their places, weighted by their rarity in all of ``docs``. A null
+    or empty text has no words and no matches.
     """
     templates = [_Template.of(label, notice) for label, notice in notices]
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")

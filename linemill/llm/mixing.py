@@ -28,9 +28,9 @@ def plan_mix(
 
     The sources share ``budget`` times all words by weight. None gets more than ``max_rate`` times
     its own size; the excess is shared anew among the others, and is lost once all are full.
-    ``weights`` maps sources to weights, 0 if missing, or is a pattern that repeats along the sources
-    in code point order. Null is a source, the last one. A source without words has target 0 and
-    rate 1: its rows pass once and add nothing.
+    ``weights`` maps sources to weights, 0 if missing, or is a pattern that repeats along the
+    sources in code point order. Null is a source, the last one. A source without words has target 0
+    and rate 1: its rows pass once and add nothing.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget, max_rate) < 0:

@@ -129,7 +129,7 @@ def _windows(batch: pa.RecordBatch, rules: PassageRules) -> pa.Table:
     for multiplier in mix(np.arange(rules.hashes)) | np.uint64(1):
         hashes = shingles * multiplier
         row, left, at, last, right = compact_windows(hashes, offsets, rules.width)
-        place = {"at": at - offsets[row], "before": at - left, "after": right - at, "run": last - at}
+        place = dict(at=at - offsets[row], before=at - left, after=right - at, run=last - at)
         narrow = {name: values.astype(np.int32) for name, values in place.items()}
         tables.append(pa.table({"hash": mix(hashes[at]), "key": batch["key"].take(row), **narrow}))
     return pa.concat_tables(tables)
@@ -170,7 +170,8 @@ def _candidates(corpus: Corpus, rules: PassageRules, work: Workspace) -> DataFra
         crowds.groupBy("crowd").agg(F.min("source").alias("source"), F.count("*").alias("windows"))
     )
     hot = hot_keys(earliest, ["crowd"], "windows")
-    settled = join_sliced(crowds.drop("source"), earliest.drop("windows"), ["crowd"], "key", hot=hot)
+    sources = earliest.drop("windows")
+    settled = join_sliced(crowds.drop("source"), sources, ["crowd"], "key", hot=hot)
     reach = rules.width - 1
     matches = (
         repeated.where("crowd IS NULL")
@@ -233,7 +234,7 @@ def _verified(
     )
     excerpts = map_partitions(
         requests,
-        lambda batches: (part for batch in text_batches(batches) for part in _excerpts(batch, rules)),
+        lambda batches: (part for rows in text_batches(batches) for part in _excerpts(rows, rules)),
         "key long, source_id long, begin long, shingles binary",
     )
     unanimous = candidates.where("source IS NULL").select("key", "begin", "end")
@@ -259,7 +260,9 @@ def _with_exact_repeats(checked: DataFrame, work: Workspace) -> DataFrame:
     """Add to the verified spans the passages that also still stand in an earlier document."""
     standing = checked.select("key", "doc_id", F.inline("standing"))
     bags = standing.groupBy("bag").agg(
-        F.min("key").alias("source"), F.min("doc_id").alias("source_id"), F.count("*").alias("places")
+        F.min("key").alias("source"),
+        F.min("doc_id").alias("source_id"),
+        F.count("*").alias("places"),
     )
     bags, totals = work.save_measured(bags.where("places > 1"), most=F.max("places"))
     hot = hot_keys(bags, ["bag"], "places")

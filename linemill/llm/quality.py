@@ -23,7 +23,7 @@ def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def classify_quality(
     docs: DataFrame, model: kneser_ney.LanguageModel, quantile: float = 0.9
 ) -> DataFrame:
-    """Per row: ``doc_id, lang, perplexity``, its language's ``threshold``, and whether to ``keep`` it.
+    """Per row: ``doc_id, lang, perplexity``, its language's ``threshold``, and ``keep``.
 
     The threshold is the given quantile of the perplexities of all rows in that language, and rows
     up to it are kept; ties are kept together. Null is a language of its own. Repeated rows count as

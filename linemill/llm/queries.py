@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linemill.llm import (
     bpe,
+    fingerprints,
     jaccard,
     kneser_ney,
     licenses,
@@ -51,7 +52,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     matches, base = F.col("matches"), F.col("base")
     scanned = licenses.scan_licenses(read(spark, data_dir))
-    scanned = scanned.withColumn("base", F.filter(matches, lambda m: m["phrase"].isin(*BASE_PHRASES)))
+    in_base = F.filter(matches, lambda match: match["phrase"].isin(*BASE_PHRASES))
+    scanned = scanned.withColumn("base", in_base)
     return scanned.select(
         "doc_id",
         "n_words",
@@ -69,7 +71,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir)
     drawn = mixing.draw_copies(docs, mixing.plan_mix(docs, SOURCE_WEIGHTS))
     return drawn.withColumn("size", mixing.word_count(F.col("row.text"))).selectExpr(
-        "row.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "row.source"
+        "row.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
     )
 
 
@@ -124,6 +126,11 @@ def with_token_digests(encoded: DataFrame) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint of its paragraphs."""
+    return fingerprints.fingerprint_documents(read(spark, data_dir))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product."""
     index = search.build_index(read(spark, data_dir, "embeddings"))
@@ -131,7 +138,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 200-byte strings that repeat, and a checksum of the rest."""
+    """How much of each document lies in repeated 200-byte strings, and a checksum of the rest."""
     return repeats.remove_repeats(read(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
@@ -139,3 +146,17 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+QUERIES = (
+    perplexity_quality,
+    license_labels,
+    source_mix,
+    repeated_passages,
+    toxicity_scores,
+    near_duplicate_groups,
+    token_digests,
+    document_fingerprints,
+    nearest_vectors,
+    repeated_bytes,
+)

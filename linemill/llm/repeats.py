@@ -79,7 +79,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         _send_once,
         bucket_count(spark, corpus.text_bytes * _STRETCH_BYTES_PER_TEXT_BYTE),
     )
-    pieces = per_bucket(stretches, partial(_repeats, length=length), "key long, start long, end long")
+    schema = "key long, start long, end long"
+    pieces = per_bucket(stretches, partial(_repeats, length=length), schema)
     spans = per_document(pieces, _united, f"key long, spans {SPANS_TYPE}", corpus.text_bytes / 2)
     spans = save_for_join(spans, work, F.size("spans") * SPAN_BYTES)
     return (
@@ -174,14 +175,24 @@ def _combined(stretches: pa.Table) -> pa.Table:
     number = stretches["text"].combine_chunks().dictionary_encode().indices.to_numpy()
     _, first, copies = np.unique(number, return_index=True, return_counts=True)
     copied = columns(stretches, "copied")[0][first] | (copies > 1)
-    kept = stretches.take(first).set_column(stretches.column_names.index("copied"), "copied", [copied])
+    kept = stretches.take(first)
+    kept = kept.set_column(kept.column_names.index("copied"), "copied", [copied])
 
     others = pa.concat_tables([emptied, stretches.take(np.delete(np.arange(len(number)), first))])
     keys, starts, suffixes = columns(others, "key", "start", "suffixes")
     keys, row = np.unique(keys, return_inverse=True)
     row, starts, ends = merge_intervals(row, starts, starts + suffixes)
     marked = np.ones(len(row), bool)
-    joined = [keys[row] + starts, keys[row], starts, ends - starts, marked, marked, pa.nulls(len(row))]
+    joined = {
+        # With nothing left to compare, any shard will do.
+        "anchor": keys[row] + starts,
+        "key": keys[row],
+        "start": starts,
+        "suffixes": ends - starts,
+        "periodic": ~marked,
+        "copied": marked,
+        "text": pa.nulls(len(row)),
+    }
     return pa.concat_tables([kept, pa.table(joined, schema=kept.schema)])
 
 

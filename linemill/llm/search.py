@@ -39,12 +39,14 @@ _BLOCK_BYTES = 2**17
 # Caps are computed in floating point and raised by this share of the squared lengths involved.
 _ROUNDING = 1e-6
 
+_IS_FINITE = "coalesce(abs(double(x)) < double('inf'), false)"
+_CANDIDATES = "query long, query_id long, vec_id long, score long"
 _LONG = np.iinfo(np.int64)
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """``vectors`` has ``key, vec_id, vector, annulus, distance``; ``annuli`` describes each annulus.
+    """``vectors`` has ``key, vec_id, vector, annulus, distance``; ``annuli`` sums each annulus up.
 
     Its columns are ``annulus, size``, the ``inner`` and ``outer`` radius, and the greatest squared
     length, ``longest``. It has at most ``MAX_PIVOTS * ANNULI_PER_PIVOT`` rows.
@@ -63,9 +65,10 @@ def build_index(embeddings: DataFrame, scale: int = 1024) -> PivotIndex:
     """
     work = Workspace(embeddings.sparkSession, "pivot-index")
     usable = embeddings.where(
-        "vec_id IS NOT NULL AND forall(embedding, x -> coalesce(abs(double(x)) < double('inf'), false))"
+        f"vec_id IS NOT NULL AND forall(embedding, x -> {_IS_FINITE})"
     ).selectExpr(
-        "bigint(vec_id) AS vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS vector"
+        "bigint(vec_id) AS vec_id",
+        f"transform(embedding, x -> floor({scale} * double(x))) AS vector",
     )
     rows, count = keyed_rows(usable, "vec_id", "vector", F.lit(1), work)
     rows = rows.select("key", "row.*")
@@ -79,7 +82,7 @@ def build_index(embeddings: DataFrame, scale: int = 1024) -> PivotIndex:
         map_partitions(
             rows,
             lambda batches: _place(batches, *fitted.value),
-            "key long, vec_id long, vector array<long>, annulus long, distance double, length double",
+            f"{rows.schema.toNullable().toDDL()}, annulus long, distance double, length double",
         )
     )
     annuli = vectors.groupBy("annulus").agg(
@@ -112,7 +115,7 @@ def top_k(index: PivotIndex, is_query: Column, k: int = 10) -> DataFrame:
     sliced = index.vectors.withColumn("slice", slice_of)
     layout = share(spark, (index.pivots, index.annuli, slices))
 
-    best = spark.createDataFrame([], "query long, query_id long, vec_id long, score long, rank int")
+    best = spark.createDataFrame([], f"{_CANDIDATES}, rank int")
     done, reach = 0, 1
     while done < len(numbers):
         floors = best.where(F.col("rank") == k).selectExpr("query AS key", "score AS floor")
@@ -125,7 +128,7 @@ def top_k(index: PivotIndex, is_query: Column, k: int = 10) -> DataFrame:
             sliced.unionByName(blocks, allowMissingColumns=True)
             .repartition("annulus", "slice")
             .sortWithinPartitions("annulus", "slice", F.asc_nulls_last("distance"))
-            .transform(map_partitions, partial(_search, layout=layout, k=k), best.drop("rank").schema)
+            .transform(map_partitions, partial(_search, layout=layout, k=k), _CANDIDATES)
         )
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
         ranked = best.drop("rank").unionByName(found).withColumn("rank", rank)
@@ -157,7 +160,7 @@ def _fit(sample: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
     pivots = np.unique(sample[:wanted], axis=0)
     parts = list(portions(np.full(len(sample), len(pivots)), _CELLS_AT_ONCE))
     for _ in range(_FITTING_STEPS):
-        nearest = np.concatenate([_distances(sample[part], pivots).argmin(axis=1) for part in parts])
+        nearest = np.hstack([_distances(sample[part], pivots).argmin(axis=1) for part in parts])
         clusters = [sample[nearest == pivot] for pivot in np.unique(nearest)]
         pivots = np.array([cluster.mean(axis=0) for cluster in clusters])
     shares = np.arange(1, ANNULI_PER_PIVOT) / ANNULI_PER_PIVOT
@@ -229,7 +232,8 @@ def _search(batches: Iterator[pa.RecordBatch], layout, k: int) -> Iterator[pa.Ta
             if not is_block[start]:
                 parts.append(batch[start:end])
             elif parts:
-                held = held or _Slice(pa.Table.from_batches(parts), pivots[current[0] // ANNULI_PER_PIVOT])
+                pivot = pivots[annulus[start] // ANNULI_PER_PIVOT]
+                held = held or _Slice(pa.Table.from_batches(parts), pivot)
                 blocks = gathered(unpack(batch[start:end]["block"]), _BLOCK_BYTES)
                 yield from (held.best_of(block, k) for block in blocks)
 
@@ -243,7 +247,7 @@ class _Slice:
         self._lengths = _squared(self._points)
 
     def best_of(self, block: pa.Table, k: int) -> pa.Table:
-        """Each query's best ``k`` here. Thin rings are passed over where their own cap is too low."""
+        """Each query's best ``k`` here. Thin rings are passed over where their cap is too low."""
         points, floors = _matrix(block["vector"], len(self._pivot)), _floors(block)
         keys, ids = columns(block, "key", "vec_id")
         lengths, apart = _squared(points), np.sqrt(_squared(points - self._pivot))
@@ -266,7 +270,8 @@ class _Slice:
             last, order = order[(rank == k - 1) & (score[order] > _LONG.min)], order[rank < k]
             floors[query[last]] = score[last]
             query, vec_id, score = query[order], vec_id[order], score[order]
-        return pa.table({"query": keys[query], "query_id": ids[query], "vec_id": vec_id, "score": score})
+        found = [keys[query], ids[query], vec_id, score]
+        return pa.table(found, ["query", "query_id", "vec_id", "score"])
 
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:

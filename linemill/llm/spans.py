@@ -23,9 +23,13 @@ def span_lists(row: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: int)
 
 def united(spans: Column) -> Column:
     """The union of ascending ranges that may overlap, but of which none lies inside another."""
-    starts = F.filter(spans, lambda span, at: (at == 0) | (F.get(spans, at - 1)["end"] < span["start"]))
-    last = F.size(spans) - 1
-    ends = F.filter(spans, lambda span, at: (at == last) | (F.get(spans, at + 1)["start"] > span["end"]))
+
+    def is_gap(after: Column) -> Column:
+        apart = F.get(spans, after)["end"] < F.get(spans, after + 1)["start"]
+        return F.coalesce(apart, F.lit(True))
+
+    starts = F.filter(spans, lambda _, at: is_gap(at - 1))
+    ends = F.filter(spans, lambda _, at: is_gap(at))
     return F.arrays_zip(starts["start"], ends["end"]).cast(SPANS_TYPE)
 
 
@@ -36,7 +40,8 @@ def or_no_spans(spans: Column) -> Column:
 
 def covered_bytes(spans: Column) -> Column:
     """The total length of the spans."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    lengths = F.transform(spans, lambda span: span["end"] - span["start"])
+    return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
 
 
 def without_spans(content: Column, spans: Column) -> Column:

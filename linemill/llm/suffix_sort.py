@@ -1,9 +1,9 @@
 """Blockwise suffix sorting with a difference cover (Kärkkäinen, 2007).
 
 For any two positions there is a shift below ``PERIOD`` that takes both into the cover sample. Once
-the sample's suffixes are ranked, two suffixes that agree in their first ``PERIOD`` bytes are ordered
-by one comparison of ranks, however far they go on agreeing. So a bucket can be sorted on its own,
-and only ``PERIOD`` bytes of each of its suffixes are ever held.
+the sample's suffixes are ranked, two suffixes that agree in their first ``PERIOD`` bytes are
+ordered by one comparison of ranks, however far they go on agreeing. So a bucket can be sorted on
+its own, and only ``PERIOD`` bytes of each of its suffixes are ever held.
 """
 
 from collections.abc import Iterator

@@ -93,7 +93,8 @@ def fit_toxicity(
         chosen = grams.orderBy(F.desc("evidence"), "slot").limit(max_features).collect()
     if not chosen:
         work.clear()
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log((toxic + 1) / (harmless + 2)))
+        base_odds = (toxic + 1) / (harmless + 2)
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log(base_odds))
 
     slots, ratios, _ = map(np.array, zip(*sorted(chosen)))
     vectors = work.save(_scaled_vectors(examples, ToxicityModel(slots, ratios, 0.0)))
@@ -168,7 +169,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .limit(max_examples)
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(F.broadcast(marks), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    marked = texts.join(F.broadcast(marks), "doc_id")
+    return marked.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
 def _gram_evidence(examples: DataFrame, toxic: int, harmless: int) -> DataFrame:
@@ -191,7 +193,7 @@ def _gram_evidence(examples: DataFrame, toxic: int, harmless: int) -> DataFrame:
         (toxic - bad, others * toxic),
         (harmless - good, others * harmless),
     ]
-    evidence = sum(F.when(seen > 0, 2 * seen * F.ln(seen / due)).otherwise(0) for seen, due in cells)
+    evidence = 2 * sum(F.when(n > 0, n * F.ln(n / expected)).otherwise(0) for n, expected in cells)
     ratio = F.ln((bad + 1) / (toxic + 2)) - F.ln((good + 1) / (harmless + 2))
     return (
         map_partitions(examples, count, "slot long, good int, bad int")

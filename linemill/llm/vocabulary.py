@@ -132,7 +132,8 @@ class Vocabulary:
         added = self._tokenizer.get_added_tokens_decoder()
         spellings = [b""] * (max(names.values()) + 2)
         for name, at in names.items():
-            spellings[at] = name.encode() if at in added else name.translate(hidden).encode("latin-1")
+            plain = at in added
+            spellings[at] = name.encode() if plain else name.translate(hidden).encode("latin-1")
         return pa.array(spellings, pa.large_binary())
 
     @cached_property

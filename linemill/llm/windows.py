@@ -58,8 +58,8 @@ def similar_stretches(
     """In aligned pieces of shingles: the piece, first and last shingle of each repeated stretch.
 
     Equal shingles are paired off, those opposite each other first and then those that an inserted
-    or deleted word has displaced. Passages of ``width`` shingles with ``overlap`` pairs are united and
-    trimmed to their pairs; what is then shorter than a passage is left out.
+    or deleted word has displaced. Passages of ``width`` shingles with ``overlap`` pairs are united
+    and trimmed to their pairs; what is then shorter than a passage is left out.
     """
     size = len(own)
     paired = own == theirs

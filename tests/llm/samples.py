@@ -53,7 +53,7 @@ def awkward_documents() -> list[tuple[int | None, str | None]]:
     return rows
 
 
-def frame(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:
+def frame(spark: SparkSession, rows: list, schema: str = "doc_id long, text string") -> DataFrame:
     """The rows in a few partitions, with further columns whose names might get in the way."""
     table = spark.createDataFrame(rows, schema).coalesce(2)
     return table.select("*", *(F.lit(name).alias(name) for name in CLASHING))

@@ -33,7 +33,7 @@ def test_shingle_hashes_stand_for_their_words(texts, size):
 
 
 @generated
-@given(st.lists(st.lists(st.integers(0, 5), max_size=20), min_size=1, max_size=4), st.integers(1, 7))
+@given(st.lists(st.lists(st.integers(0, 5), max_size=20), min_size=1), st.integers(1, 7))
 def test_every_window_is_in_the_run_of_its_leftmost_minimum(pieces, width):
     values, offsets = sum(pieces, []), offsets_of(list(map(len, pieces)))
     counts = np.diff(offsets) - width + 1
@@ -64,18 +64,19 @@ def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(lengths, width
 def test_merged_intervals_cover_the_same_points_and_never_touch(intervals):
     group, starts, lengths = np.array(intervals, np.int64).reshape(-1, 3).T
     merged = list(zip(*merge_intervals(group, starts, starts + lengths)))
-    points = {(each, at) for each, start, length in intervals for at in range(start, start + length)}
+    points = {(each, at) for each, start, size in intervals for at in range(start, start + size)}
     assert sorted(points) == [(each, at) for each, start, end in merged for at in range(start, end)]
     assert not any((each, end) in points for each, _, end in merged)
 
 
 def test_the_cover_has_every_difference():
-    differences = {(a - b) % suffix_sort.PERIOD for a in suffix_sort.COVER for b in suffix_sort.COVER}
+    cover = suffix_sort.COVER
+    differences = {(a - b) % suffix_sort.PERIOD for a in cover for b in cover}
     assert len(differences) == suffix_sort.PERIOD
 
 
 @generated
-@given(st.lists(st.tuples(st.text("ab\0", min_size=1, max_size=5), st.integers(1, 120)), max_size=4))
+@given(st.lists(st.tuples(st.text("ab\0", max_size=5), st.integers(1, 120)), max_size=4))
 def test_suffixes_are_sorted_however_long_they_tie(stretches):
     content = "".join(unit * times for unit, times in stretches).encode() * 2
     sorter = suffix_sort.SuffixSorter(content, bucket_suffixes=50)

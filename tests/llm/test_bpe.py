@@ -40,7 +40,8 @@ def test_any_ids_decode_as_the_tokenizer_has_it(spark):
     lists = [[], [50256, 99_999, 64], *(chance.choices(range(400), k=30) for _ in range(50))]
     rows = [(None, None), *enumerate(map(packed, lists))]
     texts = [tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
-    decoded = bpe.decode_documents(frame(spark, rows, "doc_id long, ids binary"), bpe.default_tokenizer())
+    encoded = frame(spark, rows, "doc_id long, ids binary")
+    decoded = bpe.decode_documents(encoded, bpe.default_tokenizer())
     assert_rows(decoded, [(None, ""), *enumerate(texts)])
 
 

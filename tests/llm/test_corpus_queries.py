@@ -1,4 +1,4 @@
-"""The ready-made corpus queries and the pipeline, on the supplied tables and on odd or empty ones."""
+"""The corpus queries and the pipeline, on the supplied tables and on odd or empty ones."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -21,18 +21,7 @@ TABLES = {
     "embeddings": "vec_id long, embedding array<float>",
 }
 
-QUERIES = [
-    queries.perplexity_quality,
-    queries.license_labels,
-    queries.source_mix,
-    queries.repeated_passages,
-    queries.toxicity_scores,
-    queries.near_duplicate_groups,
-    queries.token_digests,
-    queries.nearest_vectors,
-    queries.repeated_bytes,
-    corpus_pipeline.run,
-]
+QUERIES = [*queries.QUERIES, corpus_pipeline.run]
 
 
 def labelled(result):
@@ -89,7 +78,7 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     folder, work = data_dir("sf0.01"), Workspace(spark, "test")
     supplied = queries.read(spark, folder).where("doc_id < 200").collect()
-    odd = [(doc_id and doc_id + 5000, text, None, None, None) for doc_id, text in awkward_documents()]
+    odd = [(at and at + 5000, text, None, None, None) for at, text in awkward_documents()]
     docs = frame(spark, [*supplied, *odd], TABLES["documents"])
     columns, results = docs.columns, [docs.select("doc_id", "text").collect()]
     for _, stage in corpus_pipeline.STAGES[:-1]:

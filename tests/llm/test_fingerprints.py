@@ -23,7 +23,8 @@ def lines(numbers):
 
 
 def test_fingerprints_are_equal_exactly_for_equal_multisets_of_paragraphs(spark):
-    texts = ["x\ny", "y\n\nx\n", "x\ny\nx", "x y", "x\n" * 65_536, *dict(awkward_documents()).values()]
+    texts = ["x\ny", "y\n\nx\n", "x\ny\nx", "x y", "x\n" * 65_536]
+    texts += [text for _, text in awkward_documents()]
     prints = fingerprint_documents(frame(spark, list(enumerate(texts)) * 2))
     bags = [frozenset(Counter(filter(None, (text or "").split("\n"))).items()) for text in texts]
     pairs = {(bags[doc_id], written) for doc_id, written in prints.collect()}
@@ -47,8 +48,8 @@ def test_inserting_and_deleting_need_only_the_old_fingerprint(spark):
 
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     rows = [
-        (lines(range(100 * n, 100 * n + 20)), lines(range(100 * n + shift, 100 * n + shift + 20)), shift)
-        for n in range(30)
+        (lines(range(n, n + 20)), lines(range(n + shift, n + shift + 20)), shift)
+        for n in range(0, 3000, 100)
         for shift in (0, 5, 10, 20)
     ]
     pairs = frame(spark, [*rows, (None, "", -1), ("", "x", -2)], f"{PAIRS}, shift int")

@@ -32,7 +32,9 @@ def test_named_weights_and_a_budget_that_cannot_be_spent(spark):
 
 def test_draws_come_near_the_targets_whatever_the_partitioning(spark):
     docs = spark.range(30_000).selectExpr(
-        "id AS doc_id", "repeat('w ', int(id % 7)) AS text", "if(id % 3 = 0, 'hot', id % 5 || '') AS source"
+        "id AS doc_id",
+        "repeat('w ', int(id % 7)) AS text",
+        "if(id % 3 = 0, 'hot', string(id % 5)) AS source",
     )
     plan = plan_mix(docs, (3, 1, 2))
     drawn = draw_copies(docs, plan)

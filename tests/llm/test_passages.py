@@ -63,7 +63,8 @@ def test_an_earlier_look_alike_does_not_hide_an_exact_repeat(spark):
     docs, expected = [], []
     for seed in range(20):
         passage = prose(seed, 52)
-        docs += [(seed, edited(passage, 0, 1, 50, 51)), (seed + 100, passage), (seed + 200, passage)]
+        docs.append((seed, edited(passage, 0, 1, 50, 51)))
+        docs += [(seed + 100, passage), (seed + 200, passage)]
         expected.append((seed + 200, [seed + 100]))
     cut = repeated_passages(frame(spark, docs)).where("size(spans) > 0").collect()
     assert sorted((row.doc_id, row.source_ids) for row in cut) == expected

@@ -21,13 +21,15 @@ def trained(spark, texts, order=5):
 def test_the_textbook_model_is_a_distribution():
     model = brute_force.KneserNey(TRUSTED, 4)
     for context in (b"an ", b"\xfe\xfe\xfe", b"??a", b"???"):
-        assert math.fsum(model.probability(context + bytes([b])) for b in range(256)) == pytest.approx(1)
+        total = math.fsum(model.probability(context + bytes([byte])) for byte in range(256))
+        assert total == pytest.approx(1)
 
 
 @pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("order", [3, 7])
 def test_perplexities_are_those_of_the_textbook_model(spark, order):
-    texts = [*TRUSTED[:6], "\0%%% ###", prose(98, 50) * 7000, *(prose(99 + n, n) for n in range(40))]
+    texts = [*TRUSTED[:6], "\0%%% ###", prose(98, 50) * 7000]
+    texts += [prose(99 + words, words) for words in range(40)]
     docs = frame(spark, [(at, text, None) for at, text in enumerate(texts)], DOCS)
     scored = kneser_ney.perplexities(docs, trained(spark, TRUSTED, order)).orderBy("doc_id")
     expected = map(brute_force.KneserNey(TRUSTED, order).perplexity, texts)

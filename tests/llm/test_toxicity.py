@@ -17,8 +17,8 @@ def comment(number):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = [(at, comment(at)) for at in range(400)] + [(None, "zworg"), (400, None), (1, comment(1))]
-    labels = [(at, int(at % 4 == 0)) for at in range(400)] + [(None, 1), (400, 0), (2, None), (3, 0)]
+    docs = [(at, comment(at)) for at in (1, *range(400))] + [(None, "zworg"), (400, None)]
+    labels = [(at, int(at % 4 == 0)) for at in (3, *range(400))] + [(None, 1), (400, 0), (2, None)]
     return fit_toxicity(frame(spark, docs), frame(spark, labels, LABELS))
 
 
