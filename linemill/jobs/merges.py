@@ -77,7 +77,9 @@ def numbered_pages(lines: DataFrame, update: Update) -> None:
     )
     seen, totals = work.save_measured(
         pieces.groupBy("name").agg(
-            F.min("file_date").alias("day"), F.min("line_id").alias("line_id"), F.count("*").alias("uses")
+            F.min("file_date").alias("day"),
+            F.min("line_id").alias("line_id"),
+            F.count("*").alias("uses"),
         ),
         names=F.count("*"),
         uses=F.max("uses"),

@@ -58,7 +58,7 @@ def fit_to_convergence(
 ) -> Model:
     """Fit until the loss settles, and fail if it has not within ``MAX_ITERATIONS``.
 
-    Spark's optimiser works on features scaled to unit variance; the penalty is on the original scale.
+    Spark's optimiser works on features scaled to unit variance; the penalty is on their own scale.
     """
     learner.setParams(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
     model = learner.fit(examples)

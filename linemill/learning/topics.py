@@ -40,8 +40,8 @@ def title_topics(
     """``page, topic, probability, topic_words`` for every page with a title.
 
     Every word counts, however rare. Passes end once the log-likelihood changes by less than the
-    share ``tolerance``; it is an error if that takes more than ``max_passes``. A title without words
-    gets the most common topic, with that topic's share of all titles as its probability.
+    share ``tolerance``; it is an error if that takes more than ``max_passes``. A title without
+    words gets the most common topic, with that topic's share of all titles as its probability.
     """
     if topics < 2:
         raise ValueError(f"topics must be at least 2, but is {topics}")
@@ -51,7 +51,10 @@ def title_topics(
     terms = page_titles(titles).select("page", F.explode(words).alias("word"))
     terms = work.save(tokenizer.drop_stop_words(terms))
 
-    with pinned(terms, "word", "page", work) as by_word, pinned(terms, "page", "word", work) as by_page:
+    with (
+        pinned(terms, "word", "page", work) as by_word,
+        pinned(terms, "page", "word", work) as by_page,
+    ):
         counts, totals = _save_model(_random_counts(terms, names, seed), names, work)
         likelihood = -math.inf
         for _ in range(max_passes):
@@ -68,7 +71,8 @@ def title_topics(
             _shares(by_word, counts, totals, names)
             .select("page", F.array(*names).alias("shares"))
             .withColumn("probability", F.array_max("shares"))
-            .selectExpr("page", "int(array_position(shares, probability) - 1) AS topic", "probability")
+            .withColumn("topic", F.expr("int(array_position(shares, probability) - 1)"))
+            .select("page", "topic", "probability")
         )
     work.discard(terms)
     leaders = F.broadcast(_leading_words(counts, totals, names, leading_words))
@@ -103,7 +107,9 @@ def _save_model(counts: DataFrame, names: Sequence[str], work: Workspace) -> tup
     return saved, totals.first().asDict()
 
 
-def _shares(by_word: PinnedRows, counts: DataFrame, totals: dict, names: Sequence[str]) -> DataFrame:
+def _shares(
+    by_word: PinnedRows, counts: DataFrame, totals: dict, names: Sequence[str]
+) -> DataFrame:
     """Each page's probability of each topic, and the log-``likelihood`` of its title."""
     logs = (
         f"ln(({name} + {_SMOOTHING}D) / if({_IS_TITLE}, {titles}D, {words}D)) AS {name}"
@@ -117,13 +123,15 @@ def _shares(by_word: PinnedRows, counts: DataFrame, totals: dict, names: Sequenc
         .selectExpr("page", "best", *(f"exp({name} - best) AS {name}" for name in names))
         .selectExpr("*", f"{' + '.join(names)} AS total")
         .selectExpr(
-            "page", *(f"{name} / total AS {name}" for name in names), "best + ln(total) AS likelihood"
+            "page",
+            *(f"{name} / total AS {name}" for name in names),
+            "best + ln(total) AS likelihood",
         )
     )
 
 
 def _leading_words(counts: DataFrame, totals: dict, names: Sequence[str], n: int) -> DataFrame:
-    """One row per topic with the words that set it apart: frequent in it, and more so than in all."""
+    """Each topic with the words that set it apart: frequent in it, and more so than overall."""
     inside = (f"({name} + {_SMOOTHING}D) / {words}D" for name, words in zip(names, totals["words"]))
     overall = f"({' + '.join(names)} + {_SMOOTHING * len(names)}D) / {sum(totals['words'])}D"
     scored = (

@@ -153,7 +153,8 @@ def _flood(links: DataFrame, pages: DataFrame, is_open: str, work: Workspace) ->
         )
 
     ends = links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (page, other, along)")
-    start = pages.selectExpr("page", "label AS above", "label AS below", "isnotnull(label) AS fresh")
+    start = pages.selectExpr("page", "label AS above", "label AS below")
+    start = start.withColumn("fresh", F.isnotnull("above"))
     return advance_frontier(start, ends, hop, is_open, work)
 
 

@@ -56,8 +56,9 @@ def pinned(
 
     Whatever is joined to them runs in a session of the loop's own, whose shuffles have the same
     number of partitions as the rows. So values summed by page already lie where the next step needs
-    them, and a step costs one shuffle. ``loads`` gives each key's amount of work as ``count``, where
-    that is not just its number of rows. Whatever is wanted after the block must be saved inside it.
+    them, and a step costs one shuffle. ``loads`` gives each key's amount of work as ``count``,
+    where that is not just its number of rows. Whatever is wanted after the block must be saved
+    inside it.
     """
     spark = rows.sparkSession
     loads = rows.groupBy(key).count() if loads is None else loads
@@ -116,7 +117,7 @@ def advance_frontier(
     work: Workspace,
     goes_on: str = "fresh",
 ) -> DataFrame:
-    """Pass news along ``links`` from ``page`` to ``other`` until no page ``goes_on``, without limit.
+    """Pass news along ``links`` from ``page`` to ``other`` for as long as any page ``goes_on``.
 
     The state has a row for each ``page``, and those that are ``fresh`` are the frontier. ``hop``
     gets a row per link of the frontier, and one from each page to itself, and returns the next

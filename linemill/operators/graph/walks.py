@@ -61,7 +61,7 @@ def distance_from(adjacency: DataFrame, league: DataFrame) -> DataFrame:
         graph.where("src = dst")
         .selectExpr("src AS page")
         .join(members, "page", "left")
-        .withColumns({"fresh": F.isnotnull("nearest"), "distance": F.when(F.isnotnull("nearest"), 0)})
+        .selectExpr("*", "isnotnull(nearest) AS fresh", "nvl2(nearest, 0, null) AS distance")
     )
 
     def hop(news: DataFrame) -> DataFrame:
@@ -105,8 +105,8 @@ def dead_ends(adjacency: DataFrame) -> DataFrame:
     """``page, removed_in``: the round in which a page runs out of targets, or null if it stays.
 
     Each page counts its remaining targets, and a removed page tells its sources once. A page that
-    links to itself, or to one that links back, is sure to stay, and so is any page that leads to it.
-    That news travels at the same time, so that the bulk of a graph soon leaves the loop.
+    links to itself, or to one that links back, is sure to stay, and so is any page that leads to
+    it. That news travels at the same time, so that the bulk of a graph soon leaves the loop.
     """
     work = Workspace(adjacency.sparkSession, "dead-ends")
     pairs = work.save(
@@ -135,7 +135,11 @@ def dead_ends(adjacency: DataFrame) -> DataFrame:
                 F.expr(f"max(page = other AND {_MAY_GO}) AS was_open"),
             )
             .selectExpr(
-                "other AS page", "remaining", "stays", "round", f"was_open AND NOT {_MAY_GO} AS fresh"
+                "other AS page",
+                "remaining",
+                "stays",
+                "round",
+                f"was_open AND NOT {_MAY_GO} AS fresh",
             )
         )
 

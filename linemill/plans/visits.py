@@ -101,7 +101,7 @@ def building_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each booking's stated size beside its visitors who were listed, cancelled, came or did not."""
+    """Each booking's stated size beside the visitors listed, cancelled, arrived and absent."""
     return reconciliation.reconcile_bookings(DataFolder(spark, data_dir).visits())
 
 

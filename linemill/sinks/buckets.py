@@ -34,7 +34,8 @@ class Buckets:
         """Write rows to a new folder. Several tasks share a bucket that is far above its size."""
         dealt = rows.withColumn("_bucket", self._bucket_of_row())
         dealt = dealt.hint("rebalance", *self.within, "_bucket").drop("_bucket")
-        writer = dealt.write.format("parquet").partitionBy(self.within).bucketBy(self.count, self.by)
+        writer = dealt.write.format("parquet").partitionBy(self.within)
+        writer = writer.bucketBy(self.count, self.by)
         with _catalog_entry(rows.sparkSession) as name:
             writer.option("path", _qualified(rows.sparkSession, path)).saveAsTable(name)
 

@@ -108,7 +108,8 @@ class Store:
         return Buckets(table["by"], table["within"], int(count)) if count else None
 
     def _read_folder(self, name: str, folder: str) -> DataFrame:
-        schema, path = StructType.fromJson(self._table(name)["schema"]), f"{self.path}/{name}/{folder}"
+        schema = StructType.fromJson(self._table(name)["schema"])
+        path = f"{self.path}/{name}/{folder}"
         if buckets := self._buckets(name, folder):
             return buckets.read(self.spark, path, schema)
         return self.spark.read.schema(schema).parquet(path)
@@ -158,7 +159,8 @@ class Update(Store):
     ) -> DataFrame:
         """Insert or replace one row per key, and remove the keys of rows where ``delete`` holds."""
         rows = rows.withColumn("_deleted", F.lit(delete).eqNullSafe(True))
-        return self._add(name, rows, keys=list(keys), by=list(by or keys), within=[]).drop("_deleted")
+        written = self._add(name, rows, keys=list(keys), by=list(by or keys), within=[])
+        return written.drop("_deleted")
 
     def merge(
         self,
@@ -200,7 +202,8 @@ class Update(Store):
 
     def _add(self, name: str, rows: DataFrame, **layout: list[str]) -> DataFrame:
         folders = self._table(name)["folders"] if name in self else []
-        self._manifest["tables"][name] = {**layout, "schema": rows.schema.jsonValue(), "folders": folders}
+        table = {**layout, "schema": rows.schema.jsonValue(), "folders": folders}
+        self._manifest["tables"][name] = table
         folders.append(self._write_folder(name, rows))
         written = self._read_folder(name, folders[-1])
         if len(folders) >= COMPACT_AT:
@@ -208,7 +211,7 @@ class Update(Store):
         return written
 
     def _compact(self, name: str) -> None:
-        """Merge the latest folders, leaving each older one that has twice the size of all after it."""
+        """Merge the latest folders. An older one stays if it is twice the size of all after it."""
         keys, folders = self._table(name)["keys"], self._table(name)["folders"]
         sizes = [files.total_bytes(self.spark, f"{self.path}/{name}/{each}") for each in folders]
         kept = 0

@@ -63,7 +63,7 @@ class Graph:
         ranks = {page: even[page] * (page in self.declared) for page in self.pages}
         for _ in range(10):
             ranks = {
-                page: beta * sum(ranks[source] / len(self.out[source]) for source in self.into[page])
+                page: beta * sum(ranks[other] / len(self.out[other]) for other in self.into[page])
                 + (1 - beta) * even[page]
                 for page in self.pages
             }

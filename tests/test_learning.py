@@ -41,7 +41,7 @@ def test_a_classifier_that_has_not_settled_is_not_returned(spark, tmp_path, monk
 
 def test_communities_that_still_gain_are_not_returned(spark):
     with pytest.raises(NotConverged):
-        link_communities(graph_of(spark, ["1: 2 3", "2: 3", "3: 4", "4: 5 6", "5: 6"]), max_sweeps=2)
+        link_communities(graph_of(spark, ["1: 2 3", "2: 3", "3: 4", "4: 5 6"]), max_sweeps=2)
 
 
 def test_old_bookings_fade_but_still_count(spark):
