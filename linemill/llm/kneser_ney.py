@@ -107,7 +107,8 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shards = max(_MIN_SHARDS, math.ceil(model.size * _MODEL_ROW_BYTES / bucket_bytes(spark)))
     copies = math.ceil(blocks * _MIN_SHARDS / (_BLOCKS_PER_COPY * shards))
 
-    texts = deal(rows, pa.table, _spread_evenly, blocks)
+    # Asking and scoring both read this one shuffle.
+    texts = deal(rows, pa.table, _spread_evenly, blocks).repartition("bucket")
     requests = texts.groupBy("bucket").applyInArrow(
         lambda block: _ask(block, order, shards, copies),
         "shard long, copy long, block int, parcel binary",

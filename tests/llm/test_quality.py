@@ -8,7 +8,7 @@ from linemill.llm import kneser_ney
 from linemill.llm.quality import classify_quality, trusted_texts
 from tests.llm import brute_force
 from tests.llm.samples import frame, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, explained
 
 DOCS = "doc_id long, text string, lang string"
 TRUSTED = [None, "", "a", *(prose(seed, 40) for seed in range(30)), prose(1, 40)]
@@ -36,6 +36,12 @@ def test_perplexities_are_those_of_the_textbook_model(spark, order):
     assert [row.perplexity for row in scored.collect()] == pytest.approx(list(expected), rel=1e-5)
 
 
+def test_the_texts_are_shuffled_once(spark):
+    scored = kneser_ney.perplexities(frame(spark, [(1, "a", "aa")], DOCS), trained(spark, ["a"]))
+    scored.collect()
+    assert "ReusedExchange" in explained(scored)
+
+
 def test_each_language_loses_its_own_worst_rows_and_ties_stay_together(spark):
     # Deliberately corrupted text, made up for the test.
     junk = [prose(200 + n, 30).replace(" ", "#" * n) for n in range(1, 6)]
