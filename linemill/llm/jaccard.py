@@ -45,17 +45,21 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     ``component_id`` is the least id that links reach, and is null only if all those ids are.
     Repeated rows link with each other. Shingles are compared by 64-bit hashes.
     """
-    work = Workspace(docs.sparkSession, "jaccard")
-    groups = _groups(Corpus.of(docs, work), words, percent, work)
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    work, scratch = Workspace(docs.sparkSession, "groups"), Workspace(docs.sparkSession, "jaccard")
+    groups = _groups(Corpus.of(docs, scratch), words, percent, scratch)
+    result = work.save(groups.select("doc_id", "n_shingles", "component_id", "n_links"))
+    scratch.clear()
+    return result
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Keep, with all its columns, one row of each group of linked rows: one with the least id."""
-    work = Workspace(docs.sparkSession, "jaccard")
+    work, scratch = Workspace(docs.sparkSession, "groups"), Workspace(docs.sparkSession, "jaccard")
     corpus = Corpus.of(docs, work)
-    surplus = _groups(corpus, words, percent, work).where("key != first_key").select("key")
-    return corpus.rows.join(save_for_join(surplus, work), "key", "left_anti").select("row.*")
+    surplus = _groups(corpus, words, percent, scratch).where("key != first_key")
+    surplus = save_for_join(surplus.select("key"), work)
+    scratch.clear()
+    return corpus.rows.join(surplus, "key", "left_anti").select("row.*")
 
 
 def _groups(corpus: Corpus, words: int, percent: int, work: Workspace) -> DataFrame:

@@ -108,12 +108,12 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 
 
 def _cut(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    work = Workspace(docs.sparkSession, "passages")
+    work, scratch = Workspace(docs.sparkSession, "cuts"), Workspace(docs.sparkSession, "passages")
     corpus = Corpus.of(docs, work)
-    candidates = _candidates(corpus, rules, work)
+    candidates = _candidates(corpus, rules, scratch)
     size = (F.size("spans") + F.size("source_ids")) * SPAN_BYTES
-    found = save_for_join(_verified(corpus, candidates, rules, work), work, size)
-    work.discard(candidates)
+    found = save_for_join(_verified(corpus, candidates, rules, scratch), work, size)
+    scratch.clear()
     rest = without_spans(F.col("row.text").cast("binary"), F.col("spans")).cast("string")
     return corpus.rows.join(found, "key", "left").select(
         "row",

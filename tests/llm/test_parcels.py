@@ -2,9 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from linemill.llm.arrays import mix
-from linemill.llm.parcels import BUCKET_BYTES, FAN_OUT, per_repeated_hash
+from linemill.llm.parcels import BUCKET_BYTES, FAN_OUT, deal, per_repeated_hash
 from linemill.settings import overridden
 
 
@@ -25,3 +26,13 @@ def test_a_hash_with_a_third_of_the_records_is_spread_and_only_singles_are_dropp
         hot, paired = np.array(buckets.collect()).T
     assert (hot.sum(), paired.sum()) == (10_000, 10_000)
     assert len(hot) == 30 and hot.max() < 500
+
+
+def test_a_retried_task_sends_the_same_parcels_even_if_its_rows_arrive_in_another_order(spark):
+    def parcels(order):
+        rows = spark.range(500, numPartitions=2).selectExpr("id AS key", "string(id) AS text")
+        rows = rows.sortWithinPartitions(order)
+        dealt = deal(rows, pa.table, lambda records: (mix(np.arange(len(records))), records), 7)
+        return sorted(dealt.collect())
+
+    assert parcels(F.xxhash64("key")) == parcels(F.desc("key"))
