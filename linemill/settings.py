@@ -1,9 +1,10 @@
 """The session settings that the library reads, and a session with suitable defaults."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SLICE_ROWS = "spark.linemill.sliceRows"
@@ -44,8 +45,11 @@ def in_own_session(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """The rows in a copy of their session with other settings. Frames built on them run there."""
     spark, view = rows.sparkSession, f"linemill_{uuid4().hex}"
     session = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in {**inherited, **values}.items():
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the whole application are refused here, and need no copying.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in values.items():
         session.conf.set(key, str(value))
     rows.createGlobalTempView(view)
     try:
