@@ -20,8 +20,12 @@ from linemill.operators.titles import page_titles
 from linemill.operators.words import Tokenizer
 from linemill.sinks.workspace import Workspace
 
-# Added to every expected count, so that no word is impossible in any topic.
-_SMOOTHING = 0.1
+# Every word counts this many times more, shared among the topics by their size. So no word is
+# impossible in any topic, and a word seen once cannot tie its title to the topic it began in.
+_PRIOR_USES = 6.0
+
+# A leading word should be this many times as frequent in its topic as in all titles.
+_LEADING_LIFT = 3.0
 
 # No word holds a line end. This term stands in every title, so its row counts the titles.
 _TITLE = "\n"
@@ -82,37 +86,47 @@ def title_topics(
 
 
 def _random_counts(terms: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
-    """A start in which each count is the sum of two exponential draws, made by hash."""
+    """A start in which a word's uses are weighted by two exponential draws, made by hash."""
 
     def draw(name: str, number: int) -> str:
         return f"ln(shiftrightunsigned(xxhash64(word, {seed}, '{name}', {number}), 11) + 1)"
 
-    counts = (f"{106 * math.log(2)}D - {draw(n, 0)} - {draw(n, 1)} AS {n}" for n in names)
-    return terms.select("word").distinct().selectExpr("word", *counts, "0D AS likelihood")
+    weights = {n: f"{106 * math.log(2)}D - {draw(n, 0)} - {draw(n, 1)}" for n in names}
+    counts = (f"count * if({_IS_TITLE}, 2, {weights[n]}) / {2 * len(names)} AS {n}" for n in names)
+    return terms.groupBy("word").count().selectExpr("word", *counts, "0D AS likelihood")
 
 
 def _save_model(counts: DataFrame, names: Sequence[str], work: Workspace) -> tuple[DataFrame, dict]:
-    """The saved counts, with each topic's smoothed total of ``titles`` and of ``words``."""
+    """The saved counts, with each topic's total of ``titles`` and of ``words``, never quite 0."""
 
     def per_topic(condition: str) -> str:
-        sums = (f"nvl(sum(if({condition}, {name} + {_SMOOTHING}D, null)), 1D)" for name in names)
+        sums = (f"greatest(sum(if({condition}, {name}, 0D)), 1e-9)" for name in names)
         return f"array({', '.join(sums)})"
 
     saved = work.save(counts)
     totals = saved.selectExpr(
         f"{per_topic(_IS_TITLE)} AS titles",
         f"{per_topic(f'NOT {_IS_TITLE}')} AS words",
+        f"count_if(NOT {_IS_TITLE}) AS vocabulary",
         f"nvl(sum(if({_IS_TITLE}, likelihood, null)), 0D) AS likelihood",
     )
     return saved, totals.first().asDict()
 
 
+def _word_probability(count: str, out_of: float, totals: dict) -> str:
+    """SQL for the smoothed share that ``count`` has of the words of one topic or of all."""
+    uses = sum(totals["words"])
+    smoothed = uses + _PRIOR_USES * totals["vocabulary"]
+    return f"(({count}) * {uses / out_of}D + {_PRIOR_USES}D) / {smoothed}D"
+
+
 def _shares(
     by_word: PinnedRows, counts: DataFrame, totals: dict, names: Sequence[str]
 ) -> DataFrame:
     """Each page's probability of each topic, and the log-``likelihood`` of its title."""
     logs = (
-        f"ln(({name} + {_SMOOTHING}D) / if({_IS_TITLE}, {titles}D, {words}D)) AS {name}"
+        f"ln(if({_IS_TITLE}, {titles / sum(totals['titles'])}D, "
+        f"{_word_probability(name, words, totals)})) AS {name}"
         for name, titles, words in zip(names, totals["titles"], totals["words"])
     )
     return (
@@ -132,13 +146,14 @@ def _shares(
 
 def _leading_words(counts: DataFrame, totals: dict, names: Sequence[str], n: int) -> DataFrame:
     """Each topic with the words that set it apart: frequent in it, and more so than overall."""
-    inside = (f"({name} + {_SMOOTHING}D) / {words}D" for name, words in zip(names, totals["words"]))
-    overall = f"({' + '.join(names)} + {_SMOOTHING * len(names)}D) / {sum(totals['words'])}D"
+    inside = (_word_probability(*topic, totals) for topic in zip(names, totals["words"]))
+    overall = _word_probability(" + ".join(names), sum(totals["words"]), totals)
+    lift = min(_LEADING_LIFT, len(names) / 2)
     scored = (
         counts.where(f"NOT {_IS_TITLE}")
         .selectExpr("word", f"{overall} AS overall", f"array({', '.join(inside)}) AS shares")
         .selectExpr("word", "overall", "posexplode(shares) AS (topic, inside)")
-        .selectExpr("topic", "word", "inside * ln(overall / inside) AS dullness")
+        .selectExpr("topic", "word", f"inside * ln({lift}D * overall / inside) AS dullness")
     )
     return (
         top_per_group(scored, ["topic"], ["dullness", "word"], n)
