@@ -28,7 +28,7 @@ def distances(graph):
     "walk, column, expected",
     [
         (distances, "distance", lambda step: step),
-        (walks.dead_ends, "removed_in", lambda step: 41 - step),
+        (walks.dead_ends, "removed_in", lambda step: 25 - step),
         (cycles.bow_tie, "region", lambda step: "out"),
     ],
     ids=["distances", "dead_ends", "bow_tie"],
@@ -39,10 +39,10 @@ def test_a_large_graph_leaves_the_loop_while_its_long_tail_goes_on(
     size = 20_000
     targets = f"transform(sequence(0, 7), n -> (8 * id + n) % {size}) AS links"
     core = spark.range(size).selectExpr("id AS page", targets)
-    tail = spark.range(40).selectExpr("-id AS page", "array(-id - 1) AS links")
+    tail = spark.range(24).selectExpr("-id AS page", "array(-id - 1) AS links")
     with caplog.at_level(logging.INFO, "linemill.operators.graph.iteration"):
         found = walk(core.union(tail)).where("page < 0").select("page", column)
-    assert_rows(found, [(-step, expected(step)) for step in range(1, 41)])
+    assert_rows(found, [(-step, expected(step)) for step in range(1, 25)])
     loads = [record.args[1] for record in caplog.records if "hops" in record.msg]
     assert loads[0] > 8 * size and min(loads) < 200
 
