@@ -67,6 +67,7 @@ def count_quarters(titles: DataFrame, tokenizer: words.Tokenizer, output: str) -
     dated = titles.withColumn("quarter", F.trunc("file_date", "quarter").cast("string"))
     counts = words.word_count(dated, tokenizer, "quarter").hint("rebalance", "quarter")
     counts = work.save(counts.sortWithinPartitions("quarter", "word"))
+    files.make_folder(work.spark, output)
     for quarter in dated.agg(F.collect_set("quarter")).first()[0]:
         write_counts(counts.where(F.col("quarter") == quarter), f"{output}/quarter={quarter}")
     work.clear()
