@@ -11,23 +11,33 @@ from linemill.sinks.workspace import Workspace
 # Quantiles come from a histogram with this many bins per doubling, so are at most 0.02% too high.
 _BINS_PER_BIT = 4096
 
+# The caller's quantile weighs as much as this many labelled documents of a language.
+_PRIOR_DOCUMENTS = 100
+
 
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``text`` of all rows whose id has a ``quality`` of 1 in ``labels``, and never of 0."""
     work = Workspace(docs.sparkSession, "trusted")
-    marks = labels.groupBy("doc_id").agg(F.min(F.col("quality").cast("int")).alias("quality"))
-    trusted = save_for_join(marks.where("quality = 1").select("doc_id"), work)
+    trusted = save_for_join(_marks(labels).where("quality = 1").select("doc_id"), work)
     return docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi").select("text")
 
 
 def classify_quality(
-    docs: DataFrame, model: kneser_ney.LanguageModel, quantile: float = 0.9
+    docs: DataFrame,
+    model: kneser_ney.LanguageModel,
+    quantile: float = 0.9,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id, lang, perplexity``, its language's ``threshold``, and ``keep``.
 
-    The threshold is the given quantile of the perplexities of all rows in that language, and rows
-    up to it are kept; ties are kept together. Null is a language of its own. Repeated rows count as
-    often as they occur, and a null text counts as an empty one.
+    The threshold is a quantile of the perplexities of all rows in that language, and rows up to it
+    are kept; ties are kept together. Null is a language of its own. Repeated rows count as often as
+    they occur, and a null text counts as an empty one.
+
+    ``labels`` (``doc_id, quality``) should mark a random sample of the documents with 0 or 1. The
+    more labels a language has, the further its quantile moves from the given one to its share of
+    good documents, so a clean language loses almost nothing and a dirty one much. An id that is
+    labelled both ways is bad, and null ids and labels are ignored.
     """
     if not 0 < quantile <= 1:
         raise ValueError("quantile must be above 0 and at most 1")
@@ -38,11 +48,15 @@ def classify_quality(
     bins = scored.groupBy("language", F.ceil(F.log2("perplexity") * _BINS_PER_BIT)).agg(
         F.max("perplexity").alias("top"), F.count("*").alias("rows")
     )
+    level = F.lit(quantile)
+    if labels is not None:
+        bins = bins.join(_good_shares(scored, labels, quantile), "language", "left")
+        level = F.coalesce("good_share", level)
     whole = Window.partitionBy("language")
     thresholds = work.save(
         bins.withColumn("documents", F.sum("rows").over(whole))
         .withColumn("up_to_here", F.sum("rows").over(whole.orderBy("top")))
-        .where(F.col("up_to_here") / F.col("documents") >= quantile)
+        .where(F.col("up_to_here") / F.col("documents") >= level)
         .groupBy("language", "documents")
         .agg(F.min("top").alias("threshold"))
     )
@@ -51,3 +65,15 @@ def classify_quality(
     return judged.selectExpr(
         "doc_id", "lang", "perplexity", "threshold", "perplexity <= threshold AS keep"
     )
+
+
+def _marks(labels: DataFrame) -> DataFrame:
+    marks = labels.groupBy("doc_id").agg(F.min(F.col("quality").cast("int")).alias("quality"))
+    return marks.where("quality IN (0, 1)")
+
+
+def _good_shares(scored: DataFrame, labels: DataFrame, prior: float) -> DataFrame:
+    """Each ``language`` that has labels, and its ``good_share``, smoothed towards ``prior``."""
+    marked = scored.select("doc_id", "language").distinct().join(_marks(labels), "doc_id")
+    share = (F.sum("quality") + _PRIOR_DOCUMENTS * prior) / (F.count("*") + _PRIOR_DOCUMENTS)
+    return marked.groupBy("language").agg(share.alias("good_share"))

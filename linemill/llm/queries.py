@@ -39,9 +39,9 @@ def sql_definition(name: str) -> str:
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of those labelled good, and whether to keep it."""
-    docs = read(spark, data_dir)
-    model = kneser_ney.train(quality.trusted_texts(docs, read(spark, data_dir, "labels")))
-    return quality.classify_quality(docs, model)
+    docs, labels = read(spark, data_dir), read(spark, data_dir, "labels")
+    model = kneser_ney.train(quality.trusted_texts(docs, labels))
+    return quality.classify_quality(docs, model, labels=labels)
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

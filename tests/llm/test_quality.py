@@ -52,6 +52,24 @@ def test_each_language_loses_its_own_worst_rows_and_ties_stay_together(spark):
     assert_rows(judged.select("doc_id", "lang", "keep"), expected)
 
 
+def test_labels_give_each_language_the_quantile_of_its_good_share(spark):
+    # Deliberately corrupted text, made up for the test: a third of one language, none of others.
+    junk = set(range(1000, 2000, 3))
+    langs = ["clean"] * 1000 + [None] * 1000 + ["unlabelled"] * 100
+    rows = [
+        (at, prose(100 + at, 20).replace(" ", "###" if at in junk else " "), lang)
+        for at, lang in enumerate(langs)
+    ]
+    marks = [(at, int(at not in junk)) for at in range(0, 2000, 2)]
+    labels = frame(spark, [*marks, (1000, 1), (None, 0), (1, None)], "doc_id long, quality int")
+    judged = classify_quality(frame(spark, rows, DOCS), trained(spark, TRUSTED), labels=labels)
+    dropped = {row.doc_id for row in judged.where("NOT keep").collect()}
+    clean, dirty, unlabelled = ({at for at in dropped if at // 1000 == n} for n in range(3))
+    assert len(clean) <= 20
+    assert dirty <= junk and len(dirty) >= 0.85 * len(junk)
+    assert len(unlabelled) == 10
+
+
 def test_without_trusted_text_every_byte_is_equally_likely(spark):
     docs = frame(spark, [(1, "a", "aa"), (2, "b", "aa"), (None, "c", "aa")], DOCS)
     labels = frame(spark, [(1, 1), (1, 0), (2, None), (None, 1)], "doc_id long, quality int")
