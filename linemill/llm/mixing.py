@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.corpus import save_and_weigh
+from linemill.llm.corpus import save_and_weigh, save_for_join
+from linemill.operators.ordered import number_rows
 from linemill.operators.skew import hot_keys, join_sliced
 from linemill.sinks.workspace import Workspace
 
@@ -50,14 +51,21 @@ def draw_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """Per row: the input as struct ``row``, its source's plan, and how many ``copies`` it gets.
 
     That is the whole part of the rate, plus one if a hash of the seed, id and text falls below the
-    fraction. Reruns therefore agree, as do repeated rows. Sources outside the plan are left out.
+    fraction, so reruns agree. Rows with the same id and text are numbered and each draws on its
+    own, so that a source of repeats meets its target too. Sources outside the plan are left out.
     """
     origin = F.concat_ws("", F.isnull("source").cast("string"), "source").alias("origin")
     work = Workspace(docs.sparkSession, "mix")
     plan = plan.select(origin, "documents", "source_size", "target", "rate")
     plan, small = save_and_weigh(plan, work, F.octet_length("origin"))
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53
-    rows = docs.select(F.struct("*").alias("row"), origin, lot.alias("lot"))
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        origin,
+        F.xxhash64("doc_id").alias("id"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket"),
+    )
+    lot = F.shiftrightunsigned("ticket", 11) / 2.0**53
+    rows = _with_own_tickets(rows, work).withColumn("lot", lot)
     if small:
         planned = rows.join(F.broadcast(plan), "origin")
     else:
@@ -72,6 +80,22 @@ def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     return draw_copies(docs, plan, seed).selectExpr("inline(array_repeat(row, copies))")
 
 
+def _with_own_tickets(rows: DataFrame, work: Workspace) -> DataFrame:
+    """Give a new ``ticket`` to all but the first row that holds one. Only repeated ids move."""
+    repeated = save_for_join(rows.groupBy("id").count().where("count > 1").select("id"), work)
+    if repeated.isEmpty():
+        return rows
+    # The serial orders only rows that are equal in every column, so its values do not matter.
+    repeats = work.save(
+        rows.join(repeated, "id", "left_semi").selectExpr(
+            "*", "xxhash64(string(row)) AS content", "monotonically_increasing_id() AS serial"
+        )
+    )
+    numbered = number_rows(repeats, ["ticket"], ["content", "serial"], "turn")
+    redrawn = numbered.withColumn("ticket", F.expr("if(turn = 1, ticket, xxhash64(ticket, turn))"))
+    return rows.join(repeated, "id", "left_anti").unionByName(redrawn.select(rows.columns))
+
+
 def _weighted(
     sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[float], work: Workspace
 ) -> DataFrame:

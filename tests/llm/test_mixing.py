@@ -42,3 +42,24 @@ def test_draws_come_near_the_targets_whatever_the_partitioning(spark):
     assert all(words == pytest.approx(target, rel=0.03) for _, target, words in taken.collect())
     assert drawn.exceptAll(draw_copies(docs.repartition(5), plan)).isEmpty()
     assert not drawn.exceptAll(draw_copies(docs, plan, seed=1)).isEmpty()
+
+
+@pytest.mark.usefixtures("any_size")
+def test_a_source_of_one_repeated_row_comes_near_its_target(spark):
+    docs = spark.range(9000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS doc_id",
+        "'one two' AS text",
+        "string(id % 3) AS source",
+        "map('half', id % 2) AS ticket",
+    )
+    plan = plan_mix(docs, (1,))
+
+    def taken(rows):
+        drawn = draw_copies(rows, plan).groupBy("row.source", "row.doc_id", "row.ticket.half")
+        return drawn.sum("copies").collect()
+
+    found = taken(docs)
+    for source in "012":
+        copies = sum(row[-1] for row in found if row.source == source)
+        assert copies == pytest.approx(4500, rel=0.03)
+    assert set(taken(docs.repartition(5))) == set(found)
