@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from linemill.functions.frames import computed_once
 from linemill.settings import shuffle_partitions, slice_rows
 
-# Bounds the broadcast of hot keys. Any further key has under 1/20,000 of the rows, and is joined
-# without salt.
-MAX_HOT_KEYS = 20_000
+# Bound the broadcast of hot keys: the greater of a fixed number and a number per shuffle partition.
+# Any further key is joined without salt, and has under a quarter of an average task's rows.
+HOT_KEYS = 20_000
+HOT_KEYS_PER_PARTITION = 4
 
 SLICE = "_slice"
 
@@ -28,12 +29,13 @@ def hot_keys(
     """From one row per key with its ``load``, the keys that need several slices, and how many."""
     spark = loads.sparkSession
     per_slice = per_slice or slice_rows(spark)
-    slices = F.least(F.ceil(F.col("_load") / per_slice), F.lit(4 * shuffle_partitions(spark)))
+    partitions = shuffle_partitions(spark)
+    slices = F.least(F.ceil(F.col("_load") / per_slice), F.lit(4 * partitions))
     return (
         loads.select(*keys, (F.col(load) if isinstance(load, str) else load).alias("_load"))
         .where(F.col("_load") > per_slice)
         .orderBy(F.desc("_load"), *keys)
-        .limit(MAX_HOT_KEYS)
+        .limit(max(HOT_KEYS, HOT_KEYS_PER_PARTITION * partitions))
         .select(*keys, slices.cast("int").alias("_slices"))
     )
 
