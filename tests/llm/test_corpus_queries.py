@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from linemill.llm import queries
+from linemill.llm import kneser_ney, quality, queries
 from linemill.sinks.workspace import Workspace
 from tests.llm import brute_force
 from tests.llm.samples import awkward_documents, frame
@@ -67,6 +67,15 @@ def test_the_quality_filter_keeps_good_documents_and_drops_most_bad_ones(spark):
     assert kept.mean()[1] >= 0.98 and kept.mean()[0] <= 0.45
 
 
+def test_the_quality_filter_judges_documents_whose_labels_it_never_saw(spark):
+    docs = queries.read(spark, data_dir("sf0.01"))
+    labels = queries.read(spark, data_dir("sf0.01"), "labels").where(~queries.held_out())
+    model = kneser_ney.train(quality.trusted_texts(docs, labels))
+    judged = quality.classify_quality(docs, model, labels=labels).where(queries.held_out())
+    kept = labelled(judged).groupby("quality").keep.mean()
+    assert kept[1] >= 0.9 and kept[0] <= 0.45
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     for name, schema in TABLES.items():
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
