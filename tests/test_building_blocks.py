@@ -36,6 +36,14 @@ def test_a_hot_key_is_spread_evenly(rows):
     assert skew.largest_group(scattered, ["key", skew.SLICE]) < ROWS / 20
 
 
+@pytest.mark.parametrize("partitions, salted", [(3, 20_000), (6000, 24_000)])
+def test_a_larger_cluster_salts_more_keys(spark, partitions, salted):
+    loads = spark.range(30_000).withColumn("count", F.lit(10**6))
+    with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+        hot = skew.hot_keys(loads, ["id"], "count")
+    assert hot.count() == salted
+
+
 def test_pinned_rows_spread_a_hot_key_and_restore_the_session(spark, rows):
     before = spark.conf.getAll
     values = rows.groupBy("key").count()
