@@ -38,6 +38,7 @@ def keyed_rows(
 
     The id serves as the key if it is unique and never null. Otherwise the rows are numbered by id,
     nulls last, then by a hash of ``content``, and saved so that no retry can number them anew.
+    Rows that are equal in every column are spread over tasks like any others.
     """
     per_id = table.groupBy(F.col(id_column).alias("id")).agg(
         F.count("*").alias("rows"), F.sum(size).alias("size")
@@ -46,11 +47,14 @@ def keyed_rows(
     rows, identifier = table.select(F.struct("*").alias("row")), F.col("row")[id_column]
     if not unfit:
         return rows.select(identifier.cast("long").alias("key"), "row"), total or 0
+    # A sort cannot part equal rows, so each gets a serial first. Saving fixes it against retries.
+    apart = work.save(rows.withColumn("serial", F.monotonically_increasing_id()))
     whole_row = F.xxhash64(F.col("row").cast("string"))
     content_hash = F.xxhash64(F.col("row")[content])
-    ordered = rows.orderBy(identifier.asc_nulls_last(), content_hash, whole_row)
-    numbered = ordered.select(F.monotonically_increasing_id().alias("key"), "row")
-    return work.save(numbered), total or 0
+    ordered = apart.orderBy(identifier.asc_nulls_last(), content_hash, whole_row, "serial")
+    numbered = work.save(ordered.select(F.monotonically_increasing_id().alias("key"), "row"))
+    work.discard(apart)
+    return numbered, total or 0
 
 
 def save_and_weigh(
