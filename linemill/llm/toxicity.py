@@ -12,15 +12,17 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linemill.learning.linear import fit_to_convergence
 from linemill.llm.arrays import offsets_of, owners, run_offsets
+from linemill.llm.corpus import save_for_join
 from linemill.llm.tasks import (
     BATCH_BYTES,
+    columns,
     map_partitions,
     map_texts,
     nested,
@@ -66,7 +68,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 500_000,
-    max_features: int = 50_000,
     min_lift: float = 3.0,
     min_evidence: float = 15.14,
     penalty: float = 3.0,
@@ -76,27 +77,27 @@ def fit_toxicity(
     At most ``max_examples`` labelled ids are used, chosen by hash. An id or text that is labelled
     both ways is toxic, other labels are ignored, and equal texts count once. An n-gram becomes a
     feature if toxic texts hold it ``min_lift`` times as often as others, with a G statistic of
-    ``min_evidence`` (by default, one chance in 10,000); the strongest ``max_features`` are kept.
-    ``penalty`` is the weight of the squared coefficients against the summed loss. Without any
-    feature, every text gets the base rate.
+    ``min_evidence`` (by default, one chance in 10,000). All such n-grams are kept: they share
+    2**22 hash slots, which bounds the model. ``penalty`` is the weight of the squared coefficients
+    against the summed loss. Without any feature, every text gets the base rate.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "toxicity")
     examples, totals = work.save_measured(
-        _examples(docs, labels, max_examples), count=F.count("*"), toxic=F.count_if("toxic")
+        _examples(docs, labels, max_examples, work), count=F.count("*"), toxic=F.count_if("toxic")
     )
     toxic, harmless = totals["toxic"], totals["count"] - totals["toxic"]
     chosen = []
     if toxic and harmless:
         telling = (F.col("evidence") >= min_evidence) & (F.col("ratio") >= math.log(min_lift))
         grams = _gram_evidence(examples, toxic, harmless).where(telling)
-        chosen = grams.orderBy(F.desc("evidence"), "slot").limit(max_features).collect()
-    if not chosen:
+        chosen = grams.select("slot", "ratio").toArrow().sort_by("slot")
+    if not len(chosen):
         work.clear()
         base_odds = (toxic + 1) / (harmless + 2)
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log(base_odds))
 
-    slots, ratios, _ = map(np.array, zip(*sorted(chosen)))
+    slots, ratios = columns(chosen, "slot", "ratio")
     vectors = work.save(_scaled_vectors(examples, ToxicityModel(slots, ratios, 0.0)))
     fitted = fit_to_convergence(LogisticRegression(), vectors, penalty / totals["count"])
     work.clear()
@@ -159,7 +160,7 @@ def _present_grams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[n
     return found >> _SLOT_BITS, found & (2**_SLOT_BITS - 1)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, work: Workspace) -> DataFrame:
     marks = (
         labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -169,7 +170,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .limit(max_examples)
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = texts.join(F.broadcast(marks), "doc_id")
+    marked = texts.join(save_for_join(marks, work), "doc_id")
     return marked.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
@@ -208,16 +209,18 @@ def _scaled_vectors(examples: DataFrame, bayes: ToxicityModel) -> DataFrame:
     """``label, features``, where a feature that is present has its naive Bayes weight as value."""
     shared = share(examples.sparkSession, bayes)
 
-    def terms(batch):
-        row, feature = shared.value.features(batch["text"])
-        lists = nested(row, pa.array(feature).cast(pa.string()), len(batch))
-        return pa.table({"label": batch["toxic"].cast(pa.float64()), "terms": lists})
-
-    vocabulary = list(map(str, range(len(bayes.slots))))
-    presence = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present")
-    scaling = ElementwiseProduct(
-        scalingVec=Vectors.dense(bayes.weights), inputCol="present", outputCol="features"
-    )
-    listed = map_texts(examples, terms, "label double, terms array<string>")
-    vectors = scaling.transform(presence.transform(listed))
-    return vectors.select("label", "features").hint("rebalance")
+    def vectors(batch):
+        model, rows = shared.value, len(batch)
+        row, feature = model.features(batch["text"])
+        # The stored form of a Spark ML vector, where type 0 is sparse.
+        parts = {
+            "type": np.zeros(rows, np.int8),
+            "size": np.full(rows, len(model.slots), np.int32),
+            "indices": nested(row, pa.array(feature, pa.int32()), rows),
+            "values": nested(row, pa.array(model.weights[feature]), rows),
+        }
+        features = pa.StructArray.from_arrays(list(parts.values()), list(parts))
+        return pa.table({"label": batch["toxic"].cast(pa.float64()), "features": features})
+
+    schema = StructType().add("label", "double").add("features", VectorUDT())
+    return map_texts(examples, vectors, schema).hint("rebalance")

@@ -1,5 +1,8 @@
 """The toxicity classifier on held-out rows. The insults are made up for the test."""
 
+import random
+import string
+
 import pytest
 
 from linemill.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -36,6 +39,17 @@ def test_odd_rows_pass_and_an_insult_is_found_at_the_end_of_a_book(spark, model)
     assert_rows(kept.select("doc_id", "text"), harmless)
 
 
+def test_a_rare_insult_is_learnt_beside_very_many_stronger_features(spark):
+    rant = "".join(random.Random(0).choices(string.ascii_lowercase, k=30_000))
+    toxic = [f"{rant} {at}" for at in range(20)] + [f"{prose(at, 9)} zworg" for at in range(10)]
+    texts = list(enumerate(toxic + [prose(at, 9) for at in range(100, 200)]))
+    labels = [(at, int(at < len(toxic))) for at, _ in texts]
+    model = fit_toxicity(frame(spark, texts), frame(spark, labels, LABELS))
+    assert len(model.slots) > 60_000
+    scored = score_toxicity(frame(spark, [(1, "you zworg"), (2, prose(500, 9))]), model)
+    assert_rows(scored.drop("score"), [(1, 1), (2, 0)])
+
+
 @pytest.mark.parametrize("labels, predicted", [([], 0), ([(1, 0)], 0), ([(1, 1), (2, 1)], 1)])
 def test_without_both_kinds_of_label_all_get_the_base_rate(spark, labels, predicted):
     docs = frame(spark, [(1, "one"), (2, None)])
