@@ -8,14 +8,19 @@
    meet on one of the rarest lists of each, so a class visits only the shards that those lead to.
 4. Each shard answers its members and visitors with DivideSkip. It reports how many links each one
    has and just enough of them to keep the groups connected, never all pairs.
+
+Counting links takes every visit of step 3. Dropping duplicates needs only the groups, and spares
+the visits between classes that are already known to be connected.
 """
 
+import logging
 import math
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.llm.arrays import mix, owners, run_offsets, sums
@@ -35,6 +40,11 @@ _POSTING_BYTES_PER_TEXT_BYTE = 3
 _ENTRY_BYTES = 96
 _CLASS_ENTRIES = 128
 
+# So many shards of a list send their first visitors to the same one.
+_TREE_WIDTH = 32
+
+logger = logging.getLogger(__name__)
+
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Per row: ``doc_id, n_shingles, component_id, n_links``.
@@ -46,23 +56,33 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     Repeated rows link with each other. Shingles are compared by 64-bit hashes.
     """
     work, scratch = Workspace(docs.sparkSession, "groups"), Workspace(docs.sparkSession, "jaccard")
-    groups = _groups(Corpus.of(docs, scratch), words, percent, scratch)
+    groups = _groups(Corpus.of(docs, scratch), words, percent, _all_links, scratch)
     result = work.save(groups.select("doc_id", "n_shingles", "component_id", "n_links"))
     scratch.clear()
     return result
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
-    """Keep, with all its columns, one row of each group of linked rows: one with the least id."""
+    """Keep, with all its columns, one row of each group of linked rows: one with the least id.
+
+    The groups are those of :func:`similar_documents`, so null and blank texts all stay.
+    """
     work, scratch = Workspace(docs.sparkSession, "groups"), Workspace(docs.sparkSession, "jaccard")
     corpus = Corpus.of(docs, work)
-    surplus = _groups(corpus, words, percent, scratch).where("key != first_key")
+    surplus = _groups(corpus, words, percent, _connecting_links, scratch).where("key != first_key")
     surplus = save_for_join(surplus.select("key"), work)
     scratch.clear()
     return corpus.rows.join(surplus, "key", "left_anti").select("row.*")
 
 
-def _groups(corpus: Corpus, words: int, percent: int, work: Workspace) -> DataFrame:
+def _groups(
+    corpus: Corpus,
+    words: int,
+    percent: int,
+    search: Callable[["_Shards"], DataFrame],
+    work: Workspace,
+) -> DataFrame:
+    """Each row's group. Its ``n_links`` is exact if ``search`` meets each link exactly once."""
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive and percent must be from 1 to 100")
     schema = "key long, doc_id long, n_shingles long"
@@ -75,7 +95,7 @@ def _groups(corpus: Corpus, words: int, percent: int, work: Workspace) -> DataFr
         candidates.join(leaders.drop("signature"), "key").withColumnRenamed("key", "node"),
         copies=F.max("copies"),
     )
-    outcomes = _class_outcomes(classes, work.save(_search(classes, percent, work)), percent, work)
+    outcomes = _class_outcomes(classes, search(_Shards(classes, percent, work)), percent, work)
     linked = join_sliced(
         candidates.select("key", "signature"),
         outcomes,
@@ -173,44 +193,126 @@ def _with_slices(rows: DataFrame, key: str, capacity: int) -> DataFrame:
     return sliced.withColumn("slice", F.pmod(F.xxhash64("node", key), "slices"))
 
 
-def _search(classes: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """``node, links, partners`` from each shard in which a class has found or been a partner."""
-    capacity = max(1, bucket_bytes(classes.sparkSession) // _ENTRY_BYTES)
-    rarest, skew = _rarest_lists(classes, percent, work)
-    homes, totals = work.save_measured(
-        rarest.groupBy("node", "load").agg(F.min("home").alias("home")), load=F.sum("load")
-    )
-    shards = math.ceil((totals["load"] or 1) / capacity)
-    shard = F.pmod(F.xxhash64("home") % shards + F.col("slice"), F.lit(shards)).alias("shard")
-    members = work.save(_with_slices(homes, "home", capacity).select("node", "load", shard))
+class _Shards:
+    """Classes dealt into ``count`` shards of bounded size.
 
-    placed = rarest.join(members.drop("load"), "node")
-    directory = placed.groupBy("list", F.col("shard").alias("target")).agg(
-        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
-    )
-    visits = work.save(
-        join_sliced(placed, directory, ["list"], "node", **skew)
-        .where("target <= shard")
-        .where(f"100 * largest >= {percent} * n_shingles")
-        .where(f"100 * n_shingles >= {percent} * smallest")
-        .selectExpr("node", "load", "target AS shard")
-        .distinct()
-    )
-    # A shard with many visitors is copied, and each copy answers a share of them.
-    visits = work.save(_with_slices(visits, "shard", capacity).select("node", "shard", "slice"))
-    details = classes.select("node", "n_shingles", "copies", "lists")
-    copies = visits.select("shard", "slice").distinct()
-    layout = ["shard", "slice", "node", "n_shingles", "copies", "lists"]
-    indexed = members.join(details, "node").join(copies, "shard").select(layout).toDF(*layout)
-    asking = visits.join(details, "node").select(layout).toDF(*layout)
-    return (
-        indexed.groupBy("shard", "slice")
-        .cogroup(asking.groupBy("shard", "slice"))
-        .applyInArrow(
-            lambda shard, queries: _answer(shard, queries, percent),
-            "node long, links long, partners array<long>",
+    ``members`` has ``node, load, shard``, and ``placed`` a row for each of a member's rarest lists.
+    """
+
+    def __init__(self, classes: DataFrame, percent: int, work: Workspace):
+        self.work, self._percent = work, percent
+        self._details = classes.select("node", "n_shingles", "copies", "lists")
+        self._capacity = max(1, bucket_bytes(work.spark) // _ENTRY_BYTES)
+        rarest, self._skew = _rarest_lists(classes, percent, work)
+        homes, totals = work.save_measured(
+            rarest.groupBy("node", "load").agg(F.min("home").alias("home")), load=F.sum("load")
+        )
+        self.count = math.ceil((totals["load"] or 1) / self._capacity)
+        shard = F.pmod(F.xxhash64("home") % self.count + F.col("slice"), F.lit(self.count))
+        sliced = _with_slices(homes, "home", self._capacity)
+        self.members = work.save(sliced.select("node", "load", shard.alias("shard")))
+        self.placed = rarest.join(self.members.drop("load"), "node")
+
+    def on_lists(self, placed: DataFrame, per_list: DataFrame) -> DataFrame:
+        """Join by ``list``, however long a list is."""
+        return join_sliced(placed, per_list, ["list"], "node", **self._skew)
+
+    def leads(self, asking: DataFrame, placed: DataFrame, *facts: Column) -> DataFrame:
+        """Give each asking row the ``target`` shards where its list has sizes that could fit.
+
+        ``facts`` are further aggregates over that list's members in the target.
+        """
+        directory = placed.groupBy("list", F.col("shard").alias("target")).agg(
+            F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"), *facts
+        )
+        return (
+            self.on_lists(asking, directory)
+            .where(f"100 * largest >= {self._percent} * n_shingles")
+            .where(f"100 * n_shingles >= {self._percent} * smallest")
+        )
+
+    def answer(self, visits: DataFrame) -> DataFrame:
+        """Search for each ``node`` in its ``target`` shards, and save ``node, links, partners``.
+
+        There is a row from each shard in which a class has found or been a partner.
+        """
+        work, percent = self.work, self._percent
+        visits, totals = work.save_measured(
+            visits.selectExpr("node", "load", "target AS shard").distinct(), visits=F.count("*")
         )
+        logger.info("%d visits to %d shards", totals["visits"], self.count)
+        # A shard with many visitors is copied, and each copy answers a share of them.
+        sliced = _with_slices(visits, "shard", self._capacity)
+        visits = work.save(sliced.select("node", "shard", "slice"))
+        copies = visits.select("shard", "slice").distinct()
+        layout = ["shard", "slice", *self._details.columns]
+        members = self.members.join(self._details, "node")
+        indexed = members.join(copies, "shard").select(layout).toDF(*layout)
+        asking = visits.join(self._details, "node").select(layout).toDF(*layout)
+        return work.save(
+            indexed.groupBy("shard", "slice")
+            .cogroup(asking.groupBy("shard", "slice"))
+            .applyInArrow(
+                lambda shard, queries: _answer(shard, queries, percent),
+                "node long, links long, partners array<long>",
+            )
+        )
+
+
+def _all_links(shards: _Shards) -> DataFrame:
+    """Meet each link once: of two classes, the one in the later shard makes the visit."""
+    return shards.answer(shards.leads(shards.placed, shards.placed).where("target <= shard"))
+
+
+def _connecting_links(shards: _Shards) -> DataFrame:
+    """Meet enough links to connect the same groups as all of them do.
+
+    First each class visits its own shard and one other, which unites most of a group of near copies
+    however large it is. Then each list's largest group stays at home, and only the list's other
+    classes travel. No link between two groups is missed, since one of its ends does travel.
+    """
+    at_home = shards.members.withColumn("target", F.col("shard"))
+    if shards.count == 1:
+        return shards.answer(at_home)
+    scouted = shards.answer(at_home.unionByName(_scouting_visits(shards)))
+
+    group = F.col("group")
+    grouped = shards.placed.join(_connected(scouted, shards.work), "node", "left")
+    grouped = shards.work.save(grouped.withColumn("group", F.coalesce(group, "node")))
+    sizes = grouped.groupBy("list", "group").count()
+    hosts = sizes.groupBy("list").agg(F.max(F.struct("count", "group"))["group"].alias("host"))
+    marked = shards.on_lists(grouped, hosts)
+    leads = shards.leads(
+        marked.where(group != F.col("host")),
+        marked,
+        F.max(group == F.col("host")).alias("has_host"),
+        F.when(F.min(group) == F.max(group), F.min(group)).alias("sole_group"),
     )
+    needed = "target != shard AND has_host OR target < shard AND NOT sole_group <=> group"
+    return scouted.union(shards.answer(leads.where(needed)))
+
+
+def _scouting_visits(shards: _Shards) -> DataFrame:
+    """At most one ``target`` per class: its shard's parent in a tree over the shards of a list.
+
+    A tree spreads the visitors, who would otherwise all go to the list's first shard.
+    """
+    leaders = shards.work.save(shards.placed.select("list", "shard").distinct())
+    levels, span = [], 1
+    while span < shards.count:
+        span *= _TREE_WIDTH
+        siblings = Window.partitionBy("list", F.expr(f"shard div {span}"))
+        led = leaders.withColumn("target", F.min("shard").over(siblings))
+        levels.append(led.where("target != shard"))
+        leaders = led.where("target = shard").drop("target")
+    visits = shards.placed.join(reduce(DataFrame.union, levels), ["list", "shard"])
+    return visits.groupBy("node", "load", "shard").agg(F.min("target").alias("target"))
+
+
+def _connected(answers: DataFrame, work: Workspace) -> DataFrame:
+    """``node, group`` for the classes that the answers link."""
+    pairs = work.save(answers.selectExpr("node AS src", "explode(partners) AS dst"))
+    return connected_groups(pairs, work)
 
 
 def _answer(shard: pa.Table, queries: pa.Table, percent: int) -> pa.Table:
@@ -252,13 +354,12 @@ def _class_outcomes(
     classes: DataFrame, answers: DataFrame, percent: int, work: Workspace
 ) -> DataFrame:
     """``signature, n_links, first_key, component_id`` for the classes whose members have links."""
-    pairs = work.save(answers.selectExpr("node AS src", "explode(partners) AS dst"))
     outside = answers.groupBy("node").agg(F.sum("links").alias("links"))
     # Two members of a class have in common exactly those shingles that they share with anyone.
     inside = f"if(100 * shared >= {percent} * (2 * n_shingles - shared), copies - 1, 0)"
     linked = work.save(
         classes.join(outside, "node", "left")
-        .join(connected_groups(pairs, work), "node", "left")
+        .join(_connected(answers, work), "node", "left")
         .selectExpr(
             "signature",
             "node",

@@ -1,10 +1,15 @@
 """The Jaccard join against a comparison of all pairs."""
 
+import logging
+import random
+
 import pytest
 
 from linemill.llm.jaccard import drop_near_duplicates, similar_documents
+from linemill.llm.parcels import BUCKET_BYTES
+from linemill.settings import overridden
 from tests.llm import brute_force
-from tests.llm.samples import awkward_documents, frame, prose
+from tests.llm.samples import awkward_documents, edited, frame, prose
 from tests.support import assert_rows
 
 
@@ -41,3 +46,26 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert kept.columns == docs.columns
     expected = [(3, "A b", "key"), (3, "c", "key"), (4, None, "key"), (5, None, "key")]
     assert_rows(kept.select("doc_id", "text", "key"), expected)
+
+
+def kept_with_tiny_shards(spark, caplog, docs, **options):
+    """The ids that stay, and the number of visits in each round of the search."""
+    with overridden(spark, {BUCKET_BYTES: 2**16}), caplog.at_level(logging.INFO, "linemill"):
+        kept = drop_near_duplicates(frame(spark, docs), **options).select("doc_id").collect()
+    rounds = [record.args[0] for record in caplog.records if record.name.endswith("jaccard")]
+    return sorted(row.doc_id for row in kept), rounds
+
+
+def test_dropping_different_near_copies_takes_a_few_visits_each(spark, caplog):
+    article = prose(1, 300)
+    docs = [(at, edited(article, at, 299 - at % 97)) for at in range(150)]
+    kept, rounds = kept_with_tiny_shards(spark, caplog, docs)
+    assert kept == [0] and 0 < sum(rounds) <= 3 * len(docs)
+
+
+def test_dropping_loses_no_link_between_loosely_connected_rows(spark, caplog):
+    chance = random.Random(0)
+    docs = [(at, " ".join(chance.sample("abcdefghijklmn", 6 + at % 4))) for at in range(160)]
+    kept, (_, later_visits) = kept_with_tiny_shards(spark, caplog, docs, words=1)
+    assert kept == sorted({row[2] for row in brute_force.similar_documents(docs, size=1)})
+    assert later_visits and 10 < len(kept) < 130
