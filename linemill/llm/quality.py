@@ -61,7 +61,9 @@ def classify_quality(
         .agg(F.min("top").alias("threshold"))
     )
     hot = hot_keys(thresholds, ["language"], "documents")
-    judged = join_sliced(scored, thresholds, ["language"], "doc_id", hot=hot)
+    # The id alone would leave all rows with a null or much repeated id in one slice.
+    spread = scored.withColumn("spread", F.xxhash64("doc_id", F.spark_partition_id()))
+    judged = join_sliced(spread, thresholds, ["language"], "spread", hot=hot)
     return judged.selectExpr(
         "doc_id", "lang", "perplexity", "threshold", "perplexity <= threshold AS keep"
     )
