@@ -24,7 +24,7 @@ def hubs_and_authorities(adjacency: DataFrame, rounds: int = 10) -> DataFrame:
         raise ValueError(f"rounds must be positive, but is {rounds}")
     work = Workspace(adjacency.sparkSession, "hubs")
     graph = work.save(edges_and_loops(adjacency))
-    pages, links = graph.where("src = dst").select("src"), graph.where("src != dst")
+    pages, links = work.save(graph.where("src = dst").select("src")), graph.where("src != dst")
     tables = []
 
     def scaled(scores: DataFrame) -> DataFrame:
@@ -41,6 +41,7 @@ def hubs_and_authorities(adjacency: DataFrame, rounds: int = 10) -> DataFrame:
                 authorities = scaled(authorities)
             hubs = inward.join(authorities).groupBy("src").agg(F.expr("sum(score) AS score"))
         hubs = scaled(hubs)
+    work.discard(graph)
     return (
         pages.toDF("page")
         .join(hubs.toDF("page", "hub"), "page", "left")
