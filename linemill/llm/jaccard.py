@@ -166,7 +166,11 @@ def _candidates(corpus: Corpus, sizes: DataFrame, words: int, percent: int) -> D
 
 
 def _rarest_lists(classes: DataFrame, percent: int, work: Workspace) -> tuple[DataFrame, dict]:
-    """Each class's rarest lists, as many as it takes for the others to weigh too little."""
+    """Each class's rarest lists, as many as it takes for the others to weigh too little.
+
+    Two classes have no more in common than what either has left from the rarest list that they
+    share. So each row has a ``reach``: the greatest size of a partner that is first met there.
+    """
     entries = classes.selectExpr(
         "node", "n_shingles", "shared", f"size(lists) + {_CLASS_ENTRIES} AS load", "inline(lists)"
     )
@@ -182,7 +186,8 @@ def _rarest_lists(classes: DataFrame, percent: int, work: Workspace) -> tuple[Da
         .withColumn("remaining", from_here_on)
         .where(f"length > 1 AND 100 * remaining >= {percent} * n_shingles")
     )
-    return work.save(rarest.select("node", "n_shingles", "load", "list", "home")), skew
+    reach = f"{100 + percent} * remaining div {percent} - n_shingles AS reach"
+    return work.save(rarest.selectExpr("node", "n_shingles", "load", "list", "home", reach)), skew
 
 
 def _with_slices(rows: DataFrame, key: str, capacity: int) -> DataFrame:
@@ -218,18 +223,15 @@ class _Shards:
         return join_sliced(placed, per_list, ["list"], "node", **self._skew)
 
     def leads(self, asking: DataFrame, placed: DataFrame, *facts: Column) -> DataFrame:
-        """Give each asking row the ``target`` shards where its list has sizes that could fit.
+        """Give each asking row the ``target`` shards where its list has members within reach.
 
         ``facts`` are further aggregates over that list's members in the target.
         """
         directory = placed.groupBy("list", F.col("shard").alias("target")).agg(
-            F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"), *facts
-        )
-        return (
-            self.on_lists(asking, directory)
-            .where(f"100 * largest >= {self._percent} * n_shingles")
-            .where(f"100 * n_shingles >= {self._percent} * smallest")
+            F.min("n_shingles").alias("smallest"), F.max("reach").alias("furthest"), *facts
         )
+        within_reach = "smallest <= reach AND n_shingles <= furthest"
+        return self.on_lists(asking, directory).where(within_reach)
 
     def answer(self, visits: DataFrame) -> DataFrame:
         """Search for each ``node`` in its ``target`` shards, and save ``node, links, partners``.

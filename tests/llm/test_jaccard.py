@@ -48,6 +48,19 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_rows(kept.select("doc_id", "text", "key"), expected)
 
 
+def loosely_connected():
+    """Small sets of letters, of which many pairs lie just at or just under the threshold."""
+    chance = random.Random(0)
+    return [(at, " ".join(chance.sample("abcdefghijklmn", 6 + at % 4))) for at in range(160)]
+
+
+def test_links_are_counted_exactly_across_many_shards(spark):
+    docs = loosely_connected()
+    with overridden(spark, {BUCKET_BYTES: 2**16}):
+        found = similar_documents(frame(spark, docs), words=1)
+    assert_rows(found, brute_force.similar_documents(docs, size=1))
+
+
 def kept_with_tiny_shards(spark, caplog, docs, **options):
     """The ids that stay, and the number of visits in each round of the search."""
     with overridden(spark, {BUCKET_BYTES: 2**16}), caplog.at_level(logging.INFO, "linemill"):
@@ -64,8 +77,7 @@ def test_dropping_different_near_copies_takes_a_few_visits_each(spark, caplog):
 
 
 def test_dropping_loses_no_link_between_loosely_connected_rows(spark, caplog):
-    chance = random.Random(0)
-    docs = [(at, " ".join(chance.sample("abcdefghijklmn", 6 + at % 4))) for at in range(160)]
+    docs = loosely_connected()
     kept, (_, later_visits) = kept_with_tiny_shards(spark, caplog, docs, words=1)
     assert kept == sorted({row[2] for row in brute_force.similar_documents(docs, size=1)})
     assert later_visits and 10 < len(kept) < 130
