@@ -60,10 +60,11 @@ _PLACE = ("key", "at", "before", "after")
 class PassageRules:
     """What counts as a repeated passage, and how hard to look for one.
 
-    A passage has ``min_words`` words, and repeats another if their bags of shingles have a Jaccard
-    similarity of at least ``similarity``. It is examined if at least ``votes`` of its ``hashes``
-    min-hashes occur earlier. With the defaults, a repeat of similarity 0.75 has enough 97 times in
-    100. An exact repeat has them all, and never stays intact in two documents.
+    A passage has ``min_words`` words or more, and repeats another of its length if their bags of
+    shingles have a Jaccard similarity of at least ``similarity``. It is examined if at least
+    ``votes`` of its ``hashes`` min-hashes occur earlier. With the defaults, a repeat of similarity
+    0.75 has enough 97 times in 100. An exact repeat has them all, and never stays intact in two
+    documents.
     """
 
     min_words: int = 50
@@ -179,7 +180,7 @@ def _candidates(corpus: Corpus, rules: PassageRules, work: Workspace) -> DataFra
         .where("key != source.key OR at != source.at")
         .selectExpr(
             "key",
-            f"at - least(before, {reach}) AS first_start",
+            "at - before AS first_start",
             f"at + least(run, after - {reach}) AS last_start",
             f"greatest(0, at - greatest(least(before, source.before), {reach})) AS begin",
             f"at + greatest(least(after, source.after), {reach}) + 1 AS end",
@@ -235,14 +236,14 @@ def _verified(
     excerpts = map_partitions(
         requests,
         lambda batches: (part for rows in text_batches(batches) for part in _excerpts(rows, rules)),
-        "key long, source_id long, begin long, shingles binary",
+        "key long, source_id long, begin long, words binary",
     )
     unanimous = candidates.where("source IS NULL").select("key", "begin", "end")
     claims = (
         excerpts.unionByName(unanimous, allowMissingColumns=True)
         .groupBy("key")
         .agg(
-            F.expr("collect_list(struct(source_id, begin, shingles)) FILTER (WHERE isnull(end))"),
+            F.expr("collect_list(struct(source_id, begin, words)) FILTER (WHERE isnull(end))"),
             F.expr("collect_list(struct(begin, end)) FILTER (WHERE isnotnull(end))"),
         )
         .toDF("key", "excerpts", "unanimous")
@@ -285,22 +286,23 @@ def _with_exact_repeats(checked: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _excerpts(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.Table]:
-    """Answer each request with the source's shingles opposite it, as far as the source goes."""
-    shingles, offsets = Words.of(Texts.of(batch["text"])).shingles(rules.shingle_words)
+    """Answer each request with the source's words opposite it, as far as the source goes."""
+    words = Words.of(Texts.of(batch["text"]))
+    hashes, offsets = words.hashes, words.offsets
     requests, bounds = unnested(batch["requests"])
     keys, begin, end, shift = columns(requests, "key", "begin", "end", "shift")
     row = owners(bounds)
     origin = offsets[row] + shift
     starts = np.maximum(origin + begin, offsets[row])
-    stops = np.minimum(origin + end, offsets[row + 1])
+    stops = np.minimum(origin + end + rules.shingle_words - 1, offsets[row + 1])
     for part in portions(stops - starts, _SHINGLES_AT_ONCE):
-        pieces = [shingles[start:stop].tobytes() for start, stop in zip(starts[part], stops[part])]
+        pieces = [hashes[start:stop].tobytes() for start, stop in zip(starts[part], stops[part])]
         yield pa.table(
             {
                 "key": keys[part],
                 "source_id": batch["doc_id"].take(row[part]),
                 "begin": starts[part] - origin[part],
-                "shingles": pa.array(pieces, pa.binary()),
+                "words": pa.array(pieces, pa.binary()),
             }
         )
 
@@ -311,15 +313,16 @@ def _verify(batch: pa.RecordBatch, rules: PassageRules) -> pa.Table:
     shingles, offsets = words.shingles(rules.shingle_words)
     excerpts, bounds = unnested(batch["excerpts"])
     row, (begin,) = owners(bounds), columns(excerpts, "begin")
-    received = Texts.of(excerpts["shingles"])
-    lengths = np.minimum(received.lengths // 8, np.diff(offsets)[row] - begin)
-    own = shingles[ranges(offsets[row] + begin, lengths)]
+    received = Texts.of(excerpts["words"])
+    lengths = np.minimum(received.lengths // 8, np.diff(words.offsets)[row] - begin)
+    own = words.hashes[ranges(words.offsets[row] + begin, lengths)]
     theirs = received.data.view(np.uint64)[ranges(received.offsets[:-1] // 8, lengths)]
 
-    aligned = offsets_of(lengths)
-    excerpt, first, last = similar_stretches(own, theirs, aligned, rules.width, rules.overlap)
+    excerpt, first, stop = similar_stretches(
+        own, theirs, offsets_of(lengths), rules.shingle_words, rules.width, rules.similarity
+    )
     row, word = row[excerpt], (words.offsets[row] + begin)[excerpt]
-    starts, ends = words.starts[word + first], words.ends[word + last + rules.shingle_words - 1]
+    starts, ends = words.starts[word + first], words.ends[word + stop - 1]
     sources = excerpts["source_id"].combine_chunks().take(excerpt)
     origin = texts.offsets[row]
     return pa.table(

@@ -96,13 +96,18 @@ class Words:
 
         A text with fewer words has one shingle made of them all, and one without words has none.
         """
-        counts = np.diff(self.offsets)
-        starts = offsets_of(counts + size - 1)
-        padded = np.zeros(starts[-1] + size, np.uint64)
-        padded[ranges(starts[:-1], counts)] = self.hashes
-        rolled = padded[: starts[-1]].copy()
-        for step in range(1, size):
-            rolled *= GOLDEN
-            rolled += padded[step : step + starts[-1]]
-        kept = np.maximum(counts - size + 1, np.minimum(counts, 1))
-        return mix(rolled[ranges(starts[:-1], kept)]), offsets_of(kept)
+        return shingles_of(self.hashes, self.offsets, size)
+
+
+def shingles_of(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """:meth:`Words.shingles` for any pieces of word hashes."""
+    counts = np.diff(offsets)
+    starts = offsets_of(counts + size - 1)
+    padded = np.zeros(starts[-1] + size, np.uint64)
+    padded[ranges(starts[:-1], counts)] = hashes
+    rolled = padded[: starts[-1]].copy()
+    for step in range(1, size):
+        rolled *= GOLDEN
+        rolled += padded[step : step + starts[-1]]
+    kept = np.maximum(counts - size + 1, np.minimum(counts, 1))
+    return mix(rolled[ranges(starts[:-1], kept)]), offsets_of(kept)

@@ -3,6 +3,7 @@
 import numpy as np
 
 from linemill.llm.arrays import (
+    look_up,
     merge_intervals,
     offsets_of,
     owners,
@@ -10,6 +11,7 @@ from linemill.llm.arrays import (
     run_offsets,
     window_minima,
 )
+from linemill.llm.texts import shingles_of
 
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -52,34 +54,89 @@ def covered_often(first: np.ndarray, last: np.ndarray, times: int) -> tuple[np.n
     return opened[opened <= closed], closed[opened <= closed]
 
 
+def dense_stretches(
+    opens: np.ndarray,
+    closes: np.ndarray,
+    offsets: np.ndarray,
+    width: int,
+    similarity: float,
+    edges: tuple[np.ndarray, np.ndarray] | None = None,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The union of all stretches of ``width`` shingles or more whose pairs reach ``similarity``.
+
+    ``opens`` and ``closes`` count the pairs that begin and end at each shingle. ``edges`` marks the
+    shingles that may be a stretch's first and last. Returns pieces, starts and open ends.
+    """
+    counts = np.maximum(np.diff(offsets) - width + 1, 0)
+    piece, starts = owners(offsets_of(counts)), ranges(offsets[:-1], counts)
+    share = 2 * similarity / (1 + similarity)
+    # Each piece is set far below the one before it, so that no stretch reaches into the next.
+    due = share * starts + 2 * (offsets[:-1] + offsets[1:])[piece]
+    # Pairs that end before a stretch does, less those that begin before it, lie inside it.
+    at_start = offsets_of(opens)[starts] - due - 1e-6
+    at_end = offsets_of(closes)[starts + width] - due - share * width
+    if edges:
+        at_start[~edges[0][starts]], at_end[~edges[1][starts + width - 1]] = np.inf, -np.inf
+    best = np.maximum.accumulate(at_end[::-1])
+    similar = best[::-1] >= at_start
+    ends = starts[::-1][np.searchsorted(best, at_start[similar])] + width
+    return merge_intervals(piece[similar], starts[similar], ends)
+
+
+def trimmed(marked: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each half-open range narrowed to its marked positions, of which it must have one."""
+    marks = np.flatnonzero(marked)
+    return marks[np.searchsorted(marks, starts)], marks[np.searchsorted(marks, ends) - 1] + 1
+
+
 def similar_stretches(
-    own: np.ndarray, theirs: np.ndarray, offsets: np.ndarray, width: int, overlap: int
+    own: np.ndarray,
+    theirs: np.ndarray,
+    offsets: np.ndarray,
+    size: int,
+    width: int,
+    similarity: float,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """In aligned pieces of shingles: the piece, first and last shingle of each repeated stretch.
+    """In aligned pieces of word hashes: the piece, first word and open end of each repeat.
 
-    Equal shingles are paired off, those opposite each other first and then those that an inserted
-    or deleted word has displaced. Passages of ``width`` shingles with ``overlap`` pairs are united
-    and trimmed to their pairs; what is then shorter than a passage is left out.
+    Stretches of ``width`` or more shingles of ``size`` words that reach ``similarity`` are united
+    and trimmed to their pairs. What is then shorter than a passage counts only if equal words
+    beyond an edit near its edge make up the length. No piece may be shorter than a shingle.
+    """
+    mine, bounds = shingles_of(own, offsets, size)
+    other, _ = shingles_of(theirs, offsets, size)
+    paired, opens, closes = _pairs(mine, other, owners(bounds), width - 1)
+    piece, starts, ends = dense_stretches(opens, closes, bounds, width, similarity)
+    first, stop = trimmed(paired, starts, ends)
+    long = stop - first >= width
+    found = np.stack([piece, first, stop])[:, long]
+    if not long.all():
+        equal, word = own == theirs, ranges(offsets[:-1], np.diff(bounds))
+        edges = paired | equal[word], paired | equal[word + size - 1]
+        whole = np.stack(dense_stretches(opens, closes, bounds, width, similarity, edges))
+        found = np.hstack([found, whole[:, ~long[np.searchsorted(starts, whole[1], "right") - 1]]])
+    piece, first, stop = found[:, np.argsort(found[1])]
+    return piece, first - bounds[piece], stop - bounds[piece] + size - 1
+
+
+def _pairs(own: np.ndarray, theirs: np.ndarray, piece: np.ndarray, reach: int) -> tuple:
+    """Which own shingles are paired, and how many pairs begin and end at each position.
+
+    Equal shingles are paired off, those opposite each other first and then those that inserted or
+    deleted words have displaced by up to ``reach``.
     """
-    size = len(own)
     paired = own == theirs
     taken, single = paired.copy(), np.flatnonzero(~paired)
     opens, closes = paired.astype(np.int8), paired.astype(np.int8)
-    for distance in range(1, width - overlap + 1):
+    salt = piece[single].astype(np.uint64)
+    single = single[look_up(np.sort(theirs[single] + salt), own[single] + salt)[1]]
+    for distance in range(1, reach + 1):
         for shift in (distance, -distance):
-            here = single[(single + shift >= 0) & (single + shift < size)]
-            here = here[(own[here] == theirs[here + shift]) & ~paired[here] & ~taken[here + shift]]
+            here = single[(single + shift >= 0) & (single + shift < len(own))]
+            here = here[(own[here] == theirs[here + shift]) & ~taken[here + shift]]
+            here = here[piece[here] == piece[here + shift]]
             paired[here] = taken[here + shift] = True
             opens[here + min(shift, 0)] += 1
             closes[here + max(shift, 0)] += 1
-
-    # Pairs that end before a passage does, less those that begin before it, lie inside it.
-    counts = np.maximum(np.diff(offsets) - width + 1, 0)
-    starts = ranges(offsets[:-1], counts)
-    similar = offsets_of(closes)[starts + width] - offsets_of(opens)[starts] >= overlap
-    piece, starts = owners(offsets_of(counts))[similar], starts[similar]
-    piece, starts, ends = merge_intervals(piece, starts, starts + width)
-    pairs = np.flatnonzero(paired)
-    first, last = pairs[np.searchsorted(pairs, starts)], pairs[np.searchsorted(pairs, ends) - 1]
-    long = last - first + 1 >= width
-    return piece[long], (first - offsets[piece])[long], (last - offsets[piece])[long]
+            single = single[~paired[single]]
+    return paired, opens, closes

@@ -59,6 +59,17 @@ def test_edited_passages_are_found_and_short_or_rewritten_ones_are_not(spark):
     assert caught.count("fifty") == 20 and len(caught) >= 78
 
 
+def test_a_clustered_edit_or_one_near_the_edge_does_not_hide_a_repeat(spark):
+    edits = [(60, 29, 30, 31), (80, 39, 40, 41), (90, 42, 43, 44, 45, 46), (52, 2), (52, 49)]
+    docs = []
+    for seed, (length, *places) in enumerate(edits * 20):
+        docs += [(seed, prose(seed, length)), (seed + 100, edited(prose(seed, length), *places))]
+    cut = repeated_passages(frame(spark, docs)).where("size(spans) > 0").collect()
+    assert all(row.source_ids == [row.doc_id - 100] and row.text == "" for row in cut)
+    caught = [edits[row.doc_id % len(edits)] for row in cut]
+    assert all(caught.count(edit) >= 19 for edit in edits)
+
+
 def test_an_earlier_look_alike_does_not_hide_an_exact_repeat(spark):
     docs, expected = [], []
     for seed in range(20):
