@@ -5,11 +5,12 @@ min-hash of every passage that contains it and stays within its subtree. So one
 window, stands for all those passages (Peng, Wang and Deng, 2023).
 
 1. Each text yields, for several hash functions, the windows that are wide enough for a passage.
-2. Windows with the same min-hash are matched with the earliest of them, never with each other.
+2. Windows with the same min-hash are first matched with the earliest of them.
 3. Matched windows are joined on their intervals; where enough hashes overlap lies a candidate.
 4. Each candidate is verified, shingle by shingle, against every document that it was matched with.
-5. The earliest holder of a passage's min-hashes may be a mere look-alike. So the passages that have
-   all their hashes matched and are still standing are compared with each other, exactly.
+5. The earliest holder of a passage's min-hashes may be a mere look-alike. So wherever shingles that
+   occur earlier lie densely enough for a repeat that is not yet cut, they lead to more and more of
+   their holders, until the stretch is cut or no holder is left.
 """
 
 import math
@@ -31,27 +32,34 @@ from linemill.llm.arrays import (
     ranges,
     run_offsets,
 )
-from linemill.llm.corpus import Corpus, save_for_join
+from linemill.llm.corpus import Corpus, save_and_weigh, save_for_join
 from linemill.llm.parcels import per_document, per_repeated_hash
-from linemill.llm.spans import (
-    SPAN_BYTES,
-    SPANS_TYPE,
-    or_no_spans,
-    span_lists,
-    united,
-    without_spans,
+from linemill.llm.spans import SPAN_BYTES, SPANS_TYPE, or_no_spans, united, without_spans
+from linemill.llm.tasks import columns, map_partitions, nested, text_batches, unnested
+from linemill.llm.texts import Texts, Words, shingles_of
+from linemill.llm.windows import (
+    SHINGLES_AT_ONCE,
+    compact_windows,
+    covered_often,
+    occurrences,
+    possible_alignments,
+    possible_stretches,
+    similar_stretches,
 )
-from linemill.llm.tasks import columns, map_partitions, map_texts, nested, text_batches, unnested
-from linemill.llm.texts import Texts, Words
-from linemill.llm.windows import compact_windows, covered_often, similar_stretches
 from linemill.operators.skew import SLICE, hot_keys, join_sliced, replicate, scatter
+from linemill.settings import shuffle_partitions
 from linemill.sinks.workspace import Workspace
 
 # A window takes 32 bytes, and prose has a word about every six bytes.
 _WINDOW_BYTES = 32
 _WORD_BYTES = 6
 _MATCH_BYTES = 64
-_SHINGLES_AT_ONCE = 2**19
+_SHINGLE_BYTES = 24
+
+# Each pass over the uncut stretches tries this many times as many holders as the one before.
+_GROWTH = 32
+_SOURCES_PER_ROW = 512
+_FIRST_WAVE_WORDS = 2**12
 
 _PLACE = ("key", "at", "before", "after")
 
@@ -85,9 +93,9 @@ class PassageRules:
         return self.min_words - self.shingle_words + 1
 
     @property
-    def overlap(self) -> int:
-        """The shingles that two similar passages have in common at least."""
-        return math.ceil(2 * self.width * self.similarity / (1 + self.similarity) - 1e-9)
+    def reach(self) -> int:
+        """How far inserted or deleted words may displace a shingle from its partner."""
+        return self.width - 1
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -111,9 +119,8 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 def _cut(docs: DataFrame, rules: PassageRules) -> DataFrame:
     work, scratch = Workspace(docs.sparkSession, "cuts"), Workspace(docs.sparkSession, "passages")
     corpus = Corpus.of(docs, work)
-    candidates = _candidates(corpus, rules, scratch)
     size = (F.size("spans") + F.size("source_ids")) * SPAN_BYTES
-    found = save_for_join(_verified(corpus, candidates, rules, scratch), work, size)
+    found = save_for_join(_spans(_repeats(corpus, rules, scratch)), work, size)
     scratch.clear()
     rest = without_spans(F.col("row.text").cast("binary"), F.col("spans")).cast("string")
     return corpus.rows.join(found, "key", "left").select(
@@ -124,6 +131,58 @@ def _cut(docs: DataFrame, rules: PassageRules) -> DataFrame:
     )
 
 
+def _spans(cuts: DataFrame) -> DataFrame:
+    """``key, spans, source_ids`` for the documents with cuts."""
+    # Sorting starts and ends apart keeps the union, and leaves no range inside another.
+    edges = (F.sort_array(F.collect_list(edge)) for edge in ("start", "end"))
+    gathered = cuts.groupBy("key").agg(
+        F.arrays_zip(*edges).cast(SPANS_TYPE).alias("spans"),
+        F.expr("array_sort(flatten(collect_set(array(source_id)))) AS source_ids"),
+    )
+    return gathered.withColumn("spans", united(F.col("spans")))
+
+
+def _repeats(corpus: Corpus, rules: PassageRules, work: Workspace) -> DataFrame:
+    """All cuts, as :func:`_verified` gives them. Of equal texts, only the first is searched on."""
+    candidates = _candidates(corpus, rules, work)
+    regions = candidates.where("source IS NULL")
+    copies = _copies(_texts_of(corpus, regions, "key", work), work)
+    cuts = _verified(corpus, candidates.dropna().unionByName(copies), rules, work)
+    shared, count = _shared_shingles(corpus, regions.join(copies, "key", "left_anti"), rules, work)
+    leads, count = _unsettled(shared.where("later"), count, cuts, rules, work)
+    if not count:
+        return cuts
+
+    places = shared.join(save_for_join(leads.select("hash").distinct(), work), "hash", "left_semi")
+    places = work.save(places.where("nth = 0").select("hash", "key"))
+    work.discard(shared, candidates)
+    sizes = places.groupBy("hash").agg(F.count("*").alias("places"), F.min("key").alias("earliest"))
+    sizes = save_for_join(sizes, work)
+    # A holder's turn hardly depends on the shingle, so a stretch's leads name the same sources.
+    holders = places.join(sizes, "hash").selectExpr(
+        "hash", "key AS source", f"pmod(xxhash64(key), {2**30}) / {2**30} * places AS turn"
+    )
+    tried = 0
+    while count:
+        goal = max(tried, 1) * _GROWTH
+        due = holders.where(f"turn >= {tried} AND turn < {goal}")
+        requests, pairs = _requests(leads, due, sizes, goal, work)
+        if pairs:
+            parts = math.ceil(min(goal, pairs) / _SOURCES_PER_ROW)
+            cuts = cuts.union(_verified(corpus, requests, rules, work, parts, cuts))
+        # A shingle whose holders have all been tried can be paired in no further repeat.
+        left = leads.join(sizes, "hash").where(f"places > {goal} AND key > earliest")
+        spent, tried = leads, goal
+        leads, count = _unsettled(left, count, cuts, rules, work)
+        work.discard(spent, requests)
+    return cuts
+
+
+def _texts_of(corpus: Corpus, rows: DataFrame, column: str, work: Workspace) -> DataFrame:
+    wanted = save_for_join(rows.select(F.col(column).alias("key")).distinct(), work)
+    return corpus.texts.join(wanted, "key", "left_semi").withColumnRenamed("key", column)
+
+
 def _windows(batch: pa.RecordBatch, rules: PassageRules) -> pa.Table:
     shingles, offsets = Words.of(Texts.of(batch["text"])).shingles(rules.shingle_words)
     tables = []
@@ -147,13 +206,14 @@ def _with_earliest(windows: pa.Table, offsets: np.ndarray, crowded: np.ndarray)
     matched = matched.append_column("source", pa.StructArray.from_arrays(source, _PLACE))
     matched = matched.append_column("crowd", pa.array(hashes.view(np.int64), mask=~crowded))
     shared = keys[earliest] != keys[offsets[group + 1] - 1]
-    return matched.filter(crowded | shared & (np.arange(len(keys)) > earliest))
+    return matched.filter(crowded | shared)
 
 
 def _candidates(corpus: Corpus, rules: PassageRules, work: Workspace) -> DataFrame:
     """``key, begin, end, source, shift``: shingles that may stand ``shift`` later in ``source``.
 
-    A row without a source gives the starts of passages that have all their hashes matched.
+    A row without a source is a region: passages with enough min-hashes that other documents hold,
+    be they earlier or later.
     """
     windows_per_word = 2 * rules.hashes / (rules.width + 1)
     place = "key: long, at: int, before: int, after: int"
@@ -177,11 +237,11 @@ def _candidates(corpus: Corpus, rules: PassageRules, work: Workspace) -> DataFra
     matches = (
         repeated.where("crowd IS NULL")
         .unionByName(settled)
-        .where("key != source.key OR at != source.at")
         .selectExpr(
             "key",
             "at - before AS first_start",
             f"at + least(run, after - {reach}) AS last_start",
+            "at + after AS last_end",
             f"greatest(0, at - greatest(least(before, source.before), {reach})) AS begin",
             f"at + greatest(least(after, source.after), {reach}) + 1 AS end",
             "source.at - at AS shift",
@@ -210,150 +270,286 @@ def _join_intervals(matches: pa.Table, rules: PassageRules) -> pa.Table:
     aligned = seeds.select(["key", "source", "shift"]).take(alignments[alignment])
     aligned = aligned.append_column("begin", [begin]).append_column("end", [end])
 
-    first, last = covered_often(first, last, rules.hashes)
+    right = (row << 32) + columns(matches, "last_end")[0]
+    first, last = covered_often(first[holds_one], right[holds_one], rules.votes)
     row, begin, end = merge_intervals(first >> 32, first % 2**32, last % 2**32 + 1)
-    unanimous = pa.table({"key": documents[row], "begin": begin, "end": end})
-    return pa.concat_tables([aligned, unanimous], promote_options="default")
+    regions = pa.table({"key": documents[row], "begin": begin, "end": end})
+    return pa.concat_tables([aligned, regions], promote_options="default")
+
+
+def _copies(texts: DataFrame, work: Workspace) -> DataFrame:
+    """Candidates that align each repeated text, as a whole, with its first occurrence."""
+    digests = work.save(
+        texts.selectExpr("key", "sha2(text, 256) AS digest", "bigint(octet_length(text)) AS end")
+    )
+    groups = digests.groupBy("digest").agg(F.min("key").alias("source"), F.count("*").alias("rows"))
+    copies = digests.join(save_for_join(groups.where("rows > 1"), work, 64), "digest")
+    return copies.where("key != source").selectExpr(
+        "key", "source", "0 AS shift", "0L AS begin", "end"
+    )
+
+
+def _shared_shingles(
+    corpus: Corpus, regions: DataFrame, rules: PassageRules, work: Workspace
+) -> tuple[DataFrame, int]:
+    """``hash, key, at, nth, later`` for the shingles that regions share, and their number.
+
+    ``nth`` counts a shingle's places in its document; ``later`` says that an earlier may hold it.
+    """
+    listed = regions.groupBy("key").agg(F.expr("collect_list(struct(begin, end)) AS regions"))
+    listed = save_for_join(listed, work, F.size("regions") * SPAN_BYTES)
+    shingles = listed.select(F.inline("regions")).selectExpr("sum(end - begin)").first()[0] or 0
+    shared = per_repeated_hash(
+        corpus.texts.drop("doc_id").join(listed, "key"),
+        partial(_region_shingles, rules=rules),
+        _in_several_documents,
+        "hash long, key long, at int, nth int, later boolean",
+        shingles * _SHINGLE_BYTES,
+    )
+    shared, totals = work.save_measured(shared, rows=F.count("*"))
+    return shared, totals["rows"]
+
+
+def _region_shingles(batch: pa.RecordBatch, rules: PassageRules) -> pa.Table:
+    shingles, offsets = Words.of(Texts.of(batch["text"])).shingles(rules.shingle_words)
+    regions, bounds = unnested(batch["regions"])
+    row, begin, end = merge_intervals(owners(bounds), *columns(regions, "begin", "end"))
+    row, at = np.repeat(row, end - begin), ranges(begin, end - begin)
+    hashes = shingles[offsets[row] + at]
+    keys, nth = batch["key"].take(row), occurrences(hashes, row)
+    return pa.table({"hash": hashes, "key": keys, "at": at.astype(np.int32), "nth": nth})
+
+
+def _in_several_documents(shingles: pa.Table, offsets: np.ndarray, crowded: np.ndarray) -> pa.Table:
+    hashes, keys = columns(shingles, "hash", "key")
+    group = owners(offsets)
+    later = crowded[group] | (keys > np.minimum.reduceat(keys, offsets[:-1])[group])
+    earlier = keys < np.maximum.reduceat(keys, offsets[:-1])[group]
+    shingles = shingles.set_column(0, "hash", [hashes.view(np.int64)])
+    return shingles.append_column("later", [later]).filter(later | earlier)
+
+
+def _unsettled(
+    shingles: DataFrame, count: int, cuts: DataFrame, rules: PassageRules, work: Workspace
+) -> tuple[DataFrame, int]:
+    """The leads among at most ``count`` shingles, and their number.
+
+    A lead, ``key, at, hash``, lies in a possible repeat from ``begin`` to ``end`` with uncut words.
+    """
+    rows = shingles.select("key", "at", "hash").unionByName(
+        cuts.selectExpr("key", "first AS at", "stop"), allowMissingColumns=True
+    )
+    schema = "key long, at int, hash long, begin long, end long"
+    size = (count + cuts.count()) * _MATCH_BYTES
+    leads = per_document(rows, partial(_leads, rules=rules), schema, size)
+    leads, totals = work.save_measured(leads, rows=F.count("*"))
+    return leads, totals["rows"]
+
+
+def _leads(rows: pa.Table, rules: PassageRules) -> pa.Table:
+    keys, at = columns(rows, "key", "at")
+    row, stop = np.unique(keys, return_inverse=True)[1], rows["stop"].fill_null(0).to_numpy()
+    places, shingles = (row << 32) + at, np.flatnonzero(stop == 0)
+    shingles = shingles[np.argsort(places[shingles])]
+    stretches = possible_stretches(places[shingles], rules.width, rules.similarity)
+
+    row, first, stop = merge_intervals(row[stop > 0], at[stop > 0], stop[stop > 0])
+    cut = np.searchsorted((row << 32) + first, stretches[0], "right")
+    uncut = np.append(0, (row << 32) + stop)[cut] < stretches[1] + rules.shingle_words - 1
+    low, high = np.searchsorted(places[shingles], stretches[:, uncut])
+    begin, end = np.repeat(stretches[:, uncut] % 2**32, high - low, axis=1)
+    leads = rows.select(["key", "at", "hash"]).take(shingles[ranges(low, high - low)])
+    return leads.append_column("begin", [begin]).append_column("end", [end])
+
+
+def _requests(
+    leads: DataFrame, holders: DataFrame, sizes: DataFrame, goal: int, work: Workspace
+) -> tuple[DataFrame, int]:
+    """Stretches with earlier holders of their leads, about ``goal`` a hash, and their number."""
+    leads = leads.drop("at")
+    hot = hot_keys(sizes, ["hash"], F.expr(f"double(places) * least(places, {goal})"))
+    latest = leads.groupBy("hash").agg(F.max("key").alias("latest"))
+    holders = join_sliced(holders, latest, ["hash"], "source", hot=hot, largest=goal)
+    holders, small = save_and_weigh(holders.where("source < latest").drop("latest", "turn"), work)
+    if small:
+        spread = leads.repartition(shuffle_partitions(work.spark), "key").distinct()
+        met = spread.join(F.broadcast(holders), "hash")
+    else:
+        met = join_sliced(leads.distinct(), holders, ["hash"], "key", hot=hot)
+    aligned = met.where("source < key").selectExpr("key", "source", "0 AS shift", "begin", "end")
+    requests, totals = work.save_measured(aligned.distinct(), rows=F.count("*"))
+    work.discard(holders)
+    return requests, totals["rows"]
 
 
 def _verified(
-    corpus: Corpus, candidates: DataFrame, rules: PassageRules, work: Workspace
+    corpus: Corpus,
+    aligned: DataFrame,
+    rules: PassageRules,
+    work: Workspace,
+    parts: int = 1,
+    beyond: DataFrame | None = None,
 ) -> DataFrame:
-    """``key, spans, source_ids`` for the documents in which a candidate holds."""
+    """The cuts: ``key, source_id``, with words ``first`` to ``stop``, bytes ``start`` to ``end``.
+
+    The sources of a document are dealt over ``parts`` rows, which different tasks can verify. To go
+    ``beyond`` some known cuts, a source is searched at every shift that could add to them.
+    """
 
-    def texts_of(column: str) -> DataFrame:
-        wanted = save_for_join(candidates.select(F.col(column).alias("key")).distinct(), work)
-        return corpus.texts.join(wanted, "key", "left_semi").withColumnRenamed("key", column)
+    def in_batches(step):
+        step = partial(step, rules=rules, search=beyond is not None)
+        return lambda batches: (out for rows in text_batches(batches) for out in step(rows))
 
-    aligned = candidates.where("source IS NOT NULL")
     hot = work.save(hot_keys(aligned.groupBy("source").count(), ["source"], "count"))
+    sources = replicate(_texts_of(corpus, aligned, "source", work), hot, ["source"])
     requests = (
         scatter(aligned, hot, ["source"], "key")
         .groupBy("source", SLICE)
         .agg(F.expr("collect_list(struct(key, begin, end, shift)) AS requests"))
-        .join(replicate(texts_of("source"), hot, ["source"]), ["source", SLICE])
+        .join(sources, ["source", SLICE])
     )
     excerpts = map_partitions(
         requests,
-        lambda batches: (part for rows in text_batches(batches) for part in _excerpts(rows, rules)),
-        "key long, source_id long, begin long, words binary",
+        in_batches(_excerpts),
+        "key long, source long, source_id long, words binary, "
+        "alignments array<struct<begin: long, end: long, origin: long>>",
     )
-    unanimous = candidates.where("source IS NULL").select("key", "begin", "end")
-    claims = (
-        excerpts.unionByName(unanimous, allowMissingColumns=True)
-        .groupBy("key")
-        .agg(
-            F.expr("collect_list(struct(source_id, begin, words)) FILTER (WHERE isnull(end))"),
-            F.expr("collect_list(struct(begin, end)) FILTER (WHERE isnotnull(end))"),
-        )
-        .toDF("key", "excerpts", "unanimous")
+    claims = excerpts.groupBy("key", F.expr(f"int(pmod(xxhash64(source), {parts})) AS part")).agg(
+        F.expr("collect_list(struct(source, source_id, words, alignments)) AS excerpts")
     )
-    checked = map_texts(
-        claims.join(texts_of("key"), "key"),
-        partial(_verify, rules=rules),
-        f"key long, doc_id long, spans {SPANS_TYPE}, source_ids array<long>, "
-        "standing array<struct<bag: long, start: int, end: int>>",
+    texts = _texts_of(corpus, aligned, "key", work).selectExpr(
+        "key", "text", f"explode(sequence(0, {parts - 1})) AS part"
     )
-    return _with_exact_repeats(work.save(checked), work)
-
+    if beyond is not None:
+        known = beyond.groupBy("key").agg(F.expr("collect_set(struct(first, stop)) AS cuts"))
+        texts = texts.join(known.hint("merge"), "key", "left")
+    schema = "key long, source_id long, first int, stop int, start int, end int"
+    claims = claims.join(texts, ["key", "part"])
+    return work.save(map_partitions(claims, in_batches(_verify), schema))
 
-def _with_exact_repeats(checked: DataFrame, work: Workspace) -> DataFrame:
-    """Add to the verified spans the passages that also still stand in an earlier document."""
-    standing = checked.select("key", "doc_id", F.inline("standing"))
-    bags = standing.groupBy("bag").agg(
-        F.min("key").alias("source"),
-        F.min("doc_id").alias("source_id"),
-        F.count("*").alias("places"),
-    )
-    bags, totals = work.save_measured(bags.where("places > 1"), most=F.max("places"))
-    hot = hot_keys(bags, ["bag"], "places")
-    repeats = (
-        join_sliced(standing, bags, ["bag"], "key", hot=hot, largest=totals["most"] or 0)
-        .where("key != source")
-        .selectExpr("key", "array(struct(start, end))", "array(source_id)")
-    )
-    return (
-        checked.where("size(spans) > 0")
-        .select("key", "spans", "source_ids")
-        .union(repeats)
-        .groupBy("key")
-        .agg(
-            F.expr("sort_array(flatten(collect_list(spans))) AS spans"),
-            F.expr("array_sort(array_distinct(flatten(collect_list(source_ids)))) AS source_ids"),
-        )
-        .withColumn("spans", united(F.col("spans")))
-    )
 
+def _excerpts(batch: pa.RecordBatch, rules: PassageRules, search: bool) -> Iterator[pa.Table]:
+    """Answer all requests of a document with one excerpt: for a ``search``, the whole source.
 
-def _excerpts(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.Table]:
-    """Answer each request with the source's words opposite it, as far as the source goes."""
+    An alignment has the document's words in question, and the ``origin`` opposite the excerpt.
+    """
     words = Words.of(Texts.of(batch["text"]))
-    hashes, offsets = words.hashes, words.offsets
     requests, bounds = unnested(batch["requests"])
-    keys, begin, end, shift = columns(requests, "key", "begin", "end", "shift")
     row = owners(bounds)
-    origin = offsets[row] + shift
-    starts = np.maximum(origin + begin, offsets[row])
-    stops = np.minimum(origin + end + rules.shingle_words - 1, offsets[row + 1])
-    for part in portions(stops - starts, _SHINGLES_AT_ONCE):
-        pieces = [hashes[start:stop].tobytes() for start, stop in zip(starts[part], stops[part])]
+    requests = requests.take(np.lexsort((*columns(requests, "key"), row)))
+    keys, begin, end, shift = columns(requests, "key", "begin", "end", "shift")
+    end, opposite = end + rules.shingle_words - 1, words.offsets[row] + shift
+    pairs = run_offsets(row, keys)
+    heads, pair = pairs[:-1], owners(pairs)
+    starts, stops = words.offsets[row], words.offsets[row + 1]
+    if not search:
+        starts = np.maximum(opposite + begin - rules.reach, starts)
+        stops = np.minimum(opposite + end + rules.reach, stops)
+    starts, stops = np.minimum.reduceat(starts, heads), np.maximum.reduceat(stops, heads)
+    fields = [begin, end, starts[pair] - opposite]
+    alignments = pa.StructArray.from_arrays(fields, ["begin", "end", "origin"])
+    alignments = nested(pair, alignments, len(heads))
+    for part in portions(stops - starts, SHINGLES_AT_ONCE):
+        pieces = [words.hashes[at:stop].tobytes() for at, stop in zip(starts[part], stops[part])]
         yield pa.table(
             {
-                "key": keys[part],
-                "source_id": batch["doc_id"].take(row[part]),
-                "begin": starts[part] - origin[part],
+                "key": keys[heads[part]],
+                "source": batch["source"].take(row[heads[part]]),
+                "source_id": batch["doc_id"].take(row[heads[part]]),
                 "words": pa.array(pieces, pa.binary()),
+                "alignments": alignments[part],
             }
         )
 
 
-def _verify(batch: pa.RecordBatch, rules: PassageRules) -> pa.Table:
+def _verify(batch: pa.RecordBatch, rules: PassageRules, search: bool) -> Iterator[pa.Table]:
     texts = Texts.of(batch["text"])
     words = Words.of(texts)
-    shingles, offsets = words.shingles(rules.shingle_words)
-    excerpts, bounds = unnested(batch["excerpts"])
-    row, (begin,) = owners(bounds), columns(excerpts, "begin")
-    received = Texts.of(excerpts["words"])
-    lengths = np.minimum(received.lengths // 8, np.diff(words.offsets)[row] - begin)
-    own = words.hashes[ranges(words.offsets[row] + begin, lengths)]
-    theirs = received.data.view(np.uint64)[ranges(received.offsets[:-1] // 8, lengths)]
-
-    excerpt, first, stop = similar_stretches(
-        own, theirs, offsets_of(lengths), rules.shingle_words, rules.width, rules.similarity
-    )
-    row, word = row[excerpt], (words.offsets[row] + begin)[excerpt]
-    starts, ends = words.starts[word + first], words.ends[word + stop - 1]
-    sources = excerpts["source_id"].combine_chunks().take(excerpt)
-    origin = texts.offsets[row]
-    return pa.table(
-        {
-            "key": batch["key"],
-            "doc_id": batch["doc_id"],
-            "spans": span_lists(row, starts - origin, ends - origin, len(batch)),
-            "source_ids": nested(row, sources, len(batch)),
-            "standing": _standing(batch, texts, words, (shingles, offsets), (starts, ends), rules),
-        }
+    excerpts, per_row = unnested(batch["excerpts"])
+    alignments, per_excerpt = unnested(excerpts["alignments"])
+    excerpt, received = owners(per_excerpt), Texts.of(excerpts["words"])
+    sent, sent_offsets = received.data.view(np.uint64), received.offsets // 8
+    row, standing = owners(per_row)[excerpt], np.ones(len(words.hashes), bool)
+    begin, end, origin = columns(alignments, "begin", "end", "origin")
+    if search:
+        cuts, bounds = unnested(batch["cuts"])
+        text, first, stop = merge_intervals(owners(bounds), *columns(cuts, "first", "stop"))
+        standing[ranges(words.offsets[text] + first, stop - first)] = False
+        theirs = shingles_of(sent[: sent_offsets[-1]], sent_offsets, rules.shingle_words)
+        kept, begin, end, origin = _search(words, standing, row, begin, end, theirs, excerpt, rules)
+        row, excerpt = row[kept], excerpt[kept]
+
+    low, high = origin - rules.reach, origin + np.diff(sent_offsets)[excerpt] + rules.reach
+    begin, end = np.maximum(begin, low), np.min([end, high, np.diff(words.offsets)[row]], axis=0)
+    starts = np.maximum(begin - rules.reach, low)
+    lengths = np.minimum(end + rules.reach, high) - starts
+
+    base, source = words.offsets[row], columns(excerpts, "source")[0][excerpt]
+    for wave in _waves(row, np.lexsort((end, begin, source, mix(origin), row)), lengths):
+        uncut = offsets_of(standing)
+        wave = wave[uncut[(base + end)[wave]] > uncut[(base + begin)[wave]]]
+        for part in portions(lengths[wave], SHINGLES_AT_ONCE):
+            due = wave[part]
+            at, sizes = starts[due], lengths[due]
+            own = _padded(words.hashes, words.offsets, row[due], at, sizes, 0)
+            theirs = _padded(sent, sent_offsets, excerpt[due], at - origin[due], sizes, 1)
+            piece, first, stop = similar_stretches(
+                own, theirs, offsets_of(sizes), rules.shingle_words, rules.width, rules.similarity
+            )
+            due, first, stop = due[piece], at[piece] + first, at[piece] + stop
+            standing[ranges(base[due] + first, stop - first)] = False
+            start = words.starts[base[due] + first] - texts.offsets[row[due]]
+            finish = words.ends[base[due] + stop - 1] - texts.offsets[row[due]]
+            edges = dict(first=first, stop=stop, start=start, end=finish)
+            yield pa.table(
+                {
+                    "key": batch["key"].take(row[due]),
+                    "source_id": excerpts["source_id"].take(excerpt[due]),
+                    **{name: values.astype(np.int32) for name, values in edges.items()},
+                }
+            )
+
+
+def _search(
+    words: Words,
+    standing: np.ndarray,
+    row: np.ndarray,
+    begin: np.ndarray,
+    end: np.ndarray,
+    theirs: tuple[np.ndarray, np.ndarray],
+    source: np.ndarray,
+    rules: PassageRules,
+) -> tuple[np.ndarray, ...]:
+    """For ranges of words, the alignments that could cut a standing one, each with its range."""
+    (own, offsets), tail = words.shingles(rules.shingle_words), rules.shingle_words - 1
+    word, uncut = ranges(words.offsets[:-1], np.diff(offsets)), offsets_of(standing)
+    wanted = offsets_of(uncut.take(word + tail + 1, mode="clip") > uncut[word])
+    base = offsets[row]
+    asked, begin, end, origin = possible_alignments(
+        own, base + begin, base + end - tail, theirs, source, wanted, rules.width, rules.similarity
     )
+    return asked, begin - base[asked], end - base[asked] + tail, origin - base[asked]
 
 
-def _standing(
-    batch: pa.RecordBatch,
-    texts: Texts,
-    words: Words,
-    shingles: tuple[np.ndarray, np.ndarray],
-    cuts: tuple[np.ndarray, np.ndarray],
-    rules: PassageRules,
-) -> pa.Array:
-    """The unanimous passages that no cut touches, each with a hash of its ``bag`` of shingles."""
-    unanimous, bounds = unnested(batch["unanimous"])
-    begin, end = columns(unanimous, "begin", "end")
-    row, at = np.repeat(owners(bounds), end - begin), ranges(begin, end - begin)
-    starts = words.starts[words.offsets[row] + at]
-    ends = words.ends[words.offsets[row] + at + rules.min_words - 1]
-    intact = np.searchsorted(np.sort(cuts[0]), ends) == np.searchsorted(np.sort(cuts[1]), starts)
-
-    running, at = offsets_of(shingles[0].view(np.int64)), shingles[1][row] + at
-    places = [(edge - texts.offsets[row]).astype(np.int32) for edge in (starts, ends)]
-    fields = [running[at + rules.width] - running[at], *places]
-    passages = pa.StructArray.from_arrays(fields, ["bag", "start", "end"])
-    return nested(row[intact], passages.filter(intact), len(batch))
+def _waves(row: np.ndarray, order: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Each row's alignments in ``order``, in waves that double in size.
+
+    A periodic text has an alignment for every shift, and the first few cut all of it.
+    """
+    before = offsets_of(lengths[order])[:-1]
+    wave = np.frexp((before - before[np.searchsorted(row, row)]) // _FIRST_WAVE_WORDS)[1]
+    return (order[wave == number] for number in np.unique(wave))
+
+
+def _padded(
+    hashes: np.ndarray,
+    offsets: np.ndarray,
+    text: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    filler: int,
+) -> np.ndarray:
+    """Pieces of the hashes of texts, with ``filler`` where a piece reaches beyond its text."""
+    at = ranges(offsets[text] + starts, lengths)
+    inside = (at >= offsets[text].repeat(lengths)) & (at < offsets[text + 1].repeat(lengths))
+    return np.where(inside, hashes.take(at, mode="clip"), np.uint64(filler))

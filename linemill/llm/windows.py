@@ -3,16 +3,18 @@
 import numpy as np
 
 from linemill.llm.arrays import (
-    look_up,
     merge_intervals,
     offsets_of,
     owners,
+    portions,
     ranges,
     run_offsets,
     window_minima,
 )
 from linemill.llm.texts import shingles_of
 
+SHINGLES_AT_ONCE = 2**18
+
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """The nodes of each text's Cartesian tree whose subtree has at least ``width`` tokens.
@@ -89,6 +91,80 @@ def trimmed(marked: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
     return marks[np.searchsorted(marks, starts)], marks[np.searchsorted(marks, ends) - 1] + 1
 
 
+def possible_stretches(places: np.ndarray, width: int, similarity: float) -> np.ndarray:
+    """The starts and open ends of the repeats there would be if all these shingles were paired.
+
+    The ``places`` ascend, and have the number of their text in their upper 32 bits.
+    """
+    bounds = run_offsets(places >> 32)
+    origins = places[bounds[:-1]]
+    lengths = places[bounds[1:] - 1] - origins + width
+    found = [np.empty((2, 0), np.int64)]
+    for part in portions(lengths, SHINGLES_AT_ONCE):
+        offsets, edges = offsets_of(lengths[part]), bounds[part.start : part.stop + 1]
+        moved, marked = origins[part] - offsets[:-1], np.zeros(offsets[-1], bool)
+        marked[places[edges[0] : edges[-1]] - np.repeat(moved, np.diff(edges))] = True
+        piece, starts, ends = dense_stretches(marked, marked, offsets, width, similarity)
+        found.append(np.stack(trimmed(marked, starts, ends)) + moved[piece])
+    return np.hstack(found)
+
+
+def occurrences(hashes: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    """For each hash, how many equal ones stand before it in its piece. The pieces ascend."""
+    order, nth = np.argsort(hashes, kind="stable"), np.empty(len(hashes), np.int32)
+    nth[order] = ranges(0, np.diff(run_offsets(hashes[order], piece[order])))
+    return nth
+
+
+def possible_alignments(
+    own: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    theirs: tuple[np.ndarray, np.ndarray],
+    source: np.ndarray,
+    wanted: np.ndarray,
+    width: int,
+    similarity: float,
+) -> np.ndarray:
+    """Every way in which a part of each range of shingles could repeat its ``source``.
+
+    ``theirs`` has the shingles and offsets of the sources. A part needs a wanted shingle, of which
+    ``wanted`` is the running count. Returns the range, the part's start and open end, and the own
+    position that is opposite the source's first shingle.
+    """
+    text = owners(theirs[1])
+    marks = theirs[0] + text.astype(np.uint64)
+    order = np.argsort(marks)
+    marks, places = marks[order], order - theirs[1][text[order]]
+
+    def held(starts, ends, source):
+        piece, at = owners(offsets_of(ends - starts)), ranges(starts, ends - starts)
+        sought = own[at] + source[piece].astype(np.uint64)
+        low = np.searchsorted(marks, sought)
+        return piece, at, low, np.searchsorted(marks, sought, "right") - low
+
+    found, least = [np.empty((4, 0), np.int64)], 2 * width * similarity / (1 + similarity) - 1e-6
+    for part in portions(ends - starts, SHINGLES_AT_ONCE):
+        piece, at, _, count = held(starts[part], ends[part], source[part])
+        first, stop = possible_stretches(((piece << 32) + at)[count > 0], width, similarity)
+        parts = np.stack([(first >> 32) + part.start, first % 2**32, stop % 2**32])
+        parts = parts[:, wanted[parts[2]] > wanted[parts[1]]]
+        piece, at, low, count = held(parts[1], parts[2], source[parts[0]])
+        count *= (np.bincount(piece, occurrences(own[at], piece) < count) >= least)[piece]
+        runs = run_offsets(own[at], piece)
+        heads, tails = runs[:-1], runs[1:] - 1
+        lines = np.empty((3, 0), np.int64)
+        for some in portions(count[heads], SHINGLES_AT_ONCE):
+            head, tail = (edge[some].repeat(count[heads[some]]) for edge in (heads, tails))
+            back = len(marks) - places[ranges(low[heads[some]], count[heads[some]])]
+            lines = np.hstack([lines, [piece[head], at[head] + back, at[tail] + back + 1]])
+            lines = np.stack(merge_intervals(*lines))
+        piece, first, stop = lines
+        origins = ranges(first - len(marks), stop - first)
+        found.append(np.vstack([parts[:, piece.repeat(stop - first)], origins]))
+    return np.hstack(found)
+
+
 def similar_stretches(
     own: np.ndarray,
     theirs: np.ndarray,
@@ -128,9 +204,13 @@ def _pairs(own: np.ndarray, theirs: np.ndarray, piece: np.ndarray, reach: int) -
     paired = own == theirs
     taken, single = paired.copy(), np.flatnonzero(~paired)
     opens, closes = paired.astype(np.int8), paired.astype(np.int8)
-    salt = piece[single].astype(np.uint64)
-    single = single[look_up(np.sort(theirs[single] + salt), own[single] + salt)[1]]
+    marks = np.sort((theirs[single] >> 33 << 32).view(np.int64) + single)
+    sought = (own[single] >> 33 << 32).view(np.int64) + single
+    low, high = np.searchsorted(marks, [sought - reach, sought + reach + 1])
+    single = single[low < high]
     for distance in range(1, reach + 1):
+        if not len(single):
+            break
         for shift in (distance, -distance):
             here = single[(single + shift >= 0) & (single + shift < len(own))]
             here = here[(own[here] == theirs[here + shift]) & ~taken[here + shift]]

@@ -112,3 +112,20 @@ class KneserNey:
         grams = Counter(self.grams(text))
         bits = sum(-math.log2(self.probability(gram)) * count for gram, count in grams.items())
         return 2 ** (bits / grams.total())
+
+
+def nearly_repeated_words(text, earlier_texts):
+    """The words of the passages of 50 words or more that are 0.75 similar to an earlier one."""
+    own, found = shingles_of(words_of(text)), set()
+    for other in (shingles_of(words_of(earlier)) for earlier in earlier_texts):
+        if set(own).isdisjoint(other):
+            continue
+        for shift in range(-len(own), len(other)):
+            opposite = range(max(0, -shift), min(len(own), len(other) - shift))
+            pairs = [at for at in opposite if own[at] == other[at + shift]]
+            for skipped, first in enumerate(pairs):
+                for common, last in enumerate(pairs[skipped:], 1):
+                    length = last - first + 1
+                    if length >= 46 and common / (2 * length - common) >= 0.75:
+                        found.update(range(first, last + 5))
+    return found

@@ -82,6 +82,19 @@ def test_an_earlier_look_alike_does_not_hide_an_exact_repeat(spark):
     assert all(len(row.text.split()) <= 52 - 50 for row in cut)
 
 
+def test_earlier_partial_quotes_do_not_hide_a_near_repeat(spark):
+    texts = ["la " * 55, "la " * 400]
+    for seed, (length, quoted, quotes) in enumerate([(60, 45, 1), (90, 55, 1), (60, 43, 25)] * 3):
+        words = prose(seed, length).split()
+        for quote in [words[:quoted], words[-quoted:]] * quotes:
+            frames = [f"{side}{len(texts)} " * 20 for side in "ab"]
+            texts.append(f"{' '.join(quote)} ".join(frames))
+        texts += [" ".join(words), edited(" ".join(words), 30)]
+    found = repeated_passages(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    for at, (text, row) in enumerate(zip(texts, found, strict=True)):
+        assert removed_words(text, row.spans) == brute_force.nearly_repeated_words(text, texts[:at])
+
+
 def test_the_least_id_keeps_its_passage_and_emptied_rows_go(spark):
     passage, twice = prose(1, 55), prose(2, 55)
     rows = [(None, f"é {passage}"), (5, f"a\n{passage}\nb"), (2, passage)]
