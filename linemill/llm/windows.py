@@ -3,6 +3,7 @@
 import numpy as np
 
 from linemill.llm.arrays import (
+    look_up,
     merge_intervals,
     offsets_of,
     owners,
@@ -15,6 +16,9 @@ from linemill.llm.texts import shingles_of
 
 SHINGLES_AT_ONCE = 2**18
 
+# Each pass rules out more of what verification would reject anyway.
+_PARTING_PASSES = 3
+
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """The nodes of each text's Cartesian tree whose subtree has at least ``width`` tokens.
@@ -109,6 +113,35 @@ def possible_stretches(places: np.ndarray, width: int, similarity: float) -> np.
     return np.hstack(found)
 
 
+def dense_clusters(
+    piece: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    wanted: np.ndarray,
+    width: int,
+    similarity: float,
+) -> np.ndarray:
+    """The first run of each cluster that could hold a repeat with a wanted shingle.
+
+    The runs of shingles ascend within each piece. A gap parts them if not even all shingles of
+    their cluster could make up for it, so each of the :func:`possible_stretches` is in one cluster.
+    """
+    share = 2 * similarity / (1 + similarity)
+    runs, edges = np.arange(len(piece)), run_offsets(piece)
+    for _ in range(_PARTING_PASSES):
+        cluster, held = owners(edges), np.diff(offsets_of(lengths[runs])[edges])
+        parted = np.ones(len(runs) + 1, bool)
+        gaps = starts[runs[1:]] - (starts[runs[:-1]] + lengths[runs[:-1]])
+        parted[1:-1] = gaps > held[cluster[1:]] * (1 / share - 1) + 1
+        parted[edges] = True
+        edges = np.flatnonzero(parted)
+        first, last = runs[edges[:-1]], runs[edges[1:] - 1]
+        kept = np.diff(offsets_of(lengths[runs])[edges]) >= share * width - 1e-6
+        kept &= wanted[starts[last] + lengths[last]] > wanted[starts[first]]
+        runs, edges = runs[kept.repeat(np.diff(edges))], offsets_of(np.diff(edges)[kept])
+    return runs[edges[:-1]]
+
+
 def occurrences(hashes: np.ndarray, piece: np.ndarray) -> np.ndarray:
     """For each hash, how many equal ones stand before it in its piece. The pieces ascend."""
     order, nth = np.argsort(hashes, kind="stable"), np.empty(len(hashes), np.int32)

@@ -7,7 +7,7 @@ import pytest
 from linemill.llm.passages import drop_repeated_passages, repeated_passages
 from tests.llm import brute_force
 from tests.llm.samples import awkward_documents, edited, frame, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_bytes
 
 
 def removed_words(text, spans):
@@ -103,3 +103,15 @@ def test_the_least_id_keeps_its_passage_and_emptied_rows_go(spark):
     assert kept.columns == docs.columns
     expected = [(None, "é "), (5, "a\n\nb"), (2, passage), (3, twice), (4, None), (6, " ")]
     assert_rows(kept.select("doc_id", "text"), expected)
+
+
+def test_long_texts_that_share_almost_a_passage_are_not_shuffled_once_per_pair(spark):
+    # Two made-up notices, each a little too short to be a passage.
+    notices = " {} ".join(" ".join(f"{kind}{at}" for at in range(47)) for kind in "xy")
+    own = [" ".join(f"d{doc}w{at}" for at in range(1500)) for doc in range(120)]
+    rows = [(doc, notices.format(text)) for doc, text in enumerate(own)]
+
+    def all_stay():
+        assert_rows(drop_repeated_passages(frame(spark, rows)).select("doc_id", "text"), rows)
+
+    assert shuffled_bytes(spark, all_stay) < 10 * sum(len(text) for _, text in rows)

@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
@@ -77,6 +79,27 @@ def explained(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``action`` writes in a local session."""
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    earlier, seen = sizes(), {}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        # Spark may remove a shuffle's files before the action ends.
+        while not wait([running], timeout=0.5).done:
+            seen |= sizes()
+    running.result()
+    return sum(size for file, size in (seen | sizes()).items() if file not in earlier)
+
+
 def lines_frame(spark: SparkSession, lines: Iterable[str | None], first_id: int = 1) -> DataFrame:
     """Raw lines as a table, numbered in order and delivered on one day by one feed."""
     rows = [(at, date(2023, 1, 1), "front", line) for at, line in enumerate(lines, first_id)]
