@@ -19,6 +19,9 @@ SHINGLES_AT_ONCE = 2**18
 # Each pass rules out more of what verification would reject anyway.
 _PARTING_PASSES = 3
 
+# Fewer alignments of a range than this are verified sooner than ruled out.
+_MANY_SHIFTS = 8
+
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """The nodes of each text's Cartesian tree whose subtree has at least ``width`` tokens.
@@ -198,6 +201,85 @@ def possible_alignments(
     return np.hstack(found)
 
 
+def may_repeat(
+    own: tuple[np.ndarray, ...],
+    theirs: tuple[np.ndarray, ...],
+    alignments: tuple[np.ndarray, ...],
+    size: int,
+    width: int,
+    similarity: float,
+) -> np.ndarray:
+    """False for alignments in whose surroundings :func:`similar_stretches` is sure to find nothing.
+
+    Either side is given as words, their offsets, shingles and their offsets. An alignment is a
+    text, a source, a range of words and an origin; those that differ only in origin are adjacent.
+    A periodic range has one for every shift, and these are judged together.
+    """
+    *part, _ = alignments
+    edges = run_offsets(*part)
+    hopeful = np.diff(edges) < _MANY_SHIFTS
+    doubtful = np.flatnonzero(~hopeful)
+    row, source, begin, end = (column[edges[doubtful]] for column in part)
+    begin = np.maximum(begin - width + 1, 0)
+    end = np.minimum(end + width - 1, np.diff(own[1])[row])
+    lengths = np.diff(theirs[1])[source]
+    for some in portions(end - begin + lengths, SHINGLES_AT_ONCE):
+        here = np.stack([row[some], begin[some], end[some]])
+        there = np.stack([source[some], np.zeros_like(lengths[some]), lengths[some]])
+        able = _able_to_pair(own, theirs, here, there, size, width, similarity)
+        hopeful[doubtful[some][able]] = True
+    return hopeful.repeat(np.diff(edges))
+
+
+def _able_to_pair(
+    own: tuple[np.ndarray, ...],
+    theirs: tuple[np.ndarray, ...],
+    here: np.ndarray,
+    there: np.ndarray,
+    size: int,
+    width: int,
+    similarity: float,
+) -> np.ndarray:
+    """Which pairs of word ranges, each a text, start and open end, could share a repeat."""
+
+    def tokens(values, offsets, spans, tail):
+        lengths = np.maximum(spans[2] - spans[1] - tail, 0)
+        piece, at = owners(offsets_of(lengths)), ranges(spans[1], lengths)
+        inside = (at >= 0) & (at < np.diff(offsets)[spans[0]][piece])
+        piece, at = piece[inside], at[inside]
+        return piece, at, values[offsets[spans[0]][piece] + at] + piece.astype(np.uint64)
+
+    def narrowed(spans, shingles, other):
+        piece, at, marks = shingles
+        held = look_up(np.sort(other[2]), marks)[1]
+        first, stop = possible_stretches(((piece << 32) + at)[held], width, similarity)
+        piece = first >> 32
+        return piece, np.stack([spans[0, piece], first % 2**32, stop % 2**32 + size - 1])
+
+    # Pairs lie densely on both sides, so each side narrows the other.
+    share, tail = 2 * similarity / (1 + similarity), size - 1
+    pair, there = narrowed(there, tokens(*theirs[2:], there, tail), tokens(*own[2:], here, tail))
+    able = [pair[:0]]
+    for some in portions((here[2] - here[1])[pair], SHINGLES_AT_ONCE):
+        mine, other = here[:, pair[some]], there[:, some]
+        offered = tokens(*theirs[2:], other, tail)
+        partner, mine = narrowed(mine, tokens(*own[2:], mine, tail), offered)
+        renumbered = (partner - np.arange(len(partner))).astype(np.uint64)
+        piece, _, marks = tokens(*own[2:], mine, tail)
+        offered, sought = np.sort(offered[2]), marks + renumbered[piece]
+        count = np.searchsorted(offered, sought, "right") - np.searchsorted(offered, sought)
+        pairs = np.bincount(piece, occurrences(marks, piece) < count, len(partner))
+
+        # What is shorter than a passage needs an equal word a little beyond one of its edges.
+        slack, long = int(width * (1 / share - 1)) + 1, mine[2] - mine[1] >= width + tail
+        around = np.sort(tokens(*theirs[:2], other + [[0], [-slack], [slack]], 0)[2])
+        for start in (mine[1] - slack, mine[2]):
+            piece, _, marks = tokens(*own[:2], np.stack([mine[0], start, start + slack]), 0)
+            long[piece[look_up(around, marks + renumbered[piece])[1]]] = True
+        able.append(pair[some][partner[long & (pairs >= share * width - 1e-6)]])
+    return np.concatenate(able)
+
+
 def similar_stretches(
     own: np.ndarray,
     theirs: np.ndarray,

@@ -2,9 +2,13 @@
 
 import re
 
+import numpy as np
 import pytest
 
+from linemill.llm.arrays import mix
 from linemill.llm.passages import drop_repeated_passages, repeated_passages
+from linemill.llm.texts import shingles_of
+from linemill.llm.windows import may_repeat, similar_stretches
 from tests.llm import brute_force
 from tests.llm.samples import awkward_documents, edited, frame, prose
 from tests.support import assert_rows, shuffled_bytes
@@ -115,3 +119,27 @@ def test_long_texts_that_share_almost_a_passage_are_not_shuffled_once_per_pair(s
         assert_rows(drop_repeated_passages(frame(spark, rows)).select("doc_id", "text"), rows)
 
     assert shuffled_bytes(spark, all_stay) < 10 * sum(len(text) for _, text in rows)
+
+
+def test_shifts_of_periodic_texts_are_ruled_out_together_only_if_none_repeats():
+    random, verdicts = np.random.default_rng(0), []
+    for _ in range(150):
+        own, other = (
+            mix(random.integers(0, 7, 4)).repeat(random.choice([1, 3, 20, 30, 46, 48, 60], 4))
+            for _ in range(2)
+        )
+        if len(own) < 50:
+            continue
+        padded = np.pad(other, len(own) + 45, constant_values=1)
+        theirs = np.lib.stride_tricks.sliding_window_view(padded, len(own) + 90)
+        pieces = np.tile(np.pad(own, 45), len(theirs)), theirs.ravel()
+        offsets = np.arange(len(theirs) + 1) * theirs.shape[1]
+        repeats = len(similar_stretches(*pieces, offsets, 5, 46, 0.75)[0]) > 0
+
+        sides = [(words, np.array([0, len(words)])) for words in (own, other)]
+        sides = [(*side, *shingles_of(*side, 5)) for side in sides]
+        zeros = np.zeros(len(theirs), np.int64)
+        shifts = (zeros, zeros, zeros, zeros + len(own), np.arange(len(theirs)))
+        verdicts.append((repeats, may_repeat(*sides, shifts, 5, 46, 0.75).any()))
+    assert (True, False) not in verdicts and (True, True) in verdicts
+    assert verdicts.count((False, False)) > 3 * verdicts.count((False, True))
