@@ -4,6 +4,7 @@ Spark knows of buckets only through its catalog. So a folder is entered there as
 for the moment of writing or opening it; dropping that entry leaves the files alone.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from linemill.settings import overridden
 # Spark's own limit.
 MAX_BUCKETS = 100_000
 
+LOOKUPS_PER_TASK = 2_000_000
+
 _BUCKET_OF_FILE = r"int(regexp_extract(_metadata.file_name, r'_(\d+)\.c\d+', 1))"
 
 
@@ -55,9 +58,13 @@ class Buckets:
 
     def matching(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
         """The rows of a folder that agree with any of ``wanted``. Other buckets are not read."""
-        touched = wanted.agg(F.collect_set(self._bucket_of_row())).first()[0]
+        touched, rows = wanted.agg(F.collect_set(self._bucket_of_row()), F.count("*")).first()
         stored = stored.where(f"{_BUCKET_OF_FILE} IN ({', '.join(map(str, touched or [-1]))})")
-        return stored.join(wanted.distinct().repartition(self.count, *self.by), self.by, "semi")
+        tasks = max(self.count, math.ceil(rows / LOOKUPS_PER_TASK))
+        if tasks > self.count:
+            # The folder is the smaller side, and its few buckets must not take in all the keys.
+            stored = stored.repartition(tasks, *self.by)
+        return stored.join(wanted.distinct().repartition(tasks, *self.by), self.by, "semi")
 
     def _bucket_of_row(self) -> Column:
         return F.pmod(F.hash(*self.by), F.lit(self.count))

@@ -235,9 +235,7 @@ class Update(Store):
         if size <= lay_out_above_bytes(self.spark):
             return folder
         rows = self._read_folder(name, folder)
-        if table["within"]:
-            largest = rows.groupBy(*table["within"]).count().selectExpr("max(count) / sum(count)")
-            size *= largest.first()[0] or 0
+        # One task reads a bucket through all partition folders, so the whole size counts.
         folder += f"-in-{min(MAX_BUCKETS, 1 + math.ceil(size / BUCKET_BYTES))}"
         self._buckets(name, folder).write(rows, f"{self.path}/{name}/{folder}")
         # The first copy was made just above, and no manifest has ever named it.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linemill.plans import reports
 from linemill.settings import overridden
-from linemill.sinks import store
+from linemill.sinks import buckets, store
 from linemill.sinks.outputs import write_lines, write_report
 from linemill.sinks.store import Store, Update
 from linemill.sinks.workspace import Workspace, shared_folder
@@ -144,3 +144,22 @@ def test_changes_appear_together_or_not_at_all(spark, tmp_path):
     reopened = Update(spark, str(tmp_path))
     assert_rows(reopened.read("log").union(reopened.read("total")), [("kept", 1), ("all", 1)])
     assert reopened.is_applied("feed", 3) and not reopened.is_applied("feed", 4)
+
+
+def test_a_folder_s_buckets_grow_with_all_its_partitions(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(store, "BUCKET_BYTES", 2**15)
+    rows = spark.range(4000).selectExpr("sha2(string(id), 256) AS line", "int(id % 8) AS month")
+    update = Update(spark, str(tmp_path))
+    update.append("lines", rows, by=["line"], within=["month"])
+    found = update.read_matching("lines", rows, ["line"])
+    loads = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 4000 and max(loads) < 1000
+
+
+def test_many_lookups_do_not_crowd_into_a_few_buckets(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(buckets, "LOOKUPS_PER_TASK", 500, raising=False)
+    update = Update(spark, str(tmp_path))
+    update.append("numbers", spark.range(400), by=["id"])
+    found = update.read_matching("numbers", spark.range(4000), ["id"])
+    loads = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 400 and max(loads) < 100
