@@ -1,6 +1,7 @@
 """Long loops keep their tables in place, and shuffle little more than what changes."""
 
 
+from linemill.learning.recommendations import recommend_links
 from linemill.operators.graph.communities import link_communities
 from linemill.settings import SLICE_ROWS, overridden
 from tests.support import assert_rows, shuffled_bytes
@@ -27,3 +28,7 @@ def test_a_hub_spread_over_blocks_joins_the_same_community(spark):
     expected = link_communities(graph).collect()
     with overridden(spark, {SLICE_ROWS: 5}):
         assert_rows(link_communities(graph), expected)
+
+
+def test_recommending_shuffles_each_link_only_a_few_times(spark):
+    assert shuffled_bytes(spark, lambda: recommend_links(villages(spark)).collect()) < 200 * LINKS
