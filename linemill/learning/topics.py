@@ -2,24 +2,43 @@
 
 A title has only a few words, too few for a mixture of its own, so each title is taken to come from
 one topic (a mixture of unigrams; Nigam et al., 2000). The model is a table with a row for every
-word and a column of expected counts for each topic, fitted by expectation-maximisation. A pass
-joins it to the titles' words and sums the titles' topic shares back by word; only the totals per
-topic leave the cluster.
+word and a column of expected counts for each topic, fitted by expectation-maximisation. Titles stay
+in blocks, and a word's row stays in one of the blocks that use it. A pass lends the row to the
+others and sums their titles' topic shares back; only the totals per topic leave the cluster.
 """
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.errors import NotConverged
-from linemill.operators.graph.iteration import PinnedRows, pinned
+from linemill.operators.blocks import (
+    SAVE_EVERY,
+    in_blocks,
+    pack,
+    ship_with_tasks,
+    split_by,
+    sum_by,
+    unpack,
+)
+from linemill.operators.graph.iteration import loop_partitions
 from linemill.operators.ranking import top_per_group
 from linemill.operators.titles import page_titles
 from linemill.operators.words import Tokenizer
 from linemill.sinks.workspace import Workspace
 
+ship_with_tasks(__name__)
+
+# A term with this many topics takes about as much of a task's memory as a link does.
+_TOPICS_PER_LINK = 12
+
 # Every word counts this many times more, shared among the topics by their size. So no word is
 # impossible in any topic, and a word seen once cannot tie its title to the topic it began in.
 _PRIOR_USES = 6.0
@@ -53,30 +72,40 @@ def title_topics(
     names = [f"topic_{topic}" for topic in range(topics)]
     words = F.array_append(F.array_remove(F.array_distinct(tokenizer.tokens("title")), ""), _TITLE)
     terms = page_titles(titles).select("page", F.explode(words).alias("word"))
-    terms = work.save(tokenizer.drop_stop_words(terms))
-
-    with (
-        pinned(terms, "word", "page", work) as by_word,
-        pinned(terms, "page", "word", work) as by_page,
-    ):
-        counts, totals = _save_model(_random_counts(terms, names, seed), names, work)
-        likelihood = -math.inf
-        for _ in range(max_passes):
-            expected = by_page.join(_shares(by_word, counts, totals, names)).groupBy("word")
-            sums = (F.expr(f"sum({name}) AS {name}") for name in (*names, "likelihood"))
-            earlier, (counts, totals) = counts, _save_model(expected.agg(*sums), names, work)
-            work.discard(earlier)
+    terms, size = work.save_measured(tokenizer.drop_stop_words(terms), terms=F.count("*"))
+    count = loop_partitions(work.spark, size["terms"] * math.ceil(topics / _TOPICS_PER_LINK))
+    placed = terms.withColumn("block", F.expr(f"int(pmod(xxhash64(page), {count}))"))
+    start = _random_counts(placed, names, seed)
+
+    with in_blocks(count, work) as blocks:
+        dealt = blocks.deal("words", start)
+        homes = blocks.keep(partial(_homes, count=count), dealt)
+        named = blocks.post(_name_words, homes)
+        uses = blocks.keep(_uses, blocks.deal("terms", placed), named)
+        model = blocks.keep(partial(_first_model, names=names), dealt)
+        totals, likelihood = _totals(model), -math.inf
+        for done in range(max_passes):
+            if done and done % SAVE_EVERY == 0:
+                model = blocks.save(model)
+            lent = blocks.post(_lend, homes, model)
+            expected = blocks.keep(partial(_expect, totals=totals), uses, homes, model, lent)
+            returned = blocks.post(_hand_back, expected)
+            model = blocks.keep(partial(_add_up, topics=topics), homes, expected, returned)
+            totals = _totals(model)
+            blocks.release(homes, uses, model)
             change, likelihood = abs(totals["likelihood"] - likelihood), totals["likelihood"]
             if change <= tolerance * max(1, abs(likelihood)):
                 break
         else:
             raise NotConverged(f"the likelihood is still changing after {max_passes} passes")
-        assigned = work.save(
-            _shares(by_word, counts, totals, names)
-            .select("page", F.array(*names).alias("shares"))
-            .withColumn("probability", F.array_max("shares"))
-            .withColumn("topic", F.expr("int(array_position(shares, probability) - 1)"))
-            .select("page", "topic", "probability")
+        schema = terms.selectExpr("page", "0 AS topic", "0D AS probability").schema
+        lent = blocks.post(_lend, homes, model)
+        assigned = blocks.rows(partial(_assign, totals=totals), schema, uses, homes, model, lent)
+        counts = blocks.rows(
+            lambda block: pa.table([block["words"], *block["counts"]], ["word", *names]),
+            start.select("word", *names).schema,
+            homes,
+            model,
         )
     work.discard(terms)
     leaders = F.broadcast(_leading_words(counts, totals, names, leading_words))
@@ -86,31 +115,130 @@ def title_topics(
 
 
 def _random_counts(terms: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
-    """A start in which a word's uses are weighted by two exponential draws, made by hash."""
+    """A start in which a word's uses are weighted by two exponential draws, made by hash.
+
+    Each word has the ``blocks`` that use it, and one of them as the ``block`` that keeps it.
+    """
 
     def draw(name: str, number: int) -> str:
         return f"ln(shiftrightunsigned(xxhash64(word, {seed}, '{name}', {number}), 11) + 1)"
 
     weights = {n: f"{106 * math.log(2)}D - {draw(n, 0)} - {draw(n, 1)}" for n in names}
     counts = (f"count * if({_IS_TITLE}, 2, {weights[n]}) / {2 * len(names)} AS {n}" for n in names)
-    return terms.groupBy("word").count().selectExpr("word", *counts, "0D AS likelihood")
+    return (
+        terms.groupBy("word")
+        .agg(F.count("*").alias("count"), F.sort_array(F.collect_set("block")).alias("blocks"))
+        .withColumn("block", F.expr("blocks[int(pmod(xxhash64(word), size(blocks)))]"))
+        .selectExpr("word", "blocks", "block", *counts)
+    )
 
 
-def _save_model(counts: DataFrame, names: Sequence[str], work: Workspace) -> tuple[DataFrame, dict]:
-    """The saved counts, with each topic's total of ``titles`` and of ``words``, never quite 0."""
+def _homes(block: dict, count: int) -> dict:
+    """The words that a block keeps, and for each block the places of those that it uses.
 
-    def per_topic(condition: str) -> str:
-        sums = (f"greatest(sum(if({condition}, {name}, 0D)), 1e-9)" for name in names)
-        return f"array({', '.join(sums)})"
+    Sorting gives a word the same place if its block has to be computed again.
+    """
+    words = block["words"].select(["word", "blocks"]).sort_by("word")
+    users = words["blocks"].combine_chunks()
+    word = pc.list_parent_indices(users).to_numpy()
+    routes = split_by(users.flatten().to_numpy(), count)
+    return {"words": words["word"], "routes": {to: word[at] for to, at in routes.items()}}
+
+
+def _name_words(block: dict) -> dict:
+    words = pa.table({"word": block["words"]})
+    return {to: pack(words.take(route)) for to, route in block["routes"].items()}
+
+
+def _uses(block: dict) -> dict:
+    """Number a block's pages, and its words in the order in which they are lent to it."""
+    terms = block["terms"]
+    named = {home: unpack(words) for home, words in block["inbox"].items()}
+    words = pa.concat_tables([terms.select(["word"])[:0], *named.values()])["word"]
+    pages = pc.unique(terms["page"]).sort()
+    page = pc.index_in(terms["page"], pages).to_numpy()
+    word = pc.index_in(terms["word"], words.combine_chunks()).to_numpy()
+    order = np.lexsort((word, page))
+    return {
+        "pages": pages,
+        "page": page[order],
+        "word": word[order],
+        "is_title": pc.equal(words, _TITLE).to_numpy(),
+        "lenders": {home: len(words) for home, words in named.items()},
+    }
+
+
+def _first_model(block: dict, names: Sequence[str]) -> dict:
+    words = block["words"].sort_by("word")
+    return _model(words["word"], np.stack([words[name].to_numpy() for name in names]), 0.0)
+
+
+def _model(words: pa.ChunkedArray, counts: np.ndarray, likelihood: float) -> dict:
+    """A block's ``counts`` by topic and word, and its part of the ``totals``."""
+    is_title = pc.equal(words, _TITLE).to_numpy()
+    totals = {
+        "titles": counts.sum(axis=1, where=is_title),
+        "words": counts.sum(axis=1, where=~is_title),
+        "vocabulary": np.count_nonzero(~is_title),
+        "likelihood": likelihood,
+    }
+    return {"counts": counts, "totals": totals}
+
+
+def _totals(model: RDD) -> dict:
+    """The totals of all blocks. Those of a topic's ``titles`` and ``words`` are never quite 0."""
+    parts = model.map(lambda block: block[1]["totals"]).collect()
+    totals = {name: np.sum([part[name] for part in parts], axis=0) for name in parts[0]}
+    totals |= {name: np.maximum(totals[name], 1e-9) for name in ("titles", "words")}
+    return {name: total.tolist() for name, total in totals.items()}
 
-    saved = work.save(counts)
-    totals = saved.selectExpr(
-        f"{per_topic(_IS_TITLE)} AS titles",
-        f"{per_topic(f'NOT {_IS_TITLE}')} AS words",
-        f"count_if(NOT {_IS_TITLE}) AS vocabulary",
-        f"nvl(sum(if({_IS_TITLE}, likelihood, null)), 0D) AS likelihood",
-    )
-    return saved, totals.first().asDict()
+
+def _lend(block: dict) -> dict:
+    routes = block["routes"].items()
+    return {to: block["counts"][:, route] for to, route in routes if to != block["number"]}
+
+
+def _shares(block: dict, totals: dict) -> tuple[np.ndarray, float]:
+    """Each topic's probability for each of a block's pages, and their titles' log-likelihood."""
+    counts, own = block["counts"], block["routes"].get(block["number"], [])
+    lent = block["inbox"] | {block["number"]: counts[:, own]}
+    logs = np.hstack([counts[:, :0], *(lent[home] for home in block["lenders"])])
+    uses = sum(totals["words"])
+    logs *= uses / np.c_[totals["words"]]
+    logs += _PRIOR_USES
+    logs /= uses + _PRIOR_USES * totals["vocabulary"]
+    logs[:, block["is_title"]] = np.c_[totals["titles"]] / sum(totals["titles"])
+    shares = sum_by(block["page"], np.log(logs, out=logs), block["word"], len(block["pages"]))
+    best = shares.max(axis=0)
+    shares -= best
+    total = np.exp(shares, out=shares).sum(axis=0)
+    shares /= total
+    return shares, (best + np.log(total)).sum()
+
+
+def _expect(block: dict, totals: dict) -> dict:
+    """What a block's titles add to the counts of their words, by the block that keeps those."""
+    shares, likelihood = _shares(block, totals)
+    expected = sum_by(block["word"], shares, block["page"], len(block["is_title"]))
+    parts = np.split(expected, np.cumsum(list(block["lenders"].values()), dtype=np.int64), axis=1)
+    return {"expected": dict(zip(block["lenders"], parts)), "likelihood": likelihood}
+
+
+def _hand_back(block: dict) -> dict:
+    return {home: part for home, part in block["expected"].items() if home != block["number"]}
+
+
+def _add_up(block: dict, topics: int) -> dict:
+    counts = np.zeros((topics, len(block["words"])))
+    for user, route in block["routes"].items():
+        counts[:, route] += block["expected" if user == block["number"] else "inbox"][user]
+    return _model(block["words"], counts, block["likelihood"])
+
+
+def _assign(block: dict, totals: dict) -> pa.Table:
+    shares, _ = _shares(block, totals)
+    best = {"topic": shares.argmax(axis=0), "probability": shares.max(axis=0)}
+    return pa.table({"page": block["pages"], **best})
 
 
 def _word_probability(count: str, out_of: float, totals: dict) -> str:
@@ -120,30 +248,6 @@ def _word_probability(count: str, out_of: float, totals: dict) -> str:
     return f"(({count}) * {uses / out_of}D + {_PRIOR_USES}D) / {smoothed}D"
 
 
-def _shares(
-    by_word: PinnedRows, counts: DataFrame, totals: dict, names: Sequence[str]
-) -> DataFrame:
-    """Each page's probability of each topic, and the log-``likelihood`` of its title."""
-    logs = (
-        f"ln(if({_IS_TITLE}, {titles / sum(totals['titles'])}D, "
-        f"{_word_probability(name, words, totals)})) AS {name}"
-        for name, titles, words in zip(names, totals["titles"], totals["words"])
-    )
-    return (
-        by_word.join(counts.selectExpr("word", *logs))
-        .groupBy("page")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
-        .selectExpr("*", f"greatest({', '.join(names)}) AS best")
-        .selectExpr("page", "best", *(f"exp({name} - best) AS {name}" for name in names))
-        .selectExpr("*", f"{' + '.join(names)} AS total")
-        .selectExpr(
-            "page",
-            *(f"{name} / total AS {name}" for name in names),
-            "best + ln(total) AS likelihood",
-        )
-    )
-
-
 def _leading_words(counts: DataFrame, totals: dict, names: Sequence[str], n: int) -> DataFrame:
     """Each topic with the words that set it apart: frequent in it, and more so than overall."""
     inside = (_word_probability(*topic, totals) for topic in zip(names, totals["words"]))

@@ -2,7 +2,9 @@
 
 
 from linemill.learning.recommendations import recommend_links
+from linemill.learning.topics import title_topics
 from linemill.operators.graph.communities import link_communities
+from linemill.operators.words import Tokenizer
 from linemill.settings import SLICE_ROWS, overridden
 from tests.support import assert_rows, shuffled_bytes
 
@@ -32,3 +34,10 @@ def test_a_hub_spread_over_blocks_joins_the_same_community(spark):
 
 def test_recommending_shuffles_each_link_only_a_few_times(spark):
     assert shuffled_bytes(spark, lambda: recommend_links(villages(spark)).collect()) < 200 * LINKS
+
+
+def test_a_pass_does_not_shuffle_the_topics_of_each_title(spark):
+    words = "transform(sequence(0, 2), n -> concat('w', id % 10, 'x', pmod(xxhash64(id, n), 20)))"
+    titles = spark.range(8000).selectExpr("string(id) AS page", f"array_join({words}, ' ') AS line")
+    tokenizer = Tokenizer(" ", spark.createDataFrame([], "word string"))
+    assert shuffled_bytes(spark, lambda: title_topics(titles, tokenizer).collect()) < 400 * 8000
