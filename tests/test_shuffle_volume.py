@@ -1,8 +1,10 @@
 """Long loops keep their tables in place, and shuffle little more than what changes."""
 
+from pyspark.sql import functions as F
 
 from linemill.learning.recommendations import recommend_links
 from linemill.learning.topics import title_topics
+from linemill.operators.graph import pagerank
 from linemill.operators.graph.communities import link_communities
 from linemill.operators.words import Tokenizer
 from linemill.settings import SLICE_ROWS, overridden
@@ -41,3 +43,13 @@ def test_a_pass_does_not_shuffle_the_topics_of_each_title(spark):
     titles = spark.range(8000).selectExpr("string(id) AS page", f"array_join({words}, ' ') AS line")
     tokenizer = Tokenizer(" ", spark.createDataFrame([], "word string"))
     assert shuffled_bytes(spark, lambda: title_topics(titles, tokenizer).collect()) < 400 * 8000
+
+
+def test_pages_that_have_fallen_silent_are_not_shuffled(spark):
+    graph = spark.range(20_000).selectExpr("id AS page", "array(0L) AS links")
+
+    def refresh():
+        ranks = pagerank.continued_rank(graph, graph.select("page", F.lit(0.0).alias("rank")))
+        assert 0.99 <= ranks.agg(F.sum("rank")).first()[0] <= 1
+
+    assert shuffled_bytes(spark, refresh) < 150 * 20_000
