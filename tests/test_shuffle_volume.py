@@ -53,3 +53,8 @@ def test_pages_that_have_fallen_silent_are_not_shuffled(spark):
         assert 0.99 <= ranks.agg(F.sum("rank")).first()[0] <= 1
 
     assert shuffled_bytes(spark, refresh) < 150 * 20_000
+
+
+def test_converging_does_not_shuffle_the_names_in_every_round(spark):
+    graph = villages(spark, "sha2(string({}), 256)")
+    assert shuffled_bytes(spark, lambda: pagerank.converged_rank(graph).collect()) < 200 * LINKS
