@@ -58,3 +58,13 @@ def test_pages_that_have_fallen_silent_are_not_shuffled(spark):
 def test_converging_does_not_shuffle_the_names_in_every_round(spark):
     graph = villages(spark, "sha2(string({}), 256)")
     assert shuffled_bytes(spark, lambda: pagerank.converged_rank(graph).collect()) < 200 * LINKS
+
+
+def test_ranks_in_traps_do_not_shuffle_the_names_in_every_round(spark):
+    graph = villages(spark, "sha2(string({}), 256)")
+    traps = graph.selectExpr("page", "'all' AS trap", f"{PAGES} AS trap_size")
+
+    def shuffled(rounds):
+        return shuffled_bytes(spark, lambda: pagerank.rank_in_traps(graph, traps, rounds).collect())
+
+    assert shuffled(10) - shuffled(2) < 8 * 50 * PAGES
