@@ -27,7 +27,7 @@ from linemill.llm.arrays import mix, owners, run_offsets, sums
 from linemill.llm.corpus import Corpus, save_for_join
 from linemill.llm.divide_skip import InvertedLists
 from linemill.llm.parcels import bucket_bytes, per_repeated_hash
-from linemill.llm.tasks import columns, map_texts, unnested
+from linemill.llm.tasks import columns, map_texts, tidied, unnested
 from linemill.llm.texts import Texts, Words
 from linemill.operators.graph.components import connected_groups
 from linemill.operators.skew import hot_keys, join_sliced
@@ -255,7 +255,7 @@ class _Shards:
             indexed.groupBy("shard", "slice")
             .cogroup(asking.groupBy("shard", "slice"))
             .applyInArrow(
-                lambda shard, queries: _answer(shard, queries, percent),
+                lambda shard, queries: tidied(_answer(shard, queries, percent)),
                 "node long, links long, partners array<long>",
             )
         )
