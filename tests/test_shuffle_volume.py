@@ -1,5 +1,7 @@
 """Long loops keep their tables in place, and shuffle little more than what changes."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from linemill.learning.recommendations import recommend_links
@@ -60,6 +62,20 @@ def test_converging_does_not_shuffle_the_names_in_every_round(spark):
     assert shuffled_bytes(spark, lambda: pagerank.converged_rank(graph).collect()) < 200 * LINKS
 
 
+def test_converging_takes_the_lines_as_they_are_without_sorting_them(spark, monkeypatch):
+    graph = spark.createDataFrame(
+        [("a", ["b", "c", "c"]), ("a", ["a", "d", "b"]), ("b", ["c"]), ("b", ["a"]), ("c", [])],
+        "page string, links array<string>",
+    )
+    moves = np.array([[1 / 6, 2 / 6, 2 / 6, 1 / 6], [1 / 2, 0, 1 / 2, 0], [1 / 4] * 4, [1 / 4] * 4])
+    wanted = np.linalg.solve(np.eye(4) - 0.85 * moves.T, np.full(4, 0.15 / 4))
+    monkeypatch.setattr(pagerank, "_lines_by_page", lambda *_: pytest.fail("lines were gathered"))
+    for slice_rows in (5, 1000):
+        with overridden(spark, {SLICE_ROWS: slice_rows}):
+            ranks = dict(pagerank.converged_rank(graph).collect())
+        assert ranks == pytest.approx(dict(zip("abcd", wanted)), rel=0.001)
+
+
 def test_ranks_in_traps_do_not_shuffle_the_names_in_every_round(spark):
     graph = villages(spark, "sha2(string({}), 256)")
     traps = graph.selectExpr("page", "'all' AS trap", f"{PAGES} AS trap_size")
