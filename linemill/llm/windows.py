@@ -3,6 +3,7 @@
 import numpy as np
 
 from linemill.llm.arrays import (
+    GOLDEN,
     look_up,
     merge_intervals,
     offsets_of,
@@ -76,14 +77,16 @@ def dense_stretches(
     ``opens`` and ``closes`` count the pairs that begin and end at each shingle. ``edges`` marks the
     shingles that may be a stretch's first and last. Returns pieces, starts and open ends.
     """
+    share, opened = 2 * similarity / (1 + similarity), offsets_of(opens)
+    closed = opened if closes is opens else offsets_of(closes)
     counts = np.maximum(np.diff(offsets) - width + 1, 0)
+    counts *= np.diff(closed[offsets]) >= int(share * width)
     piece, starts = owners(offsets_of(counts)), ranges(offsets[:-1], counts)
-    share = 2 * similarity / (1 + similarity)
     # Each piece is set far below the one before it, so that no stretch reaches into the next.
     due = share * starts + 2 * (offsets[:-1] + offsets[1:])[piece]
     # Pairs that end before a stretch does, less those that begin before it, lie inside it.
-    at_start = offsets_of(opens)[starts] - due - 1e-6
-    at_end = offsets_of(closes)[starts + width] - due - share * width
+    at_start = opened[starts] - due - 1e-6
+    at_end = closed[starts + width] - due - share * width
     if edges:
         at_start[~edges[0][starts]], at_end[~edges[1][starts + width - 1]] = np.inf, -np.inf
     best = np.maximum.accumulate(at_end[::-1])
@@ -310,6 +313,17 @@ def similar_stretches(
     return piece, first - bounds[piece], stop - bounds[piece] + size - 1
 
 
+def _maybe_common(own: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each side, a mask of all hashes that the other side has too, and of a few more."""
+    bits = len(own).bit_length() + 3
+    own, theirs = ((hashes >> (64 - bits)).view(np.int64) for hashes in (own, theirs))
+    sides = np.zeros(2**bits, np.int8)
+    sides[theirs] = 1
+    common = sides[own] > 0
+    sides[own[common]] = 2
+    return common, sides[theirs] == 2
+
+
 def _pairs(own: np.ndarray, theirs: np.ndarray, piece: np.ndarray, reach: int) -> tuple:
     """Which own shingles are paired, and how many pairs begin and end at each position.
 
@@ -317,9 +331,12 @@ def _pairs(own: np.ndarray, theirs: np.ndarray, piece: np.ndarray, reach: int) -
     deleted words have displaced by up to ``reach``.
     """
     paired = own == theirs
-    taken, single = paired.copy(), np.flatnonzero(~paired)
+    free, single = np.pad(~paired, reach), np.flatnonzero(~paired)
     opens, closes = paired.astype(np.int8), paired.astype(np.int8)
-    marks = np.sort((theirs[single] >> 33 << 32).view(np.int64) + single)
+    apart = piece[single].view(np.uint64) * GOLDEN
+    asks, offers = _maybe_common(own[single] + apart, theirs[single] + apart)
+    single, offered = single[asks], single[offers]
+    marks = np.sort((theirs[offered] >> 33 << 32).view(np.int64) + offered)
     sought = (own[single] >> 33 << 32).view(np.int64) + single
     low, high = np.searchsorted(marks, [sought - reach, sought + reach + 1])
     single = single[low < high]
@@ -327,10 +344,12 @@ def _pairs(own: np.ndarray, theirs: np.ndarray, piece: np.ndarray, reach: int) -
         if not len(single):
             break
         for shift in (distance, -distance):
-            here = single[(single + shift >= 0) & (single + shift < len(own))]
-            here = here[(own[here] == theirs[here + shift]) & ~taken[here + shift]]
+            here = single[free[reach + shift :][single]]
+            here = here[own[here] == theirs[here + shift]]
+            if not len(here):
+                continue
             here = here[piece[here] == piece[here + shift]]
-            paired[here] = taken[here + shift] = True
+            paired[here], free[here + shift + reach] = True, False
             opens[here + min(shift, 0)] += 1
             closes[here + max(shift, 0)] += 1
             single = single[~paired[single]]

@@ -7,9 +7,13 @@ import pytest
 
 from linemill.llm import passages as search
 from linemill.llm.arrays import mix
+from linemill.llm.corpus import Corpus
+from linemill.llm.parcels import BUCKET_BYTES
 from linemill.llm.passages import drop_repeated_passages, repeated_passages
 from linemill.llm.texts import shingles_of
 from linemill.llm.windows import may_repeat, similar_stretches
+from linemill.settings import overridden
+from linemill.sinks.workspace import Workspace
 from tests.llm import brute_force
 from tests.llm.samples import awkward_documents, edited, frame, prose
 from tests.support import assert_rows, shuffled_bytes
@@ -146,6 +150,43 @@ def test_only_useful_sources_travel_and_only_their_words_near_a_repeat(spark, mo
     assert sent[0].size < len(texts[20]) / 10
 
 
+def test_a_shared_passage_is_not_saved_shingle_by_shingle(spark, monkeypatch):
+    passage = " ".join(f"w{at}" for at in range(3000))
+    saved, save = [], Workspace.save
+
+    def counted(work, rows):
+        table = save(work, rows)
+        saved.append(table.count())
+        return table
+
+    monkeypatch.setattr(Workspace, "save", counted)
+    found = repeated_passages(frame(spark, [(doc, f"d{doc} {passage}") for doc in range(3)]))
+    assert_rows(found.select("doc_id", "text"), [(0, f"d0 {passage}"), (1, "d1 "), (2, "d2 ")])
+    assert max(saved) < 3 * 3000 / 2
+
+
+def test_more_than_a_corpus_travels_in_instalments_and_cuts_the_same(spark, monkeypatch):
+    texts = []
+    for seed in range(6):
+        words = prose(seed, 60).split()
+        texts += [f"{prose(100 + seed, 20)} {' '.join(words[:45])} {prose(200 + seed, 20)}"]
+        texts += [f"{prose(300 + seed, 20)} {' '.join(words[15:])} {prose(400 + seed, 20)}"]
+        texts += [" ".join(words), f"again {' '.join(words)}"]
+    counts, instalments = [], search._instalments
+
+    def as_if_half_fits(corpus, number, total_bytes):
+        with overridden(spark, {BUCKET_BYTES: 1}):
+            parts = instalments(Corpus(corpus.rows, total_bytes // 2 + 1), number, total_bytes)
+        counts.append(len(parts))
+        return parts
+
+    monkeypatch.setattr(search, "_instalments", as_if_half_fits)
+    found = repeated_passages(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert counts == [2, 2]
+    for at, (text, row) in enumerate(zip(texts, found, strict=True)):
+        assert removed_words(text, row.spans) == brute_force.nearly_repeated_words(text, texts[:at])
+
+
 def test_shifts_of_periodic_texts_are_ruled_out_together_only_if_none_repeats():
     random, verdicts = np.random.default_rng(0), []
     for _ in range(150):
