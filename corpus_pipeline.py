@@ -3,39 +3,46 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. All but the last return the columns that they were given, whatever
 their names. A row with a null or repeated id is a document like any other, a null text counts as an
-empty one but stays null, and no rows in give no rows out.
+empty one but stays null, and no rows in give no rows out. The stages share executors, so each first
+has them release what the one before it left in their memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.llm import bpe, jaccard, mixing, passages, queries, toxicity
+from linemill.llm.tasks import release_executor_memory
 from linemill.sinks.workspace import Workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learnt from the folder's labels rejects."""
+    release_executor_memory(spark)
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of exact or near copies. Texts without words all stay."""
+    release_executor_memory(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that an earlier document has, and count ``n_chars`` anew."""
+    release_executor_memory(spark)
     cut = passages.drop_repeated_passages(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin each source to its share. Copies keep their document's id."""
+    release_executor_memory(spark)
     return mixing.mix_sources(docs, mixing.plan_mix(docs, queries.SOURCE_WEIGHTS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with their number and checksums of them and of their decoded text."""
+    release_executor_memory(spark)
     encoded = bpe.encode_documents(docs, bpe.default_tokenizer(), round_trip=True)
     return queries.with_token_digests(encoded)
 

@@ -33,9 +33,6 @@ _ROLLING_WINDOW = 16
 _ROLLING_BASE = 0x9E3779B1
 _DIGEST_RECORD_BYTES = 40
 
-# Batches are larger than usual, since each looks its different words up once.
-_BATCH_BYTES = 2**21
-
 
 def default_tokenizer() -> str:
     """The path of the 50,257-token vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -74,7 +71,6 @@ def encode_documents(docs: DataFrame, tokenizer: str, round_trip: bool = False)
         rows.select("doc_id", "text", "chunks"),
         lambda batch: _assemble(batch, vocabulary.value, round_trip),
         "doc_id long, ids binary" + ", decoded string" * round_trip,
-        _BATCH_BYTES,
     )
 
 
@@ -149,7 +145,6 @@ def _deliveries(
         encoders.select("key", "text").dropDuplicates(["key"]).join(duties, "key"),
         lambda batch: _encode_shared(batch, vocabulary.value),
         "digest binary, tokens binary",
-        _BATCH_BYTES,
     )
     hot = hot_keys(shared, ["digest"], "holders")
     delivered = join_sliced(uses.drop("uses"), encoded, ["digest"], "key", hot=hot)

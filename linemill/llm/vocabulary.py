@@ -3,7 +3,6 @@
 import json
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -11,15 +10,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from linemill.llm.arrays import offsets_of
+from linemill.llm.arrays import look_up, offsets_of, portions
 from linemill.llm.texts import Texts
 
 NO_TOKEN = -1
 
-# A worker remembers the tokens of this many words of ordinary length; about 50 MB.
+# A worker remembers the tokens of this many words of ordinary length; about 15 MB.
 _REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED = 32
-_PIECES_PER_CALL = 256
+
+# The tokenizer needs hundreds of bytes for each token of a call, and more for each piece.
+_BYTES_PER_CALL = 2**14
+_PIECE_OVERHEAD = 64
 
 
 def word_breaks(texts: Texts, also: np.ndarray) -> np.ndarray:
@@ -37,12 +39,43 @@ def word_breaks(texts: Texts, also: np.ndarray) -> np.ndarray:
     return np.flatnonzero(breaks)
 
 
+class _KnownWords:
+    """Words and their packed tokens in flat arrays, in the order of the words' hashes."""
+
+    def __init__(self):
+        self._hashes = np.zeros(1, np.uint64)
+        self._words = self._tokens = pa.array([b""], pa.large_binary())
+
+    def tokens_of(self, words: pa.Array) -> pa.Array:
+        """The tokens of each word, or null if it is not known."""
+        places = look_up(self._hashes, self._hashed(words))[0]
+        known = pc.equal(self._words.take(places), words)
+        return self._tokens.take(pc.if_else(known, places, None))
+
+    def add(self, words: pa.Array, tokens: pa.Array) -> None:
+        """Remember those of some new words that are short, as far as there is room."""
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED)
+        short = short[: _REMEMBERED_WORDS - len(self._hashes)]
+        if len(short):
+            words, tokens = words.take(short), tokens.take(short)
+            hashes = np.append(self._hashes, self._hashed(words))
+            order = np.argsort(hashes, kind="stable")
+            self._hashes = hashes[order]
+            self._words = pa.concat_arrays([self._words, words]).take(order)
+            self._tokens = pa.concat_arrays([self._tokens, tokens]).take(order)
+
+    @staticmethod
+    def _hashed(words: pa.Array) -> np.ndarray:
+        texts = Texts.of(words)
+        return texts.hashes(texts.offsets[:-1], texts.lengths)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON ``definition``. Each worker builds its tables when it first needs them."""
 
     definition: str
-    _remembered: dict[bytes, bytes] = field(default_factory=dict, compare=False, repr=False)
+    _remembered: _KnownWords = field(default_factory=_KnownWords, compare=False, repr=False)
 
     @classmethod
     def read(cls, path: str) -> "Vocabulary":
@@ -67,11 +100,13 @@ class Vocabulary:
 
     def encode(self, pieces: list[bytes]) -> np.ndarray:
         """The ids of pieces that are each encoded on their own, one piece after another."""
-        ids = []
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            some = [piece.decode() for piece in pieces[start : start + _PIECES_PER_CALL]]
-            ids += self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
-        return np.array(ids, self.id_type)
+        ids = [np.empty(0, self.id_type)]
+        loads = np.fromiter(map(len, pieces), np.int64) + _PIECE_OVERHEAD
+        for part in portions(loads, _BYTES_PER_CALL):
+            some = [piece.decode() for piece in pieces[part]]
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, self.id_type))
+        return np.concatenate(ids)
 
     def encode_chunks(self, texts: Texts, bounds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Like :meth:`encode` for the ``wanted`` chunks, but encodes each different word once."""
@@ -81,17 +116,13 @@ class Vocabulary:
         per_chunk = np.diff(np.searchsorted(breaks, bounds))
         words = words.filter(pa.array(np.repeat(wanted, per_chunk))).dictionary_encode()
 
-        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        tokens = list(map(self._remembered.get, different))
-        missing = [at for at, known in enumerate(tokens) if known is None]
-        new_words = [different[at] for at in missing]
-        new_tokens = self.split(self.encode(new_words), np.fromiter(map(len, new_words), np.int64))
-        for at, found in zip(missing, new_tokens):
-            tokens[at] = found
-        short = (pair for pair in zip(new_words, new_tokens) if len(pair[0]) <= _LONGEST_REMEMBERED)
-        self._remembered.update(islice(short, _REMEMBERED_WORDS - len(self._remembered)))
-
-        joined = Texts.of(pa.array(tokens, pa.large_binary()).take(words.indices))
+        tokens = self._remembered.tokens_of(words.dictionary)
+        missing = words.dictionary.filter(tokens.is_null())
+        found = self.split(self.encode(missing.to_pylist()), pc.binary_length(missing).to_numpy())
+        found = pa.array(found, pa.large_binary())
+        self._remembered.add(missing, found)
+
+        joined = Texts.of(pc.replace_with_mask(tokens, tokens.is_null(), found).take(words.indices))
         return joined.data[: joined.offsets[-1]].view(self.id_type)
 
     def split(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:

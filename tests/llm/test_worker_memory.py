@@ -2,13 +2,20 @@
 
 import platform
 import re
+import time
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
+from linemill.llm import bpe
 from linemill.llm.parcels import per_document
+from linemill.llm.tasks import tidied
+from linemill.llm.texts import Texts
+from linemill.llm.vocabulary import Vocabulary
 
 
 @pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="measures the GNU allocator")
@@ -26,3 +33,37 @@ def test_a_step_on_groups_returns_the_memory_that_it_has_freed(spark):
     held = [row.megabytes for row in per_document(rows, work, "megabytes long", 0).collect()]
     assert len(held) > 1
     assert max(held) - held[0] < 50
+
+
+def test_a_large_result_leaves_the_worker_in_small_batches():
+    result = pa.table({"number": np.arange(2**20)})
+    assert tidied(result) == result
+    assert max(batch.nbytes for batch in tidied(result).to_batches()) < 2**20
+    assert tidied(result[:0]) == result[:0]
+
+
+def test_remembered_words_take_little_more_room_than_their_bytes():
+    vocabulary = Vocabulary.read(bpe.default_tokenizer())
+    words = [f" w{at}".encode() for at in range(20_000)]
+    expected = vocabulary.encode(words)
+    vocabulary.lay_out(expected)
+    texts = Texts.of(pa.array([b"".join(words)]))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for _ in range(2):
+            ids = vocabulary.encode_chunks(texts, texts.offsets, np.ones(1, bool))
+            assert np.array_equal(ids, expected)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 60 * len(words)
+
+
+def test_a_stage_begins_by_freeing_what_earlier_ones_left_on_the_executors(spark):
+    docs = spark.createDataFrame([(1, "a b", "web")], "doc_id long, text string, source string")
+    collectors = spark._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+    (full,) = (collector for collector in collectors if "MarkSweep" in collector.getName())
+    before = full.getCollectionCount()
+    corpus_pipeline.mix_sources(spark, docs, "")
+    assert full.getCollectionCount() > before
