@@ -102,12 +102,14 @@ class Words:
 def shingles_of(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """:meth:`Words.shingles` for any pieces of word hashes."""
     counts = np.diff(offsets)
-    starts = offsets_of(counts + size - 1)
-    padded = np.zeros(starts[-1] + size, np.uint64)
-    padded[ranges(starts[:-1], counts)] = hashes
-    rolled = padded[: starts[-1]].copy()
+    starts, rolled = offsets_of(counts)[:-1], hashes.copy()
     for step in range(1, size):
         rolled *= GOLDEN
-        rolled += padded[step : step + starts[-1]]
+        ended = starts[(counts > 0) & (counts <= step)]
+        whole = rolled[ended]
+        rolled[:-step] += hashes[step:]
+        rolled[ended] = whole
     kept = np.maximum(counts - size + 1, np.minimum(counts, 1))
-    return mix(rolled[ranges(starts[:-1], kept)]), offsets_of(kept)
+    inside = np.ones(len(hashes), bool)
+    inside[ranges(starts + kept, counts - kept)] = False
+    return mix(rolled[inside]), offsets_of(kept)

@@ -23,6 +23,9 @@ _PARTING_PASSES = 3
 # Fewer alignments of a range than this are verified sooner than ruled out.
 _MANY_SHIFTS = 8
 
+# Paired shingles are taken out of the search once a shift matches this share of all.
+_WORTH_DROPPING = 1 / 16
+
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """The nodes of each text's Cartesian tree whose subtree has at least ``width`` tokens.
@@ -50,10 +53,12 @@ def _nearest_ancestor(values: np.ndarray, row: np.ndarray) -> np.ndarray:
     """For each node, the nearest earlier one of its text that is not greater, or else -1."""
     nearest = np.arange(len(values)) - 1
     nearest[run_offsets(row)[:-1]] = -1
-    rising = np.arange(len(values))
+    # Index -1 finds the appended value, which is greater than none.
+    values = np.append(values, np.zeros(1, values.dtype))
+    rising = np.flatnonzero(values[nearest] > values[:-1])
     while len(rising):
-        rising = rising[(nearest[rising] >= 0) & (values[nearest[rising]] > values[rising])]
-        nearest[rising] = nearest[nearest[rising]]
+        nearest[rising] = further = nearest[nearest[rising]]
+        rising = rising.take(np.flatnonzero(values[further] > values[rising]))
     return nearest
 
 
@@ -64,6 +69,14 @@ def covered_often(first: np.ndarray, last: np.ndarray, times: int) -> tuple[np.n
     return opened[opened <= closed], closed[opened <= closed]
 
 
+def holding(first: np.ndarray, last: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Which closed intervals hold one of the ascending ``points``."""
+    order, held = np.argsort(first), np.empty(len(first), bool)
+    following = np.append(points, np.iinfo(np.int64).max)[np.searchsorted(points, first[order])]
+    held[order] = following <= last[order]
+    return held
+
+
 def dense_stretches(
     opens: np.ndarray,
     closes: np.ndarray,
@@ -81,18 +94,21 @@ def dense_stretches(
     closed = opened if closes is opens else offsets_of(closes)
     counts = np.maximum(np.diff(offsets) - width + 1, 0)
     counts *= np.diff(closed[offsets]) >= int(share * width)
-    piece, starts = owners(offsets_of(counts)), ranges(offsets[:-1], counts)
+    bounds, starts = offsets_of(counts), ranges(offsets[:-1], counts)
     # Each piece is set far below the one before it, so that no stretch reaches into the next.
-    due = share * starts + 2 * (offsets[:-1] + offsets[1:])[piece]
+    due = share * starts
+    due += np.repeat(2.0 * (offsets[:-1] + offsets[1:]), counts)
     # Pairs that end before a stretch does, less those that begin before it, lie inside it.
-    at_start = opened[starts] - due - 1e-6
-    at_end = closed[starts + width] - due - share * width
+    at_start, at_end = opened[starts] - due, closed[width:][starts] - due
+    at_end -= share * width - 1e-6
     if edges:
         at_start[~edges[0][starts]], at_end[~edges[1][starts + width - 1]] = np.inf, -np.inf
-    best = np.maximum.accumulate(at_end[::-1])
-    similar = best[::-1] >= at_start
-    ends = starts[::-1][np.searchsorted(best, at_start[similar])] + width
-    return merge_intervals(piece[similar], starts[similar], ends)
+    # A passage lies in a stretch if the best start up to it and the best end from it on make one.
+    inside = np.fmin.accumulate(at_start) <= np.fmax.accumulate(at_end[::-1])[::-1]
+    runs = np.union1d(run_offsets(inside), bounds)
+    first, stop = runs[:-1][inside[runs[:-1]]], runs[1:][inside[runs[:-1]]]
+    piece = np.searchsorted(bounds, first, "right") - 1
+    return merge_intervals(piece, starts[first], starts[stop - 1] + width)
 
 
 def trimmed(marked: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -150,11 +166,26 @@ def dense_clusters(
 
 def occurrences(hashes: np.ndarray, piece: np.ndarray) -> np.ndarray:
     """For each hash, how many equal ones stand before it in its piece. The pieces ascend."""
-    order, nth = np.argsort(hashes, kind="stable"), np.empty(len(hashes), np.int32)
+    # Two quick sorts take a fraction of the time of a stable one.
+    order, nth = np.argsort(hashes), np.empty(len(hashes), np.int32)
+    order = np.sort((owners(run_offsets(hashes[order])) << 32) + order) & 0xFFFFFFFF
     nth[order] = ranges(0, np.diff(run_offsets(hashes[order], piece[order])))
     return nth
 
 
+def _places_in(ordered: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each hash's place in an ascending array, or -1.
+
+    Immediate repeats are sought once, and all in ascending order, which keeps the search in cache.
+    """
+    runs = run_offsets(hashes)
+    hashes = hashes[runs[:-1]]
+    order, places = np.argsort(hashes), np.empty(len(hashes), np.int64)
+    place, found = look_up(ordered, hashes[order])
+    places[order] = np.where(found, place, -1)
+    return places.repeat(np.diff(runs))
+
+
 def possible_alignments(
     own: np.ndarray,
     starts: np.ndarray,
@@ -172,32 +203,40 @@ def possible_alignments(
     position that is opposite the source's first shingle.
     """
     text = owners(theirs[1])
-    marks = theirs[0] + text.astype(np.uint64)
-    order = np.argsort(marks)
-    marks, places = marks[order], order - theirs[1][text[order]]
-
-    def held(starts, ends, source):
-        piece, at = owners(offsets_of(ends - starts)), ranges(starts, ends - starts)
-        sought = own[at] + source[piece].astype(np.uint64)
-        low = np.searchsorted(marks, sought)
-        return piece, at, low, np.searchsorted(marks, sought, "right") - low
+    marks = theirs[0] + text.view(np.uint64)
+    runs = run_offsets(marks, text)
+    order = np.argsort(marks[runs[:-1]])
+    places, repeats = runs[order], np.diff(runs)[order]
+    groups = run_offsets(marks[places])
+    distinct, totals = marks[places[groups[:-1]]], np.diff(offsets_of(repeats)[groups])
+    back, counts = len(marks) - (places - theirs[1][text[places]]), np.diff(groups)
 
     found, least = [np.empty((4, 0), np.int64)], 2 * width * similarity / (1 + similarity) - 1e-6
     for part in portions(ends - starts, SHINGLES_AT_ONCE):
-        piece, at, _, count = held(starts[part], ends[part], source[part])
-        first, stop = possible_stretches(((piece << 32) + at)[count > 0], width, similarity)
+        lengths = ends[part] - starts[part]
+        at = ranges((np.arange(len(lengths)) << 32) + starts[part], lengths)
+        sought = own[at & 0xFFFFFFFF] + source[part].astype(np.uint64).repeat(lengths)
+        group = _places_in(distinct, sought)
+        at, group = at[group >= 0], group[group >= 0]
+        stretches = possible_stretches(at, width, similarity)
+        first, stop = stretches[:, np.diff(wanted[stretches % 2**32], axis=0)[0] > 0]
         parts = np.stack([(first >> 32) + part.start, first % 2**32, stop % 2**32])
-        parts = parts[:, wanted[parts[2]] > wanted[parts[1]]]
-        piece, at, low, count = held(parts[1], parts[2], source[parts[0]])
-        count *= (np.bincount(piece, occurrences(own[at], piece) < count) >= least)[piece]
-        runs = run_offsets(own[at], piece)
-        heads, tails = runs[:-1], runs[1:] - 1
+
+        low, high = np.searchsorted(at, [first, stop])
+        piece, held = owners(offsets_of(high - low)), ranges(low, high - low)
+        at, group = at[held] & 0xFFFFFFFF, group[held]
+        runs = run_offsets(piece, group, at - held)
+        piece, group, at, lengths = piece[runs[:-1]], group[runs[:-1]], at[runs[:-1]], np.diff(runs)
+        kinds, kind = np.unique((piece << 32) + group, return_inverse=True)
+        pairs = np.minimum(np.bincount(kind, lengths), totals[kinds & 0xFFFFFFFF])
+        count = counts[group] * (np.bincount(kinds >> 32, pairs) >= least)[piece]
         lines = np.empty((3, 0), np.int64)
-        for some in portions(count[heads], SHINGLES_AT_ONCE):
-            head, tail = (edge[some].repeat(count[heads[some]]) for edge in (heads, tails))
-            back = len(marks) - places[ranges(low[heads[some]], count[heads[some]])]
-            lines = np.hstack([lines, [piece[head], at[head] + back, at[tail] + back + 1]])
-            lines = np.stack(merge_intervals(*lines))
+        for some in portions(count, SHINGLES_AT_ONCE):
+            run = np.arange(some.start, some.stop).repeat(count[some])
+            other = ranges(groups[group[some]], count[some])
+            origin = at[run] + back[other]
+            met = piece[run], origin - repeats[other] + 1, origin + lengths[run]
+            lines = merge_intervals(*map(np.append, lines, met))
         piece, first, stop = lines
         origins = ranges(first - len(marks), stop - first)
         found.append(np.vstack([parts[:, piece.repeat(stop - first)], origins]))
@@ -246,15 +285,14 @@ def _able_to_pair(
     """Which pairs of word ranges, each a text, start and open end, could share a repeat."""
 
     def tokens(values, offsets, spans, tail):
-        lengths = np.maximum(spans[2] - spans[1] - tail, 0)
-        piece, at = owners(offsets_of(lengths)), ranges(spans[1], lengths)
-        inside = (at >= 0) & (at < np.diff(offsets)[spans[0]][piece])
-        piece, at = piece[inside], at[inside]
-        return piece, at, values[offsets[spans[0]][piece] + at] + piece.astype(np.uint64)
+        starts = np.maximum(spans[1], 0)
+        lengths = np.maximum(np.minimum(spans[2] - tail, np.diff(offsets)[spans[0]]) - starts, 0)
+        piece, at = owners(offsets_of(lengths)), ranges(starts, lengths)
+        return piece, at, values[offsets[spans[0]].repeat(lengths) + at] + piece.view(np.uint64)
 
     def narrowed(spans, shingles, other):
         piece, at, marks = shingles
-        held = look_up(np.sort(other[2]), marks)[1]
+        held = _places_in(np.sort(other[2]), marks) >= 0
         first, stop = possible_stretches(((piece << 32) + at)[held], width, similarity)
         piece = first >> 32
         return piece, np.stack([spans[0, piece], first % 2**32, stop % 2**32 + size - 1])
@@ -299,15 +337,19 @@ def similar_stretches(
     """
     mine, bounds = shingles_of(own, offsets, size)
     other, _ = shingles_of(theirs, offsets, size)
-    paired, opens, closes = _pairs(mine, other, owners(bounds), width - 1)
+    paired, opens, closes = _pairs(mine, other, bounds, width - 1)
     piece, starts, ends = dense_stretches(opens, closes, bounds, width, similarity)
     first, stop = trimmed(paired, starts, ends)
     long = stop - first >= width
     found = np.stack([piece, first, stop])[:, long]
     if not long.all():
-        equal, word = own == theirs, ranges(offsets[:-1], np.diff(bounds))
-        edges = paired | equal[word], paired | equal[word + size - 1]
-        whole = np.stack(dense_stretches(opens, closes, bounds, width, similarity, edges))
+        some = np.unique(piece[~long])
+        lengths = np.diff(bounds)[some]
+        at, word = ranges(bounds[some], lengths), ranges(offsets[some], lengths)
+        edges = tuple(paired[at] | (own[edge] == theirs[edge]) for edge in (word, word + size - 1))
+        packed = offsets_of(lengths)
+        which, *whole = dense_stretches(opens[at], closes[at], packed, width, similarity, edges)
+        whole = np.vstack([some[which], np.stack(whole) + bounds[some[which]] - packed[which]])
         found = np.hstack([found, whole[:, ~long[np.searchsorted(starts, whole[1], "right") - 1]]])
     piece, first, stop = found[:, np.argsort(found[1])]
     return piece, first - bounds[piece], stop - bounds[piece] + size - 1
@@ -324,33 +366,42 @@ def _maybe_common(own: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.n
     return common, sides[theirs] == 2
 
 
-def _pairs(own: np.ndarray, theirs: np.ndarray, piece: np.ndarray, reach: int) -> tuple:
+def _pairs(own: np.ndarray, theirs: np.ndarray, offsets: np.ndarray, reach: int) -> tuple:
     """Which own shingles are paired, and how many pairs begin and end at each position.
 
     Equal shingles are paired off, those opposite each other first and then those that inserted or
     deleted words have displaced by up to ``reach``.
     """
     paired = own == theirs
-    free, single = np.pad(~paired, reach), np.flatnonzero(~paired)
+    single = np.flatnonzero(~paired)
     opens, closes = paired.astype(np.int8), paired.astype(np.int8)
-    apart = piece[single].view(np.uint64) * GOLDEN
-    asks, offers = _maybe_common(own[single] + apart, theirs[single] + apart)
-    single, offered = single[asks], single[offers]
-    marks = np.sort((theirs[offered] >> 33 << 32).view(np.int64) + offered)
-    sought = (own[single] >> 33 << 32).view(np.int64) + single
-    low, high = np.searchsorted(marks, [sought - reach, sought + reach + 1])
-    single = single[low < high]
+    apart = owners(np.searchsorted(single, offsets)).view(np.uint64) * GOLDEN
+    own, theirs = own[single] + apart, theirs[single] + apart
+    asks, offers = map(np.flatnonzero, _maybe_common(own, theirs))
+    single, own, offered, theirs = single[asks], own[asks], single[offers], theirs[offers]
+    free = np.zeros(len(paired) + 2 * reach, np.uint64)
+    free[offered + reach] = theirs
+
+    # A shingle looks only to the sides on which an equal one is within reach.
+    marks = np.sort((theirs >> 33 << 32).view(np.int64) + offered)
+    sought = (own >> 33 << 32).view(np.int64) + single
+    after, asking = np.searchsorted(marks, sought), {}
+    for side, nearest in ((1, after), (-1, after - 1)):
+        near = np.abs(marks.take(nearest, mode="clip") - sought) <= reach
+        asking[side] = single[near], own[near]
+    shifts = np.zeros(len(paired), np.min_scalar_type(-reach - 1))
     for distance in range(1, reach + 1):
-        if not len(single):
-            break
-        for shift in (distance, -distance):
-            here = single[free[reach + shift :][single]]
-            here = here[own[here] == theirs[here + shift]]
+        for side, (askers, hashes) in asking.items():
+            opposite = free[reach + side * distance :]
+            here = askers[opposite.take(askers) == hashes]
             if not len(here):
                 continue
-            here = here[piece[here] == piece[here + shift]]
-            paired[here], free[here + shift + reach] = True, False
-            opens[here + min(shift, 0)] += 1
-            closes[here + max(shift, 0)] += 1
-            single = single[~paired[single]]
+            hits, here = len(here), here[~paired.take(here)]
+            paired[here], opposite[here], shifts[here] = True, 0, side * distance
+            if hits > len(askers) * _WORTH_DROPPING:
+                left = ~paired.take(askers)
+                asking[side] = askers[left], hashes[left]
+    moved = single[paired[single]]
+    np.add.at(opens, moved + np.minimum(shifts[moved], 0), np.int8(1))
+    np.add.at(closes, moved + np.maximum(shifts[moved], 0), np.int8(1))
     return paired, opens, closes

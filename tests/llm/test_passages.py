@@ -187,6 +187,13 @@ def test_a_repeated_phrase_is_not_saved_once_per_repeat(spark, saved_rows):
     assert max(saved_rows) < 400
 
 
+def test_a_shared_passage_is_not_saved_window_by_window(spark, saved_rows):
+    passage = " ".join(f"w{at}" for at in range(3000))
+    found = repeated_passages(frame(spark, [(doc, f"d{doc} {passage}") for doc in range(3)]))
+    assert_rows(found.select("doc_id", "text"), [(0, f"d0 {passage}"), (1, "d1 "), (2, "d2 ")])
+    assert max(saved_rows) < 30
+
+
 def test_a_holder_is_not_joined_once_per_bucket_that_asks_for_it(spark, monkeypatch):
     # A made-up notice that is one word short of a passage.
     notice = " ".join(f"n{at}" for at in range(49))
