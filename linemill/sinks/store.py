stream_visit_ingest: go through each batch fewer times

Symptom: Each batch was scanned again for its months, shuffled twice to drop copies and once more per small stored folder, and a large batch was written and read back only to learn its size.
Evidence: On 0.05 GB the job had 12 exchanges, 4 sort-merge joins and 10 scans of the cached batch, and wrote 344 MB of shuffle.
Fix: Months and size are measured during the quarantine write, one aggregation by line drops both copies and stored lines, small folders are looked up in one scan, and a large batch goes straight into buckets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 684 -> 703 s, shuffle 5.62 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 11.08 -> 7.95 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 738 -> 269 MB; at 6 GB of input CPU 3617 -> 2644 s, shuffle 34.31 -> 26.48 GB, spill 6.26 -> 0.00 GB, read 67.93 -> 48.65 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 755 -> 615 s, shuffle 5.62 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 11.08 -> 7.95 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 738 -> 269 MB.

@@ -64,12 +64,14 @@ class Store:
         table, wanted = self._table(name), rows.select(*on)
         matches, loose = [], []
         for folder, layer in zip(table["folders"], self._layers(name)):
-            if (buckets := self._buckets(name, folder)) and buckets.by == list(on):
+            if not (buckets := self._buckets(name, folder)):
+                loose.append(folder)
+            elif buckets.by == list(on):
                 matches.append(buckets.matching(layer, wanted))
             else:
-                loose.append(layer)
+                matches.append(layer.join(wanted, list(on), "semi"))
         if loose:
-            matches.append(reduce(DataFrame.union, loose).join(wanted, list(on), "semi"))
+            matches.append(self._loose_layers(name, loose).join(wanted, list(on), "semi"))
         stored = reduce(DataFrame.unionByName, matches)
         has_versions = table["keys"] and len(table["folders"]) > 1
         return self._visible(name, _newest(stored, table["keys"]) if has_versions else stored)
@@ -121,6 +123,13 @@ class Store:
             for number, folder in enumerate(self._table(name)["folders"])
         ]
 
+    def _loose_layers(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """Folders without buckets as one scan, since Spark joins each part of a union by itself."""
+        table, paths = self._table(name), (f"{self.path}/{name}/{each}" for each in folders)
+        rows = self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        return rows.withColumn("_layer", F.array_position(F.lit(table["folders"]), folder) - 1)
+
     def _visible(self, name: str, rows: DataFrame) -> DataFrame:
         columns = [field["name"] for field in self._table(name)["schema"]["fields"]]
         rows = rows.select(*columns)
@@ -144,10 +153,18 @@ class Update(Store):
         return self.append(name, rows)
 
     def append(
-        self, name: str, rows: DataFrame, by: Sequence[str] = (), within: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        by: Sequence[str] = (),
+        within: Sequence[str] = (),
+        expected_bytes: int = 0,
     ) -> DataFrame:
-        """Add rows to a table without a key. Large folders are partitioned on ``within``."""
-        return self._add(name, rows, keys=[], by=list(by), within=list(within))
+        """Add rows to a table without a key. Large folders are partitioned on ``within``.
+
+        A rough size in ``expected_bytes`` saves writing a large folder first just to measure it.
+        """
+        return self._add(name, rows, expected_bytes, keys=[], by=list(by), within=list(within))
 
     def upsert(
         self,
@@ -200,11 +217,13 @@ class Update(Store):
         manifest = self._manifest_path(self._manifest["number"])
         files.publish_note(self.spark, manifest, json.dumps(self._manifest))
 
-    def _add(self, name: str, rows: DataFrame, **layout: list[str]) -> DataFrame:
+    def _add(
+        self, name: str, rows: DataFrame, expected_bytes: int = 0, **layout: list[str]
+    ) -> DataFrame:
         folders = self._table(name)["folders"] if name in self else []
         table = {**layout, "schema": rows.schema.jsonValue(), "folders": folders}
         self._manifest["tables"][name] = table
-        folders.append(self._write_folder(name, rows))
+        folders.append(self._write_folder(name, rows, expected_bytes))
         written = self._read_folder(name, folders[-1])
         if len(folders) >= COMPACT_AT:
             self._compact(name)
@@ -226,19 +245,24 @@ class Update(Store):
             merged = merged.hint("rebalance")
         folders[kept:] = [self._write_folder(name, merged.drop("_layer"))]
 
-    def _write_folder(self, name: str, rows: DataFrame) -> str:
-        """Write rows to a new folder and, if they prove large, once more in buckets."""
+    def _write_folder(self, name: str, rows: DataFrame, expected_bytes: int = 0) -> str:
+        """Write rows to a new folder, in buckets if they are expected to be large or prove so."""
         table, folder = self._table(name), f"{self._manifest['number'] + 1:08d}-{uuid4().hex[:12]}"
+        if table["by"] and expected_bytes > lay_out_above_bytes(self.spark):
+            return self._write_buckets(name, folder, rows, expected_bytes)
         draft = f"{self.path}/{name}/{folder}"
         rows.write.parquet(draft)
         size = files.total_bytes(self.spark, draft) if table["by"] else 0
         if size <= lay_out_above_bytes(self.spark):
             return folder
-        rows = self._read_folder(name, folder)
-        # One task reads a bucket through all partition folders, so the whole size counts.
-        folder += f"-in-{min(MAX_BUCKETS, 1 + math.ceil(size / BUCKET_BYTES))}"
-        self._buckets(name, folder).write(rows, f"{self.path}/{name}/{folder}")
+        folder = self._write_buckets(name, folder, self._read_folder(name, folder), size)
         # The first copy was made just above, and no manifest has ever named it.
         system, location = files.locate(self.spark, draft)
         system.delete(location, True)
         return folder
+
+    def _write_buckets(self, name: str, folder: str, rows: DataFrame, size: int) -> str:
+        # One task reads a bucket through all partition folders, so the whole size counts.
+        folder += f"-in-{min(MAX_BUCKETS, 1 + math.ceil(size / BUCKET_BYTES))}"
+        self._buckets(name, folder).write(rows, f"{self.path}/{name}/{folder}")
+        return folder

@@ -1,6 +1,6 @@
 """Visitor log tables kept current as files arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linemill.functions.times import day_of, month_of
@@ -9,7 +9,7 @@ from linemill.operators.visits.selection import booked
 from linemill.sinks.outputs import cached
 from linemill.sinks.store import Update
 from linemill.sources.faults import accepted, rejected
-from linemill.sources.visits import classify_visits, parse_visits
+from linemill.sources.visits import classify_visits, parse_visits, with_visit_fields
 from linemill.streaming.runtime import RESULT, StreamingJob
 
 _SECONDS_PER_DAY = 86_400
@@ -21,25 +21,40 @@ def ingest(lines: DataFrame, folder: str, every: str | None = None) -> Streaming
     Copies may be any time apart, so the stored table itself is the memory of what was seen. A copy
     has the same appointment as its original, so only the batch's ``appt_month`` values are read.
     """
-    typed = ("visitor", "visitee", "appt_ts", "minutes_early", "appt_month")
+    times = ("appt_ts", "minutes_early", "appt_month")
     classified = (
         classify_visits(lines, ["no_appointment"])
         .withColumn("appt_month", month_of("appt_ts"))
-        .select(*lines.columns, *typed, "reason")
+        .select(*lines.columns, *times, "reason")
     )
 
     def apply(batch: DataFrame, update: Update) -> None:
         with cached(batch):
-            update.append("quarantine", rejected(batch, lines.columns))
-            usable = accepted(batch)
-            new = usable.groupBy("line", *typed).agg(F.min("file_date").alias("file_date"))
+            totals = Observation()
+            measured = batch.observe(
+                totals,
+                F.expr("cast(collect_set(appt_month) AS array<string>) AS months"),
+                F.expr("coalesce(sum(if(reason IS NULL, octet_length(line), 0)), 0) AS size"),
+            )
+            update.append("quarantine", rejected(measured, lines.columns))
+            months, size = totals.get["months"], totals.get["size"]
+
+            copies = accepted(batch).withColumn("stored", F.lit(False))
             if RESULT in update:
-                months = usable.agg(F.collect_set(F.col("appt_month").cast("string"))).first()[0]
                 in_batch = F.col("appt_month").isin([F.lit(day).cast("date") for day in months])
-                seen = update.read_matching(RESULT, usable, ["line"]).where(in_batch)
-                new = new.join(seen, "line", "anti")
-            new = new.select("line", "file_date", *typed)
-            update.append(RESULT, new, by=["line"], within=["appt_month"])
+                seen = update.read_matching(RESULT, copies, ["line"]).where(in_batch)
+                seen = seen.selectExpr("line", "true AS stored")
+                copies = copies.unionByName(seen, allowMissingColumns=True)
+            # One shuffle drops both the copies within the batch and the lines stored before.
+            distinct = copies.groupBy("line").agg(
+                F.min("file_date").alias("file_date"),
+                F.struct(*(F.min(name).alias(name) for name in times)).alias("times"),
+                F.max("stored").alias("stored"),
+            )
+            # The names are part of the line, so they are cut from it only after the shuffle.
+            new = with_visit_fields(distinct.where("NOT stored"))
+            new = new.select("line", "file_date", "visitor", "visitee", "times.*")
+            update.append(RESULT, new, by=["line"], within=["appt_month"], expected_bytes=size)
 
     job = StreamingJob(lines.sparkSession, folder, every)
     return job.update_tables(classified, "append", apply)

@@ -120,6 +120,15 @@ def test_a_lookup_reads_only_its_buckets_and_moves_only_its_keys(spark, tmp_path
     assert "Exchange" not in re.search(r"Join.*?FileScan", final_plan, re.DOTALL)[0]
 
 
+def test_a_lookup_scans_all_small_folders_at_once_and_finds_the_latest_rows(spark, tmp_path):
+    update = Update(spark, str(tmp_path / "a store"))
+    for rows in [[("a", 1), ("b", 1), ("c", 1), (None, 1)], [("a", 2), ("b", -1)], [("a", 3)]]:
+        update.upsert("t", pairs(spark, *rows), ["key"], delete=F.col("value") < 0)
+    matching = update.read_matching("t", pairs(spark, *zip([*"aabc", None], range(5))), ["key"])
+    assert explained(matching).count("FileScan") == 1
+    assert_rows(matching, [("a", 3), ("c", 1)])
+
+
 def test_an_append_only_table_keeps_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "COMPACT_AT", 3)
     for number in range(6):

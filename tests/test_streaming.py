@@ -1,18 +1,21 @@
 """The state of each streaming job between batches, and after a crash."""
 
-from datetime import date, timedelta
-from itertools import count
+from datetime import date, datetime, timedelta
+from hashlib import sha512
+from itertools import count, repeat
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from linemill.settings import overridden
 from linemill.sinks import store
 from linemill.sinks.store import Update
 from linemill.sources.tables import watch_table
 from linemill.streaming import links, posts, visits
 from linemill.streaming.runtime import RESULT, open_tables
-from tests.support import assert_rows, lines_frame, visit_line
+from tests.support import AS_IF_LARGE, assert_rows, lines_frame, shuffled_bytes, visit_line
 
 
 class Feed:
@@ -87,6 +90,61 @@ def test_ingest_does_not_read_the_months_that_a_batch_lacks(spark, tmp_path):
     assert_rows(feed.deliver(2, *may).where("appt_month = '2023-05-01'").select("line"), zip(may))
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_ingest_copes_with_null_lines_repeated_ids_and_batches_without_news(
+    spark, tmp_path, settings
+):
+    feed = Feed(spark, tmp_path, visits.ingest)
+    feed.ids = repeat(1)
+    early = visit_line(appt_ts="1/1/2023 9:00", arrival_ts="1/1/2023 8:55")
+    absent = visit_line(",,", ",", appt_ts="2/30/2023 9:00")
+    with overridden(spark, settings):
+        assert feed.deliver(1).isEmpty()
+        feed.put(3, early, None, early)
+        feed.deliver(2, early, None)
+        feed.deliver(4, "", "short")
+        feed.deliver(5, early)
+        table = feed.deliver(6, absent, early, absent)
+    assert_rows(
+        table.select("line", F.day("file_date"), "visitor", "visitee", "appt_ts", "minutes_early"),
+        [
+            (early, 2, "DOE JO A", "KIM LEE", datetime(2023, 1, 1, 9), 5),
+            (absent, 6, "  ", " ", datetime(2023, 3, 2, 9), None),
+        ],
+    )
+    assert_rows(
+        open_tables(spark, feed.folder).read("quarantine").select("line_id", "line", "reason"),
+        [(2, None, "empty"), (2, None, "empty"), (1, "", "empty"), (2, "short", "no_appointment")],
+    )
+
+
+def test_ingest_shuffles_a_batch_twice_however_many_came_before(spark, tmp_path):
+    feed = Feed(spark, tmp_path, visits.ingest)
+    for day in (1, 2, 3):
+        feed.deliver(day, visit_line(f"{day},,", appt_ts="1/1/2023 9:00"))
+    # Names made up for the test, which compression cannot shorten.
+    names = [sha512(b"%d" % number).hexdigest() for number in range(3000)]
+    lines = [visit_line(f"{name},,", appt_ts="1/1/2023 9:00") for name in names]
+    feed.put(4, *lines)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert shuffled_bytes(spark, lambda: feed.start().wait()) < 3 * sum(map(len, names))
+    assert open_tables(spark, feed.folder).read(RESULT).count() == 3003
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_ingest_writes_a_large_batch_straight_into_buckets(spark, tmp_path, monkeypatch):
+    feed, line = Feed(spark, tmp_path, visits.ingest), visit_line(appt_ts="1/1/2023 9:00")
+    write, plain = DataFrameWriter.parquet, []
+
+    def record(writer, path):
+        plain.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    assert_rows(feed.deliver(1, line).select("line"), [(line,)])
+    assert plain and not [path for path in plain if f"/tables/{RESULT}/" in path]
+
+
 def test_closed_days_keep_their_counts_but_no_state(spark, tmp_path):
     feed = Feed(spark, tmp_path, visits.daily_visits)
     first, mistyped = visit_line(appt_ts="1/1/2023 9:00"), visit_line(appt_ts="1/1/2033 9:00")
