page_triangles: shuffle ranks and only the useful part of each list

Symptom: Every edge was shuffled four times before the search began, and then carried its page's whole list of neighbours to its other end.
Evidence: On 0.01 GB the query wrote 348 MB of shuffle, and the join that closes triangles read 158 MB of it.
Fix: Pages are replaced by their rank in number of links, so an edge knows its lower end without carrying degrees, repeats go in the shuffle that builds the lists, and an edge carries only the neighbours that rank above its far end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 652 -> 592 s, shuffle 4.09 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.07 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 470 -> 344 MB; at 6 GB of input CPU 2878 -> 2289 s, shuffle 24.99 -> 16.78 GB, spill 4.92 -> 0.18 GB, read 6.85 -> 6.43 GB, longest task 41 -> 13 s, peak JVM execution memory of a task 1074 -> 671 MB; with hot keys, at 1 GB of input CPU 561 -> 603 s, shuffle 4.09 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.07 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 470 -> 344 MB.

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.frames import computed_once, rows_of
-from linemill.operators.graph.edges import both_ways, edges, edges_and_loops
+from linemill.operators.graph.edges import both_ways, edges, edges_and_loops, page_totals
 from linemill.operators.ordered import number_rows, with_previous
 from linemill.operators.ranking import top_per_group
-from linemill.operators.skew import hot_keys, join_sliced
+from linemill.operators.skew import SLICE, hot_keys, join_sliced, replicate, scatter
 from linemill.sinks.workspace import Workspace
 
 
@@ -81,45 +81,77 @@ def related_pages(adjacency: DataFrame, league: DataFrame, n: int = 10) -> DataF
 def page_triangles(adjacency: DataFrame) -> DataFrame:
     """Each page's ``neighbours``, ``triangles`` and ``clustering``, ignoring link direction.
 
-    Every edge is kept at its end with fewer neighbours. That leaves a hub next to nothing and no
-    page more than sqrt(2m) of m edges. A triangle is then found once, by intersecting the lists
-    kept at the two ends of an edge.
+    Pages are ranked by their number of links, and every edge is kept at its end of lower rank.
+    That leaves a hub next to nothing and no page more than sqrt(2m) of m links. A triangle is then
+    found once: its lowest page sends the middle one those of its neighbours that rank higher still.
     """
     work = Workspace(adjacency.sparkSession, "triangles")
-    pairs = work.save(edges_and_loops(adjacency, directed=False))
-    degrees = work.save(both_ways(pairs).groupBy("page").agg(F.expr("count(*) - 1 AS neighbours")))
-    hubs = hot_keys(degrees, ["page"], "neighbours")
-
-    def join_at(rows: DataFrame, end: str, far_end: str, values: DataFrame) -> DataFrame:
-        hot = hubs.withColumnRenamed("page", end)
-        return join_sliced(rows, values, [end], spread_by=far_end, hot=hot)
-
-    sized = join_at(pairs.where("src != dst"), "src", "dst", degrees.toDF("src", "src_degree"))
-    sized = join_at(sized, "dst", "src", degrees.toDF("dst", "dst_degree"))
+    lines = adjacency.select("page", F.array_distinct("links").alias("links"))
+    lines = work.save(lines.withColumn("line", F.monotonically_increasing_id()))
+    ranks = _ranked_by_links(lines, work)
+    hubs = work.save(hot_keys(ranks, ["page", "rank"], "load"))
+    ranks = ranks.drop("load")
+    # The set drops repeats by itself, so Spark spends no shuffle on making the edges distinct.
     kept = work.save(
-        sized.groupBy(F.expr("if(src_degree <= dst_degree, src, dst) AS low")).agg(
-            F.expr("collect_list(if(src_degree <= dst_degree, dst, src)) AS above_low")
-        )
+        edges_and_loops(_links_between_ranks(lines, ranks, hubs.drop("rank")), directed=False)
+        .where("src != dst")
+        .groupBy(F.col("src").alias("low"))
+        .agg(F.sort_array(F.collect_set("dst")).alias("above"))
+    )
+    work.discard(lines)
+
+    candidates = (
+        kept.select("*", F.posexplode("above").alias("at", "middle"))
+        .where("at + 1 < size(above)")
+        .selectExpr("low", "middle", "slice(above, at + 2, size(above)) AS higher")
     )
-    work.discard(pairs)
-    closed = join_at(
-        kept.withColumn("middle", F.explode("above_low")),
-        "middle",
-        "low",
-        kept.toDF("middle", "above_middle"),
-    ).select("low", "middle", F.array_intersect("above_low", "above_middle").alias("tops"))
+    hot = hubs.selectExpr("rank AS middle", "_slices")
+    closed = join_sliced(candidates, kept.toDF("middle", "above"), ["middle"], "low", hot=hot)
+    closed = closed.select("low", "middle", F.array_intersect("higher", "above").alias("tops"))
     corners = rows_of(
-        {"pages": F.array("low", "middle"), "triangles": F.size("tops")},
-        {"pages": F.col("tops"), "triangles": F.lit(1)},
+        {"ranks": F.array("low", "middle"), "triangles": F.size("tops")},
+        {"ranks": F.col("tops"), "triangles": F.lit(1)},
     )
     triangles = (
         computed_once(closed, "tops")
         .where(F.size("tops") > 0)
         .select(corners)
-        .select(F.explode("pages").alias("page"), "triangles")
-        .groupBy("page")
-        .agg(F.sum("triangles").alias("triangles"))
+        .select(F.explode("ranks").alias("rank"), "triangles")
+    )
+    counts = (
+        both_ways(kept.selectExpr("low AS src", "explode(above) AS dst"))
+        .selectExpr("page AS rank", "other")
+        .unionByName(triangles, allowMissingColumns=True)
+        .groupBy("rank")
+        .agg(F.count("other").alias("neighbours"), F.sum("triangles").alias("triangles"))
     )
     clustering = "if(neighbours < 2, 0D, 2 * triangles / (double(neighbours) * (neighbours - 1)))"
-    counted = degrees.join(triangles, "page", "left").fillna(0, ["triangles"])
+    counted = ranks.join(counts, "rank", "left").drop("rank").fillna(0, ["neighbours", "triangles"])
     return counted.withColumn("clustering", F.expr(clustering))
+
+
+def _ranked_by_links(adjacency: DataFrame, work: Workspace) -> DataFrame:
+    """Each ``page`` with its ``load`` of links in and out, and a ``rank`` that rises with it."""
+    loads, totals = work.save_measured(
+        page_totals(adjacency).selectExpr("page", "in_links + out_links AS load", "0 AS whole"),
+        pages=F.count("*"),
+    )
+    numbered = number_rows(loads, ["whole"], ["load", "page"], "rank", totals["pages"])
+    # Lists of ranks are most of what is shuffled later on.
+    rank = F.col("rank").cast("int" if totals["pages"] < 2**31 else "bigint")
+    ranks = work.save(numbered.select("page", "load", rank))
+    work.discard(loads)
+    return ranks
+
+
+def _links_between_ranks(lines: DataFrame, ranks: DataFrame, hot: DataFrame) -> DataFrame:
+    """The graph with ranks for ids. A page's links travel together to meet its rank."""
+    links = (
+        scatter(lines, hot, ["page"], spread_by="line")
+        .groupBy("page", SLICE)
+        .agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
+        .join(replicate(ranks, hot, ["page"]), ["page", SLICE])
+        .selectExpr("rank AS source", "explode(links) AS page")
+    )
+    ranked = join_sliced(links, ranks, ["page"], spread_by="source", hot=hot)
+    return ranked.selectExpr("source AS page", "array(rank) AS links")

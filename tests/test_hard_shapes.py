@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from linemill.jobs.links import prune_dead_ends
 from linemill.operators.graph import components, cycles, neighbours, walks
 from linemill.operators.visits import meetings
-from tests.support import assert_rows, graph_of, report_lines
+from linemill.settings import overridden
+from tests.support import AS_IF_LARGE, assert_rows, graph_of, report_lines
 
 NINE = "TIMESTAMP_NTZ '2023-01-02 09:00:00'"
 
@@ -71,6 +72,28 @@ def test_triangles_around_a_hub_with_billions_of_neighbour_pairs(spark):
     assert_rows(kinds, [(3, 2, spokes), (spokes, spokes, 1)])
 
 
+def test_triangles_around_a_hub_that_nothing_links_to(spark):
+    spokes = 100_000
+    rim = spark.range(spokes).selectExpr("id AS page", f"array((id + 1) % {spokes}) AS links")
+    hub = spark.range(0, spokes, 25_000).selectExpr("-1L", "sequence(id, id + 24999)")
+    kinds = neighbours.page_triangles(rim.union(hub)).groupBy("neighbours", "triangles").count()
+    assert_rows(kinds, [(3, 2, spokes), (spokes, spokes, 1)])
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_triangles_ignore_repeats_loops_and_unusable_lines(spark, settings):
+    far = 2**63 - 1
+    # The malformed lines are made up for the test.
+    lines = [*["0: -1 -1 0"] * 9, f"-1: 0 {far}", f"0: {far} 4", "5: 5", "6:", None, "", "4: x -1"]
+    with overridden(spark, settings):
+        assert_rows(
+            neighbours.page_triangles(graph_of(spark, lines)),
+            [(0, 3, 1, 1 / 3), (-1, 2, 1, 1.0), (far, 2, 1, 1.0), (4, 1, 0, 0.0)]
+            + [(5, 0, 0, 0.0), (6, 0, 0, 0.0)],
+        )
+        assert neighbours.page_triangles(graph_of(spark, [None])).isEmpty()
+
+
 def test_co_visitors_in_a_meeting_with_billions_of_pairs(spark):
     people = spark.range(100_000).selectExpr("id", "string(id) AS visitor", f"{NINE} AS appt_ts")
     visits = people.withColumn("booking", F.expr("explode(array('rally', string(id div 2)))"))

@@ -8,6 +8,7 @@ from linemill.learning.recommendations import recommend_links
 from linemill.learning.topics import title_topics
 from linemill.operators.graph import pagerank
 from linemill.operators.graph.communities import link_communities
+from linemill.operators.graph.neighbours import page_triangles
 from linemill.operators.words import Tokenizer
 from linemill.settings import SLICE_ROWS, overridden
 from tests.support import assert_rows, shuffled_bytes
@@ -40,6 +41,12 @@ def test_recommending_shuffles_each_link_only_a_few_times(spark):
     assert shuffled_bytes(spark, lambda: recommend_links(villages(spark)).collect()) < 200 * LINKS
 
 
+def test_triangles_do_not_shuffle_a_list_of_names_along_every_edge(spark):
+    graph = villages(spark, "sha2(string({}), 256)")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert shuffled_bytes(spark, lambda: page_triangles(graph).collect()) < 250 * LINKS
+
+
 def test_a_pass_does_not_shuffle_the_topics_of_each_title(spark):
     words = "transform(sequence(0, 2), n -> concat('w', id % 10, 'x', pmod(xxhash64(id, n), 20)))"
     titles = spark.range(8000).selectExpr("string(id) AS page", f"array_join({words}, ' ') AS line")
