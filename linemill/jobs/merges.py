merge_visit_corrections: parse a delivery once and skip older bookings

Symptom: Every delivery was scanned four times and parsed twice, and each merge read and shuffled all stored bookings, even those too old to win.
Evidence: On 0.05 GB the query read 9.79 million rows in 56 stages and wrote 286 MB of shuffle.
Fix: The parsed columns are kept on disk for both the quarantine and the merge, the lookup scans only stored rows at least as new as the delivery's oldest line, and a first delivery gets its highest id while its ids are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 602 -> 522 s, shuffle 2.09 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.10 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 487 -> 218 MB; at 6 GB of input CPU 2201 -> 2058 s, shuffle 13.30 -> 13.26 GB, spill 0.00 -> 0.00 GB, read 22.43 -> 14.34 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 721 -> 403 MB; with hot keys, at 1 GB of input CPU 605 -> 626 s, shuffle 2.09 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.10 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 487 -> 218 MB.

@@ -7,14 +7,14 @@ of the lines that it has merged and ignores them when they come again, whole or
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linemill.operators.graph.edges import current_lines
 from linemill.operators.ordered import number_rows
 from linemill.operators.posts import CONTENT, post_versions
 from linemill.operators.skew import hot_keys, join_sliced
-from linemill.sinks.outputs import write_lines
+from linemill.sinks.outputs import kept_on_disk, write_lines
 from linemill.sinks.store import Store, Update
 from linemill.sinks.workspace import Workspace
 from linemill.sources.faults import accepted, rejected
@@ -24,21 +24,26 @@ from linemill.sources.visits import classify_visits
 
 _MERGED = "merged_lines"
 
+_LEAST_ID = -(2**63)
+
 
 def merge_delivery(
     lines: DataFrame, store: str, merge: Callable[[DataFrame, Update], object]
 ) -> Store:
     """Apply one of this module's merges to the store at a path, and return the store."""
     update = Update(lines.sparkSession, store)
-    first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
-    # Lines beyond the highest id so far are new without a look at the stored ids.
-    if first is not None and update.is_applied(_MERGED, first):
-        known = update.read(_MERGED).where(F.col("line_id").between(first, last))
-        lines = lines.join(known, "line_id", "anti").select(*lines.columns)
-        if lines.isEmpty():
-            return update
+    if _MERGED in update:
+        first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
+        # Lines beyond the highest id so far are new without a look at the stored ids.
+        if first is not None and update.is_applied(_MERGED, first):
+            known = update.read(_MERGED).where(F.col("line_id").between(first, last))
+            lines = lines.join(known, "line_id", "anti").select(*lines.columns)
+            if lines.isEmpty():
+                return update
     merge(lines, update)
-    update.append(_MERGED, lines.select("line_id"))
+    ids = Observation()
+    update.append(_MERGED, lines.select("line_id").observe(ids, F.max("line_id").alias("last")))
+    last = ids.get["last"]
     update.commit(None if last is None else _MERGED, last)
     return update
 
@@ -138,16 +143,27 @@ def visit_corrections(lines: DataFrame, update: Update) -> None:
     without a booking number or a readable appointment go to ``quarantine``.
     """
     key = ["booking", "visitor"]
-    values = ["line_id", "visitee", "appt_ts", "minutes_early", "cancelled"]
-    classified = classify_visits(lines, ["no_booking", "no_appointment"])
-    update.append("quarantine", rejected(classified, lines.columns))
+    values = ["visitee", "appt_ts", "minutes_early", "cancelled"]
+    classified = (
+        classify_visits(lines, ["no_booking", "no_appointment"])
+        .withColumn("cancelled", F.col("cancelled_ts").isNotNull())
+        # Only the quarantine needs the text of a line.
+        .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        .select(*lines.columns, *key, *values, "reason")
+    )
 
     def latest(rows: DataFrame) -> DataFrame:
-        winner = F.max_by(F.struct(*values), "line_id").alias("winner")
+        winner = F.max_by(F.struct("line_id", *values), "line_id").alias("winner")
         return rows.groupBy(*key).agg(winner).select(*key, "winner.*")
 
-    usable = accepted(classified).withColumn("cancelled", F.col("cancelled_ts").isNotNull())
-    update.merge("bookings", latest(usable), key, latest)
+    with kept_on_disk(classified):
+        # A line without an id loses to any stored row, so it counts as the oldest possible.
+        first = F.min(F.coalesce("line_id", F.lit(_LEAST_ID))).alias("first")
+        ids = Observation()
+        update.append("quarantine", rejected(classified.observe(ids, first), lines.columns))
+        # Stored rows older than the whole delivery cannot win, and Parquet skips them unread.
+        newer = F.col("line_id") >= F.lit(ids.get["first"])
+        update.merge("bookings", latest(accepted(classified)), key, latest, among=newer)
 
 
 def booked_visits(store: Store) -> DataFrame:

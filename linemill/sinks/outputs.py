@@ -7,6 +7,7 @@ empty nor the output folder of a Spark job is refused.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -30,6 +31,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`cached`, for rows that should take no memory from the work done on them."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def replacing(rows: DataFrame, path: str, mark_success: bool = True) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``, and leaves ``_SUCCESS`` when done."""
     files.require_replaceable(rows.sparkSession, path)

@@ -54,10 +54,13 @@ class Store:
             first = first.join(changes[0], keys, "anti")
         return self._visible(name, reduce(DataFrame.unionByName, changes, first))
 
-    def read_matching(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    def read_matching(
+        self, name: str, rows: DataFrame, on: Sequence[str], among: Column | str = "true"
+    ) -> DataFrame:
         """The current rows that agree on the columns ``on`` with any of ``rows``.
 
-        ``rows`` should be cached or saved, since they may be read more than once.
+        ``rows`` should be cached or saved, since they may be read more than once. The condition
+        ``among`` narrows the scan; once it holds for a key, it must hold for all its later rows.
         """
         if name not in self:
             return rows.limit(0)
@@ -67,11 +70,12 @@ class Store:
             if not (buckets := self._buckets(name, folder)):
                 loose.append(folder)
             elif buckets.by == list(on):
-                matches.append(buckets.matching(layer, wanted))
+                matches.append(buckets.matching(layer.where(among), wanted))
             else:
-                matches.append(layer.join(wanted, list(on), "semi"))
+                matches.append(layer.where(among).join(wanted, list(on), "semi"))
         if loose:
-            matches.append(self._loose_layers(name, loose).join(wanted, list(on), "semi"))
+            layers = self._loose_layers(name, loose).where(among)
+            matches.append(layers.join(wanted, list(on), "semi"))
         stored = reduce(DataFrame.unionByName, matches)
         has_versions = table["keys"] and len(table["folders"]) > 1
         return self._visible(name, _newest(stored, table["keys"]) if has_versions else stored)
@@ -186,12 +190,16 @@ class Update(Store):
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         delete: Column | None = None,
+        among: Column | str = "true",
     ) -> DataFrame:
-        """Upsert one row per key, with ``combine`` reducing a stored and a new row to one."""
+        """Upsert one row per key, with ``combine`` reducing a stored and a new row to one.
+
+        Stored rows that fail ``among`` (see :meth:`read_matching`) are replaced without being read.
+        """
         if name not in self:
             return self.upsert(name, rows, keys, delete)
         with cached(rows):
-            stored = self.read_matching(name, rows, keys)
+            stored = self.read_matching(name, rows, keys, among)
             return self.upsert(name, combine(stored.unionByName(rows)), keys, delete)
 
     @contextmanager

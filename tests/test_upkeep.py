@@ -1,15 +1,18 @@
 """Loads and merges. The malformed lines here are made up for the tests."""
 
 from datetime import date
+from hashlib import sha512
 
 import pytest
 from pyspark.sql import functions as F
 
 from linemill.jobs import loads, merges
+from linemill.settings import overridden
 from linemill.sinks.store import Store, Update
 from linemill.sources.links import parse_links
+from linemill.sources.tables import SCHEMAS
 from linemill.sources.text import read_lines
-from tests.support import assert_rows, lines_frame, visit_line
+from tests.support import AS_IF_LARGE, assert_rows, lines_frame, shuffled_bytes, visit_line
 
 
 @pytest.mark.parametrize(
@@ -102,3 +105,60 @@ def test_only_a_newer_line_revives_a_cancelled_visit(deliver):
         tables.read("quarantine").select("line_id", "reason"),
         [(11, "no_appointment"), (12, "no_booking"), (13, "empty")],
     )
+
+
+def booking_line(number, **fields):
+    return visit_line(booking=number, appt_ts="1/5/2023 9:00", **fields)
+
+
+def test_corrections_read_the_text_of_a_delivery_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(line):
+        reads.add(1)
+        return line
+
+    for first_id in (1, 3):
+        lines = lines_frame(spark, [booking_line("B1"), "short"], first_id)
+        lines = lines.withColumn("line", counted("line"))
+        merges.merge_delivery(lines, str(tmp_path), merges.visit_corrections)
+    assert reads.value == 4
+
+
+def test_corrections_leave_bookings_older_than_the_delivery_where_they_are(spark, deliver):
+    # Booking numbers made up for the test, which compression cannot shorten.
+    numbers = [sha512(b"%d" % number).hexdigest() for number in range(20)]
+    stored = [booking_line(number) for number in numbers]
+    deliver(merges.visit_corrections, 1, *stored)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        moved = shuffled_bytes(
+            spark, lambda: deliver(merges.visit_corrections, 30, booking_line("B1"))
+        )
+    assert moved < sum(map(len, numbers))
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_corrections_cope_with_ids_that_are_null_repeated_or_out_of_order(
+    spark, tmp_path, settings
+):
+    a, b, c, d = map(booking_line, "ABCD")
+    deliveries = [
+        [],
+        [(-5, a), (-5, a), (10, b), (2, None), (2, None), (None, d)],
+        [(20, booking_line("B", cancelled_ts="1/4/2023 9:00")), (None, a), (None, "short")],
+        [(15, b), (30, c), (0, d), (2, None)],
+        [(15, b), (30, c)],
+        [],
+    ]
+    with overridden(spark, settings):
+        for delivery in deliveries:
+            rows = [(line_id, date(2023, 1, 1), "front", line) for line_id, line in delivery]
+            lines = spark.createDataFrame(rows, SCHEMAS["visit_lines"])
+            tables = merges.merge_delivery(lines, str(tmp_path), merges.visit_corrections)
+    booked = merges.booked_visits(tables).select("booking", "line_id")
+    assert_rows(booked, [("A", -5), ("C", 30), ("D", 0)])
+    assert_rows(
+        tables.read("quarantine").drop("file_date"),
+        [(2, "front", None, "empty")] * 2 + [(None, "front", "short", "no_booking")],
+    )
